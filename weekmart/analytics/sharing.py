@@ -1,0 +1,176 @@
+"""Groups of learners who keep solving the same tasks at nearly the same time.
+
+Comparing everyone who solved a task in the same minute is quadratic when a class sits an exam together.
+The search here is exact, yet never does that:
+
+1. Solves with nobody close by are set aside, and so are learners with too few solves left.
+2. Learners whose remaining solves are identical count as one, with a weight.
+3. Each learner finds candidates in the cheaper of two ways: through their quietest solves, or through
+   two solves at once, which even a crowd rarely shares by chance.
+4. Each candidate pair is checked against all of its solves.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from weekmart.analytics.pace import timed_attempts
+from weekmart.analytics.tasks import task_attempts
+from weekmart.functions.flags import is_correct, is_submit
+from weekmart.functions.times import time_cell
+from weekmart.operators.graphs import both_directions, connected_components
+from weekmart.scratch import materialize
+
+CLOSE_ENOUGH = timedelta(seconds=60)
+TASKS_FOR_A_LINK = 3
+
+
+def answer_sharing_groups(
+    raw: DataFrame, within: timedelta = CLOSE_ENOUGH, min_tasks: int = TASKS_FOR_A_LINK
+) -> DataFrame:
+    """Each linked learner with their group, its size, and their number of direct ``links``.
+
+    Two learners are linked if they first solved at least ``min_tasks`` tasks at most ``within`` apart. A
+    group is everyone joined by a chain of links, and is named after its least user.
+    """
+    if min_tasks < 2:
+        raise ValueError("a link needs at least two tasks")
+    solves = materialize(_solves_in_company(raw, within, min_tasks), "solves")
+    members = solves.where(F.col("quietness") == 1).select("lti_user_id", "fingerprint")
+    twins = members.groupBy("fingerprint").agg(F.min("lti_user_id").alias("node"), F.count("*").alias("twins"))
+    twins = materialize(twins, "twins")
+    distinct = solves.withColumnRenamed("lti_user_id", "node").join(twins, "node", "left_semi")
+    distinct = materialize(distinct.drop("fingerprint"), "solves")
+    links = materialize(_links(distinct, within, min_tasks), "links")
+
+    partners = (
+        both_directions(links)
+        .join(twins.select(F.col("node").alias("target"), "twins"), "target")
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.sum("twins").alias("partners"))
+    )
+    linked = materialize(
+        twins.join(partners, "node", "left")
+        .withColumn("links", F.coalesce("partners", F.lit(0)) + F.col("twins") - 1)
+        .where(F.col("links") > 0)
+        .join(connected_components(links), "node", "left")
+        .withColumn("component", F.coalesce("component", "node")),
+        "linked",
+    )
+    groups = linked.groupBy("component").agg(F.min("node").alias("group_id"), F.sum("twins").alias("group_size"))
+    return (
+        linked.join(materialize(groups, "groups"), "component")
+        .join(members, "fingerprint")
+        .select("lti_user_id", "group_id", "group_size", "links")
+    )
+
+
+def _solves_in_company(raw: DataFrame, within: timedelta, min_tasks: int) -> DataFrame:
+    """First solves that could be part of a link, ranked per learner from the quietest to the most crowded."""
+    first_solves = materialize(
+        task_attempts(timed_attempts(raw).where(is_submit() & is_correct()))
+        .groupBy("lti_user_id", "task")
+        .agg(F.min("created_at").alias("solved_at"))
+        .withColumn("cell", time_cell(F.col("solved_at"), within)),
+        "solves",
+    )
+    adjacent = F.explode(F.array(*(F.col("cell") + offset for offset in (-1, 0, 1)))).alias("cell")
+    crowds = (
+        first_solves.select("task", F.col("cell").alias("own_cell"), adjacent)
+        .groupBy("task", "cell")
+        .agg(F.count("*").alias("crowd"), F.bool_or(F.col("cell") == F.col("own_cell")).alias("is_used"))
+        .where("is_used AND crowd > 1")
+    )
+    learner = Window.partitionBy("lti_user_id")
+    # Two independent 64-bit digests of the set of solves.
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "task", "solved_at")).over(learner) for seed in (1, 2)]
+    return (
+        first_solves.join(materialize(crowds, "crowds"), ["task", "cell"])
+        .select(
+            "lti_user_id",
+            "task",
+            "solved_at",
+            F.row_number().over(learner.orderBy("crowd", "task")).alias("quietness"),
+            F.count("*").over(learner).alias("solves"),
+            F.struct(*digests).alias("fingerprint"),
+            "crowd",
+        )
+        .where(F.col("solves") >= min_tasks)
+        .withColumn("direct_cost", F.sum(F.when(_covers(1, min_tasks), F.col("crowd"))).over(learner))
+        .withColumn("is_direct", F.col("direct_cost") <= F.col("solves") * F.col("solves"))
+        .drop("crowd", "direct_cost")
+    )
+
+
+def _covers(matches: int, min_tasks: int) -> Column:
+    """Marks the fewest, quietest solves of a learner among which any link has ``matches`` of its tasks."""
+    return F.col("quietness") <= F.col("solves") - min_tasks + matches
+
+
+def _links(solves: DataFrame, within: timedelta, min_tasks: int) -> DataFrame:
+    """Every linked pair, once, as ``source`` and ``target``."""
+    # Cells are twice as wide as the reach, so whatever is close to a time lies in one of two cells.
+    reach, solved_at = F.lit(within), F.col("solved_at")
+    placed = solves.withColumn("cell", time_cell(solved_at, 2 * within))
+    first_cell = time_cell(solved_at - reach, 2 * within)
+    reaching = solves.withColumn("cell", F.explode(F.array(first_cell, first_cell + 1)))
+
+    is_direct = F.col("is_direct")
+    by_one_solve = _meetings(_singly(reaching.where(is_direct & _covers(1, min_tasks))), _singly(placed), reach)
+    by_two_solves = _meetings(
+        _in_twos(reaching.where(~is_direct & _covers(2, min_tasks))), _in_twos(placed.where(~is_direct)), reach
+    )
+    times = solves.select("node", "task", "solved_at")
+    return (
+        by_one_solve.union(by_two_solves)
+        .distinct()
+        .join(times.toDF("source", "task", "source_at"), "source")
+        .join(times.toDF("target", "task", "target_at"), ["target", "task"])
+        .where(F.abs(F.col("source_at") - F.col("target_at")) <= reach)
+        .groupBy("source", "target")
+        .count()
+        .where(F.col("count") >= min_tasks)
+        .drop("count")
+    )
+
+
+def _singly(solves: DataFrame) -> DataFrame:
+    """Each solve as a ``place`` at which to meet others."""
+    return solves.select(
+        F.struct("solves", "node").alias("learner"),
+        F.xxhash64("task", "cell").alias("place"),
+        F.col("solved_at").alias("first_at"),
+        F.col("solved_at").alias("second_at"),
+    )
+
+
+def _in_twos(solves: DataFrame) -> DataFrame:
+    """Two solves of a learner as one ``place``. Only learners with few solves for their crowds come here."""
+    seconds = solves.select("node", "task", "cell", "solved_at").toDF("node", "task_2", "cell_2", "second_at")
+    return (
+        solves.join(seconds, "node")
+        .where(F.col("task") < F.col("task_2"))
+        .select(
+            F.struct("solves", "node").alias("learner"),
+            F.xxhash64("task", "cell", "task_2", "cell_2").alias("place"),
+            F.col("solved_at").alias("first_at"),
+            "second_at",
+        )
+    )
+
+
+def _meetings(seekers: DataFrame, others: DataFrame, reach: Column) -> DataFrame:
+    """Candidates: learners close in time at one place. ``source`` is the one with fewer solves to check."""
+    return (
+        seekers.join(others.toDF("other", "place", "other_first_at", "other_second_at"), "place")
+        .where(F.col("learner.node") != F.col("other.node"))
+        .where(F.abs(F.col("first_at") - F.col("other_first_at")) <= reach)
+        .where(F.abs(F.col("second_at") - F.col("other_second_at")) <= reach)
+        .select(
+            F.least("learner", "other")["node"].alias("source"),
+            F.greatest("learner", "other")["node"].alias("target"),
+        )
+    )

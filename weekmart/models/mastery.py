@@ -1,0 +1,257 @@
+"""How quickly learners master each course: knowledge tracing (Corbett and Anderson, 1995).
+
+A learner starts as a master with ``p_start``, becomes one after each submit with ``p_learn``, and stays
+one. Masters fail with ``p_slip``; others succeed with ``p_guess``.
+
+The likelihood of a sequence is a sum over the submit after which mastery came, and each term depends only
+on the rights and wrongs up to there. With those counts attached once, the terms can be added in any order,
+so even the sequence of a shared login is spread over many tasks, and is never cut short.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Generator, Iterator, Mapping
+from functools import reduce
+from itertools import combinations, islice, product
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from weekmart.analytics.pace import timed_attempts
+from weekmart.analytics.tasks import ATTEMPT_ORDER
+from weekmart.functions.flags import is_submit
+from weekmart.functions.passback import course, with_required
+from weekmart.operators.sequences import slice_sequences, total_before
+from weekmart.scratch import materialize
+from weekmart.session import local_frame, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Bounds of p_start, p_learn, p_guess and p_slip.
+LOWEST = np.array([0.001, 0.001, 0.001, 0.001])
+HIGHEST = np.array([0.999, 0.999, 0.5, 0.5])
+STARTING_GRID = np.array(list(product((0.1, 0.5, 0.9), (0.002, 0.03, 0.3), (0.1, 0.25, 0.45), (0.1, 0.3, 0.48))))
+
+# The search ends when neither Newton's step nor a nudge of one value gains this much per submit.
+TOLERANCE = 2e-5
+NUDGE = 0.01
+MAX_PASSES = 200
+
+# Courses are fitted this many at a time, which bounds what is sent to tasks and collected from them.
+COURSES_AT_ONCE = 2_000
+
+PIECE_SUBMITS = 256
+_PIECES_AT_ONCE = 256
+
+# In radians: the spacing of finite differences, and the most that one step may move an angle.
+_DIFFERENCE = 1e-4
+_LONGEST_STEP = 0.6
+
+_RESULT = (
+    "course string, submits bigint, p_start double, p_learn double, p_guess double, p_slip double, "
+    "log_likelihood double"
+)
+
+# A search yields candidate parameters, is sent their log-likelihoods, and returns the best of each.
+_Search = Generator[np.ndarray, np.ndarray, tuple[np.ndarray, float]]
+
+
+def fit_course_mastery(raw: DataFrame, courses_at_once: int = COURSES_AT_ONCE) -> DataFrame:
+    """Each course's maximum-likelihood parameters, from its learners' graded submits in time order."""
+    spark = raw.sparkSession
+    pieces = materialize(_sequence_pieces(raw), "pieces")
+    rights = F.sum(F.col("copies") * F.size(F.array_remove("outcomes", False))).alias("rights")
+    wrongs = F.sum(F.col("copies") * F.size(F.array_remove("outcomes", True))).alias("wrongs")
+    courses = pieces.groupBy("course").agg(F.struct(rights, wrongs)).toLocalIterator()
+    fitted = [local_frame(spark, [], _RESULT)]
+    while block := dict(islice(courses, courses_at_once)):
+        rows = _fit_courses(pieces.where(F.col("course").isin(*block)), block)
+        fitted.append(materialize(local_frame(spark, rows, _RESULT), "mastery"))
+    return reduce(DataFrame.union, fitted)
+
+
+def _sequence_pieces(raw: DataFrame) -> DataFrame:
+    """Sequences in pieces of bounded length, each with the submits and rights that came before it.
+
+    Sequences that fit in one piece lose their ``learner``, and equal ones are stored once with ``copies``.
+    """
+    keys = ["course", "lti_user_id"]
+    in_slice = [*keys, "slice"]
+    graded = timed_attempts(raw).where(is_submit() & F.col("is_correct").isNotNull())
+    submits = with_required(graded, course=course()).select(*keys, *ATTEMPT_ORDER, "is_correct")
+    pieces = materialize(
+        slice_sequences(submits, keys, ATTEMPT_ORDER)
+        .withColumn("number", F.row_number().over(Window.partitionBy(*in_slice).orderBy(*ATTEMPT_ORDER)))
+        .groupBy(*in_slice, "is_split", F.ceil(F.col("number") / PIECE_SUBMITS).alias("piece"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("number", "is_correct")))["is_correct"].alias("outcomes"),
+            F.count("*").alias("submits"),
+            F.count_if("is_correct").alias("rights"),
+        )
+        .select(*in_slice, "is_split", "outcomes", "submits", "rights", _placement(in_slice, "piece", "inner")),
+        "pieces",
+    )
+    slices = (
+        pieces.where("is_split")
+        .groupBy(*in_slice)
+        .agg(F.sum("submits").alias("submits"), F.sum("rights").alias("rights"))
+        .select(*in_slice, _placement(keys, "slice", "outer"))
+    )
+    placed = pieces.join(materialize(slices, "slices"), in_slice, "left").withColumns(
+        {name: F.col("inner")[name] + F.zeroifnull(F.col("outer")[name]) for name in ("before", "rights", "after")}
+    )
+    learner = F.when(F.col("before") + F.col("after") > 0, F.col("lti_user_id")).alias("learner")
+    return (
+        placed.groupBy("course", learner, "before", "rights", (F.col("after") == 0).alias("is_last"), "outcomes")
+        .agg(F.count("*").alias("copies"))
+        .sortWithinPartitions("course", "learner")
+    )
+
+
+def _placement(keys: list[str], order: str, name: str) -> Column:
+    """The submits ``before`` a part of a sequence, the ``rights`` among them, and the submits ``after`` it."""
+    before = total_before("submits", keys, [order])
+    after = F.sum("submits").over(Window.partitionBy(*keys)) - before - F.col("submits")
+    rights = total_before("rights", keys, [order])
+    return F.struct(before.alias("before"), rights.alias("rights"), after.alias("after")).alias(name)
+
+
+def _fit_courses(pieces: DataFrame, answers: Mapping[str, Row]) -> Iterator[tuple]:
+    """Run the courses' searches side by side, so that one pass over the data answers them all."""
+    searches = {name: _search(TOLERANCE * sum(counts)) for name, counts in answers.items()}
+    candidates = {name: next(search) for name, search in searches.items()}
+    while candidates:
+        for name, log_ratios in _log_ratios(pieces, dict(candidates)).items():
+            slip = candidates[name][:, 3]
+            as_masters = answers[name].rights * np.log(1 - slip) + answers[name].wrongs * np.log(slip)
+            try:
+                candidates[name] = searches[name].send(as_masters + log_ratios)
+            except StopIteration as finished:
+                del candidates[name]
+                parameters, log_likelihood = finished.value
+                yield name, sum(answers[name]), *parameters, log_likelihood
+
+
+def _log_ratios(pieces: DataFrame, candidates: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """For each course, each candidate's log-likelihood less that of everyone being a master throughout."""
+    parts = pieces.mapInArrow(
+        lambda batches: _partition_terms(batches, candidates), "course string, learner string, terms array<double>"
+    )
+    # A split sequence has a term from each partition that holds some of it. They add up as probabilities.
+    is_whole, term, top = F.col("learner").isNull(), F.col("term"), F.col("top")
+    totals = (
+        parts.select("course", "learner", F.posexplode("terms").alias("candidate", "term"))
+        .withColumn("top", F.max(term).over(Window.partitionBy("course", "candidate", "learner")))
+        .groupBy("course", "candidate", "learner", "top")
+        .agg(F.when(is_whole, F.sum(term)).otherwise(top + F.log(F.sum(F.exp(term - top)))).alias("term"))
+        .groupBy("course", "candidate")
+        .sum("term")
+    )
+    values = {name: np.zeros(len(points)) for name, points in candidates.items()}
+    for name, candidate, total in totals.collect():
+        values[name][candidate] = total
+    return values
+
+
+def _partition_terms(
+    batches: Iterator[pa.RecordBatch], candidates: Mapping[str, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Per course, the summed log-ratio of whole sequences; per split sequence, its share of one."""
+    for batch in batches:
+        for name in candidates.keys() & pc.unique(batch["course"]).to_pylist():
+            pieces = batch.filter(pc.equal(batch["course"], name))
+            blocks = (pieces.slice(at, _PIECES_AT_ONCE) for at in range(0, len(pieces), _PIECES_AT_ONCE))
+            mass = np.hstack([_log_mass(block, candidates[name]) for block in blocks])
+            runs = pc.run_end_encode(pieces["learner"])
+            starts = np.r_[0, runs.run_ends.to_numpy()[:-1]]
+            terms = np.where(
+                runs.values.is_null().to_numpy(zero_copy_only=False),
+                np.add.reduceat(mass * pieces["copies"].to_numpy(), starts, axis=1),
+                _log_sum_exp(mass, starts),
+            )
+            yield pa.record_batch({"course": [name] * len(starts), "learner": runs.values, "terms": list(terms.T)})
+
+
+def _log_mass(pieces: pa.RecordBatch, candidates: np.ndarray) -> np.ndarray:
+    """Per candidate and piece: the log of the summed terms in which mastery comes within the piece.
+
+    Terms are relative to the likelihood of a master giving the same answers. The first piece also has the
+    term for starting as a master.
+    """
+    sizes = pieces["outcomes"].value_lengths().to_numpy()
+    right = pieces["outcomes"].flatten().to_numpy(zero_copy_only=False)
+    before, is_last = (pieces[name].to_numpy(zero_copy_only=False) for name in ("before", "is_last"))
+    starts = sizes.cumsum() - sizes
+    submits = np.arange(1, len(right) + 1) + np.repeat(before - starts, sizes)
+    rights = right.cumsum()
+    rights += np.repeat(pieces["rights"].to_numpy() - (rights - right)[starts], sizes)
+    # Whether mastery comes after the very last submit is never seen.
+    learns = np.ones(len(right))
+    learns[(starts + sizes - 1)[is_last]] = 0
+
+    start, learn, guess, slip = candidates.T
+    factors = np.log([1 - start, 1 - learn, learn, guess / (1 - slip), (1 - guess) / slip])
+    powers = np.array([np.ones(len(right)), submits - 1, learns, rights, submits - rights])
+    mass = _log_sum_exp(np.einsum("fc,fs->cs", factors, powers), starts)
+    return np.where(before == 0, np.logaddexp(mass, np.log(start)[:, None]), mass)
+
+
+def _log_sum_exp(terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """log(sum(exp(terms))) over each run of columns."""
+    top = np.maximum.reduceat(terms, starts, axis=1)
+    scaled = np.exp(terms - np.repeat(top, np.diff(starts, append=terms.shape[1]), axis=1))
+    return top + np.log(np.add.reduceat(scaled, starts, axis=1))
+
+
+def _search(tolerance: float) -> _Search:
+    """Damped Newton steps from the best points of a grid. A pass is dear, so each tries several steps."""
+    trials = STARTING_GRID[np.argsort(-(yield STARTING_GRID))[:3]]
+    points, values, damping = None, [-np.inf], tolerance
+    for _ in range(MAX_PASSES):
+        probes = np.array([_probes(trial) for trial in trials])
+        found = (yield probes.reshape(-1, 4)).reshape(len(trials), -1)
+        best = found[:, 0].argmax()
+        if found[best, 0] > values[0]:
+            points, values, damping = probes[best], found[best], max(damping / 30, tolerance)
+        else:
+            damping *= 30
+        steps, gains = zip(*(_newton_step(values, damping * more) for more in (1, 1e3, 3e4)), strict=True)
+        nudge_helps = values.max() - values[0] > tolerance
+        if gains[0] <= tolerance and not nudge_helps:
+            return points[0], values[0]
+        trials = [_from_angles(_to_angles(points[0]) + step) for step in steps]
+        if nudge_helps:
+            trials.append(points[values.argmax()])
+    raise RuntimeError(f"the fit did not settle in {MAX_PASSES} passes")
+
+
+def _from_angles(angles: np.ndarray) -> np.ndarray:
+    """The search runs over angles, which need no bounds and make a maximum at a bound an ordinary one."""
+    return np.clip(LOWEST + (HIGHEST - LOWEST) * np.sin(angles) ** 2, LOWEST, HIGHEST)
+
+
+def _to_angles(parameters: np.ndarray) -> np.ndarray:
+    return np.arcsin(np.sqrt((parameters - LOWEST) / (HIGHEST - LOWEST)))
+
+
+def _probes(parameters: np.ndarray) -> np.ndarray:
+    """A point, the neighbours from which ``_newton_step`` takes differences, and the point nudged."""
+    axes = np.eye(4)
+    offsets = np.vstack([axes, -axes, [axes[i] + axes[j] for i, j in combinations(range(4), 2)]])
+    neighbours = _from_angles(_to_angles(parameters) + _DIFFERENCE * offsets)
+    return np.vstack([parameters, neighbours, np.clip(parameters + NUDGE * offsets[:8], LOWEST, HIGHEST)])
+
+
+def _newton_step(values: np.ndarray, damping: float) -> tuple[np.ndarray, float]:
+    """An uphill step in angles and the gain that it promises, from the values at ``_probes``."""
+    centre, ahead, behind = values[0], values[1:5], values[5:9]
+    gradient = (ahead - behind) / (2 * _DIFFERENCE)
+    hessian = np.diag(ahead + behind - 2 * centre)
+    for (i, j), both in zip(combinations(range(4), 2), values[9:15], strict=True):
+        hessian[i, j] = hessian[j, i] = both - ahead[i] - ahead[j] + centre
+    curvatures, directions = np.linalg.eigh(hessian / _DIFFERENCE**2)
+    step = directions @ (gradient @ directions / (np.abs(curvatures) + damping))
+    return step / max(1, np.abs(step).max() / _LONGEST_STEP), gradient @ step / 2
