@@ -1,0 +1,182 @@
+"""The command line. A scheduler passes the run date and retries on a non-zero exit status."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+import tomllib
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from weekmart.operators.constraints import ConstraintError
+from weekmart.plans import ingest, landing, maintenance, marts, sql_jobs, weekly
+from weekmart.queries.catalog import all_queries
+from weekmart.schemas import AGG_STATS, ATTEMPT_CORRECTIONS, RAW_STATS
+from weekmart.session import build_session
+from weekmart.sources.csv_reports import write_csv
+from weekmart.sources.payloads import FetchLog
+from weekmart.sources.service import HttpService, RecordedService, week_windows
+from weekmart.streaming.deliveries import start_incremental_refresh
+from weekmart.streaming.runner import drain
+from weekmart.warehouse import Warehouse
+
+# A command returns what went wrong; nothing, if all went well.
+Command = Callable[[SparkSession, argparse.Namespace], Sequence[str]]
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    try:
+        problems = options.command(build_session(options.master), options)
+    except (ingest.FetchRefused, ConstraintError) as refusal:
+        problems = [str(refusal)]
+    for problem in problems:
+        print(problem, file=sys.stderr)
+    return 1 if problems else 0
+
+
+def _cycle(spark: SparkSession, options: argparse.Namespace) -> Sequence[str]:
+    """Ingest a week, summarise it, build the marts and export everything; resumes after a stop."""
+    log = _answers(spark, options)
+    run = weekly.run_weekly_cycle(_warehouse(spark, options), log, options.ds, marts=_marts_of(options))
+    return _mart_problems(run.marts)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> Sequence[str]:
+    """Ingest a week, summarise it and export the summary history."""
+    log = _answers(spark, options)
+    gate = weekly.WEEK_IS_STORED if options.gated else ()
+    run = weekly.run_weekly_report(_warehouse(spark, options), log, options.ds, gate=gate)
+    return [] if run.gate.is_ready else [run.gate.reason]
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> Sequence[str]:
+    """Load and summarise every week of a range in one job."""
+    warehouse = _warehouse(spark, options)
+    service = _http_service(options) if options.service else RecordedService(_recorded(spark, options))
+    windows = landing.fetch_weeks(warehouse, service, options.first, options.last)
+    ingest.backfill_weeks(warehouse, landing.landed_log(warehouse, options.first, options.last))
+    failed = windows.where("outcome NOT IN ('fetched', 'empty')").orderBy("window_start")
+    return [f"week {window.window_start}: {window.outcome}" for window in failed.collect()]
+
+
+def _marts(spark: SparkSession, options: argparse.Namespace) -> Sequence[str]:
+    """Replace and export the run date's snapshot of each mart."""
+    return _mart_problems(marts.build_marts(_warehouse(spark, options), options.ds, _marts_of(options)))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> Sequence[str]:
+    """Run SQL text or a .sql file with :ds, :week_start and :week_end filled in."""
+    sql_jobs.run_sql_job(_warehouse(spark, options), options.script, options.ds)
+    return []
+
+
+def _gate(spark: SparkSession, options: argparse.Namespace) -> Sequence[str]:
+    """Succeed only if every SQL probe returns a truthy first cell."""
+    verdict = sql_jobs.check_readiness(_warehouse(spark, options), options.probes, options.ds)
+    return [] if verdict.is_ready else [verdict.reason]
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> Sequence[str]:
+    """Apply the deliveries that have landed since the last refresh."""
+    drain(start_incremental_refresh(_warehouse(spark, options), options.deliveries))
+    return []
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> Sequence[str]:
+    """Merge corrections into the raw table and refresh the weeks that they touch."""
+    corrections = spark.read.schema(ATTEMPT_CORRECTIONS).parquet(options.corrections)
+    maintenance.restate_corrected_weeks(_warehouse(spark, options), corrections)
+    return []
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> Sequence[str]:
+    """Run a ready-made report or job over a dataset folder, which stays unchanged."""
+    result = all_queries()[options.name](spark, options.dataset)
+    if options.csv:
+        write_csv(result, options.csv)
+    else:
+        result.show(truncate=40)
+    return []
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """The warehouse with its standard tables open, so that SQL finds them even without a metastore."""
+    warehouse = Warehouse(spark, options.root, options.namespace, options.export_root)
+    for spec in (RAW_STATS, AGG_STATS, *(mart.spec for mart in _marts_of(options))):
+        warehouse.table(spec)
+    for name, path in options.attach:
+        warehouse.attach(name, path)
+    return warehouse
+
+
+def _marts_of(options: argparse.Namespace) -> Sequence[marts.Mart]:
+    return marts.load_marts(options.marts) if options.marts else marts.STANDARD_MARTS
+
+
+def _mart_problems(runs: Sequence[marts.MartRun]) -> list[str]:
+    return [f"mart {run.mart}: {run.error}" for run in runs if run.error]
+
+
+def _answers(spark: SparkSession, options: argparse.Namespace) -> FetchLog:
+    if options.service:
+        return _http_service(options).request(week_windows(spark, options.ds, options.ds))
+    return _recorded(spark, options)
+
+
+def _recorded(spark: SparkSession, options: argparse.Namespace) -> FetchLog:
+    return FetchLog.from_dataset(spark, options.recorded)
+
+
+def _http_service(options: argparse.Namespace) -> HttpService:
+    return HttpService(**tomllib.loads(options.service.read_text(encoding="utf-8")))
+
+
+def _parser() -> argparse.ArgumentParser:
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("--root", required=True, help="folder of the warehouse's tables")
+    warehouse.add_argument("--namespace", default="weekmart", help="its database in the catalog")
+    warehouse.add_argument("--export-root", help="folder for reports (default: the root)")
+    warehouse.add_argument("--marts", type=Path, help="TOML file of marts (default: the standard ones)")
+    warehouse.add_argument(
+        "--attach", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="more Parquet for SQL"
+    )
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--ds", required=True, type=date.fromisoformat, help="run date, yyyy-mm-dd")
+    answers = argparse.ArgumentParser(add_help=False)
+    source = answers.add_mutually_exclusive_group(required=True)
+    source.add_argument("--service", type=Path, help="TOML file with the service's url and parameters")
+    source.add_argument("--recorded", help="dataset folder with api_fetches and api_payloads")
+
+    parser = argparse.ArgumentParser(prog="weekmart", description=__doc__)
+    parser.add_argument("--master", help="Spark master (default: that of spark-submit)")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, summary = command.__name__.lstrip("_"), command.__doc__
+        subparser = commands.add_parser(name, parents=shared, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    add(_cycle, warehouse, dated, answers)
+    report = add(_report, warehouse, dated, answers)
+    report.add_argument("--gated", action="store_true", help="export only if both tables hold the week")
+    backfill = add(_backfill, warehouse, answers)
+    backfill.add_argument("first", type=date.fromisoformat)
+    backfill.add_argument("last", type=date.fromisoformat)
+    add(_marts, warehouse, dated)
+    add(_sql, warehouse, dated).add_argument("script")
+    add(_gate, warehouse, dated).add_argument("probes", nargs="*")
+    add(_refresh, warehouse).add_argument("deliveries", help="the landing folder")
+    add(_restate, warehouse).add_argument("corrections", help="Parquet file or folder")
+    query = add(_query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("dataset")
+    query.add_argument("--csv", help="write the whole result here instead of showing its start")
+    return parser
