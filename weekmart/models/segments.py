@@ -31,7 +31,7 @@ def segment_learners(raw: DataFrame, segments: int = 4) -> DataFrame:
     )
     # The measures are small counts and their ratios, so many learners share each point.
     points = materialize(learners.groupBy(*MEASURES).count(), "points")
-    if points.isEmpty():
+    if points.count() < 2:
         return learners.withColumn("segment", F.lit(0))
     features = _standardised(learners)
     points = points.withColumn("features", features)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from weekmart.operators.constraints import ConstraintError, faults_by_partition, require_fit
 from weekmart.operators.tables import Table
+from weekmart.paths import path_exists
 from weekmart.scratch import materialize
 from weekmart.session import temporary_settings
 
@@ -27,10 +28,15 @@ def with_serial_ids(table: Table, rows: DataFrame) -> DataFrame:
     Each task numbers within a range of its own. Write the result without shuffling it, so that a retried
     task replaces exactly the ids that it handed out before.
     """
-    spark, serial = table.spark, table.spec.serial
+    return rows.withColumn(table.spec.serial, F.monotonically_increasing_id() + _greatest_id(table) + 1)
+
+
+def _greatest_id(table: Table) -> int:
+    spark, spec = table.spark, table.spec
+    if not path_exists(spark, table.location):
+        return 0
     with temporary_settings(spark, _FOOTER_AGGREGATES):
-        (greatest,) = spark.read.schema(table.spec.schema).parquet(table.location).agg(F.max(serial)).first()
-    return rows.withColumn(serial, F.monotonically_increasing_id() + (greatest or 0) + 1)
+        return spark.read.schema(spec.schema).parquet(table.location).agg(F.max(spec.serial)).first()[0] or 0
 
 
 def append_by_name(table: Table, batch: DataFrame) -> None:
