@@ -42,6 +42,7 @@ WEEKS = [
 SECONDS = [0, 0, 1e-6, 60, 60.000001, 120, 299.999999, 300, 1800, 3600.000001, -1e-6, 604_799.999999, 604_800]
 ODD_TIMES = [None, datetime(1969, 12, 31, 23, 59, 59, 500), datetime(1970, 1, 1), datetime(2024, 3, 10, 2, 30)]
 GOOD_TIME_TEXTS = [None, "2024-01-08 00:00:00", "2024-02-29 23:59:59.5", "2024-03-10 02:30:00.123456"]
+# Times and bodies that are damaged on purpose, all made up for the tests.
 BAD_TIME_TEXTS = [
     *("", "2024-01-08", "2023-02-29 00:00:00", "2024-01-08 24:00:00", "2024-01-08 23:59:60", "1704790800"),
     *("2024-01-08T00:00:00", "2024-01-08 00:00:00\n", "2024-01-08 00:00:00.1234567", "0000-01-01 00:00:00"),

@@ -16,7 +16,8 @@ from weekmart.warehouse import Warehouse
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(folder / "checkpoints"),

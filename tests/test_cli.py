@@ -2,9 +2,12 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import local_path, report_lines
+from tests.support import SUNDAY_2, WEEK_1, WEEK_2, WEEK_3, attempt, local_path, raw_frame, report_lines, rows
 from weekmart.cli import main
-from weekmart.schemas import AGG_STATS
+from weekmart.plans.marts import AGG_USER_ATTEMPTS
+from weekmart.queries.sandbox import embedded_database
+from weekmart.schemas import AGG_STATS, RAW_STATS
+from weekmart.streaming.live_marts import TYPE_METRICS
 
 
 @pytest.fixture
@@ -15,6 +18,13 @@ def run(warehouse):
     return run_command
 
 
+@pytest.fixture
+def raw(spark, warehouse):
+    table = warehouse.table(RAW_STATS)
+    table.append(raw_frame(spark, [attempt("gone", week=WEEK_1), attempt("gone"), attempt(), attempt(week=WEEK_3)]))
+    return table
+
+
 def test_cycle_exports_three_reports_and_opens_the_gate(run, warehouse, datasets):
     probe = "SELECT count(*) FROM agg_user_attempts WHERE report_date = :ds"
     assert run("gate", "--ds", "2024-01-14", probe) == 1
@@ -30,10 +40,45 @@ def test_a_refused_answer_fails_the_command(run, datasets, capsys):
 
 def test_backfill_loads_what_it_can_and_names_the_rest(run, warehouse, datasets, capsys):
     assert run("backfill", "2024-01-08", "2024-02-04", "--recorded", datasets / "sf0.001") == 1
-    assert "week 2024-01-22: no_answer" in capsys.readouterr().err
-    assert warehouse.table(AGG_STATS).read().count() == 2
+    # Of these four weeks one loads, one is empty, one was never fetched and one holds impossible values.
+    problems = capsys.readouterr().err
+    assert "week 2024-01-22: no_answer" in problems
+    assert "week 2024-01-29: fetch 106" in problems
+    assert rows(warehouse.table(AGG_STATS).read().select("period")) == [(WEEK_2,)]
 
 
 def test_a_query_is_written_as_csv(spark, datasets, tmp_path):
     assert main(["query", "user_attempts", str(datasets / "sf0.001"), "--csv", str(tmp_path)]) == 0
     assert report_lines(str(tmp_path))[0] == "report_date,lti_user_id,attempts_count"
+
+
+def test_a_query_runs_over_a_warehouse_with_other_dates(warehouse, raw, tmp_path):
+    report = str(tmp_path / "report")
+    assert main(["query", "user_attempts", warehouse.root, "ds=2024-01-16", "--csv", report]) == 0
+    assert report_lines(report)[1:] == ["2024-01-16,ann,1"]
+
+
+def test_marts_for_a_range_then_retention_and_erasure(run, warehouse, raw):
+    assert run("marts", "--ds", "2024-01-07", "--until", "2024-01-20") == 0
+    assert warehouse.table(AGG_USER_ATTEMPTS).read().count() == 3
+    assert run("expire", "--keep-from", WEEK_2) == run("purge", "--active-since", WEEK_3) == 0
+    assert rows(raw.read().select("id")) == [(3,), (4,)]
+    assert rows(warehouse.table(AGG_USER_ATTEMPTS).read()) == [(SUNDAY_2, "ann", 1)]
+
+
+def test_a_stream_follows_the_raw_table_as_it_grows(spark, run, warehouse, raw):
+    assert run("stream", "type_metrics", warehouse.root) == 0
+    raw.append(raw_frame(spark, [attempt(correct=False)], first_id=9))
+    assert run("stream", "type_metrics", warehouse.root) == 0
+    assert rows(warehouse.table(TYPE_METRICS).read().drop("shard")) == [("submit", 5, 0.8, WEEK_3)]
+
+
+def test_what_is_published_can_be_extracted_again(spark, run, warehouse, raw, tmp_path):
+    config = tmp_path / "database.toml"
+    with embedded_database(spark) as database:
+        config.write_text(f'url = "{database.url}"')
+        connected = ["--ds", SUNDAY_2, "--database", config]
+        assert run("marts", "--ds", SUNDAY_2) == run("publish", *connected) == 0
+        query = 'SELECT * FROM agg_user_attempts WHERE "report_date" = $ds'
+        assert run("extract", query, *connected, "--into", "copy", "--split-column", "attempts_count") == 0
+    assert rows(warehouse.sql("TABLE copy", SUNDAY_2)) == [(SUNDAY_2, "ann", 1), (SUNDAY_2, "gone", 1)]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import csv
 from datetime import datetime
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
@@ -15,7 +16,7 @@ TEXTS = st.text(st.sampled_from([*'a,"\\ \t\n\r#\'я😀', "\0", "﻿", " "]),
 
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.tuples(TEXTS, TEXTS), min_size=60))
-@example([('""', '"'), ("x" * 100_000, "\\"), ("first", "second"), (" ", " ")])
+@example([('""', '"'), ("x" * 100_000, "\\"), ("first", "second"), (" ", " "), ('"\0', '\0"')])
 def test_text_survives_spark_and_another_reader(spark, tmp_path_factory, pairs):
     folder, schema = tmp_path_factory.mktemp("report"), "first string, second string"
     write_csv(local_frame(spark, pairs, schema), str(folder))
@@ -38,3 +39,15 @@ def test_formats_and_an_empty_export(spark, tmp_path):
         ",,1.0,",
         "2024-01-01,2024-03-10 02:30:00.000007,0.3333333333333333,",
     ]
+
+
+def test_only_an_earlier_report_is_ever_replaced(spark, tmp_path):
+    report, notes = tmp_path / "report.csv", tmp_path / "notes.txt"
+    report.write_text("an older report in one file")
+    notes.write_text("kept")
+    for number in (1, 2):
+        write_csv(local_frame(spark, [(number,)], "n int"), str(report))
+    for mistyped in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(mistyped))
+    assert (report_lines(str(report)), notes.read_text()) == (["n", "2"], "kept")

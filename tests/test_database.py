@@ -56,6 +56,19 @@ def test_a_null_key_is_refused_before_the_database_is_touched(filled):
     assert published(filled) == OLD
 
 
+def test_rows_of_another_date_are_refused(filled):
+    with pytest.raises(ConstraintError):
+        publish(filled, (WEEK_1, "ann", 2))
+    assert published(filled) == OLD
+
+
+def test_upsert_overwrites_stored_keys_and_keeps_the_rest(spark, filled):
+    fresh = [(SUNDAY_2, "new", 1), (SUNDAY_2, "old", 7)]
+    for _ in range(2):
+        filled.upsert(AGG_USER_ATTEMPTS, local_frame(spark, fresh, AGG_USER_ATTEMPTS.schema))
+        assert published(filled) == [OLD[0], *fresh]
+
+
 def test_a_failed_insert_undoes_the_delete(filled):
     filled.execute('ALTER TABLE agg_user_attempts ADD CHECK ("attempts_count" < 5)')
     with pytest.raises(Py4JJavaError):

@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.awkward_data import BAD_BODIES, BAD_TIME_TEXTS, PASSBACKS
-from tests.support import passback
+from tests.support import SUNDAY_2, fetch_log, passback, rows
 from weekmart.functions import flags, json_text, times, weeks
 from weekmart.functions.passback import passback_value
 from weekmart.session import local_frame
+from weekmart.sources.payloads import schema_drift, unpack_chunks
 
 
 def value():
@@ -23,6 +24,16 @@ def evaluate(spark, expression, values, column="value string") -> list:
     return [row[0] for row in local_frame(spark, zip(values), column).select(expression).collect()]
 
 
+def chunks(spark, *bodies):
+    return fetch_log(spark, (SUNDAY_2, 200, *bodies)).payloads
+
+
+def field_types(spark, *bodies) -> dict[str, str]:
+    found = schema_drift(chunks(spark, *bodies)).where("json_type != 'missing'").collect()
+    assert len(found) == len({row.field_name for row in found})
+    return {row.field_name: row.json_type for row in found}
+
+
 @pytest.mark.parametrize(
     ("day", "monday", "sunday"),
     [
@@ -67,7 +78,9 @@ def test_flags_load_by_truthiness(spark, null_as):
     assert loaded == [False, False, True, True, True, null_as, null_as]
 
     falsy, truthy = ["false", "0", "-0.0", "0e5", '""'], ["true", "1e-9", '"0"', '"false"', '"null"', "[]", "{}"]
-    loaded = evaluate(spark, flags.flag_from_json(F.parse_json(value()), null_as), [*falsy, *truthy, "null", None])
+    body = "[" + "".join(f'{{"is_correct": {flag}}}, ' for flag in [*falsy, *truthy, "null"]) + "{}]"
+    records = unpack_chunks(chunks(spark, body)).orderBy("record_no")
+    loaded = [flag for (flag,) in records.select(flags.flag_from_json(F.col("is_correct"), null_as)).collect()]
     assert loaded == [False] * len(falsy) + [True] * len(truthy) + [null_as] * 2
 
 
@@ -85,21 +98,34 @@ def test_passback_value_matches_splitting(spark, texts):
 
 
 def test_anything_but_one_array_of_objects_is_unreadable(spark):
-    # Damaged on purpose, some so as to look complete once they are wrapped in an outer array.
+    # Made up for the test and damaged on purpose, some so as to look complete once they are wrapped in an outer array.
     bodies = [*BAD_BODIES, "[{}]]", "[{}],[{}]", '[],[{"end":"0"}]]', '[""]', "[{},]", '[{"a":NaN}]', '[{"a":01}]']
     assert evaluate(spark, json_text.json_objects(value()), bodies) == [None] * len(bodies)
-    assert evaluate(spark, json_text.json_field_types(value()), bodies) == [None] * len(bodies)
+    assert schema_drift(chunks(spark, *bodies)).isEmpty()
+
+
+def test_marking_values_up_repairs_no_damage(spark):
+    # Made up for the test: damage right where values are marked.
+    pairs = ['"lti_user_id": 01', '"lti_user_id": 1.', '"lti_user_id": 1 2', '"attempt_type":\f1', '"is_correct": "\\x"']
+    bodies = [f"[{{{pair}}}]" for pair in pairs]
+    assert rows(unpack_chunks(chunks(spark, *bodies)).select("body", "is_readable")) == rows((b, False) for b in bodies)
+
+
+def test_escaped_keys_and_text_that_looks_like_json_are_read_as_written(spark):
+    lookalike = '{"lti_user_id": 1.50, "is_correct": "0"}'
+    body = rf'[{{"is_c\u006Frrect": "0", "lti\u005fuser_id": 2.50, "passback_params": {json.dumps(lookalike)}}}]'
+    record = unpack_chunks(chunks(spark, body)).first()
+    assert (record.is_correct, record.lti_user_id, record.passback_params) == ('"0"', "2.50", lookalike)
 
 
 def test_field_types_are_as_written_and_the_last_repeat_counts(spark):
     body = r'[{"a": 1, "a": "1", "b\"": "\\", "c": {"x": 1, "x": 2}, "": [], "e": -1.0, "f": null, "g": true}]'
-    ((fields,),) = evaluate(spark, json_text.json_field_types(value()), [body])
-    assert fields == [
-        *(("a", "string"), ('b"', "string"), ("c", "object"), ("", "array")),
-        *(("e", "number"), ("f", "null"), ("g", "boolean")),
-    ]
+    expected = {"a": "string", 'b"': "string", "c": "object", "": "array", "e": "number", "f": "null", "g": "boolean"}
+    assert field_types(spark, body) == expected
 
 
 def test_long_escaped_text_is_read_whole(spark):
-    body = json.dumps([{"text": 'я"\\' * 100_000}])
-    assert evaluate(spark, json_text.json_field_types(value()), [body]) == [[[("text", "string")]]]
+    text = 'я"\\' * 100_000
+    body = json.dumps([{"passback_params": text, "is_correct": text}])
+    assert field_types(spark, body) == {"passback_params": "string", "is_correct": "string"}
+    assert unpack_chunks(chunks(spark, body)).first().passback_params == text

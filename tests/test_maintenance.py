@@ -5,9 +5,10 @@ from unittest import mock
 import pytest
 
 from tests.support import NOON, SUNDAY_2, WEEK_1, WEEK_2, WEEK_3, attempt, data_files, raw_frame, reopen, rows
+from weekmart.operators import changes
 from weekmart.operators.tables import Table
 from weekmart.plans import maintenance
-from weekmart.plans.marts import AGG_USER_ATTEMPTS
+from weekmart.plans.marts import AGG_USER_ATTEMPTS, build_marts
 from weekmart.schemas import AGG_STATS, ATTEMPT_CORRECTIONS, RAW_STATS
 from weekmart.session import local_frame
 
@@ -53,3 +54,14 @@ def test_a_purge_that_reached_only_the_raw_table_is_finished_by_a_rerun(spark, w
     maintenance.purge_inactive_learners(raw, [mart], WEEK_3)
     assert rows(raw.read().select("id")) == [(2,), (3,), (4,)]
     assert rows(mart.read()) == [(SUNDAY_2, "ann", 1)]
+
+
+def test_setting_unkeyed_attempts_aside_unblocks_the_marts_even_after_a_stop(spark, warehouse, raw):
+    raw.append(raw_frame(spark, [attempt(kind=None)], first_id=9))
+    assert all(run.error for run in build_marts(warehouse, WEEK_1))
+    with mock.patch.object(changes, "delete_where", side_effect=SystemError), pytest.raises(SystemError):
+        maintenance.set_aside_unkeyed_attempts(warehouse)
+    maintenance.set_aside_unkeyed_attempts(warehouse)
+
+    assert rows(warehouse.table(maintenance.UNKEYED_ATTEMPTS).read().select("id")) == [(2,), (9,)]
+    assert not any(run.error for run in build_marts(warehouse, WEEK_1))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.awkward_data import awkward_tables
 from tests.support import WEEK_1, WEEK_3, assert_same_rows, attempt, passback, raw_frame, rows
 from weekmart.models import dropout, mastery, next_tasks, ratings, segments, submit_outcome, task_load, unusual
+from weekmart.models.mastery_search import HIGHEST, LOWEST
 from weekmart.operators.sequences import SLICE_ROWS_SETTING
 from weekmart.schemas import RAW_STATS
 from weekmart.session import local_frame, temporary_settings
@@ -92,10 +93,10 @@ def assert_best_mastery(raw, fitted):
     for course, submits, *values, log_likelihood in fitted:
         sequences = by_course[course].values()
         assert submits == sum(map(len, sequences))
-        assert all(mastery.LOWEST <= values) and all(mastery.HIGHEST >= values)
+        assert all(LOWEST <= values) and all(HIGHEST >= values)
         assert log_likelihood == pytest.approx(forward_log_likelihood(sequences, *values), rel=1e-8)
         for nudge in np.vstack([np.eye(4), -np.eye(4)]) / 100:
-            nudged = np.clip(values + nudge, mastery.LOWEST, mastery.HIGHEST)
+            nudged = np.clip(values + nudge, LOWEST, HIGHEST)
             assert forward_log_likelihood(sequences, *nudged) <= log_likelihood + 1e-4 * submits
 
 

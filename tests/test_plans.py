@@ -36,7 +36,7 @@ def test_top_rows_are_picked_before_the_shuffle(stored_attempts, plan_of, report
 def test_text_is_not_parsed_again_for_a_filter(spark, datasets, stored_attempts, plan_of):
     assert not re.search(r"Filter .*regexp_extract", plan_of(tasks.task_funnel(stored_attempts)))
     audit = audit_fetches(FetchLog.from_dataset(spark, str(datasets / "sf0.001")))
-    assert plan_of(audit).count("from_json(") == 2
+    assert plan_of(audit).count("from_json(") == 1
 
 
 @pytest.mark.parametrize(

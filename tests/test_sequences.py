@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import random
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, attempt, raw_frame, sql_over
 from weekmart.analytics import pace, tasks
 from weekmart.operators import sequences
+from weekmart.operators.sizing import BROADCAST_BYTES_SETTING
 from weekmart.queries.activity import ATTEMPT_BURSTS_SQL
 from weekmart.queries.tasks import ATTEMPTS_UNTIL_SOLVED_SQL, TASK_TRANSITIONS_SQL
 from weekmart.session import temporary_settings
@@ -28,7 +28,7 @@ def test_a_hot_key_is_cut_into_short_consecutive_slices(spark):
 
 
 def test_cuts_are_thinned_to_fit_the_broadcast(spark):
-    with mock.patch.object(sequences, "MAX_CUT_BYTES", 1_000):
+    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
         sliced = sequences.slice_sequences(one_hot_instant(spark), ["key"], ["at", "id"])
         lagged = sequences.with_previous_row(one_hot_instant(spark), ["key"], ["at", "id"])
     assert 1 < sliced.select("slice").distinct().count() < 30

@@ -15,7 +15,8 @@ from tests.support import WEEK_1, rows
 from weekmart.plans import ingest, landing
 from weekmart.schemas import RAW_STATS
 from weekmart.session import ship_with_tasks
-from weekmart.sources.service import HttpService, split_json_array
+from weekmart.sources.endpoint import Endpoint, split_json_array
+from weekmart.sources.service import HttpService
 
 ship_with_tasks(__name__)
 
@@ -32,7 +33,7 @@ class BrokenResponse(Response):
 
 
 def answer(request_log, address, timeout):
-    """Stands in for ``urlopen``, and notes each request in a folder."""
+    """Stands in for ``urlopen``, and notes each request in a folder. Its answers are made up for the test."""
     (request_log / uuid.uuid4().hex).write_text(address)
     records = json.dumps([{"lti_user_id": f"я{number}", "is_correct": 1} for number in range(500)]).encode()
     match urllib.parse.parse_qs(urllib.parse.urlparse(address).query)["start"]:
@@ -54,7 +55,7 @@ def test_each_week_is_requested_once_and_only_good_answers_land(warehouse, tmp_p
     request_log.mkdir()
     # The address and the key are made up for the test.
     service = HttpService(
-        "https://service.example/stats", {"key": "a b"}, chunk_chars=999, opener=partial(answer, request_log)
+        Endpoint("https://service.example/stats", {"key": "a b"}, chunk_chars=999, opener=partial(answer, request_log))
     )
     first, last = date(2024, 1, 7), date(2024, 2, 5)
 

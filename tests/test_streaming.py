@@ -129,6 +129,21 @@ def test_a_late_attempt_joins_two_sessions(spark, warehouse, tmp_path):
     assert stored == [[(NOON, 1), (NOON.replace(hour=13), 2)], [(NOON, 4)]]
 
 
+def test_sessions_grow_across_weeks_and_beyond_the_look_back(spark, warehouse, tmp_path):
+    half_hour, three_weeks, to_monday = 1_800, 21 * 86_400, -36 * 3_600
+    batches = [
+        [attempt("guest", seconds=at) for at in range(0, three_weeks, half_hour)] + [attempt(seconds=to_monday)],
+        [attempt("guest", seconds=three_weeks)],
+        [attempt(seconds=to_monday - half_hour)],
+        [attempt(seconds=to_monday + half_hour)],
+    ]
+    for arrivals in batches:
+        raw_frame(spark, arrivals).write.parquet(str(tmp_path / "raw_stats.parquet"), mode="append")
+        drain(sessions.start_study_sessions(warehouse, stream_table(spark, str(tmp_path), "raw_stats")))
+    stored = warehouse.table(sessions.STUDY_SESSIONS).read()
+    assert rows(stored.select("lti_user_id", "attempts")) == [("ann", 3), ("guest", 21 * 48 + 1)]
+
+
 def test_deliveries_apply_in_any_order_and_in_fragments(spark, dataset, tmp_path):
     warehouse, folder = sandbox(spark, str(dataset), RAW_STATS, AGG_STATS), str(tmp_path)
     clock = midnight(date(2024, 3, 10))

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import WEEK_1, WEEK_2, WEEK_3, data_files, reopen, rows
+from tests.support import WEEK_1, WEEK_2, WEEK_3, data_files, local_path, reopen, rows
 from weekmart.operators import changes
 from weekmart.operators.constraints import ConstraintError
+from weekmart.operators.sizing import BROADCAST_BYTES_SETTING
 from weekmart.operators.tables import TableSpec
-from weekmart.session import local_frame
+from weekmart.scratch import scratch_path
+from weekmart.session import local_frame, temporary_settings
 from weekmart.warehouse import Warehouse
 
 NOTES = TableSpec(
@@ -31,6 +33,13 @@ def notes(warehouse):
     return table
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark):
+    no_broadcast = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, no_broadcast if request.param == "shuffled" else {}):
+        yield
+
+
 def batch(table, *values):
     return local_frame(table.spark, values, NOTES.schema)
 
@@ -43,6 +52,8 @@ def test_an_existing_table_is_found_again_with_its_rows(warehouse, notes):
 def test_a_table_laid_out_differently_is_refused(spark, warehouse, notes, tmp_path):
     with pytest.raises(ValueError, match="partitioning"):
         warehouse.table(replace(NOTES, partition_by="id"))
+    with pytest.raises(ValueError, match="columns"):
+        warehouse.table(replace(NOTES, columns={**NOTES.columns, "id": "int"}))
     with pytest.raises(ValueError, match="location"):
         Warehouse(spark, str(tmp_path / "other"), warehouse.namespace).table(NOTES)
     warehouse.sql("CREATE TABLE plain (id bigint, text string, week date) PARTITIONED BY (week)", WEEK_1)
@@ -60,7 +71,7 @@ def test_overwrite_replaces_only_the_partitions_it_has_rows_for(notes):
 def test_a_failed_overwrite_keeps_every_partition(notes):
     failing = F.when(F.col("id") == 3, F.raise_error("lost")).otherwise("new")
     with pytest.raises(PySparkException):
-        notes.overwrite_partitions(notes.read().withColumn("text", failing), regroup=False)
+        notes.overwrite_partitions(notes.read().withColumn("text", failing))
     assert rows(notes.read()) == STORED
 
 
@@ -127,7 +138,7 @@ def test_replacement_rows_may_not_stray_into_other_partitions(notes):
     assert rows(notes.read()) == STORED
 
 
-def test_upsert_moves_rows_and_leaves_other_partitions_untouched(notes):
+def test_upsert_moves_rows_and_leaves_other_partitions_untouched(notes, either_join):
     untouched = data_files(notes, WEEK_2)
     for _ in range(2):
         changes.upsert(notes, batch(notes, (WEEK_3, 1, None), (WEEK_3, 4, "new")))
@@ -135,7 +146,7 @@ def test_upsert_moves_rows_and_leaves_other_partitions_untouched(notes):
     assert data_files(notes, WEEK_2) == untouched
 
 
-def test_upsert_can_swap_whole_partitions(notes):
+def test_upsert_can_swap_whole_partitions(notes, either_join):
     swapped = [(WEEK_1, 2, "b"), (WEEK_1, 3, None), (WEEK_2, 1, "a")]
     changes.upsert(notes, batch(notes, *swapped))
     assert rows(notes.read()) == swapped
@@ -171,3 +182,32 @@ def test_delete_keeps_rows_whose_condition_is_null(warehouse, notes):
 def test_insert_missing_treats_nulls_as_equal(notes):
     changes.insert_missing(notes, batch(notes, *STORED, (WEEK_3, 4, None), (WEEK_3, 4, None)))
     assert rows(notes.read()) == [*STORED, (WEEK_3, 4, None)]
+
+
+def test_delete_matching_takes_repeated_and_null_keys(spark, notes, either_join):
+    changes.delete_matching(notes, local_frame(spark, [("a",), ("a",), (None,)], "text string"))
+    assert rows(notes.read()) == [(WEEK_2, 2, "b")]
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(notes):
+    notes.append(batch(notes, (WEEK_2, 4, "c")))
+    untouched = data_files(notes, WEEK_1)
+    notes.compact([WEEK_2])
+    assert rows(notes.read()) == [*STORED, (WEEK_2, 4, "c")]
+    assert (len(data_files(notes, WEEK_2)), data_files(notes, WEEK_1)) == (1, untouched)
+
+
+def test_changes_leave_no_scratch_tables_even_when_refused(spark, notes):
+    scratch = local_path(scratch_path(spark, "unused")).parent
+    before = set(scratch.iterdir())
+    changes.upsert(notes, batch(notes, (WEEK_3, 4, "new")))
+    with pytest.raises(ConstraintError):
+        changes.append_by_name(notes, batch(notes, (WEEK_3, 4, "new")))
+    assert set(scratch.iterdir()) == before
+
+
+def test_a_name_cannot_reach_outside_the_warehouse(spark, warehouse):
+    with pytest.raises(ValueError, match="letters"):
+        replace(NOTES, name="../notes")
+    with pytest.raises(ValueError, match="letters"):
+        warehouse.save("..", spark.range(1))

@@ -133,6 +133,7 @@ def test_the_cycle_starts_over_when_it_finished_or_a_newer_answer_came(spark, wa
 
 
 def test_backfill_falls_back_to_an_older_answer_and_reports_the_refused(spark, warehouse, raw):
+    # The cut-off body is made up for the test.
     calls = [(WEEK_2, 200, ANSWER), (SUNDAY_2, 200, "[{"), (SUNDAY_2, 200, []), (WEEK_3, 200, ANSWER[:1])]
     backfill = ingest.backfill_weeks(warehouse, fetch_log(spark, *calls))
     assert sorted(load.fetch_id for load in backfill.loads) == [1, 4]
@@ -141,7 +142,16 @@ def test_backfill_falls_back_to_an_older_answer_and_reports_the_refused(spark, w
     assert raw.read().select("id").distinct().count() == 8
 
 
+def test_a_backfill_makes_the_weeks_of_its_dry_run_current(spark, warehouse, raw):
+    log = fetch_log(spark, (SUNDAY_2, 200, ANSWER), (WEEK_3, 200, ANSWER[:1]))
+    planned = ingest.weeks_to_reload(raw.read(), log)
+    assert rows(planned) == [(WEEK_2, 1, 1, 6, 1, "outdated"), (WEEK_3, 2, 0, 1, 0, "missing")]
+    ingest.backfill_weeks(warehouse, log)
+    assert rows(ingest.weeks_to_reload(raw.read(), log).select("status")) == [("current",)] * 2
+
+
 def test_unreadable_bodies_are_quarantined_whole(spark, warehouse):
+    # The cut-off body is made up for the test.
     log = fetch_log(spark, (SUNDAY_2, 200, ANSWER, "[{", None, []), (WEEK_3, 500, "error"))
     stored = landing.read_json_records(warehouse, log)
     assert rows(stored.accepted.select("chunk_id", "record_no")) == [(0, number) for number in range(6)]

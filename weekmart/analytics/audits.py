@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekmart.functions.flags import correct_ratio, is_correct
-from weekmart.functions.weeks import mondays_between, monday_of, week_end, week_start
+from weekmart.functions.flags import correct_ratio
+from weekmart.functions.weeks import monday_of, mondays_between, week_end, week_start
 from weekmart.session import local_frame
-from weekmart.sources.staged import as_attempts
 
 RATIO_TOLERANCE = 1e-9
 
@@ -109,30 +108,6 @@ def reconcile_user_snapshots(raw: DataFrame, user_mart: DataFrame) -> DataFrame:
     )
 
 
-def redelivery_diff(staged: DataFrame, raw: DataFrame) -> DataFrame:
-    """The attempts that each week's newest delivery would add, withdraw or regrade if it were loaded."""
-    newest = staged.groupBy("week_start").agg(F.max("delivery_no")).collect()
-    deliveries = local_frame(staged.sparkSession, newest, "week_start date, delivery_no int")
-    delivered = as_attempts(staged.join(deliveries, deliveries.columns, "left_semi"))
-    stored = raw.where(F.col("upload_period").isin([week for week, _ in newest]))
-
-    # Counting both sides in one aggregation treats nulls as equal and multiplies no repeats.
-    match = ["upload_period", "lti_user_id", "attempt_type", "created_at"]
-    is_stored = F.col("is_stored")
-    counts = (
-        stored.select(*match, "is_correct", F.lit(True).alias("is_stored"))
-        .union(delivered.select(*match, "is_correct", F.lit(False)))
-        .groupBy(*match)
-        .agg(
-            F.count_if(is_stored).alias("stored_rows"),
-            F.count_if(~is_stored).alias("delivered_rows"),
-            F.count_if(is_stored & is_correct()).alias("stored_correct"),
-            F.count_if(~is_stored & is_correct()).alias("delivered_correct"),
-        )
-    )
-    return counts.where("stored_rows != delivered_rows OR stored_correct != delivered_correct")
-
-
 def dedupe_attempts(raw: DataFrame) -> DataFrame:
     """The first-loaded row of each attempt, with the number of ``copies`` that it stands for.
 

@@ -35,7 +35,8 @@ def study_sessions(raw: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Cut each learner's attempts into sessions at pauses longer than ``gap``."""
     totals = {"attempts": F.count("*"), "correct_submits": F.count_if(is_submit() & is_correct())}
     spans = activity_spans(timed_attempts(raw), "lti_user_id", "created_at", gap, **totals)
-    return merge_sessions(number_sessions(spans, "lti_user_id", gap), "lti_user_id", *totals)
+    sums = {name: F.sum(name) for name in totals}
+    return merge_sessions(number_sessions(spans, "lti_user_id", gap), "lti_user_id", **sums)
 
 
 def attempt_bursts(raw: DataFrame, window: timedelta = BURST_WINDOW) -> DataFrame:

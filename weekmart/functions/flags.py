@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The JSON values that load as false: false, the empty string, and zero in any spelling.
+_FALSE_JSON = r'\A(false|""|-?0(\.0+)?([eE][+-]?\d+)?)\z'
+
 
 def flag_from_number(value: Column, null_as: bool | None = True) -> Column:
     """Zero is false and any other number true. Null and NaN mean "ungraded" and load as ``null_as``."""
     return F.when(value.isNull() | F.isnan(value), F.lit(null_as)).otherwise(value != 0)
 
 
-def flag_from_json(value: Column, null_as: bool | None = True) -> Column:
-    """The flag for a JSON value held as a variant.
+def flag_from_json(written: Column, null_as: bool | None = True) -> Column:
+    """The flag for a JSON value as it was written, so with the quotes of a string.
 
-    ``false``, zero and ``""`` are false. Any other value is true, even the text ``"0"``. Null and a
-    missing key mean "ungraded" and load as ``null_as``.
+    ``false``, zero and ``""`` are false. Any other value is true, even the text ``"0"``. Null, which also
+    stands for a missing key, means "ungraded" and loads as ``null_as``.
     """
-    written = F.coalesce(F.to_json(value), F.lit("null"))
-    is_false = written.isin("false", '""') | written.try_cast("double").eqNullSafe(0.0)
-    return F.when(written == "null", F.lit(null_as)).otherwise(~is_false)
+    return F.when(written.isNull(), F.lit(null_as)).otherwise(~written.rlike(_FALSE_JSON))
 
 
 def is_correct() -> Column:

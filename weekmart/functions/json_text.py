@@ -1,16 +1,27 @@
-"""Strict reading of JSON text that should hold an array of objects."""
+"""Strict reading of JSON text that should hold an array of objects.
+
+Objects are read as maps of text, which keeps unknown keys and tells a missing key from a null one. Such a
+map forgets how its values were written. Where that matters, the text is marked up before it is parsed.
+None of the markings makes damaged JSON valid or valid JSON damaged.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+OBJECTS_SCHEMA = "array<map<string, string>>"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-_NUMBER_TOKEN = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# JSON's tokens. The first group is what stands between a string's quotes, or the number.
+_STRING = r'"((?>[^"\\]*)(?:\\.(?>[^"\\]*))*+)"'
+_NUMBER = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+_COLON = r"[ \t\r\n]*:[ \t\r\n]*"
+
+_STRING_TAG = "s"
 
 
 def json_objects(body: Column) -> Column:
@@ -19,46 +30,68 @@ def json_objects(body: Column) -> Column:
     ``from_json`` alone takes a lone object for an array and ignores whatever follows the first value.
     So the body is parsed inside an outer array, followed by an end mark that it cannot itself contain.
     """
-    mark = F.xxhash64(body).cast("string")
-    enclosed = F.concat(F.lit("["), body, F.lit(',[{"end":"'), mark, F.lit('"}]]'))
 
-    def checked(outer: Column) -> Column:
-        objects, end = F.get(outer, 0), F.get(F.get(outer, 1), 0)["end"]
-        return F.when((end == mark) & F.forall(objects, lambda item: item.isNotNull()), objects)
+    def parse(text: Column) -> Column:
+        mark = F.xxhash64(text).cast("string")
+        enclosed = F.concat(F.lit("["), text, F.lit(',[{"end":"'), mark, F.lit('"}]]'))
 
-    parsed_once = F.array(F.from_json(enclosed, "array<array<map<string, string>>>", STRICT_JSON))
-    return F.transform(parsed_once, checked)[0]
+        def checked(outer: Column) -> Column:
+            objects, end = F.get(outer, 0), F.get(F.get(outer, 1), 0)["end"]
+            return F.when((end == mark) & F.forall(objects, lambda item: item.isNotNull()), objects)
 
+        return _computed_once(F.from_json(enclosed, f"array<{OBJECTS_SCHEMA}>", _STRICT), checked)
 
-def json_field_types(body: Column) -> Column:
-    """Per object of the body, an array of ``(field_name, json_type)``; null as for ``json_objects``.
+    return _computed_once(body, parse)
 
-    A key that an object repeats appears once, with the type of its last value.
-    """
-    # Every string gets a leading "s", so a value's first character tells "1" from 1.
-    tagged = json_objects(F.regexp_replace(body, _STRING_TOKEN, '"s$1"'))
 
-    def describe(entry: Column) -> Column:
-        first = F.left(entry["value"], F.lit(1))
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first.isin("t", "f"), "boolean")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+def last_value(json_object: Column, key: str) -> Column:
+    """An object's value for a key, or null. Of a repeated key the last value counts."""
+    from_end = F.array_position(F.reverse(F.map_keys(json_object)), key).cast("int")
+    return F.get(F.map_values(json_object), F.size(json_object) - from_end)
+
+
+def unescape_keys(body: Column, keys: Iterable[str]) -> Column:
+    """Spell these lower-case keys without Unicode escapes, so that a literal search finds them."""
+    plain = body
+    for key in keys:
+        any_spelling = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+        plain = F.regexp_replace(plain, f'"{any_spelling}"', f'"{key}"')
+    return F.when(body.rlike(r"\\u00[5-7]"), plain).otherwise(body)
+
+
+def keep_number_text(body: Column, key: str) -> Column:
+    """Turn bare numbers under a key into strings, so that ``1.50`` is not read back as ``1.5``."""
+    # A pattern that starts with a literal lets the regex engine skip ahead, which is ten times as fast.
+    return F.regexp_replace(body, rf'"{key}"{_COLON}{_NUMBER}', f'"{key}":"$1"')
+
+
+def keep_string_quotes(body: Column, key: str) -> Column:
+    """Make strings under a key keep their quotes, so that ``"0"`` is not read back like ``0``."""
+    return F.regexp_replace(body, rf'"{key}"{_COLON}{_STRING}', rf'"{key}":"\\"$1\\""')
+
+
+def tag_strings(body: Column) -> Column:
+    """Start every string, keys too, with a tag, so that each value's first character shows its type."""
+    return F.regexp_replace(body, _STRING, f'"{_STRING_TAG}$1"')
+
 
-    def fields(record: Column) -> Column:
-        def is_last(entry: Column, index: Column) -> Column:
-            return F.array_position(F.reverse(F.map_keys(record)), entry["key"]) == F.size(record) - index
+def untag(text: Column) -> Column:
+    """A string from a body marked by ``tag_strings``, as it was."""
+    return F.substr(text, F.lit(len(_STRING_TAG) + 1))
 
-        return F.transform(F.filter(F.map_entries(record), is_last), describe)
 
-    return F.transform(tagged, fields)
+def json_type(initial: Column) -> Column:
+    """The type of a value from a body marked by ``tag_strings``, given its first character."""
+    return (
+        F.when(initial.isNull(), "null")
+        .when(initial == _STRING_TAG, "string")
+        .when(initial.isin("t", "f"), "boolean")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .otherwise("number")
+    )
 
 
-def quote_numbers(body: Column, keys: Iterable[str]) -> Column:
-    """Turn bare numbers under these keys into strings, so that ``1.50`` is not read back as ``1.5``."""
-    return F.regexp_replace(body, rf'("(?:{"|".join(keys)})"\s*:\s*)({_NUMBER_TOKEN})', '$1"$2"')
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value bound to a lambda variable so that Spark does not repeat its work."""
+    return F.transform(F.array(value), use)[0]

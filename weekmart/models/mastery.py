@@ -10,9 +10,9 @@ so even the sequence of a shared login is spread over many tasks, and is never c
 
 from __future__ import annotations
 
-from collections.abc import Generator, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
-from itertools import combinations, islice, product
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,45 +24,35 @@ from weekmart.analytics.pace import timed_attempts
 from weekmart.analytics.tasks import ATTEMPT_ORDER
 from weekmart.functions.flags import is_submit
 from weekmart.functions.passback import course, with_required
+from weekmart.models.mastery_search import search
 from weekmart.operators.sequences import slice_sequences, total_before
+from weekmart.operators.sizing import spread
 from weekmart.scratch import materialize
 from weekmart.session import local_frame, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Bounds of p_start, p_learn, p_guess and p_slip.
-LOWEST = np.array([0.001, 0.001, 0.001, 0.001])
-HIGHEST = np.array([0.999, 0.999, 0.5, 0.5])
-STARTING_GRID = np.array(list(product((0.1, 0.5, 0.9), (0.002, 0.03, 0.3), (0.1, 0.25, 0.45), (0.1, 0.3, 0.48))))
-
-# The search ends when neither Newton's step nor a nudge of one value gains this much per submit.
+# A fit ends when no step gains this much log-likelihood per submit.
 TOLERANCE = 2e-5
-NUDGE = 0.01
-MAX_PASSES = 200
 
 # Courses are fitted this many at a time, which bounds what is sent to tasks and collected from them.
 COURSES_AT_ONCE = 2_000
 
+# The most submits in one stored piece of a sequence, and the pieces that a task works on at a time.
 PIECE_SUBMITS = 256
-_PIECES_AT_ONCE = 256
-
-# In radians: the spacing of finite differences, and the most that one step may move an angle.
-_DIFFERENCE = 1e-4
-_LONGEST_STEP = 0.6
+_PIECES_AT_ONCE = 64
 
 _RESULT = (
     "course string, submits bigint, p_start double, p_learn double, p_guess double, p_slip double, "
     "log_likelihood double"
 )
 
-# A search yields candidate parameters, is sent their log-likelihoods, and returns the best of each.
-_Search = Generator[np.ndarray, np.ndarray, tuple[np.ndarray, float]]
-
 
 def fit_course_mastery(raw: DataFrame, courses_at_once: int = COURSES_AT_ONCE) -> DataFrame:
     """Each course's maximum-likelihood parameters, from its learners' graded submits in time order."""
     spark = raw.sparkSession
-    pieces = materialize(_sequence_pieces(raw), "pieces")
+    pieces = spread(materialize(_sequence_pieces(raw), "pieces"), "learner", "before", "outcomes")
+    pieces = materialize(pieces.sortWithinPartitions("course", "learner"), "pieces")
     rights = F.sum(F.col("copies") * F.size(F.array_remove("outcomes", False))).alias("rights")
     wrongs = F.sum(F.col("copies") * F.size(F.array_remove("outcomes", True))).alias("wrongs")
     courses = pieces.groupBy("course").agg(F.struct(rights, wrongs)).toLocalIterator()
@@ -104,10 +94,9 @@ def _sequence_pieces(raw: DataFrame) -> DataFrame:
         {name: F.col("inner")[name] + F.zeroifnull(F.col("outer")[name]) for name in ("before", "rights", "after")}
     )
     learner = F.when(F.col("before") + F.col("after") > 0, F.col("lti_user_id")).alias("learner")
-    return (
-        placed.groupBy("course", learner, "before", "rights", (F.col("after") == 0).alias("is_last"), "outcomes")
-        .agg(F.count("*").alias("copies"))
-        .sortWithinPartitions("course", "learner")
+    is_last = (F.col("after") == 0).alias("is_last")
+    return placed.groupBy("course", learner, "before", "rights", is_last, "outcomes").agg(
+        F.count("*").alias("copies")
     )
 
 
@@ -121,8 +110,8 @@ def _placement(keys: list[str], order: str, name: str) -> Column:
 
 def _fit_courses(pieces: DataFrame, answers: Mapping[str, Row]) -> Iterator[tuple]:
     """Run the courses' searches side by side, so that one pass over the data answers them all."""
-    searches = {name: _search(TOLERANCE * sum(counts)) for name, counts in answers.items()}
-    candidates = {name: next(search) for name, search in searches.items()}
+    searches = {name: search(TOLERANCE * sum(counts)) for name, counts in answers.items()}
+    candidates = {name: next(searches[name]) for name in searches}
     while candidates:
         for name, log_ratios in _log_ratios(pieces, dict(candidates)).items():
             slip = candidates[name][:, 3]
@@ -195,7 +184,7 @@ def _log_mass(pieces: pa.RecordBatch, candidates: np.ndarray) -> np.ndarray:
     start, learn, guess, slip = candidates.T
     factors = np.log([1 - start, 1 - learn, learn, guess / (1 - slip), (1 - guess) / slip])
     powers = np.array([np.ones(len(right)), submits - 1, learns, rights, submits - rights])
-    mass = _log_sum_exp(np.einsum("fc,fs->cs", factors, powers), starts)
+    mass = _log_sum_exp(factors.T @ powers, starts)
     return np.where(before == 0, np.logaddexp(mass, np.log(start)[:, None]), mass)
 
 
@@ -204,54 +193,3 @@ def _log_sum_exp(terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
     top = np.maximum.reduceat(terms, starts, axis=1)
     scaled = np.exp(terms - np.repeat(top, np.diff(starts, append=terms.shape[1]), axis=1))
     return top + np.log(np.add.reduceat(scaled, starts, axis=1))
-
-
-def _search(tolerance: float) -> _Search:
-    """Damped Newton steps from the best points of a grid. A pass is dear, so each tries several steps."""
-    trials = STARTING_GRID[np.argsort(-(yield STARTING_GRID))[:3]]
-    points, values, damping = None, [-np.inf], tolerance
-    for _ in range(MAX_PASSES):
-        probes = np.array([_probes(trial) for trial in trials])
-        found = (yield probes.reshape(-1, 4)).reshape(len(trials), -1)
-        best = found[:, 0].argmax()
-        if found[best, 0] > values[0]:
-            points, values, damping = probes[best], found[best], max(damping / 30, tolerance)
-        else:
-            damping *= 30
-        steps, gains = zip(*(_newton_step(values, damping * more) for more in (1, 1e3, 3e4)), strict=True)
-        nudge_helps = values.max() - values[0] > tolerance
-        if gains[0] <= tolerance and not nudge_helps:
-            return points[0], values[0]
-        trials = [_from_angles(_to_angles(points[0]) + step) for step in steps]
-        if nudge_helps:
-            trials.append(points[values.argmax()])
-    raise RuntimeError(f"the fit did not settle in {MAX_PASSES} passes")
-
-
-def _from_angles(angles: np.ndarray) -> np.ndarray:
-    """The search runs over angles, which need no bounds and make a maximum at a bound an ordinary one."""
-    return np.clip(LOWEST + (HIGHEST - LOWEST) * np.sin(angles) ** 2, LOWEST, HIGHEST)
-
-
-def _to_angles(parameters: np.ndarray) -> np.ndarray:
-    return np.arcsin(np.sqrt((parameters - LOWEST) / (HIGHEST - LOWEST)))
-
-
-def _probes(parameters: np.ndarray) -> np.ndarray:
-    """A point, the neighbours from which ``_newton_step`` takes differences, and the point nudged."""
-    axes = np.eye(4)
-    offsets = np.vstack([axes, -axes, [axes[i] + axes[j] for i, j in combinations(range(4), 2)]])
-    neighbours = _from_angles(_to_angles(parameters) + _DIFFERENCE * offsets)
-    return np.vstack([parameters, neighbours, np.clip(parameters + NUDGE * offsets[:8], LOWEST, HIGHEST)])
-
-
-def _newton_step(values: np.ndarray, damping: float) -> tuple[np.ndarray, float]:
-    """An uphill step in angles and the gain that it promises, from the values at ``_probes``."""
-    centre, ahead, behind = values[0], values[1:5], values[5:9]
-    gradient = (ahead - behind) / (2 * _DIFFERENCE)
-    hessian = np.diag(ahead + behind - 2 * centre)
-    for (i, j), both in zip(combinations(range(4), 2), values[9:15], strict=True):
-        hessian[i, j] = hessian[j, i] = both - ahead[i] - ahead[j] + centre
-    curvatures, directions = np.linalg.eigh(hessian / _DIFFERENCE**2)
-    step = directions @ (gradient @ directions / (np.abs(curvatures) + damping))
-    return step / max(1, np.abs(step).max() / _LONGEST_STEP), gradient @ step / 2

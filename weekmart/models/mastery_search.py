@@ -1,0 +1,88 @@
+"""Finding the four knowledge-tracing parameters with few passes over the data.
+
+A search is a generator. It yields candidate parameters, one set per row, and is sent their
+log-likelihoods. That lets the caller run many searches side by side and answer them all in one pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Generator
+from itertools import combinations, product
+
+import numpy as np
+
+# Bounds of p_start, p_learn, p_guess and p_slip, and the values of each that are tried first.
+LOWEST = np.array([0.001, 0.001, 0.001, 0.001])
+HIGHEST = np.array([0.999, 0.999, 0.5, 0.5])
+STARTING_VALUES = ((0.1, 0.5, 0.9), (0.002, 0.03, 0.3), (0.1, 0.25, 0.45), (0.1, 0.3, 0.48))
+
+# Besides Newton's steps, each pass tries moving each single value by this much.
+NUDGE = 0.01
+MAX_PASSES = 200
+
+# Each pass tries a bold, a careful and a timid step, with these multiples of the current damping.
+_DAMPING_MULTIPLES = (1, 1e3, 3e4)
+_DAMPING_CHANGE = 30
+
+# In radians: the spacing of finite differences, and the most that one step may move an angle.
+_DIFFERENCE = 1e-4
+_LONGEST_STEP = 0.6
+
+Search = Generator[np.ndarray, np.ndarray, tuple[np.ndarray, float]]
+
+
+def search(tolerance: float) -> Search:
+    """Take damped Newton steps from the best starting values; return the parameters and their likelihood.
+
+    The search ends when neither a step nor a nudge gains ``tolerance``.
+    """
+    grid = np.array(list(product(*STARTING_VALUES)))
+    on_grid = yield grid
+    trials = grid[np.argsort(-on_grid)[: len(_DAMPING_MULTIPLES)]]
+    points, values, damping = None, [-np.inf], tolerance
+    for _ in range(MAX_PASSES):
+        probes = np.array([_probes(trial) for trial in trials])
+        found = (yield probes.reshape(-1, len(LOWEST))).reshape(len(trials), -1)
+        best = found[:, 0].argmax()
+        if found[best, 0] > values[0]:
+            points, values = probes[best], found[best]
+            damping = max(damping / _DAMPING_CHANGE, tolerance)
+        else:
+            damping *= _DAMPING_CHANGE
+        steps, gains = zip(*(_newton_step(values, damping * more) for more in _DAMPING_MULTIPLES), strict=True)
+        nudge_helps = values.max() - values[0] > tolerance
+        if gains[0] <= tolerance and not nudge_helps:
+            return points[0], values[0]
+        trials = [_from_angles(_to_angles(points[0]) + step) for step in steps]
+        if nudge_helps:
+            trials.append(points[values.argmax()])
+    raise RuntimeError(f"the fit did not settle in {MAX_PASSES} passes")
+
+
+def _from_angles(angles: np.ndarray) -> np.ndarray:
+    """The search runs over angles, which need no bounds and make a maximum at a bound an ordinary one."""
+    return np.clip(LOWEST + (HIGHEST - LOWEST) * np.sin(angles) ** 2, LOWEST, HIGHEST)
+
+
+def _to_angles(parameters: np.ndarray) -> np.ndarray:
+    return np.arcsin(np.sqrt((parameters - LOWEST) / (HIGHEST - LOWEST)))
+
+
+def _probes(parameters: np.ndarray) -> np.ndarray:
+    """A point, the neighbours from which ``_newton_step`` takes differences, and the point nudged."""
+    axes = np.eye(4)
+    offsets = np.vstack([axes, -axes, [axes[i] + axes[j] for i, j in combinations(range(4), 2)]])
+    neighbours = _from_angles(_to_angles(parameters) + _DIFFERENCE * offsets)
+    return np.vstack([parameters, neighbours, np.clip(parameters + NUDGE * offsets[:8], LOWEST, HIGHEST)])
+
+
+def _newton_step(values: np.ndarray, damping: float) -> tuple[np.ndarray, float]:
+    """An uphill step in angles and the gain that it promises, from the values at ``_probes``."""
+    centre, ahead, behind = values[0], values[1:5], values[5:9]
+    gradient = (ahead - behind) / (2 * _DIFFERENCE)
+    hessian = np.diag(ahead + behind - 2 * centre)
+    for (i, j), both in zip(combinations(range(4), 2), values[9:15], strict=True):
+        hessian[i, j] = hessian[j, i] = both - ahead[i] - ahead[j] + centre
+    curvatures, directions = np.linalg.eigh(hessian / _DIFFERENCE**2)
+    step = directions @ (gradient @ directions / (np.abs(curvatures) + damping))
+    return step / max(1, np.abs(step).max() / _LONGEST_STEP), gradient @ step / 2

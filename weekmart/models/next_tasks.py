@@ -1,4 +1,8 @@
-"""Which untried tasks to suggest to each learner."""
+"""Which untried tasks to suggest to each learner.
+
+Every task has a ranked list of the tasks that learners started soon after it. One more list, which belongs
+to no task, ranks all tasks by how widely they are tried. Suggestions are read off these lists.
+"""
 
 from __future__ import annotations
 
@@ -8,74 +12,88 @@ from pyspark.sql import functions as F
 from weekmart.analytics.tasks import task_attempts
 from weekmart.scratch import materialize
 
-# A task counts as leading to the next few that a learner starts, the nearer ones more.
+# A task counts as leading to the next few that a learner starts, each further one half as much.
 STEPS_AHEAD = 3
 
 # Suggestions follow on from a learner's latest few tasks, each older one counting half as much.
-LATEST_TASKS = 3
+LATEST_TASKS = 2
 
 # Keeps a task that only one or two learners have left from looking like a sure guide.
 PRIOR_WEIGHT = 2.0
 
+# The name of the list of all tasks. No task has an empty name.
+_ALL_TASKS = ""
+
 
 def recommend_next_tasks(history: DataFrame, suggestions: int = 5) -> DataFrame:
     """For each learner, the untried tasks that others most often started after the learner's latest ones.
 
     Where those run out, the most widely tried tasks fill the list. ``place`` 1 is the best.
     """
+    tried = materialize(_tried_tasks(history), "tried")
+    candidates = _candidates(tried, materialize(_ranked_lists(tried), "lists"), suggestions)
+    best_first = Window.partitionBy("lti_user_id").orderBy(F.desc("score"), "task")
+    return (
+        candidates.unionByName(tried.select("lti_user_id", "task", "recency"), allowMissingColumns=True)
+        .repartition("lti_user_id")
+        .groupBy("lti_user_id", "task")
+        .agg(F.max("score").alias("score"), (F.count("recency") == 0).alias("is_untried"))
+        .where("is_untried")
+        .select("lti_user_id", F.row_number().over(best_first).alias("place"), "task")
+        .where(F.col("place") <= suggestions)
+    )
+
+
+def _tried_tasks(history: DataFrame) -> DataFrame:
+    """One row per learner and task, with the tasks started ``next`` and its ``recency``, 1 for the latest."""
     # The load week comes first in the order, because some learners' clocks are years off.
-    moment = F.struct("upload_period", "created_at")
+    weeks = task_attempts(history).groupBy("lti_user_id", "task", "upload_period")
     learner = Window.partitionBy("lti_user_id")
     as_started = learner.orderBy("first_at", "task")
-    tried = materialize(
-        task_attempts(history)
+    return (
+        weeks.agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
         .groupBy("lti_user_id", "task")
-        .agg(F.min(moment).alias("first_at"), F.max(moment).alias("last_at"))
+        .agg(
+            F.min(F.struct("upload_period", "first_at")).alias("first_at"),
+            F.max(F.struct("upload_period", "last_at")).alias("last_at"),
+        )
         .select(
             "lti_user_id",
             "task",
             F.array(*(F.lead("task", step + 1).over(as_started) for step in range(STEPS_AHEAD))).alias("next"),
             F.row_number().over(learner.orderBy(F.desc("last_at"), "task")).alias("recency"),
-            F.count("*").over(learner).alias("tasks_tried"),
-        ),
-        "tried",
-    )
-    best_first = learner.orderBy(F.desc("score"), F.asc_nulls_last("popularity"), "task")
-    return (
-        _followers(tried)
-        .unionByName(_popular(tried, suggestions), allowMissingColumns=True)
-        .unionByName(tried.select("lti_user_id", "task", "recency"), allowMissingColumns=True)
-        .repartition("lti_user_id")
-        .groupBy("lti_user_id", "task")
-        .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"), F.count("recency").alias("tried"))
-        .where(F.col("tried") == 0)
-        .select("lti_user_id", F.row_number().over(best_first).alias("place"), "task")
-        .where(F.col("place") <= suggestions)
+            F.count("*").over(learner).cast("int").alias("tasks_tried"),
+        )
     )
 
 
-def _followers(tried: DataFrame) -> DataFrame:
-    """Scores for the tasks that tend to follow each learner's latest ones."""
-    chance = F.col("weight") / (F.sum("weight").over(Window.partitionBy("task")) + PRIOR_WEIGHT)
-    leads_to = (
-        tried.select("task", F.posexplode("next").alias("skipped", "follower"))
-        .dropna(subset="follower")
-        .groupBy("task", "follower")
-        .agg(F.sum(F.pow(0.5, "skipped")).alias("weight"))
-        .select("task", "follower", chance.alias("chance"))
-    )
-    score = (F.col("chance") * F.pow(0.5, "recency")).alias("score")
+def _ranked_lists(tried: DataFrame) -> DataFrame:
+    """Each ``list``'s tasks by ``rank``. A task's list scores by chance, and the list of all below any chance."""
+    followers = tried.select(F.col("task").alias("list"), F.posexplode("next").alias("skipped", "task"))
+    everything = tried.select(F.lit(_ALL_TASKS), F.lit(0), "task")
+    in_list = Window.partitionBy("list")
+    chance = F.col("weight") / (F.sum("weight").over(in_list) + PRIOR_WEIGHT)
     return (
-        tried.where(F.col("recency") <= LATEST_TASKS)
-        .join(materialize(leads_to, "followers"), "task")
-        .select("lti_user_id", F.col("follower").alias("task"), score)
+        followers.dropna(subset="task")
+        .union(everything)
+        .groupBy("list", "task")
+        .agg(F.sum(F.pow(0.5, "skipped")).alias("weight"))
+        .withColumn("rank", F.row_number().over(in_list.orderBy(F.desc("weight"), "task")))
+        .withColumn("score", F.when(F.col("list") == _ALL_TASKS, -F.col("rank")).otherwise(chance))
     )
 
 
-def _popular(tried: DataFrame, suggestions: int) -> DataFrame:
-    """For each learner, just enough of the most tried tasks that ``suggestions`` of them must be new."""
-    popularity = F.row_number().over(Window.orderBy(F.desc("count"), "task")).alias("popularity")
-    catalogue = materialize(tried.groupBy("task").count().select("task", popularity), "catalogue")
-    enough = F.sequence(F.lit(1), F.col("tasks_tried").cast("int") + suggestions)
-    learners = tried.where(F.col("recency") == 1)
-    return learners.select("lti_user_id", F.explode(enough).alias("popularity")).join(catalogue, "popularity")
+def _candidates(tried: DataFrame, lists: DataFrame, suggestions: int) -> DataFrame:
+    """The scored head of each list that a learner draws on.
+
+    A head is as long as the learner's tried tasks plus ``suggestions``, so it holds enough untried tasks
+    that nothing further down could earn a place.
+    """
+    latest = tried.where(F.col("recency") <= LATEST_TASKS).withColumnRenamed("task", "list")
+    fallback = latest.where(F.col("recency") == 1).withColumn("list", F.lit(_ALL_TASKS))
+    return (
+        latest.union(fallback)
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("tasks_tried") + suggestions)))
+        .join(lists, ["list", "rank"])
+        .select("lti_user_id", "task", (F.col("score") * F.pow(0.5, "recency")).alias("score"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.functions.passback import task
-from weekmart.functions.times import time_cell
+from weekmart.functions.times import seconds_between, time_cell
 from weekmart.scratch import materialize
 
 # Scripts stand out by volume and pace, shared logins by the hours and tasks that they cover.
@@ -25,20 +25,24 @@ _LEAST_SPREAD = 0.35
 
 
 def weekly_behaviour(raw: DataFrame) -> DataFrame:
-    """The ``BEHAVIOURS`` of each learner in each active week."""
+    """The ``BEHAVIOURS`` of each learner in each active week.
+
+    They are measured over stints: a learner's attempts on one task within one clock hour. The pace of a
+    stint is its attempts per minute from the first to the last, counting at least one minute.
+    """
     learner_week = ["lti_user_id", "upload_period"]
-    minute = time_cell(F.col("created_at"), timedelta(minutes=1)).alias("minute")
-    is_timed = F.col("minute").isNotNull()
+    hour = time_cell(F.col("created_at"), timedelta(hours=1)).alias("hour")
+    minutes = seconds_between(F.min("created_at"), F.max("created_at")).cast("double") / 60
     return (
         raw.where(F.col("lti_user_id").isNotNull())
-        .groupBy(*learner_week, task().alias("task"), minute)
-        .count()
+        .groupBy(*learner_week, task().alias("task"), hour)
+        .agg(F.count("*").alias("attempts"), (F.count("created_at") / F.greatest(minutes, F.lit(1))).alias("pace"))
         .groupBy(*learner_week)
         .agg(
-            F.sum("count").alias("attempts"),
-            F.count_distinct(F.floor(F.col("minute") / 60)).alias("active_hours"),
+            F.sum("attempts").alias("attempts"),
+            F.count_distinct("hour").alias("active_hours"),
             F.count_distinct("task").alias("tasks"),
-            F.max(F.when(is_timed, F.col("count")).otherwise(0)).alias("peak_per_minute"),
+            F.max("pace").alias("peak_per_minute"),
         )
     )
 

@@ -2,6 +2,8 @@
 
 Only partitions that hold an affected row are rewritten, all in one job. A partition that is left with
 no rows is cleared just afterwards; if the application stops in between, a rerun finishes the change.
+
+A batch is stored before it is checked, so the rows that passed the check are the rows that are written.
 """
 
 from __future__ import annotations
@@ -13,30 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.operators.constraints import ConstraintError, faults_by_partition, require_fit
+from weekmart.operators.serial_ids import with_serial_ids
+from weekmart.operators.sizing import fits_broadcast
 from weekmart.operators.tables import Table
-from weekmart.paths import path_exists
-from weekmart.scratch import materialize
-from weekmart.session import temporary_settings
-
-# With these, Spark answers MAX from Parquet footers instead of reading the column.
-_FOOTER_AGGREGATES = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
-
-
-def with_serial_ids(table: Table, rows: DataFrame) -> DataFrame:
-    """Number ``rows`` above every stored id. The ids are unique but have gaps.
+from weekmart.scratch import temporary_table
 
-    Each task numbers within a range of its own. Write the result without shuffling it, so that a retried
-    task replaces exactly the ids that it handed out before.
-    """
-    return rows.withColumn(table.spec.serial, F.monotonically_increasing_id() + _greatest_id(table) + 1)
 
+@dataclass(frozen=True)
+class Replacement:
+    """What became of each partition in ``replace_partitions``. ``refused`` gives the reason for each."""
 
-def _greatest_id(table: Table) -> int:
-    spark, spec = table.spark, table.spec
-    if not path_exists(spark, table.location):
-        return 0
-    with temporary_settings(spark, _FOOTER_AGGREGATES):
-        return spark.read.schema(spec.schema).parquet(table.location).agg(F.max(spec.serial)).first()[0] or 0
+    written: frozenset
+    cleared: frozenset
+    refused: Mapping[object, str]
 
 
 def append_by_name(table: Table, batch: DataFrame) -> None:
@@ -48,15 +39,14 @@ def append_by_name(table: Table, batch: DataFrame) -> None:
     spec = table.spec
     if unknown := [name for name in batch.columns if name not in spec.columns]:
         raise ConstraintError(f"{spec.name} has no columns {unknown}")
-    rows = materialize(spec.cast(spec.fill(batch)).hint("rebalance", spec.partition_by), "batch")
-    if spec.serial and spec.serial not in batch.columns:
-        require_fit(rows, replace(spec, key=()))
-        rows = with_serial_ids(table, rows)
-    else:
-        require_fit(rows, spec)
-        if spec.key and not _stored_matches(table, rows.select(*spec.key)).isEmpty():
-            raise ConstraintError(f"{spec.name} refuses the batch: some of its keys are already stored")
-    table.append(rows)
+    with temporary_table(spec.regroup(spec.cast(spec.fill(batch))), "batch") as rows:
+        if spec.serial and spec.serial not in batch.columns:
+            require_fit(rows, replace(spec, key=()))
+            table.append(with_serial_ids(table, rows))
+        else:
+            require_fit(rows, spec)
+            _require_new_keys(table, rows)
+            table.append(rows)
 
 
 def insert_select(table: Table, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
@@ -64,13 +54,12 @@ def insert_select(table: Table, rows: DataFrame, columns: Sequence[str] | None =
     append_by_name(table, rows.toDF(*(columns or table.spec.columns)))
 
 
-@dataclass(frozen=True)
-class Replacement:
-    """What became of each partition in ``replace_partitions``. ``refused`` gives the reason for each."""
-
-    written: frozenset
-    cleared: frozenset
-    refused: Mapping[object, str]
+def insert_missing(table: Table, rows: DataFrame) -> None:
+    """Append one copy of each row that the table does not hold yet. Doing it twice adds nothing."""
+    unseen = table.spec.cast(rows).distinct()
+    if not table.is_new():
+        unseen = _join_keys(unseen, table.read(table.partitions_of(rows)), "left_anti")
+    table.append(table.spec.regroup(unseen))
 
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Collection) -> Replacement:
@@ -78,16 +67,17 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection) ->
 
     A partition whose rows do not fit the table keeps its old rows, and the others go on.
     """
-    rows = materialize(table.spec.cast(rows), "replacement")
-    faults = faults_by_partition(rows, table.spec)
-    if strays := faults.keys() - set(partitions):
-        raise ConstraintError(f"rows for {table.spec.name} also fall into {', '.join(map(str, strays))}")
-    refused = {partition: fault for partition, fault in faults.items() if fault}
-    written = frozenset(faults.keys() - refused.keys())
+    spec = table.spec
+    with temporary_table(spec.cast(rows), "replacement") as stored:
+        faults = faults_by_partition(stored, spec)
+        if strays := faults.keys() - set(partitions):
+            raise ConstraintError(f"rows for {spec.name} also fall into {', '.join(map(str, strays))}")
+        refused = {partition: fault for partition, fault in faults.items() if fault}
+        written = frozenset(faults.keys() - refused.keys())
+        if written:
+            accepted = stored.where(F.col(spec.partition_by).isin(*written))
+            table.overwrite_partitions(spec.regroup(accepted) if len(written) > 1 else accepted)
     cleared = frozenset(partitions).difference(faults)
-    if written:
-        accepted = rows.where(F.col(table.spec.partition_by).isin(*written))
-        table.overwrite_partitions(accepted, regroup=len(written) > 1)
     table.delete_partitions(cleared)
     return Replacement(written, cleared, refused)
 
@@ -104,39 +94,42 @@ def upsert(table: Table, rows: DataFrame) -> None:
 
     Values are stored as they are. A key that is null or repeated in ``rows`` refuses the whole batch.
     """
-    rows = materialize(table.spec.cast(rows), "upsert")
-    require_fit(rows, replace(table.spec, max_lengths={}))
-    replace_matching(table, rows.select(*table.spec.key), rows)
+    with temporary_table(table.spec.cast(rows), "upsert") as stored:
+        require_fit(stored, replace(table.spec, max_lengths={}))
+        replace_matching(table, stored.select(*table.spec.key), stored)
 
 
-def replace_matching(table: Table, keys: DataFrame, replacements: DataFrame | None = None) -> None:
+def replace_matching(table: Table, keys: DataFrame, replacements: DataFrame) -> None:
     """Delete the rows that equal a row of ``keys`` in its columns, and add ``replacements``.
 
-    Both inputs are read more than once, so pass stored or materialized rows. That also lets Spark
-    broadcast ``keys`` if their measured size allows it, and split a hot key's rows if it does not.
+    Keys that measure small enough are broadcast, and the stored rows pass from file to file without a
+    shuffle. Larger ones are joined by shuffling, where Spark splits a hot key's rows. Both inputs are read
+    more than once, so pass stored rows.
     """
-    partition = table.spec.partition_by
-    gaining = set() if replacements is None else table.partitions_of(replacements)
-    losing = dict(
-        _join_keys(_candidates(table, keys), keys, "left")
-        .groupBy(partition)
-        .agg(F.count("_matched").alias("matched"), F.count("*").alias("stored"))
-        .where(F.col("matched") > 0)
-        .select(partition, F.col("stored") - F.col("matched"))
-        .collect()
-    )
-    emptied = {value for value, rows_left in losing.items() if not rows_left}
+    spec = table.spec
+    replacements = spec.cast(replacements)
+    if table.is_new():
+        table.overwrite_partitions(spec.regroup(replacements))
+        return
+
+    candidates = _candidates(table, keys)
+    is_broadcast = fits_broadcast(keys)
+    keys = F.broadcast(keys) if is_broadcast else keys
+    gaining = table.partitions_of(replacements)
+    losing = _rows_left_by_partition(candidates, keys, spec.partition_by)
+    emptied = {partition for partition, rows_left in losing.items() if not rows_left}
     if rewritten := gaining | (losing.keys() - emptied):
         kept = _join_keys(table.read(rewritten - emptied), keys, "left_anti")
-        table.overwrite_partitions(kept if replacements is None else kept.unionByName(replacements))
+        if is_broadcast:
+            table.overwrite_partitions(kept.union(spec.regroup(replacements)))
+        else:
+            table.overwrite_partitions(spec.regroup(kept.union(replacements)))
     table.delete_partitions(emptied - gaining)
 
 
-def insert_missing(table: Table, rows: DataFrame) -> None:
-    """Append one copy of each row that the table does not hold yet. Doing it twice adds nothing."""
-    rows = materialize(table.spec.cast(rows).distinct(), "distinct")
-    unseen = _join_keys(rows, table.read(table.partitions_of(rows)), "left_anti")
-    table.append(unseen.hint("rebalance", table.spec.partition_by))
+def delete_matching(table: Table, keys: DataFrame) -> None:
+    """Delete the rows that equal a row of ``keys`` in its columns."""
+    replace_matching(table, keys, table.read([]))
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:
@@ -145,34 +138,47 @@ def update_where(table: Table, condition: Column, assignments: Mapping[str, Colu
     if refused := assignments.keys() - (spec.columns.keys() - {spec.partition_by, *spec.key}):
         raise ConstraintError(f"{sorted(refused)} of {spec.name} cannot be updated in place; use upsert")
     values = {name: value.cast(spec.columns[name]) for name, value in assignments.items()}
-    matching = table.read().where(condition)
-    if touched := table.partitions_of(matching):
-        if limits := {name: limit for name, limit in spec.max_lengths.items() if name in values}:
-            require_fit(matching.withColumns(values), replace(spec, key=(), max_lengths=limits))
+    limits = {name: limit for name, limit in spec.max_lengths.items() if name in values}
+    changed = table.read().where(condition).withColumns(values)
+    if touched := require_fit(changed, replace(spec, key=(), max_lengths=limits)):
         updated = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-        table.overwrite_partitions(table.read(touched).withColumns(updated), regroup=False)
+        table.overwrite_partitions(table.read(touched).withColumns(updated))
 
 
 def delete_where(table: Table, condition: Column) -> None:
     """Delete the rows that meet ``condition``."""
-    doomed = condition.eqNullSafe(True)
     touched = table.partitions_of(table.read().where(condition))
-    kept = table.read(touched).where(~doomed)
+    kept = table.read(touched).where(~condition.eqNullSafe(True))
     surviving = table.partitions_of(kept)
     if surviving:
-        table.overwrite_partitions(kept, regroup=False)
+        table.overwrite_partitions(kept)
     table.delete_partitions(touched - surviving)
 
 
+def _require_new_keys(table: Table, rows: DataFrame) -> None:
+    if not table.spec.key or table.is_new():
+        return
+    keys = rows.select(*table.spec.key)
+    if not _join_keys(_candidates(table, keys), keys, "left_semi").isEmpty():
+        raise ConstraintError(f"{table.spec.name} refuses the batch: some of its keys are already stored")
+
+
+def _rows_left_by_partition(stored: DataFrame, keys: DataFrame, partition_by: str) -> dict[object, int]:
+    """For each partition in which a row matches a key, its rows that match none. Reads only key columns."""
+    is_matched = F.col("_matched").isNotNull()
+    partitions = (
+        _join_keys(stored, keys, "left")
+        .groupBy(partition_by)
+        .agg(F.bool_or(is_matched).alias("has_match"), F.count_if(~is_matched))
+    )
+    return dict(partitions.where("has_match").drop("has_match").collect())
+
+
 def _candidates(table: Table, keys: DataFrame) -> DataFrame:
     """The stored rows that could match: only some partitions, if the keys name them."""
     return table.read(table.partitions_of(keys) if table.spec.partition_by in keys.columns else None)
 
 
-def _stored_matches(table: Table, keys: DataFrame) -> DataFrame:
-    return _join_keys(_candidates(table, keys), keys, "left_semi")
-
-
 def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Join on all columns of ``keys``, with nulls equal. ``_matched`` is null where no key matches."""
     renamed = [F.col(name).alias(f"_key_{name}") for name in keys.columns]

@@ -33,28 +33,36 @@ def is_overlong(spec: TableSpec, column: str) -> Column:
 
 
 def faults_by_partition(rows: DataFrame, spec: TableSpec) -> dict[object, str | None]:
-    """For each partition that ``rows`` fall into: why the table would refuse them, or None."""
+    """For each partition that ``rows`` fall into: why the table would refuse them, or None.
+
+    A key that is repeated across partitions counts against the first of them.
+    """
     required = list(dict.fromkeys([spec.partition_by, *spec.key]))
     overlong = reduce(or_, (is_overlong(spec, column) for column in spec.max_lengths), F.lit(False))
-    keys = rows.groupBy(*spec.key or required).agg(
-        F.min(spec.partition_by).alias("_partition"),
-        F.count_if(_any_null(required)).alias("_null"),
-        (F.count("*") - 1 if spec.key else F.lit(0)).alias("_repeated"),
-        F.count_if(overlong).alias("_overlong"),
-    )
-    labels = ("a null key", "a repeated key", "overlong text")
-    return {
-        partition: ", ".join(f"{count} rows with {label}" for count, label in zip(counts, labels) if count)
-        or None
-        for partition, *counts in keys.groupBy("_partition").sum("_null", "_repeated", "_overlong").collect()
+    counts = {
+        "a null key": F.count_if(_any_null(required)),
+        "a repeated key": F.count("*") - 1 if spec.key else F.lit(0),
+        "overlong text": F.count_if(overlong),
     }
+    per_key = rows.groupBy(*spec.key or required).agg(
+        F.min(spec.partition_by).alias("_partition"), *(count.alias(fault) for fault, count in counts.items())
+    )
+    faults = {}
+    for partition, *totals in per_key.groupBy("_partition").sum(*counts).collect():
+        found = [f"{total} rows with {fault}" for total, fault in zip(totals, counts, strict=True) if total]
+        faults[partition] = ", ".join(found) or None
+    return faults
+
 
+def require_fit(rows: DataFrame, spec: TableSpec) -> set:
+    """Return the partitions that ``rows`` fall into, if each has its own complete key and text that fits.
 
-def require_fit(rows: DataFrame, spec: TableSpec) -> None:
-    """Raise ``ConstraintError`` unless every row has its own complete key and text that fits."""
+    Otherwise raise ``ConstraintError``.
+    """
     faults = faults_by_partition(rows, spec)
     if found := [f"{fault} in {partition}" for partition, fault in faults.items() if fault]:
         raise ConstraintError(f"{spec.name} refuses the batch: {'; '.join(sorted(found))}")
+    return set(faults)
 
 
 def _any_null(columns: Sequence[str]) -> Column:

@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekmart.functions.times import time_cell
+from weekmart.operators.sizing import broadcast_limit, memory_size
 from weekmart.scratch import materialize
 
 # The mean number of rows in a slice, and the session setting that overrides it.
 SLICE_ROWS = 20_000
 SLICE_ROWS_SETTING = "spark.weekmart.sliceRows"
 
-# Cut points are broadcast. If they measure more than this, fewer are used and slices get longer.
-MAX_CUT_BYTES = 32 << 20
-
 
 def slice_sequences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut each key's rows into slices. Keys are not null, and ``order`` is unique within a key.
@@ -31,17 +29,13 @@ def slice_sequences(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     rows picked at random, so slices stay short however rows bunch up. Every row is kept, and results do
     not depend on where the cuts fall.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     position = _position(rows, keys, order)
-    cuts = materialize(rows.sample(1 / slice_rows, seed=1).select(*keys, position.alias("cut")), "cuts")
-    count, size = cuts.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if count and size > MAX_CUT_BYTES:
-        cuts = cuts.sample(MAX_CUT_BYTES / size, seed=2)
-    per_key = cuts.groupBy(*keys).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+    cuts, cut_count = _cut_points(rows, order)
+    per_key = cuts.groupBy(*keys).agg(F.sort_array(F.collect_list(position)).alias("cuts"))
 
     # A binary search for the number of cuts before each row, unrolled so that it compiles with the join.
     sliced = rows.join(F.broadcast(per_key), list(keys), "left").withColumn("slice", F.lit(0))
-    for bit in reversed(range(count.bit_length())):
+    for bit in reversed(range(cut_count.bit_length())):
         further = F.col("slice") + (1 << bit)
         is_past = F.get("cuts", further - 1) < position
         sliced = sliced.withColumn("slice", F.when(is_past, further).otherwise(F.col("slice")))
@@ -96,15 +90,29 @@ def number_sessions(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     )
 
 
-def merge_sessions(numbered: DataFrame, key: str, *totals: str) -> DataFrame:
-    """One row per session of ``number_sessions``, with its bounds and the sums of ``totals``."""
+def merge_sessions(numbered: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """One row per session of ``number_sessions``, with its bounds and ``totals`` over its spans."""
     return numbered.groupBy(key, "session_no").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
-        *(F.sum(name).alias(name) for name in totals),
+        *(total.alias(name) for name, total in totals.items()),
     )
 
 
+def _cut_points(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows at which slices end, and their number. They are thinned until they may be broadcast."""
+    share = 1 / int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
+    # Unlike a random number, a hash lets Spark pick the rows before it computes their other columns.
+    draw = F.abs(F.xxhash64(*order) / float(1 << 63))
+    cuts = materialize(rows.where(draw <= share), "cuts")
+    count, size = memory_size(cuts)
+    while size > broadcast_limit(rows):
+        share *= 0.9 * broadcast_limit(rows) / size
+        cuts = cuts.where(draw <= share)
+        count, size = memory_size(cuts)
+    return cuts, count
+
+
 def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     """A row without its keys, as a struct that compares in sequence order."""
     return F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))

@@ -8,15 +8,24 @@ is not isolated from other writers: run one writer per table at a time.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weekmart.paths import path_exists, qualified_path
 
 
+def require_plain_name(name: str) -> str:
+    """Return a name, if it is safe both in SQL and as the name of a folder."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"a name has only letters, digits and underscores: {name!r}")
+    return name
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The declaration of a table.
@@ -34,6 +43,7 @@ class TableSpec:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        require_plain_name(self.name)
         mentioned = {self.partition_by, *self.key, *self.max_lengths, self.serial} - {None}
         if undeclared := mentioned - set(self.columns):
             raise ValueError(f"{self.name} does not declare the columns {sorted(undeclared)}")
@@ -43,6 +53,11 @@ class TableSpec:
         """The columns as a DDL string."""
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def stored_order(self) -> list[str]:
+        """The columns as the catalog lists them and inserts bind them: the partition column comes last."""
+        return sorted(self.columns, key=lambda name: name == self.partition_by)
+
     def fill(self, rows: DataFrame) -> DataFrame:
         """Add the declared columns that ``rows`` lack, as nulls."""
         return rows.withColumns({name: F.lit(None) for name in self.columns if name not in rows.columns})
@@ -51,6 +66,10 @@ class TableSpec:
         """The declared columns of ``rows``, in their declared types. A value that does not fit is an error."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {sql_type})" for name, sql_type in self.columns.items()))
 
+    def regroup(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they make few files: small partitions are gathered and large ones split."""
+        return rows.hint("rebalance", self.partition_by)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -80,13 +99,16 @@ class Table:
         """The partitions of this table into which ``rows`` fall."""
         return {value for (value,) in rows.select(self.spec.partition_by).distinct().collect()}
 
-    def overwrite_partitions(self, rows: DataFrame, *, regroup: bool = True) -> None:
+    def is_new(self) -> bool:
+        """Whether nothing has been written to the table yet. No Spark job is run to find out."""
+        return not path_exists(self.spark, self.location)
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, all or nothing. No rows, no change.
 
-        ``regroup`` first gathers each partition's rows, splitting large partitions, so that tasks do not
-        each leave a small file in every partition. Turn it off for rows that already come grouped.
+        Every task writes a file to each partition that it has rows for, so ``regroup`` mixed rows first.
         """
-        self._write(rows.hint("rebalance", self.spec.partition_by) if regroup else rows, overwrite=True)
+        self._write(rows, overwrite=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. ``changes.append_by_name`` is the form that checks them."""
@@ -103,15 +125,17 @@ class Table:
         for value in sorted(self.partitions_of(self.read(partitions)) if partitions else ()):
             self.spark.sql(statement, args={"value": value})
 
+    def compact(self, partitions: Collection | None = None) -> None:
+        """Rewrite some or all partitions as few, large files. Appends and streams leave many small ones."""
+        self.overwrite_partitions(self.spec.regroup(self.read(partitions)))
+
     def _write(self, rows: DataFrame, *, overwrite: bool) -> None:
-        # insertInto binds by position, and the catalog keeps the partition column last.
-        stored_order = sorted(self.spec.columns, key=lambda name: name == self.spec.partition_by)
-        self.spec.cast(rows).select(*stored_order).write.insertInto(self.name, overwrite=overwrite)
+        self.spec.cast(rows).select(*self.spec.stored_order).write.insertInto(self.name, overwrite=overwrite)
         # A streaming batch writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
     def _create(self) -> None:
-        has_files = path_exists(self.spark, self.location)
+        has_files = not self.is_new()
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema})
                 USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
@@ -125,9 +149,10 @@ class Table:
     def _verify(self) -> None:
         """Refuse a table of this name that is laid out differently: an overwrite could wipe it."""
         found = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
-        data_columns = [name for name in self.spec.columns if name != self.spec.partition_by]
+        declared = StructType.fromDDL(self.spec.schema)
+        stored = self.spark.table(self.name).schema
         agrees = {
-            "columns": [column["name"] for column in found["columns"]][:-1] == data_columns,
+            "columns": stored.fields == [declared[name] for name in self.spec.stored_order],
             "partitioning": found.get("partition_columns") == [self.spec.partition_by],
             "overwrite mode": found.get("storage_properties", {}).get("partitionOverwriteMode") == "dynamic",
             "location": found.get("location") == qualified_path(self.spark, self.location),

@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as the catalog stores it."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple:
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at a path."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds, or a file's own name. Empty if there is nothing at the path."""
+    file_system, hadoop_path = resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -7,30 +7,23 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from weekmart.analytics.previews import reload_effect
 from weekmart.functions.weeks import monday_of, week_start
-from weekmart.operators.changes import latest_per_key, with_serial_ids
+from weekmart.operators.changes import latest_per_key
+from weekmart.operators.serial_ids import with_serial_ids
 from weekmart.operators.tables import Table
 from weekmart.plans.summary import summarize_weeks
 from weekmart.schemas import AGG_STATS, RAW_STATS
 from weekmart.scratch import materialize
 from weekmart.session import local_frame
-from weekmart.sources.payloads import (
-    FETCH_ORDER,
-    FetchLog,
-    audit_fetches,
-    records_of,
-    spread_chunks,
-    typed_records,
-)
+from weekmart.sources.payloads import FETCH_ORDER, FetchLog, audit_fetches, typed_records, unpack_chunks
 from weekmart.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-LOAD_SCHEMA = "fetch_id bigint, upload_period date, records bigint, is_graded boolean"
-
 
 class FetchRefused(Exception):
     """There is no answer for the run date that could be loaded. Nothing was written."""
@@ -61,16 +54,24 @@ class Backfill:
 
 def replace_weeks(raw: Table, attempts: DataFrame) -> None:
     """Replace the raw weeks that occur in ``attempts``, giving the rows new ids. No rows, no change."""
-    raw.overwrite_partitions(with_serial_ids(raw, attempts), regroup=False)
+    raw.overwrite_partitions(with_serial_ids(raw, attempts))
 
 
 def latest_fetch_id(log: FetchLog, ds: date) -> int:
     """The newest call that was made for a run date."""
-    newest = F.max_by("fetch_id", F.struct(*FETCH_ORDER))
-    (fetch_id,) = log.fetches.where(F.col("ds") == ds).agg(newest).first()
-    if fetch_id is None:
+    newest = log.fetches.where(F.col("ds") == ds).orderBy(*map(F.desc, FETCH_ORDER)).first()
+    if newest is None:
         raise FetchRefused(f"the service was not called for {ds}")
-    return fetch_id
+    return newest.fetch_id
+
+
+def describe_faults(audit: Row) -> str:
+    """Why the answer in a row of ``audit_fetches`` cannot be loaded."""
+    return (
+        f"fetch {audit.fetch_id} for {audit.ds} has HTTP status {audit.http_status}, "
+        f"{audit.bad_chunks} unreadable chunks, {audit.unknown_key_records} records with unknown keys "
+        f"and {audit.bad_value_records} records with values that do not fit"
+    )
 
 
 def load_week(raw: Table, log: FetchLog, ds: date, *, null_as: bool | None = True) -> Load:
@@ -83,11 +84,7 @@ def load_week(raw: Table, log: FetchLog, ds: date, *, null_as: bool | None = Tru
     answer = log.only(latest_fetch_id(log, ds))
     (audit,) = audit_fetches(answer).collect()
     if not audit.sound:
-        raise FetchRefused(
-            f"fetch {audit.fetch_id} for {ds} has HTTP status {audit.http_status}, "
-            f"{audit.bad_chunks} unreadable chunks, {audit.unknown_key_records} records with unknown keys "
-            f"and {audit.bad_value_records} records with values that do not fit"
-        )
+        raise FetchRefused(describe_faults(audit))
     load = Load.from_audit(audit)
     if load.records:
         replace_weeks(raw, _attempts(answer, [load], null_as))
@@ -100,21 +97,37 @@ def backfill_weeks(
     """Load every week in the log from its newest loadable answer, in one write, and summarise all weeks."""
     raw = warehouse.table(RAW_STATS)
     audits = materialize(audit_fetches(log), "audit")
-    loadable = audits.where("loadable").withColumn("week", week_start("ds"))
-    loads = [Load.from_audit(audit) for audit in latest_per_key(loadable, ["week"], FETCH_ORDER).collect()]
-    refused = audits.where(~F.col("sound"))
-    if count := refused.count():
-        logger.warning("backfill refused %d fetches", count)
+    loads, refused = _newest_loads(audits), audits.where(~F.col("sound"))
+    for audit in refused.toLocalIterator():
+        logger.warning("refused: %s", describe_faults(audit))
     if loads:
         replace_weeks(raw, _attempts(log, loads, null_as))
     summarize_weeks(raw.read(), warehouse.table(AGG_STATS), clock)
     return Backfill(loads, refused)
 
 
+def weeks_to_reload(raw: DataFrame, log: FetchLog, *, null_as: bool | None = True) -> DataFrame:
+    """A dry run of ``backfill_weeks``: each week that it would load, from which fetch, and to what effect."""
+    loads = _newest_loads(audit_fetches(log))
+    stored = raw.where(F.col("upload_period").isin([load.upload_period for load in loads]))
+    sources = loads_frame(raw.sparkSession, loads).select("upload_period", "fetch_id")
+    return sources.join(reload_effect(_attempts(log, loads, null_as), stored), "upload_period")
+
+
+def loads_frame(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
+    """Some loads as rows, with a column for each field of ``Load``."""
+    schema = "fetch_id bigint, upload_period date, records bigint, is_graded boolean"
+    return local_frame(spark, map(astuple, loads), schema)
+
+
+def _newest_loads(audits: DataFrame) -> list[Load]:
+    """For each week, the newest answer that is sound and has records."""
+    loadable = audits.where("loadable").withColumn("week", week_start("ds"))
+    return [Load.from_audit(audit) for audit in latest_per_key(loadable, ["week"], FETCH_ORDER).collect()]
+
+
 def _attempts(log: FetchLog, loads: Sequence[Load], null_as: bool | None) -> DataFrame:
-    chunks = spread_chunks(log.only(*(load.fetch_id for load in loads)).payloads)
-    weeks = local_frame(chunks.sparkSession, map(astuple, loads), LOAD_SCHEMA)
-    records = chunks.join(weeks, "fetch_id").select(
-        "upload_period", "is_graded", F.inline(records_of(F.col("body")))
-    )
-    return typed_records(records, null_as)
+    """The records of some answers, one per week at most, as rows for the raw table."""
+    records = unpack_chunks(log.only(*(load.fetch_id for load in loads)).payloads)
+    weeks = loads_frame(records.sparkSession, loads)
+    return typed_records(records.where(F.col("record_no").isNotNull()).join(F.broadcast(weeks), "fetch_id"), null_as)

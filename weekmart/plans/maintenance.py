@@ -8,26 +8,29 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekmart.operators.changes import latest_per_key, replace_matching, update_where, upsert
+from weekmart.operators import changes
 from weekmart.operators.tables import Table, TableSpec
 from weekmart.plans.summary import summarize_weeks
 from weekmart.schemas import AGG_STATS, RAW_STATS
-from weekmart.scratch import materialize
+from weekmart.scratch import materialize, temporary_table
 from weekmart.session import run_concurrently
 from weekmart.warehouse import Warehouse
 
 # Weeks whose raw rows a job is changing and whose summary it has not refreshed yet.
 STALE_WEEKS = TableSpec("stale_weeks", {"upload_period": "date", "job": "string"}, partition_by="job")
 
+# Attempts taken out of the raw table, as they were. Their ids may since have gone to newer rows.
+UNKEYED_ATTEMPTS = TableSpec("unkeyed_attempts", RAW_STATS.columns, partition_by="upload_period")
+
 
 def newest_corrections(corrections: DataFrame) -> DataFrame:
     """For each attempt, the correction with the highest ``correction_id``."""
-    return latest_per_key(corrections, ["id"], ["correction_id"])
+    return changes.latest_per_key(corrections, ["id"], ["correction_id"])
 
 
 def merge_corrections(raw: Table, corrections: DataFrame) -> None:
     """Upsert corrected attempts by id. A correction replaces the whole row and may move it to another week."""
-    upsert(raw, newest_corrections(corrections))
+    changes.upsert(raw, newest_corrections(corrections))
 
 
 def restate_corrected_weeks(
@@ -40,12 +43,12 @@ def restate_corrected_weeks(
     """
     raw, stale = warehouse.table(RAW_STATS), warehouse.table(STALE_WEEKS)
     job = "restate"
-    winners = materialize(RAW_STATS.cast(newest_corrections(corrections)), "corrections")
-    replaced = raw.read().join(winners, "id", "left_semi")
-    touched = winners.select("upload_period").union(replaced.select("upload_period")).distinct()
-    stale.append(touched.withColumn("job", F.lit(job)))
+    with temporary_table(RAW_STATS.cast(newest_corrections(corrections)), "corrections") as winners:
+        replaced = raw.read().join(winners, "id", "left_semi")
+        touched = winners.select("upload_period").union(replaced.select("upload_period")).distinct()
+        stale.append(touched.withColumn("job", F.lit(job)))
+        changes.replace_matching(raw, winners.select("id"), winners)
 
-    replace_matching(raw, winners.select("id"), winners)
     weeks = raw.partitions_of(stale.read([job]))
     summarize_weeks(raw.read(weeks), warehouse.table(AGG_STATS), clock)
     stale.delete_partitions([job])
@@ -55,9 +58,20 @@ def restate_corrected_weeks(
 def clear_ungraded_flags(raw: Table, since: date) -> None:
     """From the week ``since`` on, spell every run 'run' and clear its flag: runs are never graded."""
     is_run = F.translate(F.trim("attempt_type"), "RUN", "run") == "run"
-    update_where(
-        raw, (F.col("upload_period") >= since) & is_run, {"attempt_type": F.lit("run"), "is_correct": F.lit(None)}
-    )
+    assignments = {"attempt_type": F.lit("run"), "is_correct": F.lit(None)}
+    changes.update_where(raw, (F.col("upload_period") >= since) & is_run, assignments)
+
+
+def set_aside_unkeyed_attempts(warehouse: Warehouse) -> None:
+    """Move attempts without a user or a type from the raw table to ``UNKEYED_ATTEMPTS``.
+
+    One such row fails its week's per-learner snapshot, or every per-type snapshot. Rows are copied before
+    they are deleted, so a stop in between loses none, and a rerun copies none twice.
+    """
+    raw = warehouse.table(RAW_STATS)
+    is_unkeyed = F.col("lti_user_id").isNull() | F.col("attempt_type").isNull()
+    changes.insert_missing(warehouse.table(UNKEYED_ATTEMPTS), raw.read().where(is_unkeyed))
+    changes.delete_where(raw, is_unkeyed)
 
 
 def expire_periods(table: Table, keep_from: date) -> set[date]:
@@ -83,5 +97,5 @@ def purge_inactive_learners(raw: Table, marts: Sequence[Table], active_since: da
         "learners",
     )
     leavers = learners.where("erased").select("lti_user_id")
-    run_concurrently(raw.spark, lambda table: replace_matching(table, leavers), [raw, *marts])
+    run_concurrently(raw.spark, lambda table: changes.delete_matching(table, leavers), [raw, *marts])
     return learners

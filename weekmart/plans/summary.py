@@ -16,7 +16,7 @@ from weekmart.operators.tables import Table
 
 def summarize_weeks(raw: DataFrame, summary: Table, clock: datetime | None = None) -> None:
     """Upsert the summary of every week in ``raw``, all or nothing."""
-    summary.overwrite_partitions(weekly_summary(raw, clock), regroup=False)
+    summary.overwrite_partitions(weekly_summary(raw, clock))
 
 
 def summarize_week(raw: DataFrame, summary: Table, ds: date, clock: datetime | None = None) -> None:

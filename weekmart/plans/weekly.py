@@ -99,7 +99,7 @@ def run_weekly_cycle(
         else:
             mart_runs = build_marts(warehouse, ds, marts)
         finished = local_frame(warehouse.spark, [(ds, fetch_id, step)], CYCLE_PROGRESS.schema)
-        progress.overwrite_partitions(finished, regroup=False)
+        progress.overwrite_partitions(finished)
     return CycleRun(steps, history_path, mart_runs)
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekmart.analytics import audits
-from weekmart.queries.common_sql import CONFORMED, CORRECT_SHARE
+from weekmart.analytics import audits, previews
+from weekmart.plans.maintenance import newest_corrections
+from weekmart.queries.common_sql import CONFORMED, CORRECT_SHARE, CORRECTED, RAW_VALUES
 from weekmart.queries.sandbox import sandbox
 from weekmart.sources.dataset import read_table
 
@@ -74,7 +75,7 @@ WHERE NOT coalesce(attempts_count = actual_count, false)"""
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each week's newest staged delivery would add, withdraw or regrade."""
-    return audits.redelivery_diff(
+    return previews.redelivery_diff(
         read_table(spark, data_dir, "staged_attempts"), read_table(spark, data_dir, "raw_stats")
     )
 
@@ -89,6 +90,42 @@ FROM (FROM newest UNION ALL BY NAME FROM raw_stats SEMI JOIN newest USING (uploa
 GROUP BY ALL HAVING stored_rows != delivered_rows OR stored_correct != delivered_correct"""
 
 
+def ungraded_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each delivered week's and type's correct share comes from ungraded attempts."""
+    return previews.ungraded_bias(read_table(spark, data_dir, "staged_attempts"))
+
+
+UNGRADED_BIAS_SQL = """
+SELECT week_start AS upload_period, attempt_type, count(*) AS attempts,
+       count(*) - count(*) FILTER (NOT isnan(is_correct)) AS ungraded,
+       avg((is_correct IS DISTINCT FROM 0)::INT) AS loaded_ratio,
+       avg((is_correct != 0)::INT) FILTER (NOT isnan(is_correct)) AS graded_ratio,
+       loaded_ratio - graded_ratio AS bias
+FROM (FROM staged_attempts QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY week_start))
+GROUP BY 1, 2"""
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the corrections would insert, rewrite and move in each week, and do to its figures."""
+    winners = newest_corrections(read_table(spark, data_dir, "attempt_corrections"))
+    return previews.correction_impact(winners, read_table(spark, data_dir, "raw_stats"))
+
+
+CORRECTION_IMPACT_SQL = f"""
+WITH {CORRECTED},
+same AS (SELECT id, {RAW_VALUES} FROM winners INTERSECT FROM raw_stats),
+compared AS (
+    SELECT upload_period, new.id IS NOT NULL AS is_after, old.id IS NOT NULL AS is_before,
+           id IN (SELECT id FROM raw_stats) AS is_stored, id IN (SELECT id FROM same) AS is_same,
+           coalesce(new.is_correct::INT, 0) - coalesce(old.is_correct::INT, 0) AS regrade
+    FROM winners new FULL JOIN (FROM raw_stats SEMI JOIN winners USING (id)) old USING (id, upload_period))
+SELECT upload_period, count(*) FILTER (NOT is_stored) AS inserted, count(*) FILTER (is_same) AS unchanged,
+       count(*) FILTER (is_before AND is_after AND NOT is_same) AS rewritten,
+       count(*) FILTER (is_stored AND NOT is_before) AS moved_in, count(*) FILTER (NOT is_after) AS moved_out,
+       inserted + moved_in - moved_out AS attempts_change, sum(regrade)::BIGINT AS correct_change
+FROM compared GROUP BY upload_period"""
+
+
 def dedupe_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of the raw table in which each attempt appears once, and return it."""
     deduplicated = audits.dedupe_attempts(read_table(spark, data_dir, "raw_stats"))

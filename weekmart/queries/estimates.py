@@ -19,7 +19,7 @@ HOLDOUT_WEEK = date(2024, 1, 15)
 def approx_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per week, and estimate weekly, four-week and all-time learners from the sketches."""
     stored = sandbox(spark, data_dir).table(sketches.WEEKLY_SKETCHES)
-    stored.overwrite_partitions(sketches.weekly_sketches(read_table(spark, data_dir, "raw_stats")), regroup=False)
+    stored.overwrite_partitions(sketches.weekly_sketches(read_table(spark, data_dir, "raw_stats")))
     return sketches.active_learners(stored.read())
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import astuple
 from datetime import date
 from functools import reduce
 
@@ -197,7 +196,7 @@ def backfill_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every logged week at once; return each stored week's figures and the fetch that it came from."""
     warehouse = sandbox(spark, data_dir, RAW_STATS)
     backfill = ingest.backfill_weeks(warehouse, FetchLog.from_dataset(spark, data_dir))
-    loads = local_frame(spark, map(astuple, backfill.loads), ingest.LOAD_SCHEMA)
+    loads = ingest.loads_frame(spark, backfill.loads)
     summary = warehouse.table(AGG_STATS).read().withColumnRenamed("period", "upload_period")
     return summary.join(loads, "upload_period", "left").select(
         "upload_period", "fetch_id", "total_attempts", "correct_ratio"
@@ -212,6 +211,24 @@ SELECT upload_period, fetch_id, count(*)::INT AS total_attempts, {CORRECT_SHARE}
 FROM reloaded LEFT JOIN chosen USING (upload_period) GROUP BY ALL"""
 
 
+def weeks_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's newest loadable answer against its stored rows: missing, outdated or current."""
+    return ingest.weeks_to_reload(read_table(spark, data_dir, "raw_stats"), FetchLog.from_dataset(spark, data_dir))
+
+
+WEEKS_TO_RELOAD_SQL = f"""
+WITH {_reloaded(f"records > 0 QUALIFY {_NEWEST_OF_WEEK}")},
+added AS (FROM reloaded EXCEPT ALL SELECT {RAW_VALUES} FROM raw_stats),
+removed AS (SELECT {RAW_VALUES} FROM raw_stats EXCEPT ALL FROM reloaded)
+SELECT *, CASE WHEN stored_rows = 0 THEN 'missing' WHEN rows_added + rows_removed = 0 THEN 'current'
+               ELSE 'outdated' END AS status
+FROM (SELECT upload_period, fetch_id,
+             (SELECT count(*) FROM raw_stats WHERE upload_period = chosen.upload_period) AS stored_rows,
+             (SELECT count(*) FROM added WHERE upload_period = chosen.upload_period) AS rows_added,
+             (SELECT count(*) FROM removed WHERE upload_period = chosen.upload_period) AS rows_removed
+      FROM chosen)"""
+
+
 def fetch_week_windows(
     spark: SparkSession, data_dir: str, first: date = date(2023, 10, 25), last: date = date(2024, 3, 20)
 ) -> DataFrame:

@@ -56,6 +56,22 @@ FROM (SELECT *, upload_period >= '2023-12-04' AND regexp_full_match(attempt_type
       FROM raw_stats)"""
 
 
+def set_aside_unkeyed_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the attempts that would break a mart's key to a side table; return both tables' rows per week."""
+    warehouse = sandbox(spark, data_dir, RAW_STATS)
+    maintenance.set_aside_unkeyed_attempts(warehouse)
+    kept, moved = (
+        warehouse.table(spec).read().groupBy("upload_period").agg(F.count("*").alias(name))
+        for name, spec in {"rows_kept": RAW_STATS, "rows_set_aside": maintenance.UNKEYED_ATTEMPTS}.items()
+    )
+    return kept.join(moved, "upload_period", "full").fillna(0)
+
+
+SET_ASIDE_UNKEYED_ATTEMPTS_SQL = """
+SELECT upload_period, count(lti_user_id || attempt_type) AS rows_kept, count(*) - rows_kept AS rows_set_aside
+FROM raw_stats GROUP BY upload_period"""
+
+
 def delete_periods(spark: SparkSession, data_dir: str, keep_from: date = date(2023, 10, 2)) -> DataFrame:
     """Expire old weeks and report dates; return each date's rows before, and in the reopened tables."""
     warehouse = sandbox(spark, data_dir, RAW_STATS, AGG_USER_ATTEMPTS)

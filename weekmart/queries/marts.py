@@ -17,7 +17,7 @@ from weekmart.plans.landing import extract_query
 from weekmart.plans.marts import AGG_TYPE_METRICS, AGG_USER_ATTEMPTS
 from weekmart.plans.summary import summarize_week, summarize_weeks
 from weekmart.queries.common_sql import CORRECT_SHARE, upserted_summary_sql
-from weekmart.queries.sandbox import embedded_database, midnight, read_report, sandbox
+from weekmart.queries.sandbox import embedded_database, fill_embedded, midnight, read_report, sandbox
 from weekmart.schemas import AGG_STATS, RAW_STATS
 from weekmart.scratch import materialize, scratch_path
 from weekmart.session import local_frame, run_concurrently
@@ -286,7 +286,7 @@ def extract_from_database(spark: SparkSession, data_dir: str, ds: date = date(20
     """Extract the weeks up to the run date's from a database that holds the attempts, and store them."""
     query = 'SELECT * FROM raw_stats WHERE "upload_period" <= $week_start'
     with embedded_database(spark) as database:
-        database.append(_DATABASE_ATTEMPTS, read_table(spark, data_dir, "raw_stats"))
+        fill_embedded(database, _DATABASE_ATTEMPTS, read_table(spark, data_dir, "raw_stats"))
         return extract_query(sandbox(spark, data_dir), database, query, ds, into="extracted", split_column="id")
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from dataclasses import replace
 from datetime import date, datetime, time
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from weekmart.operators.tables import TableSpec
-from weekmart.scratch import scratch_path
+from weekmart.scratch import scratch_path, temporary_table
 from weekmart.session import local_frame, run_concurrently
 from weekmart.sources.csv_reports import read_csv
 from weekmart.sources.database import Database
@@ -28,7 +29,7 @@ def sandbox(spark: SparkSession, data_dir: str, *copies: TableSpec, attach: tupl
 
     run_concurrently(spark, copy, copies)
     for name in attach:
-        warehouse.attach(name, table_path(data_dir, name))
+        warehouse.attach(name, table_path(spark, data_dir, name))
     return warehouse
 
 
@@ -47,6 +48,26 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
+def fill_embedded(database: Database, spec: TableSpec, rows: DataFrame) -> None:
+    """Make ``rows`` readable under the table's name, as a view over one table per connection.
+
+    Derby makes writers to one table wait for each other, so this is several times as fast as one table.
+    """
+    spark, one_connection = database.spark, replace(database, connections=1)
+    dealt = rows.select(*spec.columns).repartition(database.connections, *spec.columns)
+    with temporary_table(dealt, "shards") as stored:
+        shards = {file: replace(spec, name=f"{spec.name}_{n}") for n, file in enumerate(stored.inputFiles())}
+        for shard in shards.values():
+            database.create_table(shard)
+
+        def fill(file: str) -> None:
+            one_connection.append(shards[file], spark.read.schema(spec.schema).parquet(file))
+
+        run_concurrently(spark, fill, shards)
+    all_shards = " UNION ALL ".join(f"SELECT * FROM {shard.name}" for shard in shards.values())
+    database.execute(f"CREATE VIEW {spec.name} AS {all_shards}")
+
+
 def read_report(spark: SparkSession, spec: TableSpec, *paths: str | None) -> DataFrame:
     """The rows of a table's reports; None stands for a report that was not written.
 

@@ -125,7 +125,7 @@ def stream_study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learners' study sessions, kept current by a stream."""
     warehouse = sandbox(spark, data_dir)
     drain(sessions.start_study_sessions(warehouse, stream_table(spark, data_dir, "raw_stats")))
-    return warehouse.table(sessions.STUDY_SESSIONS).read().drop("start_week")
+    return warehouse.table(sessions.STUDY_SESSIONS).read().drop("filed_under")
 
 
 STREAM_STUDY_SESSIONS_SQL = f"SELECT lti_user_id, started_at, ended_at, attempts FROM ({STUDY_SESSIONS_SQL})"

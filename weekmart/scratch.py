@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekmart.paths import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet, inside this application's checkpoint folder.
-
-    Results are read lazily from such paths, so they stay; expire the folder like any checkpoint folder.
-    """
+    """A path that nothing has used yet, inside this application's checkpoint folder."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(spark))
@@ -25,12 +26,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, survives the loss of executors, and gives Spark the true size on which to
-    decide whether a later join may broadcast it.
+    decide whether a later join may broadcast it. Results are read lazily from such tables, so they stay;
+    expire the folder like any checkpoint folder.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _stored_at(rows, scratch_path(rows.sparkSession, label), rows.sparkSession)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block, so that jobs that run for weeks leave nothing behind.
+
+    The table is read in the session ``reader``, by default that of ``rows``.
+    """
+    own_folder = scratch_path(rows.sparkSession, label)
+    try:
+        yield _stored_at(rows, own_folder, reader or rows.sparkSession)
+    finally:
+        file_system, hadoop_path = resolve(rows.sparkSession, own_folder)
+        file_system.delete(hadoop_path, True)
+
+
+def _stored_at(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -5,14 +5,20 @@ A report is a folder of part files, each with the header, so that it is written
 
 from __future__ import annotations
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 
-# RFC 4180 text. Spark's defaults would trim spaces, escape with backslashes and drop microseconds.
+from weekmart.paths import entry_names
+
+# RFC 4180 text. Spark's defaults would trim spaces, escape with backslashes, drop microseconds and lose
+# a NUL character next to a quote.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -23,10 +29,13 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> bool:
     """Replace the report at ``path`` and return True. Without rows, leave it alone and return False.
 
-    Null and empty text are both written as an empty field.
+    Null and empty text are both written as an empty field. A path that holds anything but an earlier
+    report is refused, so that a mistyped one costs no data.
     """
     if rows.isEmpty():
         return False
+    if others := [name for name in entry_names(rows.sparkSession, path) if not _is_of_report(name, path)]:
+        raise FileExistsError(f"{path} is not a report: it holds {others[0]}")
     rows.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
     return True
 
@@ -35,3 +44,9 @@ def read_csv(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     """Read reports back. Empty fields become null; a wrong header or a damaged row is an error."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
     return reader.csv(list(paths), mode="FAILFAST")
+
+
+def _is_of_report(name: str, path: str) -> bool:
+    """Whether an entry is one that Spark writes into a report, or is itself a report in a single file."""
+    is_csv = name.endswith(".csv") and (name.startswith("part-") or name == PurePosixPath(path).name)
+    return is_csv or name in ("_SUCCESS", "_temporary")

@@ -1,12 +1,15 @@
-"""A dataset folder: one Parquet file or directory per table, named ``<table>.parquet``."""
+"""A dataset folder: one Parquet file or directory per table, named ``<table>.parquet``.
 
-from __future__ import annotations
+The root of a warehouse, whose tables are folders named ``<table>``, can be read as a dataset too.
+"""
 
-import re
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from weekmart import schemas
+from weekmart.paths import is_file, path_exists
 
 SCHEMAS = {
     "raw_stats": schemas.RAW_STATS.schema,
@@ -20,18 +23,24 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a dataset keeps a table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    in_warehouse = f"{data_dir.rstrip('/')}/{name}"
+    in_dataset = f"{in_warehouse}.parquet"
+    return in_warehouse if not path_exists(spark, in_dataset) and path_exists(spark, in_warehouse) else in_dataset
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(spark, data_dir, name)).select(*schema.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """Read a table as a stream. ``options`` go to the file source, for example ``maxBytesPerTrigger``."""
-    # The file source refuses the path of a single file, but takes a pattern that matches only that path.
-    pattern = re.sub(r"parquet$", "{parquet}", table_path(data_dir, name))
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    schema = StructType.fromDDL(SCHEMAS[name])
+    path = table_path(spark, data_dir, name)
+    if is_file(spark, path):
+        # The file source refuses the path of a single file, but takes a pattern that matches only that path.
+        path = path.removesuffix("parquet") + "{parquet}"
+    return spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)

@@ -10,20 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekmart.functions import json_text
 from weekmart.functions.flags import flag_from_json
-from weekmart.functions.json_text import STRICT_JSON, json_field_types, json_objects, quote_numbers
 from weekmart.functions.times import parse_time
+from weekmart.operators.sizing import spread
 from weekmart.sources.dataset import read_table
 from weekmart.sources.staged import bad_columns
 
-# The keys of a record. The flag arrives as a number, a boolean or text, and only a variant holds them all.
-RECORD_FIELDS = {
-    "lti_user_id": "string",
-    "passback_params": "string",
-    "is_correct": "variant",
-    "attempt_type": "string",
-    "created_at": "string",
-}
+# The keys of a record. The flag arrives as a number, a boolean or text.
+RECORD_KEYS = ("lti_user_id", "passback_params", "is_correct", "attempt_type", "created_at")
+FLAG_KEY = "is_correct"
+TEXT_KEYS = ("lti_user_id", "passback_params", "attempt_type")
 
 # Of several calls, the one that comes last in these columns is the newest.
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -54,45 +51,35 @@ def was_answered() -> Column:
     return F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
 
 
-def spread_chunks(payloads: DataFrame) -> DataFrame:
-    """Give every core some chunks to parse. With at least as many files as cores, nothing is shuffled."""
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    return payloads if len(payloads.inputFiles()) >= cores else payloads.repartition(cores, "chunk_id")
-
-
-def records_of(body: Column) -> Column:
-    """The records of a body that is known to be readable. Flags and times are still as delivered."""
-    text_keys = [name for name, sql_type in RECORD_FIELDS.items() if sql_type == "string"]
-    fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in RECORD_FIELDS.items())
-    return F.from_json(quote_numbers(body, text_keys), f"array<struct<{fields}>>", STRICT_JSON)
-
-
 def unpack_chunks(payloads: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no``, its ``keys`` and its values as delivered.
+    """One row per record, with its ``record_no``, its ``keys`` and its values as delivered, in one parse.
 
     A chunk without records keeps one row with a null ``record_no``. If that is because the body is not a
     JSON array of objects, ``is_readable`` is false and the ``body`` is kept.
     """
     carried = [name for name in payloads.columns if name != "body"]
-    body, is_readable = F.col("body"), F.col("keys").isNotNull()
+    is_readable = F.col("records").isNotNull()
+    values = (json_text.last_value(F.col("record"), key).alias(key) for key in RECORD_KEYS)
     return (
-        spread_chunks(payloads)
-        .withColumn("keys", F.transform(json_objects(body), F.map_keys))
-        .withColumn("values", F.when(is_readable, records_of(body)))
-        .select(
-            *carried,
-            is_readable.alias("is_readable"),
-            F.when(~is_readable, body).alias("body"),
-            F.arrays_zip("keys", "values").alias("records"),
-        )
+        spread(payloads, "chunk_id")
+        .withColumn("records", _records_of(F.col("body")))
+        .withColumns({"is_readable": is_readable, "body": F.when(~is_readable, F.col("body"))})
         .select(*carried, "is_readable", "body", F.posexplode_outer("records").alias("record_no", "record"))
-        .select(*carried, "is_readable", "body", "record_no", "record.keys", "record.values.*")
+        .select(*carried, "is_readable", "body", "record_no", F.map_keys("record").alias("keys"), *values)
     )
 
 
+def _records_of(body: Column) -> Column:
+    """The body's records, in which the flag and any number that stands for text are still as written."""
+    marked = json_text.keep_string_quotes(json_text.unescape_keys(body, RECORD_KEYS), FLAG_KEY)
+    for key in TEXT_KEYS:
+        marked = json_text.keep_number_text(marked, key)
+    return json_text.json_objects(marked)
+
+
 def is_graded() -> Column:
     """Aggregate over the unpacked records of one fetch: whether any of them has the flag's key."""
-    return F.coalesce(F.bool_or(F.array_contains("keys", "is_correct")), F.lit(False))
+    return F.coalesce(F.bool_or(F.array_contains("keys", FLAG_KEY)), F.lit(False))
 
 
 def typed_records(records: DataFrame, null_as: bool | None = True) -> DataFrame:
@@ -110,7 +97,7 @@ def audit_fetches(log: FetchLog) -> DataFrame:
 
     A call is ``sound`` if it was answered and has no fault, and ``loadable`` if it also has records.
     """
-    known_keys = F.lit(list(RECORD_FIELDS))
+    known_keys = F.lit(list(RECORD_KEYS))
     counts = {
         "chunks": F.count_if(F.coalesce("record_no", F.lit(0)) == 0),
         "bad_chunks": F.count_if(~F.col("is_readable")),
@@ -133,21 +120,27 @@ def audit_fetches(log: FetchLog) -> DataFrame:
 
 
 def schema_drift(payloads: DataFrame) -> DataFrame:
-    """Count each fetch's records by key and JSON type. An expected key that is absent counts as missing."""
+    """Count each fetch's records by key and JSON type.
+
+    An expected key that is absent counts as missing, and a repeated key by its last value.
+    """
     # Records come in a handful of shapes, so shapes are counted first and only then split into fields.
+    records = F.explode(json_text.json_objects(json_text.tag_strings(F.col("body")))).alias("record")
+    initials = F.transform(F.map_values("record"), lambda value: F.left(value, F.lit(1)))
     shapes = (
-        spread_chunks(payloads)
-        .select("fetch_id", F.explode(json_field_types(F.col("body"))).alias("fields"))
-        .groupBy("fetch_id", "fields")
+        spread(payloads, "chunk_id")
+        .select("fetch_id", records)
+        .groupBy("fetch_id", F.map_keys("record").alias("keys"), initials.alias("initials"))
         .count()
+        .withColumn("keys", F.transform("keys", json_text.untag))
     )
-    missing = F.transform(
-        F.array_except(F.lit(list(RECORD_FIELDS)), F.col("fields.field_name")),
-        lambda name: F.struct(name.alias("field_name"), F.lit("missing").alias("json_type")),
+    name = F.col("field_name")
+    from_end = F.array_position(F.reverse("keys"), name).cast("int")
+    json_type = F.when(from_end == 0, "missing").otherwise(
+        json_text.json_type(F.get(F.reverse("initials"), from_end - 1))
     )
-    is_expected = F.col("field_name").isin(*RECORD_FIELDS).alias("is_expected")
     return (
-        shapes.select("fetch_id", "count", F.inline(F.concat("fields", missing)))
-        .groupBy("fetch_id", "field_name", "json_type", is_expected)
+        shapes.withColumn("field_name", F.explode(F.array_union("keys", F.lit(list(RECORD_KEYS)))))
+        .groupBy("fetch_id", name, json_type.alias("json_type"), name.isin(*RECORD_KEYS).alias("is_expected"))
         .agg(F.sum("count").alias("records"))
     )

@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-import http.client
-import io
-import json
-import re
 import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
-from typing import Protocol, TextIO
+from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,20 +14,9 @@ from weekmart.functions.times import refresh_time
 from weekmart.functions.weeks import format_date, mondays_between, parse_date, week_end, week_start
 from weekmart.operators.changes import latest_per_key
 from weekmart.scratch import materialize
-from weekmart.session import ship_with_tasks
+from weekmart.sources.endpoint import PIECE_SCHEMA, Endpoint
 from weekmart.sources.payloads import FETCH_ORDER, FetchLog
 
-ship_with_tasks(__name__)
-
-# An answer in which no record ends within this many characters is taken to be damaged.
-LONGEST_RECORD = 1 << 24
-
-_SPACE = re.compile(r"[ \t\r\n]*")
-
-_PIECE = pa.schema(
-    {"ds": pa.date32(), "piece_no": pa.int32(), "http_status": pa.int32(), "body": pa.string()}
-)
-
 
 class Service(Protocol):
     """Anything that can be asked for weeks."""
@@ -75,91 +55,20 @@ class RecordedService:
 
 @dataclass(frozen=True)
 class HttpService:
-    """A live service: ``GET url?<parameters>&start=<Monday>&end=<Sunday>``.
+    """A live service. Requests run on executors, at most ``connections`` at a time."""
 
-    Requests run on executors, ``connections`` at a time. An answer is cut into chunks while it streams
-    in, so no task holds a whole week. ``parameters`` carry the caller's credentials, and ``opener`` may
-    replace ``urlopen`` to add headers or a proxy.
-    """
-
-    url: str
-    parameters: Mapping[str, str] = field(default_factory=dict, repr=False)
-    timeout_seconds: float = 300
+    endpoint: Endpoint
     connections: int = 8
-    chunk_chars: int = 1 << 20
-    opener: Callable = urllib.request.urlopen
 
     def request(self, windows: DataFrame) -> FetchLog:
         """Make the calls and store what they return, so that later steps never repeat one."""
-        pieces = materialize(
-            windows.repartitionByRange(self.connections, "ds").mapInArrow(
-                self._download, "ds date, piece_no int, http_status int, body string"
-            ),
-            "answers",
-        )
+        downloads = windows.repartitionByRange(self.connections, "ds").mapInArrow(self.endpoint.download, PIECE_SCHEMA)
         # The time of the run in milliseconds, then the day number: unique, and rising from run to run.
         fetch_id = F.lit(time.time_ns() // 1_000_000 * 100_000) + F.unix_date("ds")
-        pieces = pieces.withColumn("fetch_id", fetch_id)
-        calls = pieces.where(F.col("body").isNull())
-        chunks = pieces.where(F.col("body").isNotNull())
+        pieces = materialize(downloads, "answers").withColumn("fetch_id", fetch_id)
+        calls = pieces.where(F.col("body").isNull()).withColumn("fetched_at", refresh_time())
+        chunks = pieces.where(F.col("body").isNotNull()).withColumn("chunk_id", F.xxhash64("fetch_id", "piece_no"))
         return FetchLog(
-            materialize(calls.select("fetch_id", "ds", refresh_time().alias("fetched_at"), "http_status"), "calls"),
-            chunks.select(F.xxhash64("fetch_id", "piece_no").alias("chunk_id"), "fetch_id", "body"),
+            materialize(calls.select("fetch_id", "ds", "fetched_at", "http_status"), "calls"),
+            chunks.select("chunk_id", "fetch_id", "body"),
         )
-
-    def _download(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for window in batch.to_pylist():
-                pieces = self._call(window["window_start"], window["window_end"])
-                for piece_no, (status, body) in enumerate(pieces):
-                    yield pa.record_batch([[window["ds"]], [piece_no], [status], [body]], _PIECE)
-
-    def _call(self, start: str, end: str) -> Iterator[tuple[int | None, str | None]]:
-        """The answer's chunks, then one piece with its status. A broken transfer has no status."""
-        query = urllib.parse.urlencode({**self.parameters, "start": start, "end": end})
-        address = f"{self.url}{'&' if '?' in self.url else '?'}{query}"
-        try:
-            with self.opener(address, timeout=self.timeout_seconds) as response:
-                text = io.TextIOWrapper(response, "utf-8-sig", newline="")
-                for chunk in split_json_array(text, self.chunk_chars):
-                    yield None, chunk
-                status = response.status
-        except urllib.error.HTTPError as error:
-            status = error.code
-        except (OSError, http.client.HTTPException, UnicodeDecodeError):
-            status = None
-        yield status, None
-
-
-def split_json_array(stream: TextIO, chunk_chars: int) -> Iterator[str]:
-    """Cut a JSON array into smaller arrays of whole elements, keeping their text as it is.
-
-    Damage is not repaired: it ends up in a last chunk that is not a JSON array, which refuses the answer.
-    """
-    pending = stream.read(chunk_chars)
-    while block := stream.read(chunk_chars):
-        comma = _last_separator(pending)
-        if comma is not None:
-            yield pending[:comma] + "]"
-            pending = "[" + pending[comma + 1 :]
-        elif len(pending) > LONGEST_RECORD:
-            yield pending + "..."
-            return
-        pending += block
-    yield pending
-
-
-def _last_separator(text: str) -> int | None:
-    """The position of the last comma between two elements of the array that ``text`` begins."""
-    decoder, comma = json.JSONDecoder(), None
-    mark = _SPACE.match(text).end()
-    expected = "["
-    while text.startswith(expected, mark):
-        try:
-            _, end = decoder.raw_decode(text, _SPACE.match(text, mark + 1).end())
-        except ValueError:
-            break
-        if expected == ",":
-            comma = mark
-        mark, expected = _SPACE.match(text, end).end(), ","
-    return comma

@@ -41,8 +41,8 @@ DELIVERY_LOG = batch_log(
 
 
 def land_deliveries(staged: DataFrame, folder: str) -> None:
-    """Publish whole deliveries into a landing folder, beside those that are already there."""
-    writer = staged.hint("rebalance", *DELIVERY).write.option("partitionOverwriteMode", "dynamic")
+    """Publish whole deliveries, given in landing order, beside those that are already in the folder."""
+    writer = staged.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy=list(DELIVERY))
 
 

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weekmart.analytics.audits import ATTEMPT_IDENTITY
+from weekmart.functions.json_text import json_objects
 from weekmart.functions.times import parse_time
 from weekmart.functions.weeks import week_start
 from weekmart.operators.changes import insert_missing, replace_matching
 from weekmart.operators.tables import TableSpec
 from weekmart.plans.maintenance import newest_corrections
 from weekmart.schemas import RAW_STATS
-from weekmart.scratch import materialize
-from weekmart.sources.payloads import RECORD_FIELDS, unpack_chunks, was_answered
+from weekmart.scratch import temporary_table
+from weekmart.sources.payloads import RECORD_KEYS, unpack_chunks, was_answered
 from weekmart.streaming.runner import AVAILABLE_NOW, Trigger, append_batch, batch_log, start_stream
 from weekmart.warehouse import Warehouse
 
@@ -25,7 +26,7 @@ _CHUNK = {"fetch_id": "bigint", "upload_period": "date", "chunk_id": "bigint"}
 
 # Values are kept as delivered: the flag as JSON text, and the time unparsed.
 LANDED_RECORDS = batch_log(
-    "landed_records", {**_CHUNK, "record_no": "int", **dict.fromkeys(RECORD_FIELDS, "string")}
+    "landed_records", {**_CHUNK, "record_no": "int", **dict.fromkeys(RECORD_KEYS, "string")}
 )
 QUARANTINED_CHUNKS = batch_log("quarantined_chunks", {**_CHUNK, "http_status": "int", "body": "string"})
 
@@ -54,11 +55,10 @@ def start_payload_ingest(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         chunks = batch.join(calls, "fetch_id", "left")
-        unpacked = materialize(unpack_chunks(chunks.where(was_answered())), "records")
-        records = unpacked.where(F.col("record_no").isNotNull())
-        append_batch(landing, records.withColumn("is_correct", F.to_json("is_correct")), batch_id)
-        unreadable = unpacked.where(~F.col("is_readable")).select(*chunks.columns)
-        append_batch(quarantine, chunks.where(~was_answered()).union(unreadable), batch_id)
+        records = unpack_chunks(chunks.where(was_answered())).where(F.col("record_no").isNotNull())
+        append_batch(landing, records, batch_id)
+        is_refused = ~was_answered() | json_objects(F.col("body")).isNull()
+        append_batch(quarantine, chunks.where(is_refused), batch_id)
 
     return [start_stream(warehouse, "payload_ingest", payloads, ingest, trigger)]
 
@@ -77,8 +77,8 @@ def start_correction_merge(
             .join(in_force.where(F.col("in_force").isNotNull()), "id", "left")
             .where(F.col("in_force").isNull() | (F.col("correction_id") >= F.col("in_force")))
         )
-        winners = materialize(raw.spec.cast(winners), "corrections")
-        replace_matching(raw, winners.select("id"), winners)
+        with temporary_table(raw.spec.cast(winners), "corrections") as stored:
+            replace_matching(raw, stored.select("id"), stored)
 
     return [start_stream(warehouse, "correction_merge", corrections, merge, trigger)]
 

@@ -20,7 +20,7 @@ from weekmart.operators.changes import replace_matching
 from weekmart.operators.tables import TableSpec
 from weekmart.plans.marts import AGG_USER_ATTEMPTS
 from weekmart.schemas import RAW_STATS
-from weekmart.scratch import materialize
+from weekmart.scratch import temporary_table
 from weekmart.streaming.runner import AVAILABLE_NOW, Trigger, append_batch, batch_log, start_stream
 from weekmart.warehouse import Warehouse
 
@@ -146,9 +146,10 @@ def _keep_current(
     key = list(dict.fromkeys([spec.partition_by, *spec.key]))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch, "totals")
-        listed = changed if listed_if is None else changed.where(listed_if)
-        replace_matching(table, changed.select(*key), spec.cast(listed))
+        # A stateful stream's own session has adaptive execution off, so the merge runs in the warehouse's.
+        with temporary_table(batch, "totals", reader=warehouse.spark) as changed:
+            listed = changed if listed_if is None else changed.where(listed_if)
+            replace_matching(table, changed.select(*key), listed)
 
     return start_stream(warehouse, spec.name, totals, store, trigger, large_state=large_state)
 

@@ -21,7 +21,13 @@ Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State is kept off the heap, and a batch uploads only its changes.
+_LARGE_STATE_SETTINGS = {
+    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(
@@ -39,7 +45,7 @@ def start_stream(
     """
     spark = warehouse.spark
     use_rocksdb = large_state and spark.conf.get(_STATE_STORE_SETTING, None) is None
-    with temporary_settings(spark, {_STATE_STORE_SETTING: _ROCKSDB} if use_rocksdb else {}):
+    with temporary_settings(spark, _LARGE_STATE_SETTINGS if use_rocksdb else {}):
         return (
             stream.writeStream.queryName(f"{warehouse.namespace}_{name}")
             .option("checkpointLocation", warehouse.checkpoint_path(name))
@@ -68,4 +74,4 @@ def batch_log(name: str, columns: Mapping[str, str]) -> TableSpec:
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append exactly once: each batch owns a partition, and a replay overwrites it."""
-    table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), regroup=False)
+    table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))

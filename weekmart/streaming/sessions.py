@@ -1,44 +1,53 @@
 """Study sessions that stay right however late an attempt arrives.
 
 Spark's session windows need a watermark, and one clock that runs a year ahead would make every other row
-too late. So the stored sessions serve as the state, and each batch is merged into them.
+too late. So the stored sessions serve as the state, and each batch is merged into those near its times.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weekmart.analytics.pace import SESSION_GAP, timed_attempts
-from weekmart.functions.weeks import week_start
+from weekmart.functions.weeks import mondays_between, week_start
 from weekmart.operators.changes import replace_matching
 from weekmart.operators.sequences import activity_spans, merge_sessions, number_sessions
-from weekmart.operators.tables import TableSpec
-from weekmart.scratch import materialize
+from weekmart.operators.tables import Table, TableSpec
 from weekmart.streaming.runner import AVAILABLE_NOW, Trigger, start_stream
 from weekmart.warehouse import Warehouse
 
-_SPAN = {
-    "lti_user_id": "string",
-    "started_at": "timestamp_ntz",
-    "ended_at": "timestamp_ntz",
-    "attempts": "bigint",
-}
+# A session is filed under the week in which it starts, so a batch need only look one week back. The few
+# that last longer, such as those of a shared login, are filed together where every batch looks.
+LOOK_BACK = timedelta(days=7)
+LONG_SESSIONS = date(1900, 1, 1)
 
 STUDY_SESSIONS = TableSpec(
     "study_sessions",
-    {**_SPAN, "start_week": "date"},
-    partition_by="start_week",
+    {
+        "lti_user_id": "string",
+        "started_at": "timestamp_ntz",
+        "ended_at": "timestamp_ntz",
+        "attempts": "bigint",
+        "filed_under": "date",
+    },
+    partition_by="filed_under",
     key=("lti_user_id", "started_at"),
 )
 
-# The parts of the sessions that the latest batch changes. Each batch overwrites the one before.
-SESSION_PARTS = TableSpec(
-    "study_session_parts",
-    {**_SPAN, "session_no": "bigint", "batch_id": "bigint", "stream": "string"},
+# The sessions that the latest batch makes, and the stored ones that each replaces. The partition column is
+# constant, so every batch overwrites the one before.
+PENDING_SESSIONS = TableSpec(
+    "pending_study_sessions",
+    {
+        **STUDY_SESSIONS.columns,
+        "replaces": "array<struct<started_at: timestamp_ntz, filed_under: date>>",
+        "batch_id": "bigint",
+        "stream": "string",
+    },
     partition_by="stream",
 )
 
@@ -48,31 +57,50 @@ def start_study_sessions(
 ) -> list[StreamingQuery]:
     """Keep ``STUDY_SESSIONS`` current. A late attempt may extend a session or join two into one.
 
-    Merging adds counts, so it must not happen twice. The parts to be merged are stored first, and a
-    replayed batch finds them there and only writes their result again.
+    Merging adds counts, so it must not happen twice. Its result is stored in ``PENDING_SESSIONS`` first,
+    and a replayed batch finds it there and only applies it again.
     """
-    sessions, parts = warehouse.table(STUDY_SESSIONS), warehouse.table(SESSION_PARTS)
-    start_week = week_start(F.col("started_at").cast("date")).alias("start_week")
+    sessions, pending = warehouse.table(STUDY_SESSIONS), warehouse.table(PENDING_SESSIONS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         of_this_batch = F.col("batch_id") == batch_id
-        if parts.read().where(of_this_batch).isEmpty():
+        if pending.is_new() or pending.read().where(of_this_batch).isEmpty():
             labels = {"batch_id": F.lit(batch_id), "stream": F.lit(STUDY_SESSIONS.name)}
-            changed = _parts_of_changed_sessions(batch, sessions.read(), gap)
-            parts.overwrite_partitions(changed.withColumns(labels), regroup=False)
-        planned = parts.read().where(of_this_batch)
-        merged = merge_sessions(planned, "lti_user_id", "attempts").select(*_SPAN, start_week)
-        superseded = planned.select(*STUDY_SESSIONS.key, start_week)
-        replace_matching(sessions, superseded, materialize(merged, "sessions"))
+            pending.overwrite_partitions(_changed_sessions(batch, sessions, gap).withColumns(labels))
+        changed = pending.read().where(of_this_batch)
+        # A session also replaces itself, in case an earlier try of this batch has stored it.
+        superseded = changed.select("lti_user_id", F.inline("replaces"))
+        replace_matching(sessions, superseded.union(changed.select(*superseded.columns)), changed)
 
     times = timed_attempts(attempts).select("lti_user_id", "created_at")
     return [start_stream(warehouse, STUDY_SESSIONS.name, times, merge, trigger)]
 
 
-def _parts_of_changed_sessions(batch: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
-    """The batch's spans and the stored sessions that they touch, numbered by the session they now form."""
-    spans = materialize(activity_spans(batch, "lti_user_id", "created_at", gap, attempts=F.count("*")), "spans")
-    same_learners = stored.join(spans.select("lti_user_id").distinct(), "lti_user_id", "left_semi")
-    both = spans.withColumn("is_new", F.lit(True)).union(same_learners.select(*_SPAN, F.lit(False)))
-    is_changed = F.bool_or("is_new").over(Window.partitionBy("lti_user_id", "session_no"))
-    return number_sessions(both, "lti_user_id", gap).withColumn("is_changed", is_changed).where("is_changed")
+def _changed_sessions(batch: DataFrame, sessions: Table, gap: timedelta) -> DataFrame:
+    """The sessions that hold a row of the batch, once it is merged with the stored ones."""
+    spans = activity_spans(batch, "lti_user_id", "created_at", gap, attempts=F.count("*"))
+    parts = spans.unionByName(_sessions_near(batch, sessions, gap), allowMissingColumns=True)
+    is_stored = F.col("filed_under").isNotNull()
+    merged = merge_sessions(
+        number_sessions(parts, "lti_user_id", gap),
+        "lti_user_id",
+        attempts=F.sum("attempts"),
+        is_changed=F.bool_or(~is_stored),
+        replaces=F.collect_list(F.when(is_stored, F.struct("started_at", "filed_under"))),
+    )
+    is_long = F.col("ended_at") - F.col("started_at") > F.lit(LOOK_BACK)
+    filed_under = F.when(is_long, LONG_SESSIONS).otherwise(week_start(F.col("started_at").cast("date")))
+    return merged.where("is_changed").withColumn("filed_under", filed_under)
+
+
+def _sessions_near(batch: DataFrame, sessions: Table, gap: timedelta) -> DataFrame:
+    """The stored sessions of the batch's learners, from just the weeks that its times could touch."""
+    if sessions.is_new():
+        return sessions.read([])
+    earliest = (F.col("created_at") - F.lit(LOOK_BACK + gap)).cast("date")
+    latest = (F.col("created_at") + F.lit(gap)).cast("date")
+    weeks = batch.select(F.explode(mondays_between(earliest, latest)).alias("week"))
+    # Day numbers also stand for the dates beside a clock at the very start or end of the calendar.
+    day_numbers = [day for (day,) in weeks.select(F.unix_date("week")).distinct().collect()]
+    is_near = F.unix_date("filed_under").isin(day_numbers) | (F.col("filed_under") == LONG_SESSIONS)
+    return sessions.read().where(is_near).join(batch.select("lti_user_id").distinct(), "lti_user_id", "left_semi")

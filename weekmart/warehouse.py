@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import threading
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekmart.functions.weeks import run_parameters
-from weekmart.operators.tables import Table, TableSpec
+from weekmart.operators.tables import Table, TableSpec, require_plain_name
 from weekmart.paths import qualified_path
 
 # The current database belongs to the whole session, so threads take turns at changing it.
@@ -27,10 +26,8 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str, namespace: str = "weekmart", export_root: str | None = None
     ) -> None:
-        if not re.fullmatch(r"\w+", namespace, re.ASCII):
-            raise ValueError(f"a namespace has only letters, digits and underscores: {namespace!r}")
         self.spark = spark
-        self.namespace = namespace
+        self.namespace = require_plain_name(namespace)
         self.root = qualified_path(spark, root)
         self.export_root = qualified_path(spark, export_root or root)
         # Dropping a database deletes its folder, so that folder is kept apart from the tables' folders.
@@ -44,9 +41,10 @@ class Warehouse:
         return Table.open(self.spark, spec, self.namespace, f"{self.root}/{spec.name}")
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a result that every run recomputes whole, replacing the last one, and read it back."""
-        path = f"{self.root}/results/{name}"
+        """Store a result that every run recomputes whole, replacing the last one. SQL finds it by ``name``."""
+        path = f"{self.root}/results/{require_plain_name(name)}"
         rows.write.parquet(path, mode="overwrite")
+        self.attach(name, path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def attach(self, name: str, path: str) -> None:
