@@ -106,7 +106,7 @@ def test_anything_but_one_array_of_objects_is_unreadable(spark):
 
 def test_marking_values_up_repairs_no_damage(spark):
     # Made up for the test: damage right where values are marked.
-    pairs = ['"lti_user_id": 01', '"lti_user_id": 1.', '"lti_user_id": 1 2', '"attempt_type":\f1', '"is_correct": "\\x"']
+    pairs = [f'"lti_user_id":{number}' for number in ("01", "1.", "1 2", "\f1")] + [r'"is_correct": "\x"']
     bodies = [f"[{{{pair}}}]" for pair in pairs]
     assert rows(unpack_chunks(chunks(spark, *bodies)).select("body", "is_readable")) == rows((b, False) for b in bodies)
 

@@ -10,8 +10,9 @@ from tests.support import assert_same_rows, attempt, raw_frame, rows, sql_over
 from weekmart.analytics.sharing import answer_sharing_groups
 from weekmart.analytics.tasks import task_flow_rank
 from weekmart.operators.graphs import connected_components, page_rank
+from weekmart.operators.sizing import BROADCAST_BYTES_SETTING
 from weekmart.queries.tasks import ANSWER_SHARING_GROUPS_SQL, TASK_TRANSITIONS_SQL
-from weekmart.session import local_frame
+from weekmart.session import local_frame, temporary_settings
 
 
 def stationary_shares(nodes, edges, damping):
@@ -30,16 +31,16 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert rows(spans) == [(-2, -1, 2), (0, 299, 300), (1_000, 1_099, 100)]
 
 
-@pytest.mark.parametrize("max_matrix_entries", [0, 100])
-def test_page_rank_as_a_matrix_and_with_joins(spark, max_matrix_entries):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "10000"])
+def test_page_rank_as_a_matrix_and_with_joins(spark, broadcast_bytes):
     nodes, edges = list("abcde"), [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("c", "d", 5)]
-    scores = page_rank(
-        local_frame(spark, nodes, "node string"),
-        local_frame(spark, edges, "source string, target string, weight int"),
-        damping=0.5,
-        tolerance=1e-3,
-        max_matrix_entries=max_matrix_entries,
-    )
+    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        scores = page_rank(
+            local_frame(spark, nodes, "node string"),
+            local_frame(spark, edges, "source string, target string, weight int"),
+            damping=0.5,
+            tolerance=1e-3,
+        )
     assert dict(scores.collect()) == pytest.approx(stationary_shares(nodes, edges, 0.5), rel=1e-3)
 
 

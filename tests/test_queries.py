@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.awkward_data import awkward_tables, write_dataset
 from tests.support import assert_same_rows, duckdb_over
 from weekmart.queries.catalog import all_queries, equivalent_sql
+from weekmart.session import run_concurrently
 
 QUERIES = all_queries()
 EXACT = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -27,20 +28,32 @@ def folders(spark, datasets, tmp_path_factory):
     }
 
 
-@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, folders, name, tables):
-    result = QUERIES[name](spark, str(folders[tables]))
+def assert_matches_its_sql(spark, name, folder):
+    result = QUERIES[name](spark, str(folder))
     if name in WITH_NEW_IDS:
         count, distinct_ids = result.agg(F.count("*"), F.count_distinct("id")).first()
         assert count == distinct_ids
         result = result.drop("id")
-    with duckdb_over(folders[tables]) as connection:
+    with duckdb_over(folder) as connection:
         expected = connection.sql(equivalent_sql(QUERIES[name]))
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
 
 
+@pytest.mark.parametrize("name", EXACT)
+def test_query_matches_its_sql(spark, folders, name):
+    """The datasets are run at the same time, which also shows that runs in one session keep apart."""
+
+    def check(tables):
+        try:
+            assert_matches_its_sql(spark, name, folders[tables])
+        except Exception as failure:
+            failure.add_note(f"on the {tables} tables")
+            raise
+
+    run_concurrently(spark, check, folders)
+
+
 @pytest.mark.parametrize("name", INEXACT)
 def test_estimate_has_no_rows_without_attempts(spark, folders, name):
     assert QUERIES[name](spark, str(folders["empty"])).collect() == []

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -211,3 +212,22 @@ def test_a_name_cannot_reach_outside_the_warehouse(spark, warehouse):
         replace(NOTES, name="../notes")
     with pytest.raises(ValueError, match="letters"):
         warehouse.save("..", spark.range(1))
+
+
+def test_any_run_of_changes_ends_like_the_same_changes_to_a_dict(spark, warehouse, notes, either_join):
+    draw, expected = random.Random(11), {row[1]: row for row in STORED}
+    for _ in range(10):
+        ids, text = draw.sample(range(1, 8), 3), draw.choice(["x", "y", None])
+        match draw.choice(["upsert", "upsert", "delete", "update"]):
+            case "upsert":
+                fresh = {number: (draw.choice([WEEK_1, WEEK_2, WEEK_3]), number, text) for number in ids}
+                changes.upsert(notes, batch(notes, *fresh.values()))
+                expected |= fresh
+            case "delete":
+                changes.delete_matching(notes, local_frame(spark, zip(ids), "id bigint"))
+                expected = {number: row for number, row in expected.items() if number not in ids}
+            case "update":
+                changes.update_where(notes, F.col("id").isin(ids), {"text": F.lit(text)})
+                expected |= {number: (*row[:2], text) for number, row in expected.items() if number in ids}
+        assert rows(notes.read()) == rows(expected.values())
+    assert rows(reopen(warehouse).table(NOTES).read()) == rows(expected.values())

@@ -21,6 +21,7 @@ from tests.support import (
     rows,
 )
 from weekmart.plans import ingest, landing, weekly
+from weekmart.plans.maintenance import set_aside_unkeyed_attempts
 from weekmart.schemas import AGG_STATS, RAW_STATS, STAGED_ATTEMPTS
 from weekmart.session import local_frame
 
@@ -123,6 +124,15 @@ def test_the_cycle_restarts_after_any_step(spark, warehouse, raw, steps_done):
     assert types == ["2024-01-14,run,1.0", "2024-01-14,submit,0.4"]
 
 
+def test_a_retry_after_a_failed_mart_does_not_load_the_week_again(spark, warehouse):
+    log = fetch_log(spark, (SUNDAY_2, 200, [*ANSWER, record(None)]))
+    assert [bool(run.error) for run in weekly.run_weekly_cycle(warehouse, log, SUNDAY_2).marts] == [True, False]
+    set_aside_unkeyed_attempts(warehouse)
+    retry = weekly.run_weekly_cycle(warehouse, log, SUNDAY_2)
+    assert retry.steps == ("marts",)
+    assert all(run.report_path for run in retry.marts)
+
+
 def test_the_cycle_starts_over_when_it_finished_or_a_newer_answer_came(spark, warehouse):
     first, newer = (SUNDAY_2, 200, ANSWER), (SUNDAY_2, 200, ANSWER[:3])
     weekly.run_weekly_cycle(warehouse, fetch_log(spark, first), SUNDAY_2, stop_after="ingest")

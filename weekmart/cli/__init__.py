@@ -16,6 +16,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("weekmart").setLevel(logging.INFO)
     try:
         problems = options.command(build_session(options.master), options) or []
     except (FetchRefused, ConstraintError, FileExistsError) as refusal:

@@ -8,12 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekmart.operators.sizing import broadcast_limit, memory_size
 from weekmart.scratch import materialize
 from weekmart.session import local_frame
 
-# A graph of up to this many nodes and edges is ranked as one small matrix, and a larger one with joins.
-MAX_MATRIX_ENTRIES = 250_000
-
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each ``(source, target)`` edge, and its reverse."""
@@ -61,24 +59,20 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-5,
-    max_matrix_entries: int = MAX_MATRIX_ENTRIES,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """Each ``node``'s ``score``: its long-run share of a walk along ``(source, target, weight)`` edges.
 
     With probability ``damping`` the walk follows an edge, in proportion to weight. Otherwise, and always
     from a node without edges, it jumps to any node. Scores are within the relative ``tolerance``.
+
+    A graph that measures small enough to broadcast is ranked as one sparse matrix, a larger one with joins.
     """
     nodes = materialize(nodes.select("node"), "nodes")
-    node_count = nodes.count()
+    (node_count, node_bytes), (_, edge_bytes) = memory_size(nodes), memory_size(edges)
     # Scores are proportional to the visits of walks that start once from every node and stop in place of
     # jumping. Each node has at least one visit, and the visits not yet counted shrink by damping a step.
     steps = math.ceil(math.log(tolerance * (1 - damping) / max(node_count, 1), damping))
-    if node_count + edges.count() <= max_matrix_entries:
+    if node_bytes + edge_bytes <= broadcast_limit(edges):
         return _rank_as_matrix(nodes, edges, damping, steps)
     return _rank_with_joins(nodes, edges, damping, steps)
 

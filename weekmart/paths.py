@@ -24,12 +24,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def entry_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of what a folder holds, or a file's own name. Empty if there is nothing at the path."""
-    file_system, hadoop_path = resolve(spark, path)
-    if not file_system.exists(hadoop_path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether the name of every entry of a folder matches a glob pattern."""
+    file_system, hadoop_path = resolve(spark, folder)
+    matching = file_system.listStatus(hadoop_path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return len(matching) == len(file_system.listStatus(hadoop_path))
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

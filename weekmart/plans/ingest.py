@@ -88,6 +88,7 @@ def load_week(raw: Table, log: FetchLog, ds: date, *, null_as: bool | None = Tru
     load = Load.from_audit(audit)
     if load.records:
         replace_weeks(raw, _attempts(answer, [load], null_as))
+    logger.info("loaded %d records of fetch %d into week %s", load.records, load.fetch_id, load.upload_period)
     return load
 
 

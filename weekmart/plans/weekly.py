@@ -83,8 +83,8 @@ def run_weekly_cycle(
 ) -> CycleRun:
     """Run ingest, summary and marts with their exports, carrying on where a stopped run left off.
 
-    Progress is stored after each step, and a step that was cut short is simply run again. The cycle
-    starts from the top if it had finished, or if a newer answer has come in since.
+    Progress is stored after each step, and a step that failed or was cut short is simply run again.
+    The cycle starts from the top if it had finished, or if a newer answer has come in since.
     """
     raw, progress = warehouse.table(RAW_STATS), warehouse.table(CYCLE_PROGRESS)
     fetch_id = latest_fetch_id(log, ds)
@@ -98,8 +98,11 @@ def run_weekly_cycle(
             history_path = export_history(warehouse, ds)
         else:
             mart_runs = build_marts(warehouse, ds, marts)
+            if any(run.error for run in mart_runs):
+                break
         finished = local_frame(warehouse.spark, [(ds, fetch_id, step)], CYCLE_PROGRESS.schema)
         progress.overwrite_partitions(finished)
+        logger.info("cycle for %s finished its %s step", ds, step)
     return CycleRun(steps, history_path, mart_runs)
 
 

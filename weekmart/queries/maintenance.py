@@ -13,6 +13,7 @@ from weekmart.plans.marts import AGG_USER_ATTEMPTS
 from weekmart.queries.common_sql import CORRECTED, upserted_summary_sql
 from weekmart.queries.sandbox import midnight, sandbox
 from weekmart.schemas import AGG_STATS, RAW_STATS
+from weekmart.session import run_concurrently
 from weekmart.sources.dataset import read_table
 from weekmart.warehouse import Warehouse
 
@@ -84,7 +85,8 @@ def delete_periods(spark: SparkSession, data_dir: str, keep_from: date = date(20
         after = reopened.table(spec).read().groupBy(period).agg(F.count("*").alias("rows_after"))
         return before.join(after, "period", "left").select(F.lit(spec.name).alias("table_name"), "*").fillna(0)
 
-    return expire(RAW_STATS).union(expire(AGG_USER_ATTEMPTS))
+    raw_counts, mart_counts = run_concurrently(spark, expire, [RAW_STATS, AGG_USER_ATTEMPTS])
+    return raw_counts.union(mart_counts)
 
 
 DELETE_PERIODS_SQL = """

@@ -5,11 +5,13 @@ A report is a folder of part files, each with the header, so that it is written
 
 from __future__ import annotations
 
-from pathlib import PurePosixPath
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekmart.paths import entry_names
+from weekmart.paths import holds_only, is_file, path_exists
+
+logger = logging.getLogger(__name__)
 
 # RFC 4180 text. Spark's defaults would trim spaces, escape with backslashes, drop microseconds and lose
 # a NUL character next to a quote.
@@ -34,9 +36,10 @@ def write_csv(rows: DataFrame, path: str) -> bool:
     """
     if rows.isEmpty():
         return False
-    if others := [name for name in entry_names(rows.sparkSession, path) if not _is_of_report(name, path)]:
-        raise FileExistsError(f"{path} is not a report: it holds {others[0]}")
+    if path_exists(rows.sparkSession, path) and not _is_report(rows.sparkSession, path):
+        raise FileExistsError(f"{path} exists and is not a CSV report")
     rows.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+    logger.info("exported %s", path)
     return True
 
 
@@ -46,7 +49,8 @@ def read_csv(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     return reader.csv(list(paths), mode="FAILFAST")
 
 
-def _is_of_report(name: str, path: str) -> bool:
-    """Whether an entry is one that Spark writes into a report, or is itself a report in a single file."""
-    is_csv = name.endswith(".csv") and (name.startswith("part-") or name == PurePosixPath(path).name)
-    return is_csv or name in ("_SUCCESS", "_temporary")
+def _is_report(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a CSV file, or a folder with nothing but what Spark writes into a report."""
+    if is_file(spark, path):
+        return path.endswith(".csv")
+    return holds_only(spark, path, "{part-*.csv,_SUCCESS,_temporary}")

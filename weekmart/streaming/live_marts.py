@@ -6,6 +6,7 @@ stores the new totals of the groups that it changed; storing them twice does no
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,15 @@ from weekmart.operators.tables import TableSpec
 from weekmart.plans.marts import AGG_USER_ATTEMPTS
 from weekmart.schemas import RAW_STATS
 from weekmart.scratch import temporary_table
-from weekmart.streaming.runner import AVAILABLE_NOW, Trigger, append_batch, batch_log, start_stream
+from weekmart.streaming.runner import (
+    AVAILABLE_NOW,
+    LARGE_STATE,
+    SMALL_STATE,
+    Trigger,
+    append_batch,
+    batch_log,
+    start_stream,
+)
 from weekmart.warehouse import Warehouse
 
 WRONG_SUBMITS_WHEN_STUCK = 3
@@ -77,7 +86,7 @@ def start_user_attempts(
         .agg(F.count("*").alias("attempts_count"))
     )
     return [
-        _keep_current(warehouse, AGG_USER_ATTEMPTS, counts, trigger, large_state=True),
+        _keep_current(warehouse, AGG_USER_ATTEMPTS, counts, trigger, LARGE_STATE),
         _set_aside(warehouse, ATTEMPTS_WITHOUT_USER, attempts.where(~has_user), trigger),
     ]
 
@@ -91,7 +100,8 @@ def start_type_metrics(
         correct_ratio().alias("correct_ratio"),
         F.max("upload_period").alias("latest_week"),
     )
-    return [_keep_current(warehouse, TYPE_METRICS, metrics.withColumn("shard", _shard("attempt_type")), trigger)]
+    sharded = metrics.withColumn("shard", _shard("attempt_type"))
+    return [_keep_current(warehouse, TYPE_METRICS, sharded, trigger, SMALL_STATE)]
 
 
 def start_hourly_activity(
@@ -109,7 +119,7 @@ def start_hourly_activity(
         .withColumn("event_week", week_start(F.col("hour_start").cast("date")))
     )
     return [
-        _keep_current(warehouse, HOURLY_ACTIVITY, hours, trigger),
+        _keep_current(warehouse, HOURLY_ACTIVITY, hours, trigger, SMALL_STATE),
         _set_aside(warehouse, ATTEMPTS_OUTSIDE_WEEK, attempts.where(~in_week), trigger),
     ]
 
@@ -129,7 +139,7 @@ def start_stuck_learners(
         .withColumn("shard", _shard("lti_user_id", "task"))
     )
     is_stuck = (F.col("wrong_submits") >= WRONG_SUBMITS_WHEN_STUCK) & ~F.col("is_solved")
-    return [_keep_current(warehouse, STUCK_LEARNERS, progress, trigger, listed_if=is_stuck, large_state=True)]
+    return [_keep_current(warehouse, STUCK_LEARNERS, progress, trigger, LARGE_STATE, listed_if=is_stuck)]
 
 
 def _keep_current(
@@ -137,9 +147,8 @@ def _keep_current(
     spec: TableSpec,
     totals: DataFrame,
     trigger: Trigger,
-    *,
+    state_settings: Mapping[str, str],
     listed_if: Column | None = None,
-    large_state: bool = False,
 ) -> StreamingQuery:
     """Mirror a streaming aggregate in a table. A group that stops meeting ``listed_if`` is removed."""
     table = warehouse.table(spec)
@@ -151,7 +160,7 @@ def _keep_current(
             listed = changed if listed_if is None else changed.where(listed_if)
             replace_matching(table, changed.select(*key), listed)
 
-    return start_stream(warehouse, spec.name, totals, store, trigger, large_state=large_state)
+    return start_stream(warehouse, spec.name, totals, store, trigger, state_settings)
 
 
 def _set_aside(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, trigger: Trigger) -> StreamingQuery:

@@ -20,15 +20,18 @@ from weekmart.warehouse import Warehouse
 Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-
-# State is kept off the heap, and a batch uploads only its changes.
-_LARGE_STATE_SETTINGS = {
-    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+# Settings for state with a row per learner: it is kept off the heap, and a batch uploads only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Settings for state with a row per type or hour. Every batch commits every store, even an empty one.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -36,16 +39,13 @@ def start_stream(
     stream: DataFrame,
     sink: Callable[[DataFrame, int], None],
     trigger: Trigger,
-    *,
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Feed each batch's new or changed rows to ``sink``, resuming from the warehouse's checkpoint.
 
-    With ``large_state``, state is kept in RocksDB, off the heap, unless the session names another store.
+    A stream copies its session when it starts, so ``settings`` apply to it alone.
     """
-    spark = warehouse.spark
-    use_rocksdb = large_state and spark.conf.get(_STATE_STORE_SETTING, None) is None
-    with temporary_settings(spark, _LARGE_STATE_SETTINGS if use_rocksdb else {}):
+    with temporary_settings(warehouse.spark, settings or {}):
         return (
             stream.writeStream.queryName(f"{warehouse.namespace}_{name}")
             .option("checkpointLocation", warehouse.checkpoint_path(name))
