@@ -11,8 +11,9 @@ from weekmart.operators.constraints import ConstraintError
 from weekmart.operators.tables import TableSpec
 from weekmart.plans.landing import extract_query
 from weekmart.plans.marts import AGG_USER_ATTEMPTS
+from weekmart.plans.sql_jobs import check_database_readiness, run_database_job
 from weekmart.queries.sandbox import embedded_database
-from weekmart.session import local_frame
+from weekmart.session import java_time_zone, local_frame
 from weekmart.sources.database import Database
 
 OLD = [(WEEK_1, "ann", 1), (SUNDAY_2, "old", None)]
@@ -100,3 +101,20 @@ def test_extract_reads_each_row_once_however_it_is_split(spark, warehouse, datab
     query = 'SELECT * FROM source WHERE "week" <= $week_start'
     stored = extract_query(warehouse, database, query, SUNDAY_2, into="copy", split_column=split_column)
     assert rows(stored) == rows(wanted)
+
+
+def test_jobs_and_probes_run_in_the_database_with_the_run_dates(filled):
+    probe = 'SELECT "attempts_count" FROM agg_user_attempts WHERE "report_date" = $week_end;'
+    assert not check_database_readiness(filled, [probe], WEEK_2).is_ready
+    run_database_job(filled, 'UPDATE agg_user_attempts SET "attempts_count" = 3 WHERE "report_date" >= $ds', WEEK_2)
+    assert published(filled) == [OLD[0], (SUNDAY_2, "old", 3)]
+    verdict = check_database_readiness(filled, [probe, "SELECT 1 FROM nowhere", probe], WEEK_2)
+    assert (verdict.is_ready, verdict.probes_run) == (False, 2)
+
+
+def test_times_keep_their_value_whatever_the_zone_of_the_machine(spark):
+    spec = TableSpec("times", {"week": "date", "time": "timestamp_ntz"}, partition_by="week")
+    around_the_change = [(WEEK_1, datetime(2023, 11, 5, hour, 30)) for hour in range(8)]
+    with java_time_zone(spark, "America/New_York"), embedded_database(spark) as database:
+        database.append(spec, local_frame(spark, around_the_change, spec.schema))
+        assert rows(database.read("SELECT * FROM times", "time")) == around_the_change

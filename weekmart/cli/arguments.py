@@ -10,6 +10,10 @@ from pathlib import Path
 from weekmart.cli import commands
 from weekmart.queries.catalog import all_queries
 
+_DATES_HELP = "may use :ds, :week_start and :week_end, written with $ for a database"
+_ROOT_HELP = "folder of the warehouse's tables"
+_DATABASE_HELP = "TOML file with a JDBC url and properties"
+
 
 def build_parser() -> ArgumentParser:
     """A parser whose result names the function to run as ``command``."""
@@ -36,11 +40,11 @@ def build_parser() -> ArgumentParser:
     marts = add(commands.marts, _warehouse, _run_date)
     marts.add_argument("--until", type=date.fromisoformat, help="also run every seventh day up to this one")
 
-    sql = add(commands.sql, _warehouse, _run_date)
-    sql.add_argument("script", help="statements, or the path of a .sql file")
+    sql = add(commands.sql, _warehouse_or_database, _run_date)
+    sql.add_argument("script", help=f"statements, or the path of a .sql file; {_DATES_HELP}")
 
-    gate = add(commands.gate, _warehouse, _run_date)
-    gate.add_argument("probes", nargs="*", help="queries, which may use :ds, :week_start and :week_end")
+    gate = add(commands.gate, _warehouse_or_database, _run_date)
+    gate.add_argument("probes", nargs="*", help=f"queries; {_DATES_HELP}")
 
     extract = add(commands.extract, _warehouse, _run_date, _database)
     extract.add_argument("query", help="in the database's dialect; may use $ds, $week_start and $week_end")
@@ -75,7 +79,18 @@ def build_parser() -> ArgumentParser:
 
 
 def _warehouse(parser: ArgumentParser) -> None:
-    parser.add_argument("--root", required=True, help="folder of the warehouse's tables")
+    parser.add_argument("--root", required=True, help=_ROOT_HELP)
+    _warehouse_options(parser)
+
+
+def _warehouse_or_database(parser: ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--root", help=_ROOT_HELP)
+    target.add_argument("--database", type=Path, help=_DATABASE_HELP)
+    _warehouse_options(parser)
+
+
+def _warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--namespace", default="weekmart", help="its database in the catalog")
     parser.add_argument("--export-root", help="folder for reports (default: the root)")
     parser.add_argument("--marts", type=Path, help="TOML file of marts (default: the standard ones)")
@@ -96,7 +111,7 @@ def _answers(parser: ArgumentParser) -> None:
 
 
 def _database(parser: ArgumentParser) -> None:
-    parser.add_argument("--database", required=True, type=Path, help="TOML file with a JDBC url and properties")
+    parser.add_argument("--database", required=True, type=Path, help=_DATABASE_HELP)
 
 
 def _trigger(parser: ArgumentParser) -> None:

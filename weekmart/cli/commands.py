@@ -71,13 +71,19 @@ def marts(spark: SparkSession, options: Namespace) -> list[str]:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run SQL text or a .sql file with :ds, :week_start and :week_end filled in."""
-    sql_jobs.run_sql_job(_warehouse(spark, options), options.script, options.ds)
+    """Run SQL text or a .sql file with the run's dates filled in, on the warehouse or on a database."""
+    if options.database:
+        sql_jobs.run_database_job(_database(spark, options), options.script, options.ds)
+    else:
+        sql_jobs.run_sql_job(_warehouse(spark, options), options.script, options.ds)
 
 
 def gate(spark: SparkSession, options: Namespace) -> list[str]:
-    """Succeed only if every SQL probe returns a truthy first cell."""
-    verdict = sql_jobs.check_readiness(_warehouse(spark, options), options.probes, options.ds)
+    """Succeed only if every SQL probe on the warehouse, or on a database, returns a truthy first cell."""
+    if options.database:
+        verdict = sql_jobs.check_database_readiness(_database(spark, options), options.probes, options.ds)
+    else:
+        verdict = sql_jobs.check_readiness(_warehouse(spark, options), options.probes, options.ds)
     return [] if verdict.is_ready else [verdict.reason]
 
 

@@ -56,9 +56,15 @@ def insert_select(table: Table, rows: DataFrame, columns: Sequence[str] | None =
 
 def insert_missing(table: Table, rows: DataFrame) -> None:
     """Append one copy of each row that the table does not hold yet. Doing it twice adds nothing."""
-    unseen = table.spec.cast(rows).distinct()
+    rows = table.spec.cast(rows)
+    unseen = rows.distinct()
     if not table.is_new():
-        unseen = _join_keys(unseen, table.read(table.partitions_of(rows)), "left_anti")
+        stored, digest = table.read(table.partitions_of(rows)), F.xxhash64(*rows.columns)
+        digests = rows.select(digest.alias("_digest"))
+        if fits_broadcast(digests):
+            # For a small batch, only the stored rows that share a hash with it are shuffled and compared.
+            stored = stored.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+        unseen = _join_keys(unseen, stored, "left_anti")
     table.append(table.spec.regroup(unseen))
 
 

@@ -14,6 +14,9 @@ BROADCAST_BYTES_SETTING = "spark.weekmart.broadcastBytes"
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
 
+# With this many splits, all cores stay busy even if a filter leaves most splits without rows.
+_AMPLE_SPLITS_PER_CORE = 16
+
 
 def broadcast_limit(rows: DataFrame) -> int:
     """The number of bytes up to which these rows may be broadcast."""
@@ -36,7 +39,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= broadcast_limit(rows)
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Give every core a share of rows that take much work each. Many files already do, without a shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *by)
+def spread(stored: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share of stored rows that take much work each. A large input is not shuffled."""
+    cores, splits = stored.sparkSession.sparkContext.defaultParallelism, stored.rdd.getNumPartitions()
+    return stored if splits >= _AMPLE_SPLITS_PER_CORE * cores else stored.repartition(max(cores, splits), *by)

@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weekmart.paths import path_exists, qualified_path
 
@@ -149,12 +148,12 @@ class Table:
     def _verify(self) -> None:
         """Refuse a table of this name that is laid out differently: an overwrite could wipe it."""
         found = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
-        declared = StructType.fromDDL(self.spec.schema)
-        stored = self.spark.table(self.name).schema
+        options = {name.lower(): value for name, value in found.get("storage_properties", {}).items()}
+        has_columns = self.spark.table(self.name).columns == self.spec.stored_order
         agrees = {
-            "columns": stored.fields == [declared[name] for name in self.spec.stored_order],
+            "columns": has_columns and self.read().dtypes == self.spec.cast(self.read()).dtypes,
             "partitioning": found.get("partition_columns") == [self.spec.partition_by],
-            "overwrite mode": found.get("storage_properties", {}).get("partitionOverwriteMode") == "dynamic",
+            "overwrite mode": options.get("partitionoverwritemode") == "dynamic",
             "location": found.get("location") == qualified_path(self.spark, self.location),
         }
         if differences := [aspect for aspect, same in agrees.items() if not same]:

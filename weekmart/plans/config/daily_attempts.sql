@@ -7,18 +7,23 @@ CREATE TABLE IF NOT EXISTS daily_attempts (
     attempts      BIGINT,
     report_date   DATE
 )
-USING parquet
+USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
 PARTITIONED BY (report_date)
 LOCATION :root '/daily_attempts';
 
-INSERT OVERWRITE daily_attempts PARTITION (report_date = :ds)
-SELECT CAST(day AS STRING), weekday(day), day BETWEEN :week_start AND :week_end, count(*)
-FROM (
-    SELECT CAST(created_at AS DATE) AS day
-    FROM raw_stats
-    WHERE upload_period = :week_start AND created_at IS NOT NULL
-)
-GROUP BY day;
+IF EXISTS (SELECT 1 FROM raw_stats WHERE upload_period = :week_start AND created_at IS NOT NULL) THEN
+    -- Without a PARTITION clause, the date's old rows go only once its new rows are complete.
+    INSERT OVERWRITE daily_attempts
+    SELECT CAST(day AS STRING), weekday(day), day BETWEEN :week_start AND :week_end, count(*), :ds
+    FROM (
+        SELECT CAST(created_at AS DATE) AS day
+        FROM raw_stats
+        WHERE upload_period = :week_start AND created_at IS NOT NULL
+    )
+    GROUP BY day;
+ELSE
+    INSERT OVERWRITE daily_attempts PARTITION (report_date = :ds) SELECT NULL, NULL, NULL, NULL WHERE false;
+END IF;
 
 -- A catalog that lasts for one application only has to be told about earlier dates.
 REPAIR TABLE daily_attempts;

@@ -19,7 +19,7 @@ from weekmart.plans.summary import summarize_weeks
 from weekmart.schemas import AGG_STATS, RAW_STATS
 from weekmart.scratch import materialize
 from weekmart.session import local_frame
-from weekmart.sources.payloads import FETCH_ORDER, FetchLog, audit_fetches, typed_records, unpack_chunks
+from weekmart.sources.payloads import FETCH_ORDER, FetchLog, audit_fetches, only_records, typed_records, unpack_chunks
 from weekmart.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -131,4 +131,4 @@ def _attempts(log: FetchLog, loads: Sequence[Load], null_as: bool | None) -> Dat
     """The records of some answers, one per week at most, as rows for the raw table."""
     records = unpack_chunks(log.only(*(load.fetch_id for load in loads)).payloads)
     weeks = loads_frame(records.sparkSession, loads)
-    return typed_records(records.where(F.col("record_no").isNotNull()).join(F.broadcast(weeks), "fetch_id"), null_as)
+    return typed_records(only_records(records).join(F.broadcast(weeks), "fetch_id"), null_as)

@@ -1,4 +1,4 @@
-"""Users' own SQL: scripts that change a warehouse, and probes that say whether it is ready."""
+"""Users' own SQL: scripts that change a warehouse or a database, and probes that say whether it is ready."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.errors import ParseException
 
 from weekmart.operators.readiness import Verdict, check_probes
+from weekmart.sources.database import Database, bind_dates
 from weekmart.warehouse import Warehouse
 
 DAILY_ATTEMPTS_SCRIPT = Path(__file__).parent / "config" / "daily_attempts.sql"
@@ -19,8 +20,7 @@ def run_sql_job(warehouse: Warehouse, sql: str | Path, ds: date) -> None:
 
     They may use the parameters of ``Warehouse.sql``. The script is parsed whole before any of it runs.
     """
-    is_file = isinstance(sql, Path) or (sql.endswith(".sql") and "\n" not in sql)
-    script = Path(sql).read_text(encoding="utf-8") if is_file else sql
+    script = _script_text(sql)
     try:
         warehouse.sql(f"BEGIN\n{script}\nEND", ds)
     except ParseException as error:
@@ -35,3 +35,21 @@ def run_sql_job(warehouse: Warehouse, sql: str | Path, ds: date) -> None:
 def check_readiness(warehouse: Warehouse, probes: Sequence[str], ds: date) -> Verdict:
     """Whether every probe returns a truthy first cell for the run date. No probes means ready."""
     return check_probes(lambda probe: warehouse.sql(probe, ds), probes)
+
+
+def run_database_job(database: Database, sql: str | Path, ds: date) -> None:
+    """Have a relational database run SQL in its own dialect, as one transaction.
+
+    It may use ``$ds``, ``$week_start`` and ``$week_end``, and as many statements as the database takes at once.
+    """
+    database.execute(bind_dates(_script_text(sql), ds))
+
+
+def check_database_readiness(database: Database, probes: Sequence[str], ds: date) -> Verdict:
+    """Like ``check_readiness``, with probes for a relational database written as for ``run_database_job``."""
+    return check_probes(lambda probe: database.select(bind_dates(probe, ds)), probes)
+
+
+def _script_text(sql: str | Path) -> str:
+    is_file = isinstance(sql, Path) or (sql.endswith(".sql") and "\n" not in sql)
+    return Path(sql).read_text(encoding="utf-8") if is_file else sql

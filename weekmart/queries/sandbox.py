@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekmart.operators.tables import TableSpec
 from weekmart.scratch import scratch_path, temporary_table
-from weekmart.session import local_frame, run_concurrently
+from weekmart.session import java_time_zone, local_frame, run_concurrently
 from weekmart.sources.csv_reports import read_csv
 from weekmart.sources.database import Database
 from weekmart.sources.dataset import read_table, table_path
@@ -41,7 +41,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:sandbox_{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        # Spark passes times to Derby through the JVM's zone, which would lose the hour that clocks repeat.
+        with java_time_zone(spark, "UTC"):
+            yield Database(spark, url)
     finally:
         # Derby reports a successful drop as an exception.
         with suppress(Py4JJavaError):

@@ -57,6 +57,19 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(name, value)
 
 
+@contextmanager
+def java_time_zone(spark: SparkSession, zone: str) -> Iterator[None]:
+    """Give this application's JVM another default time zone for the length of a block."""
+    time_zone = spark._jvm.java.util.TimeZone
+    with _SETTINGS_IN_USE:
+        before = time_zone.getDefault()
+        time_zone.setDefault(time_zone.getTimeZone(zone))
+        try:
+            yield
+        finally:
+            time_zone.setDefault(before)
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one independent Spark job per item, several at a time so that small ones share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -52,23 +52,35 @@ def was_answered() -> Column:
 
 
 def unpack_chunks(payloads: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no``, its ``keys`` and its values as delivered, in one parse.
+    """One row per record, with its ``record_no`` and its values as delivered, in one parse.
 
-    A chunk without records keeps one row with a null ``record_no``. If that is because the body is not a
-    JSON array of objects, ``is_readable`` is false and the ``body`` is kept.
+    ``has_flag`` and ``has_unknown_key`` describe the record's keys. A chunk without records keeps one row
+    with a null ``record_no``. If that is because the body is not a JSON array of objects, ``is_readable``
+    is false and the ``body`` is kept.
     """
-    carried = [name for name in payloads.columns if name != "body"]
-    is_readable = F.col("records").isNotNull()
-    values = (json_text.last_value(F.col("record"), key).alias(key) for key in RECORD_KEYS)
+    chunk = ["chunk_id", "fetch_id", "is_readable", "body"]
+    is_readable, record = F.col("records").isNotNull(), F.col("record")
+    unknown_keys = F.array_except(F.map_keys(record), F.lit(list(RECORD_KEYS)))
     return (
         spread(payloads, "chunk_id")
         .withColumn("records", _records_of(F.col("body")))
         .withColumns({"is_readable": is_readable, "body": F.when(~is_readable, F.col("body"))})
-        .select(*carried, "is_readable", "body", F.posexplode_outer("records").alias("record_no", "record"))
-        .select(*carried, "is_readable", "body", "record_no", F.map_keys("record").alias("keys"), *values)
+        .select(*chunk, F.posexplode_outer("records").alias("record_no", "record"))
+        .select(
+            *chunk,
+            "record_no",
+            F.map_contains_key(record, FLAG_KEY).alias("has_flag"),
+            (F.array_size(unknown_keys) > 0).alias("has_unknown_key"),
+            *(json_text.last_value(record, key).alias(key) for key in RECORD_KEYS),
+        )
     )
 
 
+def only_records(unpacked: DataFrame) -> DataFrame:
+    """The rows of ``unpack_chunks`` without those that stand for an empty or unreadable chunk."""
+    return unpacked.where(F.col("record_no").isNotNull())
+
+
 def _records_of(body: Column) -> Column:
     """The body's records, in which the flag and any number that stands for text are still as written."""
     marked = json_text.keep_string_quotes(json_text.unescape_keys(body, RECORD_KEYS), FLAG_KEY)
@@ -79,7 +91,7 @@ def _records_of(body: Column) -> Column:
 
 def is_graded() -> Column:
     """Aggregate over the unpacked records of one fetch: whether any of them has the flag's key."""
-    return F.coalesce(F.bool_or(F.array_contains("keys", FLAG_KEY)), F.lit(False))
+    return F.coalesce(F.bool_or("has_flag"), F.lit(False))
 
 
 def typed_records(records: DataFrame, null_as: bool | None = True) -> DataFrame:
@@ -97,12 +109,11 @@ def audit_fetches(log: FetchLog) -> DataFrame:
 
     A call is ``sound`` if it was answered and has no fault, and ``loadable`` if it also has records.
     """
-    known_keys = F.lit(list(RECORD_KEYS))
     counts = {
         "chunks": F.count_if(F.coalesce("record_no", F.lit(0)) == 0),
         "bad_chunks": F.count_if(~F.col("is_readable")),
         "records": F.count("record_no"),
-        "unknown_key_records": F.count_if(F.array_size(F.array_except("keys", known_keys)) > 0),
+        "unknown_key_records": F.count_if("has_unknown_key"),
         "bad_value_records": F.count(bad_columns()),
     }
     found = (

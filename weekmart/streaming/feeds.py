@@ -18,7 +18,7 @@ from weekmart.operators.tables import TableSpec
 from weekmart.plans.maintenance import newest_corrections
 from weekmart.schemas import RAW_STATS
 from weekmart.scratch import temporary_table
-from weekmart.sources.payloads import RECORD_KEYS, unpack_chunks, was_answered
+from weekmart.sources.payloads import RECORD_KEYS, only_records, unpack_chunks, was_answered
 from weekmart.streaming.runner import AVAILABLE_NOW, Trigger, append_batch, batch_log, start_stream
 from weekmart.warehouse import Warehouse
 
@@ -54,11 +54,10 @@ def start_payload_ingest(
     calls = fetches.select("fetch_id", week_start("ds").alias("upload_period"), "http_status")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        chunks = batch.join(calls, "fetch_id", "left")
-        records = unpack_chunks(chunks.where(was_answered())).where(F.col("record_no").isNotNull())
+        records = only_records(unpack_chunks(batch)).join(calls.where(was_answered()), "fetch_id")
         append_batch(landing, records, batch_id)
         is_refused = ~was_answered() | json_objects(F.col("body")).isNull()
-        append_batch(quarantine, chunks.where(is_refused), batch_id)
+        append_batch(quarantine, batch.join(calls, "fetch_id", "left").where(is_refused), batch_id)
 
     return [start_stream(warehouse, "payload_ingest", payloads, ingest, trigger)]
 
