@@ -56,6 +56,7 @@ def test_a_query_runs_over_a_warehouse_with_other_dates(warehouse, raw, tmp_path
     report = str(tmp_path / "report")
     assert main(["query", "user_attempts", warehouse.root, "ds=2024-01-16", "--csv", report]) == 0
     assert report_lines(report)[1:] == ["2024-01-16,ann,1"]
+    assert main(["query", "user_attempts", warehouse.root, "day=2024-01-16"]) == 1
 
 
 def test_marts_for_a_range_then_retention_and_erasure(run, warehouse, raw):

@@ -10,7 +10,8 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import WEEK_1, WEEK_2, attempt, raw_frame, rows
-from weekmart.models import mastery, ratings
+from weekmart.models.mastery import likelihood
+from weekmart.models.ratings import by_broadcast
 from weekmart.operators import changes
 from weekmart.plans.ingest import replace_weeks
 from weekmart.schemas import RAW_STATS
@@ -46,6 +47,6 @@ def test_every_row_is_exported_once(spark, unreliable, tmp_path):
 
 
 def test_code_for_tasks_loads_where_the_package_is_not_installed():
-    shipped = [Endpoint("https://service.example").download, mastery._partition_terms, ratings._task_sums]
+    shipped = [Endpoint("https://service.example").download, likelihood._partition_terms, by_broadcast._task_sums]
     without_the_package = "import pickle, sys; sys.modules['weekmart'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", without_the_package], input=cloudpickle.dumps(shipped), check=True)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tests.awkward_data import awkward_tables
 from tests.support import WEEK_1, WEEK_3, assert_same_rows, attempt, passback, raw_frame, rows
 from weekmart.models import dropout, mastery, next_tasks, ratings, segments, submit_outcome, task_load, unusual
-from weekmart.models.mastery_search import HIGHEST, LOWEST
+from weekmart.models.mastery.search import HIGHEST, LOWEST
 from weekmart.operators.sequences import SLICE_ROWS_SETTING
+from weekmart.operators.sizing import BROADCAST_BYTES_SETTING
 from weekmart.schemas import RAW_STATS
 from weekmart.session import local_frame, temporary_settings
 
@@ -69,7 +70,8 @@ def test_ratings_of_a_task_that_everyone_solves_and_a_learner_who_fails_everythi
 
 def test_ratings_with_too_many_tasks_to_broadcast(spark):
     raw = raw_frame(spark, [attempt(user, task, user < task) for user in "abd" for task in "bce"])
-    assert_best_ratings(raw, ratings.rate_learners_and_tasks(raw, max_broadcast_tasks=2))
+    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        assert_best_ratings(raw, ratings.rate_learners_and_tasks(raw))
 
 
 def forward_log_likelihood(sequences, start, learn, guess, slip) -> float:

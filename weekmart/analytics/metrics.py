@@ -24,7 +24,7 @@ def user_attempts(raw: DataFrame, *run_dates: date) -> DataFrame:
     counts = (
         in_weeks_of(raw, *run_dates)
         .groupBy("upload_period", "lti_user_id")
-        .agg(F.count("*").cast("int").alias("attempts_count"))
+        .agg(F.count("*").alias("attempts_count"))
     )
     runs = local_frame(
         raw.sparkSession, [(ds, monday_of(ds)) for ds in set(run_dates)], "report_date date, upload_period date"
@@ -42,7 +42,7 @@ def weekly_summary(raw: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Attempts, correct share and refresh time of every week that has rows."""
     return (
         raw.groupBy(F.col("upload_period").alias("period"))
-        .agg(F.count("*").cast("int").alias("total_attempts"), correct_ratio().alias("correct_ratio"))
+        .agg(F.count("*").alias("total_attempts"), correct_ratio().alias("correct_ratio"))
         .withColumn("last_updated", refresh_time(clock))
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from weekmart.functions.weeks import monday_of, weekly_dates
 from weekmart.plans import ingest, landing, maintenance, sql_jobs, weekly
 from weekmart.plans.marts import STANDARD_MARTS, Mart, MartRun, build_marts, load_marts
-from weekmart.queries.catalog import all_queries
+from weekmart.queries.catalog import all_queries, date_parameters
 from weekmart.schemas import AGG_STATS, ATTEMPT_CORRECTIONS, RAW_STATS
 from weekmart.sources.csv_reports import write_csv
 from weekmart.sources.database import Database
@@ -134,13 +134,17 @@ def purge(spark: SparkSession, options: Namespace) -> None:
     maintenance.purge_inactive_learners(warehouse.table(RAW_STATS), personal, options.active_since)
 
 
-def query(spark: SparkSession, options: Namespace) -> None:
+def query(spark: SparkSession, options: Namespace) -> list[str]:
     """Run a ready-made report or job over a dataset folder or a warehouse's root, which stays unchanged."""
-    result = all_queries()[options.name](spark, options.dataset, **dict(options.dates))
+    chosen, dates = all_queries()[options.name], dict(options.dates)
+    if unknown := dates.keys() - date_parameters(chosen):
+        return [f"{options.name} takes the dates {date_parameters(chosen)}, not {sorted(unknown)}"]
+    result = chosen(spark, options.dataset, **dates)
     if options.csv:
         write_csv(result, options.csv)
     else:
         result.show(truncate=40)
+    return []
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:

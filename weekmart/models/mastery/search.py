@@ -31,7 +31,7 @@ _LONGEST_STEP = 0.6
 Search = Generator[np.ndarray, np.ndarray, tuple[np.ndarray, float]]
 
 
-def search(tolerance: float) -> Search:
+def newton_search(tolerance: float) -> Search:
     """Take damped Newton steps from the best starting values; return the parameters and their likelihood.
 
     The search ends when neither a step nor a nudge gains ``tolerance``.

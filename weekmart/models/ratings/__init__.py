@@ -1,0 +1,34 @@
+"""Learner ability and task difficulty, rated together with a Rasch model.
+
+A learner's first graded submit on a task is correct with probability ``1 / (1 + exp(difficulty - ability))``,
+and every rating has a standard normal prior. Both ways of fitting it reach the same ratings.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weekmart.analytics.tasks import learner_tasks
+from weekmart.functions.flags import is_submit
+from weekmart.models.ratings.by_broadcast import fit_by_broadcast
+from weekmart.models.ratings.by_joins import fit_by_joins
+from weekmart.operators.sizing import fits_broadcast
+from weekmart.scratch import materialize
+
+# How far a rating may be from its best value.
+TOLERANCE = 2e-3
+
+
+def rate_learners_and_tasks(raw: DataFrame) -> DataFrame:
+    """One row per observed user and task, with its ``observations`` and ``strength``, exp(rating)."""
+    first_submits = learner_tasks(raw.where(is_submit() & F.col("is_correct").isNotNull()))
+    correct = F.col("first_is_correct").cast("double").alias("correct")
+    observations = materialize(first_submits.select("lti_user_id", "task", correct), "observations")
+    tasks = materialize(observations.groupBy("task").count(), "tasks")
+    if fits_broadcast(tasks):
+        abilities, difficulties = fit_by_broadcast(observations, dict(tasks.collect()), TOLERANCE)
+    else:
+        abilities, difficulties = fit_by_joins(observations, TOLERANCE)
+    ratings = abilities.select(F.lit("user"), "*").union(difficulties.select(F.lit("task"), "*"))
+    return ratings.toDF("kind", "name", "observations", "strength").withColumn("strength", F.exp("strength"))

@@ -1,9 +1,7 @@
-"""Learner ability and task difficulty, rated together with a Rasch model.
+"""Fitting ratings when the tasks are few enough for their difficulties to be broadcast as a vector.
 
-A learner's first graded submit on a task is correct with probability ``1 / (1 + exp(difficulty - ability))``,
-and every rating has a standard normal prior. Given the difficulties, each ability is a problem in one
-unknown that is solved where the learner's rows lie. Only the difficulties are searched for, so a pass
-shuffles nothing that grows with the learners.
+Given the difficulties, each ability is a problem in one unknown that is solved where the learner's rows
+lie. Only the difficulties are searched for, so a pass shuffles nothing that grows with the learners.
 """
 
 from __future__ import annotations
@@ -16,18 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekmart.analytics.tasks import learner_tasks
-from weekmart.functions.flags import is_submit
 from weekmart.scratch import materialize
 from weekmart.session import local_frame, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Up to this many difficulties are broadcast as a vector. More are kept in a table and joined.
-MAX_BROADCAST_TASKS = 100_000
-
-# How far a rating may be from its best value.
-TOLERANCE = 2e-3
 MAX_PASSES = 1_000
 
 _SUMS = ("loss", "gradient", "curvature", "stiffness")
@@ -46,23 +37,11 @@ class _Fit(NamedTuple):
     stiffness: np.ndarray
 
 
-def rate_learners_and_tasks(raw: DataFrame, max_broadcast_tasks: int = MAX_BROADCAST_TASKS) -> DataFrame:
-    """One row per observed user and task, with its ``observations`` and ``strength``, exp(rating)."""
-    first_submits = learner_tasks(raw.where(is_submit() & F.col("is_correct").isNotNull()))
-    observations = materialize(
-        first_submits.select("lti_user_id", "task", F.col("first_is_correct").cast("double").alias("correct")),
-        "observations",
-    )
-    tasks = materialize(observations.groupBy("task").count(), "tasks")
-    if tasks.count() <= max_broadcast_tasks:
-        abilities, difficulties = _fit_with_broadcast(observations, dict(tasks.collect()))
-    else:
-        abilities, difficulties = _fit_with_joins(observations)
-    ratings = abilities.select(F.lit("user"), "*").union(difficulties.select(F.lit("task"), "*"))
-    return ratings.toDF("kind", "name", "observations", "strength").withColumn("strength", F.exp("strength"))
-
+def fit_by_broadcast(observations: DataFrame, tasks: dict[str, int], tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """The abilities and the difficulties, each as ``(name, observations, rating)``.
 
-def _fit_with_broadcast(observations: DataFrame, tasks: dict[str, int]) -> tuple[DataFrame, DataFrame]:
+    ``tasks`` has each task's number of observations.
+    """
     spark = observations.sparkSession
     numbers = local_frame(spark, enumerate(tasks), "task_no int, task string")
     # A learner has one observation per task at most, so the lists are no longer than the checked vector.
@@ -83,7 +62,7 @@ def _fit_with_broadcast(observations: DataFrame, tasks: dict[str, int]) -> tuple
         shared.unpersist()
         return _Fit(loss.sum() + difficulty @ difficulty / 2, gradient + difficulty, curvature + 1, stiffness + 1)
 
-    difficulty = _minimise(evaluate, np.zeros(len(tasks))) if tasks else np.zeros(0)
+    difficulty = _minimise(evaluate, np.zeros(len(tasks)), tolerance) if tasks else np.zeros(0)
 
     def with_abilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,11 +120,11 @@ def _task_sums(batches: Iterator[pa.RecordBatch], difficulty: np.ndarray) -> Ite
     yield pa.record_batch([seen, *sums[:, seen]], ["task_no", *_SUMS])
 
 
-def _minimise(evaluate: Callable[[np.ndarray], _Fit], point: np.ndarray) -> np.ndarray:
+def _minimise(evaluate: Callable[[np.ndarray], _Fit], point: np.ndarray, tolerance: float) -> np.ndarray:
     """L-BFGS, scaled by the curvature so that busy and rare tasks converge together."""
     fit, history, length = evaluate(point), [], 1.0
     for _ in range(MAX_PASSES):
-        if np.abs(fit.gradient / fit.stiffness).max() <= TOLERANCE:
+        if np.abs(fit.gradient / fit.stiffness).max() <= tolerance:
             return point
         step = -length * _newton_direction(fit, history[-10:])
         trial = evaluate(point + step)
@@ -168,30 +147,3 @@ def _newton_direction(fit: _Fit, history: list[tuple[np.ndarray, np.ndarray]]) -
     for step, change in history:
         direction = direction + (scales.pop() - change @ direction / (step @ change)) * step
     return direction
-
-
-def _fit_with_joins(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Alternate damped Newton steps on abilities and difficulties. It takes more passes, but any size."""
-    tables = {
-        key: materialize(observations.groupBy(key).count().withColumn("rating", F.lit(0.0)), "ratings")
-        for key in ("lti_user_id", "task")
-    }
-    chance = 1 / (1 + F.exp(F.col("difficulty") - F.col("ability")))
-    for _ in range(MAX_PASSES):
-        steepest = 0.0
-        for key, rating, sign in (("lti_user_id", "ability", 1), ("task", "difficulty", -1)):
-            pull = sign * F.sum(F.col("correct") - chance) - F.col(rating)
-            step = pull / (F.sum(chance * (1 - chance)) + 1)
-            improved = materialize(
-                observations.join(tables["task"].toDF("task", "_tries", "difficulty"), "task")
-                .join(tables["lti_user_id"].toDF("lti_user_id", "_tasks", "ability"), "lti_user_id")
-                .groupBy(key, rating)
-                .agg(F.count("*"), F.col(rating) + F.signum(step) * F.log1p(F.abs(step)), F.abs(pull))
-                .toDF(key, "before", "count", "rating", "slope"),
-                "ratings",
-            )
-            tables[key] = improved.select(key, "count", "rating")
-            steepest = max(steepest, improved.agg(F.max("slope")).first()[0])
-        if steepest <= TOLERANCE:
-            return tables["lti_user_id"], tables["task"]
-    raise RuntimeError(f"the ratings did not settle in {MAX_PASSES} passes")

@@ -1,0 +1,49 @@
+"""Fitting ratings with both kinds kept in tables. It takes more passes than broadcasting, but any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weekmart.scratch import materialize
+
+MAX_PASSES = 1_000
+
+
+def fit_by_joins(observations: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """The abilities and the difficulties, each as ``(name, observations, rating)``, improved in turn."""
+    abilities = observations.select("lti_user_id").distinct().withColumn("ability", F.lit(0.0))
+    difficulties = observations.select("task").distinct().withColumn("difficulty", F.lit(0.0))
+    for _ in range(MAX_PASSES):
+        abilities = _newton_step(_rated(observations, abilities, difficulties), "lti_user_id", "ability", sign=1)
+        difficulties = _newton_step(_rated(observations, abilities, difficulties), "task", "difficulty", sign=-1)
+        (steepest,) = abilities.union(difficulties).agg(F.max("slope")).first()
+        if steepest <= tolerance:
+            return abilities.drop("slope"), difficulties.drop("slope")
+    raise RuntimeError(f"the ratings did not settle in {MAX_PASSES} passes")
+
+
+def _rated(observations: DataFrame, abilities: DataFrame, difficulties: DataFrame) -> DataFrame:
+    """Each observation with both its ratings and its ``chance`` of being correct."""
+    return (
+        observations.join(difficulties.select("task", "difficulty"), "task")
+        .join(abilities.select("lti_user_id", "ability"), "lti_user_id")
+        .withColumn("chance", 1 / (1 + F.exp(F.col("difficulty") - F.col("ability"))))
+    )
+
+
+def _newton_step(rated: DataFrame, key: str, rating: str, sign: int) -> DataFrame:
+    """Store better ratings of one kind, with the ``slope`` that the loss had at the old ones.
+
+    ``sign`` says whether the rating raises or lowers the chance. Damping a step s to log(1 + s) rules out
+    overshooting.
+    """
+    chance = F.col("chance")
+    pull = sign * F.sum(F.col("correct") - chance) - F.col(rating)
+    step = pull / (F.sum(chance * (1 - chance)) + 1)
+    improved = rated.groupBy(key, rating).agg(
+        F.count("*").alias("observations"),
+        (F.col(rating) + F.signum(step) * F.log1p(F.abs(step))).alias("improved"),
+        F.abs(pull).alias("slope"),
+    )
+    return materialize(improved.select(key, "observations", F.col("improved").alias(rating), "slope"), "ratings")

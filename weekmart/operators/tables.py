@@ -15,7 +15,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekmart.paths import path_exists, qualified_path
+from weekmart.paths import holds_only, make_folder, qualified_path
+
+# What Spark leaves in a table's folder beside the partitions.
+_BOOKKEEPING_FILES = "{_SUCCESS,_temporary,.*}"
 
 
 def require_plain_name(name: str) -> str:
@@ -83,6 +86,7 @@ class Table:
     def open(cls, spark: SparkSession, spec: TableSpec, database: str, location: str) -> Table:
         """Create the table if the catalog lacks it, picking up any rows already at ``location``."""
         table = cls(spark, spec, f"`{database}`.`{spec.name}`", location)
+        make_folder(spark, location)
         if spark.catalog.tableExists(table.name):
             table._verify()
         else:
@@ -99,8 +103,8 @@ class Table:
         return {value for (value,) in rows.select(self.spec.partition_by).distinct().collect()}
 
     def is_new(self) -> bool:
-        """Whether nothing has been written to the table yet. No Spark job is run to find out."""
-        return not path_exists(self.spark, self.location)
+        """Whether no row has ever been written to the table. No Spark job is run to find out."""
+        return holds_only(self.spark, self.location, _BOOKKEEPING_FILES)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, all or nothing. No rows, no change.
@@ -134,7 +138,6 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _create(self) -> None:
-        has_files = not self.is_new()
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema})
                 USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
@@ -142,7 +145,7 @@ class Table:
                 LOCATION :location""",
             args={"location": self.location},
         )
-        if has_files:
+        if not self.is_new():
             self.spark.catalog.recoverPartitions(self.name)
 
     def _verify(self) -> None:

@@ -31,6 +31,12 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(matching) == len(file_system.listStatus(hadoop_path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def date_parameters(query: Query) -> list[str]:
+    """The names of the dates that a caller may choose for a query."""
+    return [name for name, hint in get_type_hints(query).items() if hint is date]
+
+
 def equivalent_sql(query: Query) -> str | None:
     """The SQL that stands beside a query and states the same result, if there is any."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -41,7 +41,7 @@ def _replaced_sql(table: str, rows: str, dates: str) -> str:
 
 def user_attempts(spark: SparkSession, data_dir: str, ds: date = RUN_DATE) -> DataFrame:
     """Each learner's attempts in the run date's week."""
-    return metrics.user_attempts(read_table(spark, data_dir, "raw_stats"), ds)
+    return AGG_USER_ATTEMPTS.cast(metrics.user_attempts(read_table(spark, data_dir, "raw_stats"), ds))
 
 
 USER_ATTEMPTS_SQL = """
@@ -73,12 +73,12 @@ WHERE attempt_type IS NOT NULL GROUP BY ALL"""
 def weekly_summary(spark: SparkSession, data_dir: str, ds: date = RUN_DATE) -> DataFrame:
     """The summary row that a run would store for its week; none if the week has no rows."""
     raw = read_table(spark, data_dir, "raw_stats")
-    return metrics.weekly_summary(metrics.in_weeks_of(raw, ds), midnight(ds))
+    return AGG_STATS.cast(metrics.weekly_summary(metrics.in_weeks_of(raw, ds), midnight(ds)))
 
 
 def weekly_summary_all(spark: SparkSession, data_dir: str, ds: date = RUN_DATE) -> DataFrame:
     """The summary rows of all weeks, computed afresh."""
-    return metrics.weekly_summary(read_table(spark, data_dir, "raw_stats"), midnight(ds))
+    return AGG_STATS.cast(metrics.weekly_summary(read_table(spark, data_dir, "raw_stats"), midnight(ds)))
 
 
 WEEKLY_SUMMARY_ALL_SQL = f"""

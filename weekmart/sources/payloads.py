@@ -1,4 +1,4 @@
-"""The reporting service's JSON answers: parsing them, judging them and turning them into attempts.
+"""The reporting service's JSON answers: parsing them, auditing them and turning them into attempts.
 
 An answer is stored as chunks, each a JSON array of records, so a week of any size is parsed in parallel.
 """

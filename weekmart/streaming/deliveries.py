@@ -9,17 +9,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weekmart.plans.ingest import replace_weeks
 from weekmart.plans.summary import summarize_weeks
 from weekmart.schemas import AGG_STATS, RAW_STATS
-from weekmart.session import local_frame
 from weekmart.sources.staged import as_attempts, bad_columns
 from weekmart.streaming.runner import AVAILABLE_NOW, Trigger, append_batch, batch_log, start_stream
 from weekmart.warehouse import Warehouse
@@ -29,7 +26,7 @@ logger = logging.getLogger(__name__)
 DELIVERY = ("week_start", "delivery_no")
 
 # The columns of the files, then those that the folder names give.
-LANDED_RECORDS = (
+DELIVERED_RECORDS = (
     "record_id bigint, lti_user_id string, passback_params string, is_correct double, attempt_type string, "
     "created_at string, week_start date, delivery_no int"
 )
@@ -60,35 +57,28 @@ def start_incremental_refresh(
     """
     spark = warehouse.spark
     raw, summary, log = (warehouse.table(spec) for spec in (RAW_STATS, AGG_STATS, DELIVERY_LOG))
+    counts = [F.count("*").alias("records"), F.count(bad_columns()).alias("bad_records")]
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         arrived = set(batch.select(*DELIVERY).distinct().collect())
-        # A batch may hold only some files of a delivery, so deliveries are read from their folders.
-        landed = spark.read.schema(LANDED_RECORDS).parquet(folder)
-        verdicts = _judge(landed.where(_is_one_of(arrived)))
+        if not arrived:
+            return
+        verdicts = _read_deliveries(spark, folder, arrived).groupBy(*DELIVERY).agg(*counts)
         append_batch(log, verdicts, batch_id)
+        for week, number, _, bad_records, _ in log.read([batch_id]).where(F.col("bad_records") > 0).collect():
+            logger.warning("refused delivery %d of week %s: %d bad records", number, week, bad_records)
 
         accepted = log.read().where(F.col("bad_records") == 0)
         winners = arrived.intersection(accepted.groupBy("week_start").max("delivery_no").collect())
         if winners:
-            replace_weeks(raw, as_attempts(landed.where(_is_one_of(winners))))
+            replace_weeks(raw, as_attempts(_read_deliveries(spark, folder, winners)))
             summarize_weeks(raw.read([week for week, _ in winners]), summary, clock)
 
-    stream = spark.readStream.schema(LANDED_RECORDS).options(**source_options).parquet(folder)
+    stream = spark.readStream.schema(DELIVERED_RECORDS).options(**source_options).parquet(folder)
     return [start_stream(warehouse, "incremental_refresh", stream.select(*DELIVERY), refresh, trigger)]
 
 
-def _judge(records: DataFrame) -> DataFrame:
-    verdicts = records.groupBy(*DELIVERY).agg(
-        F.count("*").alias("records"), F.count(bad_columns()).alias("bad_records")
-    )
-    one_per_delivery = verdicts.collect()
-    for week, number, _, bad_records in one_per_delivery:
-        if bad_records:
-            logger.warning("refused delivery %d of week %s: %d bad records", number, week, bad_records)
-    return local_frame(records.sparkSession, one_per_delivery, verdicts.schema.toDDL())
-
-
-def _is_one_of(deliveries: Collection) -> Column:
-    matches = ((F.col("week_start") == week) & (F.col("delivery_no") == number) for week, number in deliveries)
-    return reduce(or_, matches, F.lit(False))
+def _read_deliveries(spark: SparkSession, folder: str, deliveries: Collection[Row]) -> DataFrame:
+    """All records of some deliveries. A stream's batch may hold only some of their files."""
+    folders = (f"{folder}/week_start={week}/delivery_no={number}" for week, number in deliveries)
+    return spark.read.schema(DELIVERED_RECORDS).option("basePath", folder).parquet(*folders)
