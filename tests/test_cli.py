@@ -59,6 +59,11 @@ def test_a_query_runs_over_a_warehouse_with_other_dates(warehouse, raw, tmp_path
     assert main(["query", "user_attempts", warehouse.root, "day=2024-01-16"]) == 1
 
 
+def test_a_whole_table_is_exported(run, warehouse, raw):
+    assert (run("export", "raw_stats"), run("export", "nowhere")) == (0, 1)
+    assert len(report_lines(f"{warehouse.root}/reports/tables/raw_stats.csv")) == 1 + 4
+
+
 def test_marts_for_a_range_then_retention_and_erasure(run, warehouse, raw):
     assert run("marts", "--ds", "2024-01-07", "--until", "2024-01-20") == 0
     assert warehouse.table(AGG_USER_ATTEMPTS).read().count() == 3

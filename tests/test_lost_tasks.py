@@ -41,6 +41,14 @@ def test_every_row_is_stored_once_with_an_id_of_its_own(warehouse, unreliable, w
     assert raw.read().agg(F.count_distinct("id")).first()[0] == len(ATTEMPTS)
 
 
+def test_what_a_killed_append_left_behind_is_not_committed_by_the_next(spark, warehouse):
+    raw, attempts = warehouse.table(RAW_STATS), raw_frame(spark, ATTEMPTS)
+    # Where a finished task's files wait for the end of their job.
+    attempts.write.parquet(f"{raw.location}/_temporary/0/task_1_0000_m_000000", partitionBy="upload_period")
+    changes.insert_missing(raw, attempts)
+    assert rows(raw.read()) == rows(attempts)
+
+
 def test_every_row_is_exported_once(spark, unreliable, tmp_path):
     write_csv(unreliable, str(tmp_path))
     assert rows(read_csv(spark, RAW_STATS.schema, str(tmp_path)).drop("id")) == rows(ATTEMPTS)

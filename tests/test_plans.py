@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
-from tests.support import SUNDAY_2
+from tests.support import SUNDAY_2, WEEK_1, attempt, raw_frame
 from weekmart.analytics import activity, audits, learners, metrics, pace, sketches, tasks
+from weekmart.operators.changes import upsert
+from weekmart.operators.sizing import spread
+from weekmart.operators.tables import Table
 from weekmart.schemas import RAW_STATS
 from weekmart.sources.payloads import FetchLog, audit_fetches
 
@@ -49,3 +53,17 @@ def test_text_is_not_parsed_again_for_a_filter(spark, datasets, stored_attempts,
 )
 def test_reports_need_no_cross_join_and_no_python(stored_attempts, plan_of, report):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow", plan_of(report(stored_attempts)))
+
+
+def test_a_small_upsert_shuffles_only_its_own_rows(spark, warehouse, plan_of):
+    raw, plans = warehouse.table(RAW_STATS), []
+    raw.append(raw_frame(spark, [attempt(), attempt(), attempt(week=WEEK_1)]))
+    with mock.patch.object(Table, "overwrite_partitions", lambda _, rewritten: plans.append(plan_of(rewritten))):
+        upsert(raw, raw_frame(spark, [attempt("bo")]))
+    kept, _ = plans[0].split("Exchange hashpartitioning")
+    assert re.search(r"Union.*BroadcastHashJoin.*raw_stats.*upload_period#\d+ = 2024-01-08", kept, re.DOTALL)
+
+
+def test_only_an_input_with_few_splits_is_spread(spark, plan_of):
+    assert "Exchange" in plan_of(spread(spark.range(10, numPartitions=1).selectExpr("id + 1 AS n"), "n"))
+    assert "Exchange" not in plan_of(spread(spark.range(10**6, numPartitions=10**4), "id"))

@@ -110,6 +110,7 @@ def activity_by_weekday_hour(raw: DataFrame) -> DataFrame:
             (F.sum("correct") / F.sum("attempts")).alias("correct_ratio"),
         )
     )
+    # ``busy`` has a row per slot at most, which bounds the broadcast.
     slots = raw.sparkSession.range(7 * 24, numPartitions=1).select(F.col("id").cast("int").alias("slot"))
     return (
         slots.join(F.broadcast(busy), "slot", "left")

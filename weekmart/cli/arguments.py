@@ -46,6 +46,9 @@ def build_parser() -> ArgumentParser:
     gate = add(commands.gate, _warehouse_or_database, _run_date)
     gate.add_argument("probes", nargs="*", help=f"queries; {_DATES_HELP}")
 
+    export = add(commands.export, _warehouse)
+    export.add_argument("table", help="raw_stats, agg_stats or the name of a mart")
+
     extract = add(commands.extract, _warehouse, _run_date, _database)
     extract.add_argument("query", help="in the database's dialect; may use $ds, $week_start and $week_end")
     extract.add_argument("--into", required=True, help="the name under which the result is stored")

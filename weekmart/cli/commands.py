@@ -11,7 +11,9 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from weekmart.functions.weeks import monday_of, weekly_dates
+from weekmart.operators.tables import TableSpec
 from weekmart.plans import ingest, landing, maintenance, sql_jobs, weekly
+from weekmart.plans.exports import export_table
 from weekmart.plans.marts import STANDARD_MARTS, Mart, MartRun, build_marts, load_marts
 from weekmart.queries.catalog import all_queries, date_parameters
 from weekmart.schemas import AGG_STATS, ATTEMPT_CORRECTIONS, RAW_STATS
@@ -87,6 +89,15 @@ def gate(spark: SparkSession, options: Namespace) -> list[str]:
     return [] if verdict.is_ready else [verdict.reason]
 
 
+def export(spark: SparkSession, options: Namespace) -> list[str]:
+    """Export the whole raw table, summary or a mart as CSV."""
+    warehouse, specs = _warehouse(spark, options), {spec.name: spec for spec in _specs_of(options)}
+    if options.table not in specs:
+        return [f"there is no table {options.table}, only {', '.join(specs)}"]
+    export_table(warehouse, options.table, warehouse.table(specs[options.table]).read())
+    return []
+
+
 def extract(spark: SparkSession, options: Namespace) -> None:
     """Store the result of a query on a relational database."""
     warehouse, database = _warehouse(spark, options), _database(spark, options)
@@ -150,13 +161,17 @@ def query(spark: SparkSession, options: Namespace) -> list[str]:
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     """The warehouse with its standard tables open, so that SQL finds them even without a metastore."""
     warehouse = Warehouse(spark, options.root, options.namespace, options.export_root)
-    for spec in (RAW_STATS, AGG_STATS, *(mart.spec for mart in _marts_of(options))):
+    for spec in _specs_of(options):
         warehouse.table(spec)
     for name, path in options.attach:
         warehouse.attach(name, path)
     return warehouse
 
 
+def _specs_of(options: Namespace) -> list[TableSpec]:
+    return [RAW_STATS, AGG_STATS, *(mart.spec for mart in _marts_of(options))]
+
+
 def _marts_of(options: Namespace) -> Sequence[Mart]:
     return load_marts(options.marts) if options.marts else STANDARD_MARTS
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -115,6 +116,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. ``changes.append_by_name`` is the form that checks them."""
+        # Appends stage their files in a folder named by this setting. Under its default, they would also
+        # commit whatever an application that was killed during an append has left there.
+        rows.sparkSession.conf.set("mapreduce.job.application.attempt.id", str(secrets.randbits(31)))
         self._write(rows, overwrite=False)
 
     def delete_partitions(self, partitions: Collection) -> None:

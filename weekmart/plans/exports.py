@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from weekmart.operators.tables import Table
+from weekmart.operators.tables import Table, require_plain_name
 from weekmart.schemas import AGG_STATS
 from weekmart.session import run_concurrently
 from weekmart.sources.csv_reports import write_csv
@@ -30,6 +30,12 @@ def export_history(warehouse: Warehouse, ds: date) -> str | None:
     return path if write_csv(history, path) else None
 
 
+def export_table(warehouse: Warehouse, name: str, rows: DataFrame) -> str | None:
+    """Export all rows of a table and return the report's path, or None if there are none."""
+    path = f"{warehouse.export_root}/reports/tables/{require_plain_name(name)}.csv"
+    return path if write_csv(rows, path) else None
+
+
 def export_snapshot(warehouse: Warehouse, mart: Table, ds: date) -> str | None:
     """Export one report date of a mart and return the report's path, or None if there are no rows."""
     path = snapshot_report_path(warehouse, mart.spec.name, ds)

@@ -12,16 +12,15 @@ from weekmart.analytics import metrics
 from weekmart.operators.constraints import ConstraintError
 from weekmart.operators.tables import TableSpec
 from weekmart.plans import marts, sql_jobs
-from weekmart.plans.exports import export_snapshots
+from weekmart.plans.exports import export_snapshots, export_table
 from weekmart.plans.landing import extract_query
 from weekmart.plans.marts import AGG_TYPE_METRICS, AGG_USER_ATTEMPTS
 from weekmart.plans.summary import summarize_week, summarize_weeks
 from weekmart.queries.common_sql import CORRECT_SHARE, upserted_summary_sql
 from weekmart.queries.sandbox import embedded_database, fill_embedded, midnight, read_report, sandbox
 from weekmart.schemas import AGG_STATS, RAW_STATS
-from weekmart.scratch import materialize, scratch_path
+from weekmart.scratch import materialize
 from weekmart.session import local_frame, run_concurrently
-from weekmart.sources.csv_reports import write_csv
 from weekmart.sources.dataset import read_table
 
 logger = logging.getLogger(__name__)
@@ -252,9 +251,8 @@ FROM gates"""
 
 def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole raw table as CSV, and return the rows as they are read back."""
-    path = f"{scratch_path(spark, 'export')}/raw_stats.csv"
-    written = write_csv(read_table(spark, data_dir, "raw_stats"), path)
-    return read_report(spark, RAW_STATS, path if written else None)
+    path = export_table(sandbox(spark, data_dir), "raw_stats", read_table(spark, data_dir, "raw_stats"))
+    return read_report(spark, RAW_STATS, path)
 
 
 EXPORT_TABLE_CSV_SQL = """
