@@ -1,4 +1,4 @@
-"""Writes whose tasks die part of the way through and run again, as when an executor is lost."""
+"""Writes that lose a task, as when an executor is lost, or their whole application."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tests.support import WEEK_1, WEEK_2, attempt, raw_frame, rows
 from weekmart.models.mastery import likelihood
 from weekmart.models.ratings import by_broadcast
 from weekmart.operators import changes
+from weekmart.operators.tables import InterruptedSwap
 from weekmart.plans.ingest import replace_weeks
 from weekmart.schemas import RAW_STATS
 from weekmart.sources.csv_reports import read_csv, write_csv
@@ -49,6 +50,16 @@ def test_what_a_killed_append_left_behind_is_not_committed_by_the_next(spark, wa
     assert rows(raw.read()) == rows(attempts)
 
 
+def test_a_table_whose_overwrite_was_killed_half_way_is_not_rewritten(spark, warehouse):
+    raw, attempts = warehouse.table(RAW_STATS), raw_frame(spark, ATTEMPTS)
+    # Where a finished job's partitions wait to be moved in.
+    attempts.write.parquet(f"{raw.location}/.spark-staging-1", partitionBy="upload_period")
+    with pytest.raises(InterruptedSwap, match="spark-staging-1"):
+        changes.upsert(raw, attempts)
+    with pytest.raises(InterruptedSwap):
+        changes.delete_where(raw, F.lit(True))
+
+
 def test_every_row_is_exported_once(spark, unreliable, tmp_path):
     write_csv(unreliable, str(tmp_path))
     assert rows(read_csv(spark, RAW_STATS.schema, str(tmp_path)).drop("id")) == rows(ATTEMPTS)

@@ -112,6 +112,7 @@ def replace_matching(table: Table, keys: DataFrame, replacements: DataFrame) ->
     shuffle. Larger ones are joined by shuffling, where Spark splits a hot key's rows. Both inputs are read
     more than once, so pass stored rows.
     """
+    table.require_whole()
     spec = table.spec
     replacements = spec.cast(replacements)
     if table.is_new():
@@ -140,6 +141,7 @@ def delete_matching(table: Table, keys: DataFrame) -> None:
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:
     """Set columns of the rows that meet ``condition``. Every expression sees the row's old values."""
+    table.require_whole()
     spec = table.spec
     if refused := assignments.keys() - (spec.columns.keys() - {spec.partition_by, *spec.key}):
         raise ConstraintError(f"{sorted(refused)} of {spec.name} cannot be updated in place; use upsert")
@@ -153,6 +155,7 @@ def update_where(table: Table, condition: Column, assignments: Mapping[str, Colu
 
 def delete_where(table: Table, condition: Column) -> None:
     """Delete the rows that meet ``condition``."""
+    table.require_whole()
     touched = table.partitions_of(table.read().where(condition))
     kept = table.read(touched).where(~condition.eqNullSafe(True))
     surviving = table.partitions_of(kept)

@@ -16,12 +16,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekmart.paths import holds_only, make_folder, qualified_path
+from weekmart.paths import holds_only, make_folder, matching_entries, path_exists, qualified_path
 
 # What Spark leaves in a table's folder beside the partitions.
 _BOOKKEEPING_FILES = "{_SUCCESS,_temporary,.*}"
 
 
+class InterruptedSwap(RuntimeError):
+    """An application died while it was moving an overwrite's finished files into a table."""
+
+
 def require_plain_name(name: str) -> str:
     """Return a name, if it is safe both in SQL and as the name of a folder."""
     if not re.fullmatch(r"\w+", name, re.ASCII):
@@ -107,6 +111,15 @@ class Table:
         """Whether no row has ever been written to the table. No Spark job is run to find out."""
         return holds_only(self.spark, self.location, _BOOKKEEPING_FILES)
 
+    def require_whole(self) -> None:
+        """Raise ``InterruptedSwap`` if a partition may be missing, so that no rewrite builds on the gap."""
+        for staging in matching_entries(self.spark, self.location, ".spark-staging-*"):
+            if path_exists(self.spark, f"{staging}/_SUCCESS"):
+                raise InterruptedSwap(
+                    f"{self.name} is half overwritten: put the partitions that are left in {staging} in place "
+                    "of the table's, then remove that folder"
+                )
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, all or nothing. No rows, no change.
 
@@ -134,6 +147,7 @@ class Table:
 
     def compact(self, partitions: Collection | None = None) -> None:
         """Rewrite some or all partitions as few, large files. Appends and streams leave many small ones."""
+        self.require_whole()
         self.overwrite_partitions(self.spec.regroup(self.read(partitions)))
 
     def _write(self, rows: DataFrame, *, overwrite: bool) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,11 +25,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def matching_entries(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths of a folder's entries whose names match a glob pattern."""
+    return [status.getPath().toString() for status in _list(spark, folder, pattern)]
+
+
 def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether the name of every entry of a folder matches a glob pattern."""
-    file_system, hadoop_path = resolve(spark, folder)
-    matching = file_system.listStatus(hadoop_path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return len(matching) == len(file_system.listStatus(hadoop_path))
+    return len(_list(spark, folder, pattern)) == len(_list(spark, folder, "*"))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -41,3 +45,8 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _list(spark: SparkSession, folder: str, pattern: str) -> JavaArray:
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.listStatus(hadoop_path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
