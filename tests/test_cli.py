@@ -38,6 +38,13 @@ def test_a_refused_answer_fails_the_command(run, datasets, capsys):
     assert "HTTP status 500" in capsys.readouterr().err
 
 
+def test_a_service_that_does_not_answer_fails_the_command(run, tmp_path, capsys):
+    config = tmp_path / "service.toml"
+    config.write_text(f'url = "{(tmp_path / "nothing").as_uri()}"')
+    assert run("cycle", "--ds", "2024-01-10", "--service", config) == 1
+    assert "for 2024-01-10 has HTTP status None" in capsys.readouterr().err
+
+
 def test_backfill_loads_what_it_can_and_names_the_rest(run, warehouse, datasets, capsys):
     assert run("backfill", "2024-01-08", "2024-02-04", "--recorded", datasets / "sf0.001") == 1
     # Of these four weeks one loads, one is empty, one was never fetched and one holds impossible values.

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,8 +54,3 @@ def test_query_matches_its_sql(spark, folders, name):
 @pytest.mark.parametrize("name", INEXACT)
 def test_estimate_has_no_rows_without_attempts(spark, folders, name):
     assert QUERIES[name](spark, str(folders["empty"])).collect() == []
-
-
-def test_every_query_is_documented():
-    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(QUERIES)

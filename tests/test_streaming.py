@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables, write_dataset
-from tests.support import NOON, assert_same_rows, attempt, duckdb_over, raw_frame, reopen, rows
+from tests.support import NOON, WEEK_2, assert_same_rows, attempt, duckdb_over, raw_frame, reopen, rows
 from weekmart.operators.tables import Table
 from weekmart.plans.marts import AGG_USER_ATTEMPTS
 from weekmart.queries import streams
@@ -165,3 +165,32 @@ def test_deliveries_apply_in_any_order_and_in_fragments(spark, dataset, tmp_path
     assert raw.read().count() == raw.read().select("id").distinct().count()
     refused = warehouse.table(deliveries.DELIVERY_LOG).read().where("bad_records > 0")
     assert set(refused.select(*deliveries.DELIVERY).collect()) == {(date(2023, 9, 25), 1), (date(2024, 1, 15), 2)}
+
+
+@contextmanager
+def running(started):
+    """Keep streams running around a block that adds files, and let them catch up before and after it."""
+    try:
+        for stream in started:
+            stream.processAllAvailable()
+        yield
+        for stream in started:
+            stream.processAllAvailable()
+    finally:
+        for stream in started:
+            stream.stop()
+
+
+def test_a_refresh_may_start_before_the_first_delivery(spark, warehouse, tmp_path):
+    folder = str(tmp_path / "not there yet")
+    delivery = local_frame(spark, [(1, WEEK_2, 1, "ann", None, 0.0, "submit", None)], STAGED_ATTEMPTS)
+    with running(deliveries.start_incremental_refresh(warehouse, folder, NOON, {"processingTime": "1 second"})):
+        deliveries.land_deliveries(delivery, folder)
+    assert rows(warehouse.table(AGG_STATS).read()) == [(WEEK_2, 1, 0.0, NOON)]
+
+
+def test_a_live_table_may_start_before_the_first_raw_week(spark, warehouse):
+    raw, attempts = warehouse.table(RAW_STATS), stream_table(spark, warehouse.root, "raw_stats")
+    with running(live_marts.start_type_metrics(warehouse, attempts, {"processingTime": "1 second"})):
+        raw.append(raw_frame(spark, [attempt()]))
+    assert rows(warehouse.table(live_marts.TYPE_METRICS).read().drop("shard")) == [("submit", 1, 1.0, WEEK_2)]

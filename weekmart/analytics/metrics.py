@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from weekmart.analytics.activity import loaded_weeks, tally
 from weekmart.functions.flags import correct_ratio
 from weekmart.functions.times import refresh_time
-from weekmart.functions.weeks import monday_of
-from weekmart.session import local_frame
+from weekmart.functions.weeks import monday_of, week_start
 
 
 def in_weeks_of(raw: DataFrame, *run_dates: date) -> DataFrame:
@@ -21,15 +20,13 @@ def in_weeks_of(raw: DataFrame, *run_dates: date) -> DataFrame:
 
 def user_attempts(raw: DataFrame, *run_dates: date) -> DataFrame:
     """Each learner's attempts in the week of each run date, which becomes ``report_date``."""
-    counts = (
+    dates_of_week = F.filter(F.lit(sorted(set(run_dates))), lambda ds: week_start(ds) == F.col("upload_period"))
+    return (
         in_weeks_of(raw, *run_dates)
         .groupBy("upload_period", "lti_user_id")
         .agg(F.count("*").alias("attempts_count"))
+        .select(F.explode(dates_of_week).alias("report_date"), "lti_user_id", "attempts_count")
     )
-    runs = local_frame(
-        raw.sparkSession, [(ds, monday_of(ds)) for ds in set(run_dates)], "report_date date, upload_period date"
-    )
-    return counts.join(runs, "upload_period").select("report_date", "lti_user_id", "attempts_count")
 
 
 def type_correct_ratio(raw: DataFrame, ds: date) -> DataFrame:

@@ -123,9 +123,13 @@ def _links(solves: DataFrame, within: timedelta, min_tasks: int) -> DataFrame:
     by_two_solves = _meetings(
         _in_twos(reaching.where(~is_direct & _covers(2, min_tasks))), _in_twos(placed.where(~is_direct)), reach
     )
+    # Two learners who both search by two solves find each other, so one direction is enough. The source is
+    # the one with fewer solves to check.
+    learner, other = F.col("learner"), F.col("other")
     times = solves.select("node", "task", "solved_at")
     return (
-        by_one_solve.union(by_two_solves)
+        by_one_solve.union(by_two_solves.where(learner < other))
+        .select(F.least(learner, other)["node"].alias("source"), F.greatest(learner, other)["node"].alias("target"))
         .distinct()
         .join(times.toDF("source", "task", "source_at"), "source")
         .join(times.toDF("target", "task", "target_at"), ["target", "task"])
@@ -163,14 +167,11 @@ def _in_twos(solves: DataFrame) -> DataFrame:
 
 
 def _meetings(seekers: DataFrame, others: DataFrame, reach: Column) -> DataFrame:
-    """Candidates: learners close in time at one place. ``source`` is the one with fewer solves to check."""
+    """Candidates: each seeking ``learner`` with every ``other`` who is close in time at the same place."""
     return (
         seekers.join(others.toDF("other", "place", "other_first_at", "other_second_at"), "place")
         .where(F.col("learner.node") != F.col("other.node"))
         .where(F.abs(F.col("first_at") - F.col("other_first_at")) <= reach)
         .where(F.abs(F.col("second_at") - F.col("other_second_at")) <= reach)
-        .select(
-            F.least("learner", "other")["node"].alias("source"),
-            F.greatest("learner", "other")["node"].alias("target"),
-        )
+        .select("learner", "other")
     )

@@ -33,8 +33,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def time_cell(time: Column, width: timedelta) -> Column:
     """The number of the fixed-width interval that holds a time. The width is whole seconds."""
-    day = time.cast("date")
-    seconds = F.unix_date(day).cast("bigint") * 86_400 + (time - day.cast("timestamp_ntz")).cast("bigint")
+    seconds = (time - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("bigint")
     return F.floor(seconds / width.total_seconds())
 
 

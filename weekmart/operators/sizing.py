@@ -39,7 +39,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= broadcast_limit(rows)
 
 
+def split_count(stored: DataFrame) -> int:
+    """The number of tasks in which Spark reads some stored rows. No job is run to find out."""
+    return stored.rdd.getNumPartitions()
+
+
 def spread(stored: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of stored rows that take much work each. A large input is not shuffled."""
-    cores, splits = stored.sparkSession.sparkContext.defaultParallelism, stored.rdd.getNumPartitions()
+    cores, splits = stored.sparkSession.sparkContext.defaultParallelism, split_count(stored)
     return stored if splits >= _AMPLE_SPLITS_PER_CORE * cores else stored.repartition(max(cores, splits), *by)

@@ -11,6 +11,7 @@ from datetime import date, datetime, time
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from weekmart.operators.sizing import split_count, spread
 from weekmart.operators.tables import TableSpec
 from weekmart.scratch import scratch_path, temporary_table
 from weekmart.session import java_time_zone, local_frame, run_concurrently
@@ -25,7 +26,11 @@ def sandbox(spark: SparkSession, data_dir: str, *copies: TableSpec, attach: tupl
     warehouse = Warehouse(spark, scratch_path(spark, "sandbox"), f"sandbox_{uuid.uuid4().hex[:12]}")
 
     def copy(spec: TableSpec) -> None:
-        warehouse.table(spec).overwrite_partitions(spec.fill(read_table(spark, data_dir, spec.name)))
+        rows = read_table(spark, data_dir, spec.name)
+        if split_count(rows) == 1:
+            # Larger tables are copied split by split, without a shuffle.
+            rows = spread(rows, spec.partition_by)
+        warehouse.table(spec).overwrite_partitions(spec.fill(rows))
 
     run_concurrently(spark, copy, copies)
     for name in attach:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weekmart.paths import make_folder
 from weekmart.plans.ingest import replace_weeks
 from weekmart.plans.summary import summarize_weeks
 from weekmart.schemas import AGG_STATS, RAW_STATS
@@ -74,6 +75,7 @@ def start_incremental_refresh(
             replace_weeks(raw, as_attempts(_read_deliveries(spark, folder, winners)))
             summarize_weeks(raw.read([week for week, _ in winners]), summary, clock)
 
+    make_folder(spark, folder)
     stream = spark.readStream.schema(DELIVERED_RECORDS).options(**source_options).parquet(folder)
     return [start_stream(warehouse, "incremental_refresh", stream.select(*DELIVERY), refresh, trigger)]
 
