@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.awkward_data import write_dataset
 from tests.support import SUNDAY_2, WEEK_1, WEEK_2, WEEK_3, attempt, local_path, raw_frame, report_lines, rows
 from weekmart.cli import main
 from weekmart.plans.marts import AGG_USER_ATTEMPTS
@@ -54,6 +55,14 @@ def test_backfill_loads_what_it_can_and_names_the_rest(run, warehouse, datasets,
     assert rows(warehouse.table(AGG_STATS).read().select("period")) == [(WEEK_2,)]
 
 
+def test_a_failed_fetch_does_not_bring_back_an_answer_that_landed_earlier(spark, run, warehouse, datasets, tmp_path):
+    assert run("backfill", WEEK_2, SUNDAY_2, "--recorded", datasets / "sf0.001") == 0
+    raw = warehouse.table(RAW_STATS)
+    raw.overwrite_partitions(raw_frame(spark, [attempt("newer")]))
+    assert run("backfill", WEEK_2, SUNDAY_2, "--recorded", write_dataset(tmp_path, {})) == 1
+    assert rows(raw.read()) == [(1, *attempt("newer"))]
+
+
 def test_a_query_is_written_as_csv(spark, datasets, tmp_path):
     assert main(["query", "user_attempts", str(datasets / "sf0.001"), "--csv", str(tmp_path)]) == 0
     assert report_lines(str(tmp_path))[0] == "report_date,lti_user_id,attempts_count"

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import WEEK_1, rows
+from weekmart.functions.weeks import weekly_dates
 from weekmart.plans import ingest, landing
 from weekmart.schemas import RAW_STATS
 from weekmart.session import ship_with_tasks
@@ -69,7 +70,7 @@ def test_each_week_is_requested_once_and_only_good_answers_land(warehouse, tmp_p
     ]
     assert rows(warehouse.table(landing.LANDED_ANSWERS).read().select("week_start").distinct()) == [(WEEK_1,)]
 
-    landed = landing.landed_log(warehouse, first, last)
+    landed = landing.landed_log(warehouse, weekly_dates(WEEK_1, last))
     assert landed.payloads.count() > 10
     ingest.backfill_weeks(warehouse, landed)
     users = warehouse.table(RAW_STATS).read([WEEK_1]).select("lti_user_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
 from unittest import mock
@@ -13,13 +14,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables, write_dataset
-from tests.support import NOON, WEEK_2, assert_same_rows, attempt, duckdb_over, raw_frame, reopen, rows
+from tests.support import NOON, WEEK_1, WEEK_2, assert_same_rows, attempt, duckdb_over, raw_frame, reopen, rows
 from weekmart.operators.tables import Table
 from weekmart.plans.marts import AGG_USER_ATTEMPTS
 from weekmart.queries import streams
 from weekmart.queries.ingest import ANSWERS
 from weekmart.queries.sandbox import midnight, sandbox
-from weekmart.schemas import AGG_STATS, RAW_STATS, STAGED_ATTEMPTS
+from weekmart.schemas import AGG_STATS, ATTEMPT_CORRECTIONS, RAW_STATS, STAGED_ATTEMPTS
 from weekmart.session import local_frame
 from weekmart.sources.dataset import read_table, stream_table
 from weekmart.streaming import deliveries, feeds, live_marts, sessions
@@ -107,6 +108,18 @@ def test_older_corrections_never_overwrite_newer_ones(spark, feed, dataset):
     assert_holds(warehouse, target, dataset, streams.STREAM_MERGE_CORRECTIONS_SQL)
 
 
+def test_a_move_that_stopped_before_its_old_week_was_cleared_ends_as_one_row(spark, warehouse, tmp_path):
+    raw = warehouse.table(feeds.CORRECTED_RAW_STATS)
+    raw.append(local_frame(spark, [(1, 7, *attempt(week=WEEK_1))], ATTEMPT_CORRECTIONS))
+    move = local_frame(spark, [(2, 7, *attempt(week=WEEK_2))], ATTEMPT_CORRECTIONS)
+    move.write.parquet(str(tmp_path / "attempt_corrections.parquet"))
+    corrections = stream_table(spark, str(tmp_path), "attempt_corrections")
+    with mock.patch.object(Table, "delete_partitions", side_effect=SystemError), pytest.raises(StreamingQueryException):
+        drain(feeds.start_correction_merge(warehouse, corrections))
+    drain(feeds.start_correction_merge(warehouse, corrections))
+    assert rows(raw.read()) == [(7, *attempt(week=WEEK_2), 2)]
+
+
 def test_each_chunk_is_landed_or_quarantined_exactly_once(spark, feed, dataset):
     def start(warehouse, payloads):
         return feeds.start_payload_ingest(warehouse, payloads, read_table(spark, str(dataset), "api_fetches"))
@@ -194,3 +207,15 @@ def test_a_live_table_may_start_before_the_first_raw_week(spark, warehouse):
     with running(live_marts.start_type_metrics(warehouse, attempts, {"processingTime": "1 second"})):
         raw.append(raw_frame(spark, [attempt()]))
     assert rows(warehouse.table(live_marts.TYPE_METRICS).read().drop("shard")) == [("submit", 1, 1.0, WEEK_2)]
+
+
+def test_a_failing_stream_stops_one_that_would_run_for_ever(spark, warehouse, dataset):
+    attempts = stream_table(spark, str(dataset), "raw_stats")
+    with ThreadPoolExecutor(1) as pool, stopping_after_a_write_to(live_marts.ATTEMPTS_OUTSIDE_WEEK):
+        healthy, failing = live_marts.start_hourly_activity(warehouse, attempts, {"processingTime": "1 second"})
+        try:
+            pool.submit(drain, [healthy, failing]).result(timeout=60)
+        finally:
+            was_left_running = healthy.isActive
+            healthy.stop()
+    assert not was_left_running

@@ -56,9 +56,10 @@ def backfill(spark: SparkSession, options: Namespace) -> list[str]:
     """Load and summarise every week of a range in one job."""
     warehouse = _warehouse(spark, options)
     service = _http_service(options) if options.service else RecordedService(_recorded(spark, options))
-    windows = landing.fetch_weeks(warehouse, service, options.first, options.last)
-    loaded = ingest.backfill_weeks(warehouse, landing.landed_log(warehouse, options.first, options.last))
-    unfetched = windows.where("outcome NOT IN ('fetched', 'empty')").collect()
+    windows = landing.fetch_weeks(warehouse, service, options.first, options.last).collect()
+    fetched = [date.fromisoformat(window.window_start) for window in windows if window.outcome == "fetched"]
+    loaded = ingest.backfill_weeks(warehouse, landing.landed_log(warehouse, fetched))
+    unfetched = [window for window in windows if window.outcome not in ("fetched", "empty")]
     problems = [f"week {window.window_start}: {window.outcome}" for window in unfetched]
     problems += [f"week {monday_of(audit.ds)}: {ingest.describe_faults(audit)}" for audit in loaded.refused.collect()]
     return sorted(problems)

@@ -69,13 +69,10 @@ def start_correction_merge(
     raw = warehouse.table(CORRECTED_RAW_STATS)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        in_force = raw.read().select("id", F.col("correction_id").alias("in_force"))
+        in_force = raw.read().select(F.col("id").alias("stored_id"), F.col("correction_id").alias("in_force"))
         # An equal correction is applied again, so that a replay finishes a merge that was cut short.
-        winners = (
-            newest_corrections(batch)
-            .join(in_force.where(F.col("in_force").isNotNull()), "id", "left")
-            .where(F.col("in_force").isNull() | (F.col("correction_id") >= F.col("in_force")))
-        )
+        is_outdated = (F.col("id") == F.col("stored_id")) & (F.col("correction_id") < F.col("in_force"))
+        winners = newest_corrections(batch).join(in_force, is_outdated, "left_anti")
         with temporary_table(raw.spec.cast(winners), "corrections") as stored:
             replace_matching(raw, stored.select("id"), stored)
 

@@ -58,12 +58,12 @@ def start_stream(
 
 def drain(streams: Iterable[StreamingQuery]) -> None:
     """Wait for streams to finish. If one fails, stop the others and raise its error."""
-    streams = list(streams)
+    running = list(streams)
     try:
-        for stream in streams:
-            stream.awaitTermination()
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
     finally:
-        for stream in streams:
+        for stream in running:
             stream.stop()
 
 
