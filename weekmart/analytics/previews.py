@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from weekmart.functions.flags import flag_from_number, is_correct
 from weekmart.schemas import RAW_STATS
-from weekmart.session import local_frame
 from weekmart.sources.staged import as_attempts
 
 # All that the raw table says about an attempt, apart from its id.
@@ -118,5 +117,9 @@ def _newest_deliveries(staged: DataFrame) -> list[Row]:
 
 
 def _records_of(staged: DataFrame, deliveries: list[Row]) -> DataFrame:
-    wanted = local_frame(staged.sparkSession, deliveries, "week_start date, delivery_no int")
-    return staged.join(wanted, wanted.columns, "left_semi")
+    """The records of some deliveries. Unlike a join, the filter lets Spark skip the files of the others."""
+    is_wanted = F.lit(False)
+    for number in {number for _, number in deliveries}:
+        weeks = [week for week, its_number in deliveries if its_number == number]
+        is_wanted |= (F.col("delivery_no") == number) & F.col("week_start").isin(weeks)
+    return staged.where(is_wanted)
