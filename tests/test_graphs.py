@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, attempt, raw_frame, rows, sql_over
+from tests.support import assert_same_rows, attempt, local_path, raw_frame, rows, sql_over
 from weekmart.analytics.sharing import answer_sharing_groups
 from weekmart.analytics.tasks import task_flow_rank
 from weekmart.operators.graphs import connected_components, page_rank
-from weekmart.operators.sizing import BROADCAST_BYTES_SETTING
 from weekmart.queries.tasks import ANSWER_SHARING_GROUPS_SQL, TASK_TRANSITIONS_SQL
-from weekmart.session import local_frame, temporary_settings
+from weekmart.scratch import scratch_path
+from weekmart.session import local_frame
 
 
 def stationary_shares(nodes, edges, damping):
@@ -31,17 +31,18 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert rows(spans) == [(-2, -1, 2), (0, 299, 300), (1_000, 1_099, 100)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["0", "10000"])
-def test_page_rank_as_a_matrix_and_with_joins(spark, broadcast_bytes):
+def test_page_rank_settles_on_the_limit_and_keeps_only_its_result(spark):
     nodes, edges = list("abcde"), [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("c", "d", 5)]
-    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
-        scores = page_rank(
-            local_frame(spark, nodes, "node string"),
-            local_frame(spark, edges, "source string, target string, weight int"),
-            damping=0.5,
-            tolerance=1e-3,
-        )
+    scratch = local_path(scratch_path(spark, "unused")).parent
+    before = set(scratch.iterdir())
+    scores = page_rank(
+        local_frame(spark, nodes, "node string"),
+        local_frame(spark, edges, "source string, target string, weight int"),
+        damping=0.5,
+        tolerance=1e-3,
+    )
     assert dict(scores.collect()) == pytest.approx(stationary_shares(nodes, edges, 0.5), rel=1e-3)
+    assert [path.name.split("-")[0] for path in set(scratch.iterdir()) - before] == ["scores"]
 
 
 def test_task_flow_rank_is_the_limit_of_the_walk(spark, stored_attempts):

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekmart.operators.sizing import broadcast_limit, memory_size
-from weekmart.scratch import materialize
-from weekmart.session import local_frame
+from weekmart.scratch import Workspace, materialize
+
+# PageRank runs this many steps as one plan, then stores its scores and looks whether they have settled.
+STEPS_PER_TABLE = 6
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -22,26 +20,38 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of undirected ``(source, target)`` edges, with a node that stands for its ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins whichever of itself
-    and its neighbours hashes lowest. A pass removes a steady share of the nodes whatever the graph's
-    shape, so even a long chain takes only logarithmically many, each smaller than the last.
+    First every source joins its least target, which collapses stars that point at their centre. The rest
+    is randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins whichever of itself and
+    its neighbours hashes lowest. A pass removes a steady share of the nodes whatever the graph's shape, so
+    even a long chain takes only logarithmically many, each smaller than the last.
     """
-    edges = materialize(edges.select("source", "target"), "edges")
-    contractions = []
-    while not contractions or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(contractions)), "leaders")
-        contractions.append(leaders)
-        edges = materialize(_contract(edges, leaders), "edges")
-
-    components = contractions.pop()
-    for leaders in reversed(contractions):
-        components = leaders.join(components.toDF("component", "later"), "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
-    return components
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    with Workspace(edges.sparkSession) as work:
+        edges = work.store(edges.select("source", "target"), "edges")
+        contractions = []
+        while not contractions or not edges.isEmpty():
+            leaders = _random_leaders(edges, seed=len(contractions)) if contractions else _least_targets(edges)
+            contractions.append(work.store(leaders, f"leaders-{len(contractions)}"))
+            edges = work.store(_contract(edges, contractions[-1]), "edges")
+
+        components = contractions.pop()
+        for leaders in reversed(contractions):
+            components = follow_components(leaders, components)
+        return materialize(components, "components")
+
+
+def follow_components(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Relabel ``(node, component)`` rows whose components have in turn been joined as ``later`` says."""
+    return earlier.join(later.toDF("component", "later"), "component", "left").select(
+        "node", F.coalesce("later", "component").alias("component")
+    )
+
+
+def _least_targets(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "target")
+    return ends.groupBy("node").agg(F.min("target").alias("component"))
+
+
+def _random_leaders(edges: DataFrame, seed: int) -> DataFrame:
     source, target = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in edges.columns
     )
@@ -65,39 +75,35 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     With probability ``damping`` the walk follows an edge, in proportion to weight. Otherwise, and always
     from a node without edges, it jumps to any node. Scores are within the relative ``tolerance``.
 
-    A graph that measures small enough to broadcast is ranked as one sparse matrix, a larger one with joins.
+    Scores are proportional to the visits of walks that start once from every node and stop in place of
+    jumping. No node's relative error exceeds the greatest change that the last step made to any node's
+    visits, and that change decides when to stop.
     """
-    nodes = materialize(nodes.select("node"), "nodes")
-    (node_count, node_bytes), (_, edge_bytes) = memory_size(nodes), memory_size(edges)
-    # Scores are proportional to the visits of walks that start once from every node and stop in place of
-    # jumping. Each node has at least one visit, and the visits not yet counted shrink by damping a step.
-    steps = math.ceil(math.log(tolerance * (1 - damping) / max(node_count, 1), damping))
-    if node_bytes + edge_bytes <= broadcast_limit(edges):
-        return _rank_as_matrix(nodes, edges, damping, steps)
-    return _rank_with_joins(nodes, edges, damping, steps)
-
-
-def _rank_as_matrix(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    index = {node: number for number, (node,) in enumerate(nodes.collect())}
-    moves = edges.select("source", "target", "weight").toArrow().to_pydict()
-    source, target = (np.array([index[node] for node in moves[end]], int) for end in ("source", "target"))
-    weight = np.array(moves["weight"], float)
-    chance = damping * weight / np.bincount(source, weight)[source]
-    visits = np.ones(len(index))
-    for _ in range(steps):
-        visits = 1 + np.bincount(target, chance * visits[source], len(index))
-    schema = f"node {nodes.schema['node'].dataType.simpleString()}, score double"
-    return local_frame(nodes.sparkSession, zip(index, visits / visits.sum(), strict=True), schema)
-
-
-def _rank_with_joins(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflow")
-    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    moves = edges.join(outflow, "source").select(F.col("source").alias("node"), "target", chance)
-    moves = materialize(moves, "moves")
-    starts = visits = nodes.withColumn("visits", F.lit(1.0))
-    for _ in range(steps):
-        arrivals = moves.join(visits, "node").select("target", F.col("chance") * F.col("visits"))
-        visits = materialize(starts.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits")), "visits")
-    (total,) = visits.agg(F.sum("visits")).first()
-    return visits.select("node", (F.col("visits") / total).alias("score"))
+    with Workspace(edges.sparkSession) as work:
+        outflow = work.store(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflow")
+        chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
+        moves = edges.join(outflow, "source").select(F.col("source").alias("node"), "target", chance)
+        moves, nodes = work.store(moves, "moves"), work.store(nodes.select("node"), "nodes")
+
+        visits, change = nodes.withColumn("visits", F.lit(1 / (1 - damping))), float("inf")
+        while 2 * change > tolerance:
+            for _ in range(STEPS_PER_TABLE):
+                visits = _walk_on(nodes, moves, visits)
+            visits = work.store(visits, "visits")
+            change, total = visits.agg(F.zeroifnull(F.max(F.abs("change"))), F.sum("visits")).first()
+        return materialize(visits.select("node", (F.col("visits") / total).alias("score")), "scores")
+
+
+def _walk_on(nodes: DataFrame, moves: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each node's ``visits`` one step later, and the ``change`` that the step made to them."""
+    if "change" in visits.columns:
+        starts, carried = nodes.withColumn("change", F.lit(0.0)), F.col("change")
+    else:
+        starts, carried = visits.select("node", (1 - F.col("visits")).alias("change")), F.col("visits")
+    arrivals = moves.join(visits, "node").select("target", F.col("chance") * carried, F.col("chance") * F.col("visits"))
+    return (
+        starts.withColumn("visits", F.lit(1.0))
+        .union(arrivals)
+        .groupBy("node")
+        .agg(F.sum("visits").alias("visits"), F.sum("change").alias("change"))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,20 +32,41 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _stored_at(rows, scratch_path(rows.sparkSession, label), rows.sparkSession)
 
 
-@contextmanager
-def temporary_table(rows: DataFrame, label: str, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like ``materialize``, for the length of a block, so that jobs that run for weeks leave nothing behind.
+class Workspace(AbstractContextManager):
+    """Scratch tables for the length of a block, so that loops and long-running jobs leave nothing behind."""
 
-    The table is read in the session ``reader``, by default that of ``rows``.
-    """
-    own_folder = scratch_path(rows.sparkSession, label)
-    try:
-        yield _stored_at(rows, own_folder, reader or rows.sparkSession)
-    finally:
-        file_system, hadoop_path = resolve(rows.sparkSession, own_folder)
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._own_folder = scratch_path(spark, "work")
+        self._latest: dict[str, str] = {}
+
+    def new_path(self, label: str) -> str:
+        """A path in the workspace that nothing has used yet."""
+        return f"{self._own_folder}/{label}-{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like ``materialize``. The table supersedes the last one with the same label, which is removed."""
+        superseded, self._latest[label] = self._latest.get(label), self.new_path(label)
+        stored = _stored_at(rows, self._latest[label], self._spark)
+        if superseded:
+            self._remove(superseded)
+        return stored
+
+    def __exit__(self, *_: object) -> None:
+        self._remove(self._own_folder)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, hadoop_path = resolve(self._spark, own_path)
         file_system.delete(hadoop_path, True)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, label: str, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """One table in a workspace of its own. It is read in the session ``reader``, by default that of ``rows``."""
+    with Workspace(reader or rows.sparkSession) as work:
+        yield work.store(rows, label)
+
+
 def _stored_at(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return reader.read.schema(rows.schema).parquet(path)
