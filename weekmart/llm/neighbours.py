@@ -1,0 +1,154 @@
+"""Approximate nearest neighbours by Euclidean distance, with hash-prefix forests (Bawa et al., 2005).
+
+A tree is a sorted array of hash strings, one bit per random hyperplane. A query descends to the longest
+prefix that any tree matches, then all trees ascend together, a bit at a time, for more candidates. It stops
+once a nearer row would have turned up with the wanted probability (Aumüller et al., 2019). So there is no
+cap on candidates and nothing to tune: clustered data is searched quickly, shapeless data thoroughly.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from weekmart.llm.arrays import run_indices
+from weekmart.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+TREES = 64
+HASH_BITS = 32
+
+# The mean size of a shard of the index, and of a block of queries: so many rows, or fewer if they are wide.
+PART_ROWS = 32_768
+PART_COMPONENTS = 1 << 22
+
+_FOUND = pa.schema({"query_id": pa.int64(), "query_hash": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
+
+def nearest_neighbours(
+    queries: DataFrame, vectors: DataFrame, k: int = 10, recall: float = 0.95, part_rows: int = PART_ROWS
+) -> DataFrame:
+    """For each query, the ``k`` nearest vectors found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
+
+    Both tables have ``(vec_id, embedding)``. The score is the exact distance in double precision, and ties
+    go to the smaller id. Each true neighbour is found with a probability of at least ``recall``.
+
+    Rows with a null id, or whose vector is null, all zero or holds a null or non-finite component, take no
+    part. A query's candidates are the rows of its length with another id; if they are fewer than ``k``, all
+    are returned. A repeated row is a candidate each time but asks once, and different vectors under one id
+    are ranked apart. Other columns are ignored, and an empty table gives an empty result.
+
+    Rows are dealt to shards by id, so copies of one vector spread evenly, and every block of queries
+    visits every shard. No task holds more than a shard and a block, and nothing is broadcast.
+    """
+    vectors, shards = _deal(vectors, "shard", part_rows)
+    queries, blocks = _deal(queries, "block", part_rows)
+    tasks, cell = 2 * shards * blocks, ["width", "shard", "block"]
+    vectors = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    queries = queries.distinct().withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    found = (
+        queries.repartition(tasks, *cell)
+        .groupBy(*cell)
+        .cogroup(vectors.repartition(tasks, *cell).groupBy(*cell))
+        .applyInArrow(lambda asking, shard: _search_shard(asking, shard, k, recall), from_arrow_schema(_FOUND))
+    )
+    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+class PrefixForest:
+    """The trees over one shard. They lie in one sorted array, with a tree's number above each hash string."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int = TREES) -> None:
+        self._ids, self._vectors, self._centre = ids, vectors, vectors.mean(axis=0)
+        self._planes = np.random.RandomState(0).standard_normal((trees, vectors.shape[1], HASH_BITS))
+        radii = np.linalg.norm(vectors - self._centre, axis=1)
+        self._least_radius, self._greatest_radius = radii.min(), radii.max()
+        strings = self.hash_strings(vectors).T
+        self._rows = strings.argsort(axis=1).astype(np.int32).ravel()
+        self._strings = np.sort(strings, axis=1).ravel()
+
+    def hash_strings(self, vectors: np.ndarray) -> np.ndarray:
+        """A ``(vectors, trees)`` matrix: on which side of each of a tree's hyperplanes a vector lies."""
+        centred = vectors - self._centre
+        strings = [np.packbits(centred @ planes > 0, axis=1).view(">u4") for planes in self._planes]
+        return np.hstack(strings) | np.arange(len(strings), dtype=np.int64) << HASH_BITS
+
+    def search(
+        self, query_id: int, query: np.ndarray, strings: np.ndarray, k: int, recall: float
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and distances of the nearest rows found, and how many rows were looked at."""
+        is_seen = self._ids == query_id
+        best, distances = np.empty(0, np.int64), np.empty(0)
+        low = high = np.searchsorted(self._strings, strings)
+        for depth in range(self._longest_prefix(strings, low), -1, -1):
+            spare = HASH_BITS - depth
+            wider_low = np.searchsorted(self._strings, strings >> spare << spare)
+            wider_high = np.searchsorted(self._strings, (strings >> spare) + 1 << spare)
+            reached = run_indices(np.append(wider_low, high), np.append(low - wider_low, wider_high - high))
+            low, high, was_seen = wider_low, wider_high, is_seen.copy()
+            is_seen[self._rows[reached]] = True
+            new = np.flatnonzero(is_seen > was_seen)
+
+            best = np.append(best, self._ids[new])
+            distances = np.append(distances, np.linalg.norm(self._vectors[new] - query, axis=1))
+            nearest = np.lexsort((best, distances))[:k]
+            best, distances = best[nearest], distances[nearest]
+            if len(best) == k and self._miss_chance(query, distances[-1], depth) <= 1 - recall or is_seen.all():
+                break
+        return best, distances, int(is_seen.sum())
+
+    def _longest_prefix(self, strings: np.ndarray, places: np.ndarray) -> int:
+        """A string shares its longest prefix with one of the two between which it would be sorted."""
+        beside = self._strings.take([places - 1, places], mode="clip")
+        return HASH_BITS - int((beside ^ strings).min()).bit_length()
+
+    def _miss_chance(self, query: np.ndarray, distance: float, depth: int) -> float:
+        """The greatest chance that a row within ``distance`` shares ``depth`` bits with the query in no tree.
+
+        Bits agree by the angle at the centre, so this takes the widest angle that such a row can make.
+        """
+        own = np.linalg.norm(query - self._centre)
+        other = min(max(math.sqrt(max(own**2 - distance**2, 0)), self._least_radius), self._greatest_radius)
+        cosine = (own**2 + other**2 - distance**2) / (2 * own * other) if own * other else -1.0
+        bit_agrees = 1 - math.acos(min(max(cosine, -1.0), 1.0)) / math.pi
+        return (1 - bit_agrees**depth) ** len(self._planes)
+
+
+def _deal(rows: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, int]:
+    """The rows that take part, each with the number of a ``part``, and how many parts there are."""
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
+    count, components = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size("embedding")))).first()
+    parts = max(math.ceil(count / part_rows), math.ceil(components / PART_COMPONENTS), 1)
+    row_hash = F.xxhash64("vec_id", "embedding")
+    dealt = rows.where(is_usable).select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.col("embedding").alias("embedding"),
+        F.size("embedding").alias("width"),
+        row_hash.alias("row_hash"),
+        F.pmod(row_hash, parts).cast("int").alias(part),
+    )
+    return dealt, parts
+
+
+def _search_shard(queries: pa.Table, shard: pa.Table, k: int, recall: float) -> pa.Table:
+    if not len(queries) or not len(shard):
+        return _FOUND.empty_table()
+    shard = shard.sort_by("row_hash")
+    forest, vectors = PrefixForest(shard["vec_id"].to_numpy(), _matrix(shard)), _matrix(queries)
+    search = partial(forest.search, k=k, recall=recall)
+    ids, distances, _ = zip(*map(search, queries["vec_id"].to_numpy(), vectors, forest.hash_strings(vectors)))
+    askers = queries.select(["vec_id", "row_hash"]).take(np.repeat(np.arange(len(ids)), list(map(len, ids))))
+    return pa.table([*askers.columns, np.concatenate(ids), np.concatenate(distances)], schema=_FOUND)
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
