@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 
 from weekmart.llm.arrays import scramble
@@ -14,9 +12,10 @@ ship_with_tasks(__name__)
 # The bands that two texts share are kept as the bits of one long.
 MAX_BANDS = 64
 
-# A shingle's random numbers are rows of four tables, each picked by other bits of its hash.
-_TABLE_BITS = 12
-_SHINGLES_AT_ONCE = 512
+_SHINGLES_AT_ONCE = 128
+
+# Turns 32 bits into a number below 1, even in single precision.
+_TO_UNIT = np.float32((1 - 2**-23) / 2**32)
 
 
 class Sampler:
@@ -26,32 +25,34 @@ class Sampler:
         if not 1 <= bands <= MAX_BANDS:
             raise ValueError(f"there must be 1 to {MAX_BANDS} bands")
         self._bands, self._samples = bands, bands * band_samples
-
-    @cached_property
-    def _tables(self) -> list[np.ndarray]:
-        """The paper's r and beta, and two exponentials whose sum is its c."""
-        random, shape = np.random.RandomState(0), (1 << _TABLE_BITS, self._samples)
-        first, second, third, fourth = -np.log1p(-random.random_sample((4, *shape)))
-        return [table.astype(np.float32) for table in (first + second, random.random_sample(shape), third, fourth)]
+        self._multipliers = _five_odd_numbers(np.arange(self._samples))[:, :, None]
 
     def samples(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each sample, a hash of the shingle that won it and of the step that its weight reached."""
-        every = np.arange(self._samples)
-        lowest, samples = np.full(self._samples, np.inf), np.zeros(self._samples, np.uint64)
+        every, seeds = np.arange(self._samples), _five_odd_numbers(shingles)[:, None, :]
+        lowest = np.full(self._samples, np.inf)
+        winners, winning_steps = np.zeros((2, self._samples), np.int64)
         for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
             part = slice(start, start + _SHINGLES_AT_ONCE)
-            rows = scramble(shingles[part]).view(np.uint16).reshape(-1, 4) >> 16 - _TABLE_BITS
-            r, beta, c, more_c = (table[row] for table, row in zip(self._tables, rows.T))
-            steps = np.floor(np.log(weights[part])[:, None] / r + beta)
-            log_a = np.log(c + more_c) - r * (steps - beta + 1)
-
-            winners = log_a.argmin(axis=0)
-            is_lower = log_a[winners, every] < lowest
-            lowest[is_lower] = log_a[winners, every][is_lower]
-            samples[is_lower] = (shingles[part][winners] ^ scramble(steps[winners, every].astype(np.int64)))[is_lower]
-        return samples
+            # Five uniform numbers per sample and shingle, the same in every text, give the paper's r, c and beta.
+            uniform = (seeds[:, :, part] * self._multipliers).astype(np.float32)
+            uniform *= _TO_UNIT
+            r, c, beta = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
+            steps = np.floor(np.log(weights[part]) / r + beta)
+            log_a = np.log(c) - r * (steps - beta + 1)
+
+            best = log_a.argmin(axis=1)
+            is_lower = log_a[every, best] < lowest
+            lowest[is_lower] = log_a[every, best][is_lower]
+            winners[is_lower], winning_steps[is_lower] = start + best[is_lower], steps[every, best][is_lower]
+        return shingles[winners] ^ scramble(winning_steps)
 
     def band_keys(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One key per band, equal for sets that agree in all samples of that band."""
         numbered = scramble(self.samples(shingles, weights) + np.arange(self._samples, dtype=np.uint64))
         return numbered.reshape(self._bands, -1).sum(axis=1).view(np.int64)
+
+
+def _five_odd_numbers(values: np.ndarray) -> np.ndarray:
+    """Five independent 32-bit hashes of each value. Being odd, any two multiply to an equally random one."""
+    return scramble(scramble(values) + np.arange(5, dtype=np.uint64)[:, None]).astype(np.uint32) | 1
