@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.llm.columns import WORD, bind, document_key, whole_row
-from weekmart.scratch import materialize, temporary_table
+from weekmart.scratch import Workspace, materialize
 
 WINDOW_LINES = 3
 
@@ -55,12 +55,15 @@ def _without_covered_lines(docs: DataFrame, window_lines: int) -> DataFrame:
 def _covered_lines(docs: DataFrame, window_lines: int) -> DataFrame:
     """Per document with any, the numbers of the lines under later occurrences. Only hashes are shuffled."""
     place = F.struct("document", "first_line")
-    with temporary_table(_windows(docs, window_lines), "windows") as windows:
+    with Workspace(docs.sparkSession) as work:
+        windows = work.store(_windows(docs, window_lines), "windows")
         repeated = (
             windows.groupBy("hash", "second_hash")
             .agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
             .where(F.col("occurrences") > 1)
         )
+        # Spark splits a hot key in a join of two stored tables, but not in a join with an aggregation.
+        repeated = work.store(repeated, "repeated")
         later = windows.join(repeated, ["hash", "second_hash"]).where(place > F.col("earliest"))
         lines = later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         return materialize(lines.groupBy("document").agg(F.collect_set("line").alias("covered")), "covered-lines")

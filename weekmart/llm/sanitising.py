@@ -58,14 +58,17 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _disclosing_terms(docs: DataFrame, marked: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``text_key`` with any, the spans of the ``terms`` that disclose one of the text's identifiers."""
+    """Per ``text_key`` with any, the spans of the ``terms`` that disclose one of the text's identifiers.
+
+    Counts are stored before they are joined back, which lets Spark split a hot identifier or term.
+    """
     with Workspace(docs.sparkSession) as work:
         texts = marked.groupBy("text_key").agg(
             F.first("text").alias("text"), F.first("identifiers").alias("identifiers"), F.count("*").alias("copies")
         )
         texts = work.store(texts, "texts")
-        witnesses = work.store(texts.drop("identifiers").join(_subjects(texts, policy), "text_key"), "witnesses")
-        disclosures = work.store(_disclosures(docs, witnesses, policy), "disclosures")
+        witnesses = work.store(texts.drop("identifiers").join(_subjects(texts, policy, work), "text_key"), "witnesses")
+        disclosures = work.store(_disclosures(docs, witnesses, policy, work), "disclosures")
 
         occurrences = (
             witnesses.select("text_key", "subjects", F.inline(locate(F.col("text"), f"[{_TERM_CHARACTERS}]+")))
@@ -82,7 +85,7 @@ def _disclosing_terms(docs: DataFrame, marked: DataFrame, policy: Policy) -> Dat
         return materialize(terms, "disclosing-terms")
 
 
-def _subjects(texts: DataFrame, policy: Policy) -> DataFrame:
+def _subjects(texts: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
     """Per text, the ``subjects`` that it mentions and that enough texts mention for any term to count.
 
     Identifiers that occur in exactly the same texts have the same statistics and are one subject. So a
@@ -96,10 +99,11 @@ def _subjects(texts: DataFrame, policy: Policy) -> DataFrame:
         .agg(subject.alias("subject"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
-    return mentions.join(subjects, "identifier").groupBy("text_key").agg(F.collect_set("subject").alias("subjects"))
+    mentioned = mentions.join(work.store(subjects, "subjects"), "identifier")
+    return mentioned.groupBy("text_key").agg(F.collect_set("subject").alias("subjects"))
 
 
-def _disclosures(docs: DataFrame, witnesses: DataFrame, policy: Policy) -> DataFrame:
+def _disclosures(docs: DataFrame, witnesses: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
     """The pairs of ``subject`` and ``term`` whose ``disclosure`` calls for sanitising."""
     spaced = F.trim(F.lower(F.regexp_replace("text", f"[^{_TERM_CHARACTERS} ]+", " ")))
     term = F.explode(F.array_distinct(F.split(spaced, " "))).alias("term")
@@ -114,7 +118,7 @@ def _disclosures(docs: DataFrame, witnesses: DataFrame, policy: Policy) -> DataF
     subject_bits = F.log2(docs.count() / F.col("subject.documents"))
     revealed_bits = subject_bits + F.log2(F.col("with_both") / F.col("with_term"))
     return (
-        together.join(term_counts, "term")
+        together.join(work.store(term_counts, "term-counts"), "term")
         .where(F.col("texts") * revealed_bits >= policy.min_evidence_bits)
         .select("subject", "term", F.try_divide(revealed_bits, subject_bits).alias("disclosure"))
         .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
