@@ -3,11 +3,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from weekmart.llm.neighbours import PrefixForest, nearest_neighbours
+from weekmart.llm.neighbours import PrefixForest, Trunk, nearest_neighbours
 from weekmart.llm.queries import nearest_embeddings
 from weekmart.session import local_frame
 
@@ -37,6 +38,21 @@ def test_recall_holds_for_any_shape_and_structure_saves_work(shape, most_looked_
     assert np.mean([looked_at for *_, looked_at in found]) <= most_looked_at * 6_000
 
 
+@pytest.mark.parametrize(("noise", "most_visited"), [(0.2, 0.05), (100.0, 0.9)])
+def test_the_buckets_that_a_query_visits_hold_its_neighbours_and_are_few_for_clusters(noise, most_visited):
+    random = np.random.default_rng(1)
+    vectors = random.standard_normal((100, 32)).repeat(60, axis=0) + noise * random.standard_normal((6_000, 32))
+    column, queries = pa.array(vectors.tolist()), list(range(0, 6_000, 30))
+    trunk = Trunk.fit(column, buckets=1_024)
+    prefixes, radii = (field.to_numpy() for field in trunk.place(column).flatten())
+    nearest = [true_neighbours(vectors, query) for query in queries]
+    reaches = pa.array([math.dist(vectors[query], vectors[rows[-1]]) for query, rows in zip(queries, nearest)])
+    others = trunk.other_prefixes(column.take(queries), reaches, (radii.min(), radii.max()), 0.95).to_pylist()
+    visited = [[prefixes[query], *further] for query, further in zip(queries, others)]
+    assert np.mean([np.isin(prefixes[rows], buckets) for rows, buckets in zip(nearest, visited)]) >= 0.95
+    assert np.mean(list(map(len, visited))) <= most_visited * 1_024
+
+
 def test_recall_and_scores_on_the_stored_embeddings(spark, datasets):
     stored = spark.read.parquet(str(datasets / "sf0.1" / "embeddings.parquet")).orderBy("vec_id").collect()
     vectors, found = np.array([row.embedding for row in stored]), nearest_embeddings(spark, str(datasets / "sf0.1"))
