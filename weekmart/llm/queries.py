@@ -17,11 +17,12 @@ from weekmart.llm.neighbours import nearest_neighbours
 from weekmart.llm.packing import pack_examples
 from weekmart.llm.quality import assess_quality, fit_quality_model
 from weekmart.llm.sanitising import sanitise
+from weekmart.llm.steps import stored_steps
 from weekmart.llm.token_files import read_token_files, write_token_files
 from weekmart.llm.tokens import ID_TYPE, Vocabulary
 from weekmart.llm.warc import archives
 from weekmart.llm.warc.records import header_field, page_records
-from weekmart.scratch import Workspace, scratch_path
+from weekmart.scratch import scratch_path
 from weekmart.sources.dataset import table_path
 
 # The standard mix: the weights dealt to the sources in turn, the size of the mix as a multiple of the
@@ -74,7 +75,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive ``pages``, normalise the archives, and list the records as they are read back by their offsets."""
     folder = scratch_path(spark, "archives")
-    with Workspace(spark) as work:
+    with stored_steps(spark) as work:
         streams = work.new_path("streams")
         archives.write_archives(page_records(read_corpus_table(spark, data_dir, "pages")), streams)
         archives.normalise_archives(spark, streams, folder)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekmart.llm.steps import never_broadcast
 from weekmart.scratch import materialize
 
 # A smaller payload is stored again: a revisit record would save little and cost a second read.
@@ -39,7 +40,7 @@ def page_records(
         .agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    pages = pages.join(materialize(originals.drop("copies"), "originals"), "digest", "left")
+    pages = pages.join(never_broadcast(materialize(originals.drop("copies"), "originals")), "digest", "left")
 
     is_revisit = F.col("original_id").isNotNull() & ~F.col("original_id").eqNullSafe(F.col("page_id"))
     http_head = _head(
