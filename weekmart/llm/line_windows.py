@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.llm.columns import WORD, bind, document_key, whole_row
-from weekmart.scratch import Workspace, materialize
+from weekmart.llm.steps import never_broadcast, stored_steps
+from weekmart.scratch import materialize
 
 WINDOW_LINES = 3
 
@@ -43,7 +44,7 @@ def _without_covered_lines(docs: DataFrame, window_lines: int) -> DataFrame:
     text = F.col("row.text")
     return (
         docs.select(whole_row(), document_key())
-        .join(_covered_lines(docs, window_lines), "document", "left")
+        .join(never_broadcast(_covered_lines(docs, window_lines)), "document", "left")
         .select(
             "row",
             F.when(F.col("covered").isNull(), text).otherwise(bind(F.split(text, "\n"), uncovered)).alias("text"),
@@ -55,7 +56,7 @@ def _without_covered_lines(docs: DataFrame, window_lines: int) -> DataFrame:
 def _covered_lines(docs: DataFrame, window_lines: int) -> DataFrame:
     """Per document with any, the numbers of the lines under later occurrences. Only hashes are shuffled."""
     place = F.struct("document", "first_line")
-    with Workspace(docs.sparkSession) as work:
+    with stored_steps(docs.sparkSession) as work:
         windows = work.store(_windows(docs, window_lines), "windows")
         repeated = (
             windows.groupBy("hash", "second_hash")
@@ -63,7 +64,7 @@ def _covered_lines(docs: DataFrame, window_lines: int) -> DataFrame:
             .where(F.col("occurrences") > 1)
         )
         # Spark splits a hot key in a join of two stored tables, but not in a join with an aggregation.
-        repeated = work.store(repeated, "repeated")
+        repeated = never_broadcast(work.store(repeated, "repeated"))
         later = windows.join(repeated, ["hash", "second_hash"]).where(place > F.col("earliest"))
         lines = later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         return materialize(lines.groupBy("document").agg(F.collect_set("line").alias("covered")), "covered-lines")
