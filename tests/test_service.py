@@ -27,8 +27,8 @@ class Response(io.BytesIO):
 
 
 class BrokenResponse(Response):
-    def read1(self, size=-1):
-        if block := super().read1(size):
+    def read(self, size=-1):
+        if block := super().read(size):
             return block
         raise ConnectionResetError
 
@@ -56,7 +56,7 @@ def test_each_week_is_requested_once_and_only_good_answers_land(warehouse, tmp_p
     request_log.mkdir()
     # The address and the key are made up for the test.
     service = HttpService(
-        Endpoint("https://service.example/stats", {"key": "a b"}, chunk_chars=999, opener=partial(answer, request_log))
+        Endpoint("https://service.example/stats", {"key": "a b"}, chunk_bytes=999, opener=partial(answer, request_log))
     )
     first, last = date(2024, 1, 7), date(2024, 2, 5)
 
@@ -81,6 +81,22 @@ def test_each_week_is_requested_once_and_only_good_answers_land(warehouse, tmp_p
     assert requests[0] == "https://service.example/stats?key=a+b&start=2024-01-01&end=2024-01-07"
 
 
+def unusual_answer(address, timeout):
+    """Made up for the test: a very long record, very deep nesting, and text that is not UTF-8."""
+    match urllib.parse.parse_qs(urllib.parse.urlparse(address).query)["start"]:
+        case ["2024-01-01"]:
+            return Response(b'\xef\xbb\xbf[{}, {"passback_params": "' + b"x" * 40_000_000 + b'"}, {}]')
+        case ["2024-01-08"]:
+            return Response(b"[" * 200_000)
+    return Response(b'[{"lti_user_id": "\xff"}]')
+
+
+def test_a_record_of_any_length_is_fetched_and_a_bad_answer_fails_only_its_week(warehouse):
+    service = HttpService(Endpoint("https://service.example", opener=unusual_answer))
+    outcomes = rows(landing.fetch_weeks(warehouse, service, WEEK_1, date(2024, 1, 15)))
+    assert [outcome[2:] for outcome in outcomes] == [(200, "fetched", 3), *[(200, "malformed", None)] * 2]
+
+
 def parse_chunks(chunks) -> list | None:
     try:
         arrays = [json.loads(chunk) for chunk in chunks]
@@ -90,7 +106,7 @@ def parse_chunks(chunks) -> list | None:
 
 
 JSON_VALUES = st.recursive(
-    st.none() | st.integers() | st.text('a,]["\\ '),
+    st.none() | st.integers() | st.text('a,][}{"\\ '),
     lambda values: st.lists(values, max_size=3) | st.dictionaries(st.text("k,}"), values, max_size=3),
     max_leaves=5,
 )
@@ -98,15 +114,15 @@ JSON_VALUES = st.recursive(
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(
-    items=st.lists(JSON_VALUES),
+    items=st.lists(JSON_VALUES | st.dictionaries(st.text("k,}{"), JSON_VALUES, max_size=2)),
     indent=st.sampled_from([None, 1]),
-    chunk_chars=st.integers(1, 40),
+    chunk_bytes=st.integers(1, 40),
     position=st.floats(0, 1),
-    damage=st.sampled_from(["", "", ",", "]", "[", '"', "x"]),
+    damage=st.sampled_from(["", "", ",", "]", "[", "}", "{", '"', "\\", "x"]),
     dropped=st.sampled_from([0, 0, 1, 1000]),
 )
-def test_chunks_say_exactly_what_the_whole_answer_says(items, indent, chunk_chars, position, damage, dropped):
+def test_chunks_say_exactly_what_the_whole_answer_says(items, indent, chunk_bytes, position, damage, dropped):
     text = json.dumps(items, indent=indent)
     at = int(position * len(text))
     text = text[:at] + damage + text[at + dropped :]
-    assert parse_chunks(split_json_array(io.StringIO(text), chunk_chars)) == parse_chunks([text])
+    assert parse_chunks(split_json_array(io.BytesIO(text.encode()), chunk_bytes)) == parse_chunks([text])

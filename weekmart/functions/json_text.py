@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 OBJECTS_SCHEMA = "array<map<string, string>>"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Plain JSON only, with strings of any length: by default, one of over 20 million characters counts as damage.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 # JSON's tokens. The first group is what stands between a string's quotes, or the number.
 _STRING = r'"((?>[^"\\]*)(?:\\.(?>[^"\\]*))*+)"'

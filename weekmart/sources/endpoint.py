@@ -5,31 +5,32 @@ This module is sent along with its tasks, so what it defines uses nothing else o
 
 from __future__ import annotations
 
+import codecs
 import http.client
-import io
-import json
-import re
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from typing import TextIO
+from itertools import islice
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 
 from weekmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# An answer in which no record ends within this many characters is taken to be damaged.
-LONGEST_RECORD = 1 << 24
+# A task reads, cuts and hands over about this many chunks at a time.
+CHUNKS_AT_ONCE = 64
 
 # What ``Endpoint.download`` returns, for Spark and for Arrow.
 PIECE_SCHEMA = "ds date, piece_no int, http_status int, body string"
 _PIECE = pa.schema({"ds": pa.date32(), "piece_no": pa.int32(), "http_status": pa.int32(), "body": pa.string()})
 
-_SPACE = re.compile(r"[ \t\r\n]*")
+# Turns the bytes that give JSON its structure into 1, and all others into 0.
+_STRUCTURAL = bytes(byte in b'"[]{},' for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -37,73 +38,73 @@ class Endpoint:
     """Where and how to ask: ``GET url?<parameters>&start=<Monday>&end=<Sunday>``.
 
     ``parameters`` carry the caller's credentials, and ``opener`` may replace ``urlopen`` to add headers or
-    a proxy. An answer is cut into chunks of about ``chunk_chars`` while it streams in, so no task holds a
+    a proxy. An answer is cut into chunks of about ``chunk_bytes`` while it streams in, so no task holds a
     whole week. Chunks are small because Spark reads thousands of rows into memory at a time.
     """
 
     url: str
     parameters: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 300
-    chunk_chars: int = 1 << 14
+    chunk_bytes: int = 1 << 14
     opener: Callable = urllib.request.urlopen
 
     def download(self, windows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each window: its answer's chunks, then one piece with the status, which a broken transfer lacks."""
         for batch in windows:
             for window in batch.to_pylist():
-                pieces = self._call(window["window_start"], window["window_end"])
-                for piece_no, (status, body) in enumerate(pieces):
-                    yield pa.record_batch([[window["ds"]], [piece_no], [status], [body]], _PIECE)
+                answer = self._call(window["window_start"], window["window_end"])
+                pieces = ((window["ds"], piece_no, *piece) for piece_no, piece in enumerate(answer))
+                while some := list(islice(pieces, CHUNKS_AT_ONCE)):
+                    yield pa.record_batch(list(zip(*some)), _PIECE)
 
     def _call(self, start: str, end: str) -> Iterator[tuple[int | None, str | None]]:
         query = urllib.parse.urlencode({**self.parameters, "start": start, "end": end})
         address = f"{self.url}{'&' if '?' in self.url else '?'}{query}"
         try:
             with self.opener(address, timeout=self.timeout_seconds) as response:
-                text = io.TextIOWrapper(response, "utf-8-sig", newline="")
-                for chunk in split_json_array(text, self.chunk_chars):
+                for chunk in split_json_array(response, self.chunk_bytes):
                     yield None, chunk
                 status = response.status
         except urllib.error.HTTPError as error:
             status = error.code
-        except (OSError, http.client.HTTPException, UnicodeDecodeError):
+        except (OSError, http.client.HTTPException):
             status = None
         yield status, None
 
 
-def split_json_array(stream: TextIO, chunk_chars: int) -> Iterator[str]:
-    """Cut a JSON array into smaller arrays of whole elements, keeping their text as it is.
+def split_json_array(stream: BinaryIO, chunk_bytes: int) -> Iterator[str]:
+    """Cut a JSON array of objects into smaller arrays of whole records, keeping their text as it is.
 
-    Damage is not repaired: it ends up in a last chunk that is not a JSON array, which refuses the answer.
+    A record may be of any length or depth. Damage is not repaired: it ends up in a chunk that is not a JSON
+    array, which refuses the answer.
     """
-    pending = stream.read(chunk_chars)
-    while True:
-        comma = _last_separator(pending)
-        # Reads double while one record is unfinished, so that a long one is not scanned over and over.
-        block = stream.read(chunk_chars if comma is not None else len(pending))
-        if not block:
-            break
-        if comma is not None:
-            yield pending[:comma] + "]"
-            pending = "[" + pending[comma + 1 :]
-        elif len(pending) > LONGEST_RECORD:
-            yield pending + "..."
-            return
+    block_bytes = chunk_bytes * CHUNKS_AT_ONCE
+    pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    # Reads double while one record is unfinished, so that a long one is not scanned over and over.
+    while block := stream.read(max(block_bytes, len(pending))):
         pending += block
-    yield pending
-
-
-def _last_separator(text: str) -> int | None:
-    """The position of the last comma between two elements of the array that ``text`` begins."""
-    decoder, comma = json.JSONDecoder(), None
-    mark = _SPACE.match(text).end()
-    expected = "["
-    while text.startswith(expected, mark):
-        try:
-            _, end = decoder.raw_decode(text, _SPACE.match(text, mark + 1).end())
-        except ValueError:
-            break
-        if expected == ",":
-            comma = mark
-        mark, expected = _SPACE.match(text, end).end(), ","
-    return comma
+        commas, opening, start = _record_separators(pending), b"", 0
+        for comma in commas[np.diff(commas // chunk_bytes, prepend=0) > 0]:
+            yield _decoded(opening + pending[start:comma] + b"]")
+            opening, start = b"[", comma + 1
+        pending = opening + pending[start:]
+    yield _decoded(pending)
+
+
+def _record_separators(text: bytes) -> np.ndarray:
+    """The positions of the commas between two objects of the array that ``text`` begins. Nothing is decoded."""
+    text = text.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+    places = np.flatnonzero(np.frombuffer(text.translate(_STRUCTURAL), bool))
+    marks = np.frombuffer(text, "S1")[places]
+    is_outside_strings = ~np.logical_xor.accumulate(marks == b'"')
+    places, marks = places[is_outside_strings], marks[is_outside_strings]
+    depth = np.cumsum(np.isin(marks, [b"[", b"{"])) - np.cumsum(np.isin(marks, [b"]", b"}"]))
+    return places[1:-1][(marks[:-2] == b"}") & (marks[1:-1] == b",") & (marks[2:] == b"{") & (depth[1:-1] == 1)]
+
+
+def _decoded(chunk: bytes) -> str:
+    """A chunk's text. If it is not UTF-8, it starts with a replacement character and so is not JSON either."""
+    try:
+        return chunk.decode()
+    except UnicodeDecodeError:
+        return "\N{REPLACEMENT CHARACTER}" + chunk.decode(errors="replace")
