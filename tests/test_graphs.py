@@ -1,17 +1,19 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, attempt, local_path, raw_frame, rows, sql_over
+from weekmart.analytics import sharing
 from weekmart.analytics.sharing import answer_sharing_groups
 from weekmart.analytics.tasks import task_flow_rank
 from weekmart.operators.graphs import connected_components, page_rank
 from weekmart.queries.tasks import ANSWER_SHARING_GROUPS_SQL, TASK_TRANSITIONS_SQL
-from weekmart.scratch import scratch_path
+from weekmart.scratch import materialize, scratch_path
 from weekmart.session import local_frame
 
 
@@ -72,8 +74,8 @@ def test_a_link_needs_three_tasks_within_exactly_a_minute(spark):
     ]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_in_crowded_minutes_match_comparing_everyone(spark, seed):
+@pytest.mark.parametrize(("seed", "block_learners"), [(1, 2_000), (2, 10)])
+def test_groups_in_crowded_minutes_match_comparing_everyone(spark, seed, block_learners):
     draw = random.Random(seed)
     spreads = {"exam1": 100, "exam2": 900, "exam3": 3_000, "exam4": 5_000, "quiz": 9_000, "homework": 30_000}
     solves = [
@@ -84,4 +86,23 @@ def test_groups_in_crowded_minutes_match_comparing_everyone(spark, seed):
     raw = raw_frame(spark, solves)
     expected = sql_over(ANSWER_SHARING_GROUPS_SQL, raw_stats=raw)
     assert len({group for _, group, _, _ in expected}) > 3
-    assert_same_rows(answer_sharing_groups(raw), expected)
+    assert_same_rows(answer_sharing_groups(raw, block_learners=block_learners), expected)
+
+
+@pytest.mark.parametrize("exam_seconds", [50, 150])
+def test_a_class_of_20_000_gets_exact_links_from_few_edges(spark, exam_seconds):
+    times = np.random.default_rng(1).integers(0, exam_seconds * 1_000, (20_000, 3))
+    solves = (attempt(f"u{user:05}", f"t{task}", seconds=at / 1_000) for (user, task), at in np.ndenumerate(times))
+    stored_edges = []
+
+    def counting(edges):
+        edges = materialize(edges, "edges")
+        stored_edges.append(edges.count())
+        return connected_components(edges)
+
+    with mock.patch.object(sharing, "connected_components", counting):
+        found = rows(answer_sharing_groups(materialize(raw_frame(spark, solves), "exam")))
+    assert {(group, size) for _, group, size, _ in found} == {("u00000", len(times))}
+    for user in range(0, len(times), 40):
+        assert found[user][3] == (np.abs(times - times[user]) <= 60_000).all(axis=1).sum() - 1
+    assert stored_edges[0] < 1.5 * len(times)

@@ -31,6 +31,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18, 6)")
 
 
+def microseconds(time: Column) -> Column:
+    """A time as the exact number of microseconds since the start of the calendar."""
+    return (seconds_between(F.expr("TIMESTAMP_NTZ '0001-01-01'"), time) * 1_000_000).cast("bigint")
+
+
 def time_cell(time: Column, width: timedelta) -> Column:
     """The number of the fixed-width interval that holds a time. The width is whole seconds."""
     seconds = (time - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("bigint")
