@@ -68,9 +68,9 @@ def test_ratings_of_a_task_that_everyone_solves_and_a_learner_who_fails_everythi
     assert_best_ratings(raw, ratings.rate_learners_and_tasks(raw))
 
 
-def test_ratings_with_too_many_tasks_to_broadcast(spark):
+def test_ratings_need_no_broadcast(spark):
     raw = raw_frame(spark, [attempt(user, task, user < task) for user in "abd" for task in "bce"])
-    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_best_ratings(raw, ratings.rate_learners_and_tasks(raw))
 
 
