@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests.support import WEEK_1, report_lines, rows
 from weekmart.session import local_frame
@@ -51,3 +52,12 @@ def test_only_an_earlier_report_is_ever_replaced(spark, tmp_path):
         with pytest.raises(FileExistsError):
             write_csv(spark.range(1), str(mistyped))
     assert (report_lines(str(report)), notes.read_text()) == (["n", "2"], "kept")
+
+
+def test_a_failed_export_leaves_the_old_report_and_no_draft(spark, tmp_path):
+    report = str(tmp_path / "report.csv")
+    write_csv(spark.range(2), report)
+    with pytest.raises(PySparkException):
+        write_csv(spark.range(100, numPartitions=4).selectExpr("1 / (99 - id) AS id"), report)
+    assert report_lines(report) == ["id", "0", "1"]
+    assert [path.name for path in tmp_path.iterdir()] == ["report.csv"]

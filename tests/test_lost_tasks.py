@@ -10,13 +10,19 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import WEEK_1, WEEK_2, attempt, raw_frame, rows
+from weekmart.analytics.sharing import blocks
+from weekmart.models import ratings
 from weekmart.models.mastery import likelihood
-from weekmart.models.ratings import by_broadcast
-from weekmart.operators import changes
+from weekmart.operators import changes, row_changes
 from weekmart.operators.tables import InterruptedSwap
 from weekmart.plans.ingest import replace_weeks
-from weekmart.schemas import RAW_STATS
+from weekmart.plans.maintenance import purge_inactive_learners
+from weekmart.plans.marts import AGG_USER_ATTEMPTS, build_marts
+from weekmart.plans.summary import summarize_weeks
+from weekmart.schemas import AGG_STATS, RAW_STATS
+from weekmart.session import local_frame
 from weekmart.sources.csv_reports import read_csv, write_csv
+from weekmart.sources.dataset import read_table
 from weekmart.sources.endpoint import Endpoint
 
 ATTEMPTS = [attempt(f"u{number}", week=(WEEK_1, WEEK_2)[number % 2]) for number in range(200)]
@@ -57,7 +63,25 @@ def test_a_table_whose_overwrite_was_killed_half_way_is_not_rewritten(spark, war
     with pytest.raises(InterruptedSwap, match="spark-staging-1"):
         changes.upsert(raw, attempts)
     with pytest.raises(InterruptedSwap):
-        changes.delete_where(raw, F.lit(True))
+        row_changes.delete_where(raw, F.lit(True))
+
+
+@pytest.mark.parametrize("left_behind", [".spark-staging-1", ".undo-of-another-application"])
+def test_no_job_builds_on_a_half_changed_table(spark, warehouse, left_behind):
+    raw, summary, mart = map(warehouse.table, (RAW_STATS, AGG_STATS, AGG_USER_ATTEMPTS))
+    raw.append(raw_frame(spark, [attempt(week=WEEK_1)]))
+    mart.append(local_frame(spark, [(WEEK_1, "ann", 7)], AGG_USER_ATTEMPTS.schema))
+    raw_frame(spark, [attempt()]).write.parquet(f"{raw.location}/{left_behind}", partitionBy="upload_period")
+    jobs = [
+        lambda: build_marts(warehouse, WEEK_1),
+        lambda: summarize_weeks(raw.read(), summary),
+        lambda: purge_inactive_learners(raw, [mart], WEEK_2),
+        lambda: read_table(spark, warehouse.root, "raw_stats"),
+    ]
+    for job in jobs:
+        with pytest.raises(InterruptedSwap, match=left_behind):
+            job()
+    assert rows(mart.read()) == [(WEEK_1, "ann", 7)] and summary.is_new()
 
 
 def test_every_row_is_exported_once(spark, unreliable, tmp_path):
@@ -66,6 +90,7 @@ def test_every_row_is_exported_once(spark, unreliable, tmp_path):
 
 
 def test_code_for_tasks_loads_where_the_package_is_not_installed():
-    shipped = [Endpoint("https://service.example").download, likelihood._partition_terms, by_broadcast._task_sums]
+    download = Endpoint("https://service.example").download
+    shipped = [download, likelihood._partition_terms, ratings._solve_abilities, blocks.count_partners]
     without_the_package = "import pickle, sys; sys.modules['weekmart'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", without_the_package], input=cloudpickle.dumps(shipped), check=True)

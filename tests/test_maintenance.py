@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from tests.support import NOON, SUNDAY_2, WEEK_1, WEEK_2, WEEK_3, attempt, data_files, raw_frame, reopen, rows
-from weekmart.operators import changes
+from weekmart.operators import row_changes
 from weekmart.operators.tables import Table
 from weekmart.plans import maintenance
 from weekmart.plans.marts import AGG_USER_ATTEMPTS, build_marts
@@ -32,14 +32,25 @@ def test_a_restart_between_merge_and_summary_still_refreshes_the_week_that_was_l
     assert restarted.table(maintenance.STALE_WEEKS).read().isEmpty()
 
 
-def test_a_rerun_finishes_a_merge_that_stopped_before_clearing_an_emptied_week(spark, raw):
-    moved = local_frame(spark, [(1, 4, *attempt("bo"))], ATTEMPT_CORRECTIONS)
-    with mock.patch.object(Table, "delete_partitions", side_effect=SystemError), pytest.raises(SystemError):
-        maintenance.merge_corrections(raw, moved)
-    maintenance.merge_corrections(raw, moved)
+@pytest.mark.parametrize("failing_step", ["delete_partitions", "overwrite_partitions"])
+def test_a_failed_merge_changes_nothing_and_a_rerun_finishes_it(spark, warehouse, raw, failing_step):
+    before, moved = rows(raw.read()), local_frame(spark, [(1, 4, *attempt("bo"))], ATTEMPT_CORRECTIONS)
+    with mock.patch.object(Table, failing_step, side_effect=SystemError), pytest.raises(SystemError):
+        maintenance.merge_corrections(warehouse, moved)
+    assert rows(raw.read()) == before
+    maintenance.merge_corrections(warehouse, moved)
     assert rows(raw.read().where("id >= 3")) == [(3, *attempt()), (4, *attempt("bo"))]
 
 
+def test_only_untidy_weeks_are_compacted_and_only_once(spark, raw):
+    raw.append(raw_frame(spark, [attempt()], first_id=9))
+    raw.append(raw_frame(spark, [attempt(week=WEEK_1)] * 500, first_id=10).coalesce(1))
+    before, tidy = rows(raw.read()), data_files(raw, WEEK_3)
+    assert [maintenance.compact_small_files(raw, 200) for _ in range(2)] == [{WEEK_1, WEEK_2}, set()]
+    assert (rows(raw.read()), data_files(raw, WEEK_3), len(data_files(raw, WEEK_2))) == (before, tidy, 1)
+    assert 3 <= len(data_files(raw, WEEK_1)) <= 6
+
+
 def test_retention_leaves_kept_weeks_untouched(raw):
     kept = data_files(raw, WEEK_2)
     assert maintenance.expire_periods(raw, WEEK_2) == {WEEK_1}
@@ -59,7 +70,7 @@ def test_a_purge_that_reached_only_the_raw_table_is_finished_by_a_rerun(spark, w
 def test_setting_unkeyed_attempts_aside_unblocks_the_marts_even_after_a_stop(spark, warehouse, raw):
     raw.append(raw_frame(spark, [attempt(kind=None)], first_id=9))
     assert all(run.error for run in build_marts(warehouse, WEEK_1))
-    with mock.patch.object(changes, "delete_where", side_effect=SystemError), pytest.raises(SystemError):
+    with mock.patch.object(row_changes, "delete_where", side_effect=SystemError), pytest.raises(SystemError):
         maintenance.set_aside_unkeyed_attempts(warehouse)
     maintenance.set_aside_unkeyed_attempts(warehouse)
 

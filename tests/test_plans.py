@@ -7,12 +7,16 @@ from unittest import mock
 
 import pytest
 
-from tests.support import SUNDAY_2, WEEK_1, attempt, raw_frame
+from tests.support import SUNDAY_2, WEEK_1, attempt, fetch_log, raw_frame, record
 from weekmart.analytics import activity, audits, learners, metrics, pace, sketches, tasks
 from weekmart.operators.changes import upsert
-from weekmart.operators.sizing import spread
+from weekmart.operators.key_filter import KeyFilter
+from weekmart.operators.sizing import BROADCAST_BYTES_SETTING, spread
 from weekmart.operators.tables import Table
+from weekmart.plans.ingest import load_week
 from weekmart.schemas import RAW_STATS
+from weekmart.scratch import Workspace
+from weekmart.session import temporary_settings
 from weekmart.sources.payloads import FetchLog, audit_fetches
 
 
@@ -64,6 +68,28 @@ def test_a_small_upsert_shuffles_only_its_own_rows(spark, warehouse, plan_of):
     assert re.search(r"Union.*BroadcastHashJoin.*raw_stats.*upload_period#\d+ = 2024-01-08", kept, re.DOTALL)
 
 
+def test_without_broadcasting_the_keys_only_rows_that_pass_their_filter_are_shuffled(spark, warehouse, plan_of):
+    raw, plans = warehouse.table(RAW_STATS), []
+    raw.append(raw_frame(spark, [attempt()] * 1_000))
+    with (
+        temporary_settings(spark, {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.object(Table, "overwrite_partitions", lambda _, rewritten: plans.append(plan_of(rewritten))),
+    ):
+        upsert(raw, raw_frame(spark, [attempt("bo")]))
+    in_place = plans[0].split("Exchange hashpartitioning")[0]
+    assert re.search(r"Union.*Filter NOT .*_bits.*BroadcastHashJoin.*raw_stats", in_place, re.DOTALL)
+    with Workspace(spark) as work:
+        may_match, others = KeyFilter(spark.range(990, 5_000), work).split(raw.read())
+        assert (may_match.count(), others.count()) == (11, 989)
+
+
+def test_a_load_parses_its_answer_once(spark, warehouse, plan_of):
+    plans = []
+    with mock.patch.object(Table, "overwrite_partitions", lambda _, loaded: plans.append(plan_of(loaded))):
+        load_week(warehouse.table(RAW_STATS), fetch_log(spark, (SUNDAY_2, 200, [record()])), SUNDAY_2)
+    assert "from_json" not in plans[0]
+
+
 def test_only_an_input_with_few_splits_is_spread(spark, plan_of):
     assert "Exchange" in plan_of(spread(spark.range(10, numPartitions=1).selectExpr("id + 1 AS n"), "n"))
     assert "Exchange" not in plan_of(spread(spark.range(10**6, numPartitions=10**4), "id"))

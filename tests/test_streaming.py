@@ -14,16 +14,32 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables, write_dataset
-from tests.support import NOON, WEEK_1, WEEK_2, assert_same_rows, attempt, duckdb_over, raw_frame, reopen, rows
+from tests.support import (
+    NOON,
+    WEEK_1,
+    WEEK_2,
+    assert_same_rows,
+    attempt,
+    data_files,
+    duckdb_over,
+    fetch_log,
+    raw_frame,
+    record,
+    reopen,
+    rows,
+)
 from weekmart.operators.tables import Table
-from weekmart.plans.marts import AGG_USER_ATTEMPTS
+from weekmart.plans import maintenance
+from weekmart.plans.ingest import load_week
+from weekmart.plans.marts import AGG_USER_ATTEMPTS, build_marts
 from weekmart.queries import streams
 from weekmart.queries.ingest import ANSWERS
+from weekmart.queries.maintenance import MERGE_CORRECTIONS_SQL
 from weekmart.queries.sandbox import midnight, sandbox
 from weekmart.schemas import AGG_STATS, ATTEMPT_CORRECTIONS, RAW_STATS, STAGED_ATTEMPTS
 from weekmart.session import local_frame
 from weekmart.sources.dataset import read_table, stream_table
-from weekmart.streaming import deliveries, feeds, live_marts, sessions
+from weekmart.streaming import change_log, corrections, deliveries, feeds, live_marts, sessions
 from weekmart.streaming.runner import drain
 
 
@@ -68,21 +84,40 @@ def feed(spark, dataset, tmp_path):
 
 
 def assert_holds(warehouse, spec, dataset, sql):
+    assert_equals_sql(warehouse.table(spec).read(), dataset, sql)
+
+
+def assert_equals_sql(result, dataset, sql):
     with duckdb_over(dataset) as connection:
         expected = connection.sql(sql)
         assert expected.fetchall()
-        assert_same_rows(warehouse.table(spec).read().select(*expected.columns), expected.fetchall())
+        assert_same_rows(result.select(*expected.columns), expected.fetchall())
+
+
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Add rows to a table's folder, and return the stream of that folder."""
+
+    def add(name, arrivals):
+        arrivals.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"), mode="append")
+        return stream_table(spark, str(tmp_path), name)
+
+    return add
+
+
+@pytest.fixture
+def correct(spark, arrive):
+    return lambda *values: arrive("attempt_corrections", local_frame(spark, [values], ATTEMPT_CORRECTIONS))
 
 
 @pytest.mark.parametrize(
     ("start", "source", "target", "sql"),
     [
         (live_marts.start_type_metrics, "raw_stats", live_marts.TYPE_METRICS, streams.STREAM_TYPE_METRICS_SQL),
-        (live_marts.start_stuck_learners, "raw_stats", live_marts.STUCK_LEARNERS, streams.STREAM_STUCK_LEARNERS_SQL),
         (sessions.start_study_sessions, "raw_stats", sessions.STUDY_SESSIONS, streams.STREAM_STUDY_SESSIONS_SQL),
         (feeds.start_attempt_dedupe, "staged_attempts", feeds.UNIQUE_ATTEMPTS, streams.STREAM_DEDUPE_ATTEMPTS_SQL),
     ],
-    ids=["type_metrics", "stuck_learners", "study_sessions", "attempt_dedupe"],
+    ids=["type_metrics", "study_sessions", "attempt_dedupe"],
 )
 def test_stream_ends_like_a_batch_over_all_rows(feed, dataset, start, source, target, sql):
     assert_holds(feed(start, source, target), target, dataset, sql)
@@ -102,22 +137,75 @@ def test_hourly_figures_and_their_side_table(feed, dataset):
     assert_holds(warehouse, live_marts.ATTEMPTS_OUTSIDE_WEEK, dataset, outside)
 
 
+def test_stuck_learners_end_like_a_batch_over_all_rows(feed, dataset):
+    with mock.patch.object(change_log, "BATCHES_PER_COMPACTION", 1):
+        warehouse = feed(live_marts.start_stuck_learners, "raw_stats", live_marts.STUCK_LEARNERS.spec)
+    assert_equals_sql(live_marts.STUCK_LEARNERS.read(warehouse), dataset, streams.STREAM_STUCK_LEARNERS_SQL)
+
+
+def test_a_batch_leaves_the_files_of_stuck_learners_in_place_until_they_are_compacted(spark, warehouse, arrive):
+    def listed_after(*attempts):
+        drain(live_marts.start_stuck_learners(warehouse, arrive("raw_stats", raw_frame(spark, attempts))))
+        return sorted(row.lti_user_id for row in live_marts.STUCK_LEARNERS.read(warehouse).collect())
+
+    assert listed_after(*[attempt(user, correct=False) for user in "abc"] * 3) == ["a", "b", "c"]
+    log = warehouse.table(live_marts.STUCK_LEARNERS.spec)
+    first_files = data_files(log, 0)
+    assert listed_after(attempt("a")) == ["b", "c"] and data_files(log, 0) == first_files
+    with mock.patch.object(change_log, "BATCHES_PER_COMPACTION", 2):
+        assert listed_after(attempt("b")) == ["c"] and log.partitions_of(log.read()) == {1, 2}
+
+
 def test_older_corrections_never_overwrite_newer_ones(spark, feed, dataset):
-    target = feeds.CORRECTED_RAW_STATS
-    warehouse = feed(feeds.start_correction_merge, "attempt_corrections", target, sandbox(spark, str(dataset), target))
-    assert_holds(warehouse, target, dataset, streams.STREAM_MERGE_CORRECTIONS_SQL)
+    stored = sandbox(spark, str(dataset), RAW_STATS)
+    warehouse = feed(corrections.start_correction_merge, "attempt_corrections", RAW_STATS, stored)
+    assert_equals_sql(corrections.corrected_attempts(warehouse), dataset, streams.STREAM_MERGE_CORRECTIONS_SQL)
+    assert_holds(warehouse, RAW_STATS, dataset, MERGE_CORRECTIONS_SQL)
 
 
-def test_a_move_that_stopped_before_its_old_week_was_cleared_ends_as_one_row(spark, warehouse, tmp_path):
-    raw = warehouse.table(feeds.CORRECTED_RAW_STATS)
-    raw.append(local_frame(spark, [(1, 7, *attempt(week=WEEK_1))], ATTEMPT_CORRECTIONS))
-    move = local_frame(spark, [(2, 7, *attempt(week=WEEK_2))], ATTEMPT_CORRECTIONS)
-    move.write.parquet(str(tmp_path / "attempt_corrections.parquet"))
-    corrections = stream_table(spark, str(tmp_path), "attempt_corrections")
+def test_a_move_that_stopped_ends_as_one_row(spark, warehouse, correct):
+    raw = warehouse.table(RAW_STATS)
+    raw.append(raw_frame(spark, [attempt(week=WEEK_1)], first_id=7))
+    move = correct(2, 7, *attempt(week=WEEK_2))
     with mock.patch.object(Table, "delete_partitions", side_effect=SystemError), pytest.raises(StreamingQueryException):
-        drain(feeds.start_correction_merge(warehouse, corrections))
-    drain(feeds.start_correction_merge(warehouse, corrections))
-    assert rows(raw.read()) == [(7, *attempt(week=WEEK_2), 2)]
+        drain(corrections.start_correction_merge(warehouse, move))
+    with stopping_after_a_write_to(RAW_STATS):
+        drain(corrections.start_correction_merge(warehouse, move))
+    assert rows(raw.read()) == [(7, *attempt(week=WEEK_1))]
+    drain(corrections.start_correction_merge(warehouse, move))
+    assert rows(corrections.corrected_attempts(warehouse)) == [(7, *attempt(week=WEEK_2), 2)]
+
+
+def test_a_correction_stays_in_force_through_batch_jobs(spark, warehouse, correct):
+    raw = warehouse.table(RAW_STATS)
+    load_week(raw, fetch_log(spark, (WEEK_2, 200, [record(), record("bo", kind="run")])), WEEK_2)
+    corrected_id = raw.read().where("lti_user_id = 'ann'").first().id
+    drain(corrections.start_correction_merge(warehouse, correct(9, corrected_id, *attempt("nine"))))
+    maintenance.clear_ungraded_flags(raw, WEEK_1)
+    drain(corrections.start_correction_merge(warehouse, correct(3, corrected_id, *attempt("three"))))
+    maintenance.merge_corrections(warehouse, local_frame(spark, [(5, corrected_id, *attempt())], ATTEMPT_CORRECTIONS))
+    build_marts(warehouse, WEEK_2)
+    assert rows(warehouse.table(AGG_USER_ATTEMPTS).read()) == [(WEEK_2, "bo", 1), (WEEK_2, "nine", 1)]
+
+
+def test_between_merges_a_running_stream_shows_corrections_without_rewriting_a_week(warehouse, correct):
+    raw, feed = warehouse.table(RAW_STATS), correct(1, 7, *attempt("first"))
+    with running(corrections.start_correction_merge(warehouse, feed, {"processingTime": "1 second"})):
+        merged_files = data_files(raw, WEEK_2)
+        correct(2, 7, *attempt("second"))
+    assert data_files(raw, WEEK_2) == merged_files
+    assert rows(corrections.corrected_attempts(warehouse)) == [(7, *attempt("second"), 2)]
+    corrections.merge_pending_corrections(warehouse)
+    assert rows(raw.read()) == [(7, *attempt("second"))]
+
+
+def test_a_delivery_that_turns_bad_when_it_lands_again_gives_way_to_the_one_before(spark, warehouse, tmp_path):
+    for number, user in [(1, "first"), (2, "second"), (2, "x" * 300)]:
+        delivery = local_frame(spark, [(1, WEEK_2, number, user, None, number - 1.0, "run", None)], STAGED_ATTEMPTS)
+        deliveries.land_deliveries(delivery, str(tmp_path / "landed"))
+        drain(deliveries.start_incremental_refresh(warehouse, str(tmp_path / "landed"), NOON))
+    assert rows(warehouse.table(RAW_STATS).read().select("lti_user_id")) == [("first",)]
+    assert rows(warehouse.table(AGG_STATS).read()) == [(WEEK_2, 1, 0.0, NOON)]
 
 
 def test_each_chunk_is_landed_or_quarantined_exactly_once(spark, feed, dataset):

@@ -2,16 +2,18 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import WEEK_1, WEEK_2, WEEK_3, data_files, local_path, reopen, rows
-from weekmart.operators import changes
+from weekmart.operators import changes, row_changes
 from weekmart.operators.constraints import ConstraintError
+from weekmart.operators.row_changes import Delete, Update, change_rows
 from weekmart.operators.sizing import BROADCAST_BYTES_SETTING
-from weekmart.operators.tables import TableSpec
+from weekmart.operators.tables import Table, TableSpec
 from weekmart.scratch import scratch_path
 from weekmart.session import local_frame, temporary_settings
 from weekmart.warehouse import Warehouse
@@ -153,6 +155,14 @@ def test_upsert_can_swap_whole_partitions(notes, either_join):
     assert rows(notes.read()) == swapped
 
 
+@pytest.mark.parametrize("failing_step", ["delete_partitions", "overwrite_partitions"])
+def test_a_failed_upsert_that_would_empty_a_partition_changes_nothing(warehouse, notes, failing_step):
+    with mock.patch.object(Table, failing_step, side_effect=SystemError), pytest.raises(SystemError):
+        changes.upsert(notes, batch(notes, (WEEK_2, 1, "x")))
+    assert rows(notes.read()) == rows(reopen(warehouse).table(NOTES).read()) == STORED
+    assert not list(local_path(notes.location).glob(".undo-*"))
+
+
 def test_upsert_refuses_a_repeated_key(notes):
     with pytest.raises(ConstraintError):
         changes.upsert(notes, batch(notes, (WEEK_1, 1, "x"), (WEEK_2, 1, "y")))
@@ -161,7 +171,7 @@ def test_upsert_refuses_a_repeated_key(notes):
 
 def test_update_changes_matching_rows_only(notes):
     untouched = data_files(notes, WEEK_1)
-    changes.update_where(notes, F.col("text") > "a", {"text": F.upper("text")})
+    row_changes.update_where(notes, F.col("text") > "a", {"text": F.upper("text")})
     assert rows(notes.read()) == [(WEEK_1, 1, "a"), (WEEK_2, 2, "B"), (WEEK_2, 3, None)]
     assert data_files(notes, WEEK_1) == untouched
 
@@ -171,15 +181,49 @@ def test_update_changes_matching_rows_only(notes):
 )
 def test_update_refuses_what_would_break_the_table(notes, column, value):
     with pytest.raises(ConstraintError):
-        changes.update_where(notes, F.lit(True), {column: F.expr(value)})
+        row_changes.update_where(notes, F.lit(True), {column: F.expr(value)})
     assert rows(notes.read()) == STORED
 
 
 def test_delete_keeps_rows_whose_condition_is_null(warehouse, notes):
-    changes.delete_where(notes, F.col("text") < "z")
+    row_changes.delete_where(notes, F.col("text") < "z")
     assert rows(reopen(warehouse).table(NOTES).read()) == [(WEEK_2, 3, None)]
 
 
+def test_each_change_sees_those_before_it_and_moves_may_empty_a_partition(warehouse, notes):
+    move = Update(F.col("id") == 1, {"week": F.lit(WEEK_3), "id": F.col("id") + 1, "text": F.col("id")})
+    unreached = Update(F.col("text") == "b", {"text": F.raise_error("a deleted row was updated")})
+    change_rows(notes, [Delete(F.col("id") == 2), move, unreached, Delete(F.col("week") == WEEK_1)])
+    assert rows(reopen(warehouse).table(NOTES).read()) == [(WEEK_2, 3, None), (WEEK_3, 2, "1")]
+
+
+@pytest.mark.parametrize(
+    ("column", "value"), [("id", 3), ("id", None), ("week", None), ("text", "long"), ("colour", 1)]
+)
+def test_a_refused_update_also_undoes_the_delete_before_it(notes, column, value):
+    with pytest.raises(ConstraintError):
+        change_rows(notes, [Delete(F.col("id") == 2), Update(F.col("id") == 1, {column: F.lit(value)})])
+    assert rows(notes.read()) == STORED
+
+
+def test_new_ids_go_into_a_gap_when_there_is_no_room_above(spark, notes):
+    notes.append(batch(notes, (WEEK_1, 2**63 - 1, "top"), (WEEK_1, -(2**63), "low")))
+    changes.append_by_name(notes, local_frame(spark, [(WEEK_3,)] * 3, "week date"))
+    assert notes.read().select("id").dropna().distinct().count() == 8
+
+
+def test_an_append_gives_the_session_back_as_it_was(spark, notes):
+    assert spark.conf.get("mapreduce.job.application.attempt.id", None) is None
+
+
+def test_a_failed_save_keeps_the_last_result(spark, warehouse):
+    warehouse.save("numbers", spark.range(5))
+    warehouse.save("numbers", spark.range(2))
+    with pytest.raises(PySparkException):
+        warehouse.save("numbers", spark.range(2).selectExpr("1 / id AS id"))
+    assert rows(warehouse.sql("TABLE numbers", WEEK_1)) == [(0,), (1,)]
+
+
 def test_insert_missing_treats_nulls_as_equal(notes):
     changes.insert_missing(notes, batch(notes, *STORED, (WEEK_3, 4, None), (WEEK_3, 4, None)))
     assert rows(notes.read()) == [*STORED, (WEEK_3, 4, None)]
@@ -227,7 +271,7 @@ def test_any_run_of_changes_ends_like_the_same_changes_to_a_dict(spark, warehous
                 changes.delete_matching(notes, local_frame(spark, zip(ids), "id bigint"))
                 expected = {number: row for number, row in expected.items() if number not in ids}
             case "update":
-                changes.update_where(notes, F.col("id").isin(ids), {"text": F.lit(text)})
+                row_changes.update_where(notes, F.col("id").isin(ids), {"text": F.lit(text)})
                 expected |= {number: (*row[:2], text) for number, row in expected.items() if number in ids}
         assert rows(notes.read()) == rows(expected.values())
     assert rows(reopen(warehouse).table(NOTES).read()) == rows(expected.values())

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.functions.flags import flag_from_number, is_correct
 from weekmart.schemas import RAW_STATS
-from weekmart.sources.staged import as_attempts
+from weekmart.sources.staged import as_attempts, deliveries_in_force, judge_deliveries, newest_deliveries, records_of
 
 # All that the raw table says about an attempt, apart from its id.
 ATTEMPT_VALUES = tuple(name for name in RAW_STATS.columns if name != "id")
@@ -15,8 +15,8 @@ ATTEMPT_VALUES = tuple(name for name in RAW_STATS.columns if name != "id")
 
 def redelivery_diff(staged: DataFrame, raw: DataFrame) -> DataFrame:
     """The attempts that each week's newest delivery would add, withdraw or regrade if it were loaded."""
-    newest = _newest_deliveries(staged)
-    delivered = as_attempts(_records_of(staged, newest))
+    newest = newest_deliveries(staged)
+    delivered = as_attempts(records_of(staged, newest))
     stored = raw.where(F.col("upload_period").isin([week for week, _ in newest]))
 
     # Counting both sides in one aggregation treats nulls as equal and multiplies no repeats.
@@ -39,12 +39,14 @@ def redelivery_diff(staged: DataFrame, raw: DataFrame) -> DataFrame:
 def ungraded_bias(staged: DataFrame) -> DataFrame:
     """How far loading ungraded attempts as correct lifts each week's and type's correct share.
 
-    Once loaded, an ungraded attempt looks like a correct one, so only deliveries can show this. Each
-    week's newest is taken. ``graded_ratio`` and ``bias`` are null where nothing was graded.
+    Once loaded, an ungraded attempt looks like a correct one, so only deliveries can show this. Those
+    that load are taken: each week's newest without a bad record. ``graded_ratio`` and ``bias`` are null
+    where nothing was graded.
     """
+    loaded = deliveries_in_force(judge_deliveries(staged).collect())
     grade = flag_from_number(F.col("is_correct"), null_as=None)
     return (
-        _records_of(staged, _newest_deliveries(staged))
+        records_of(staged, loaded)
         .groupBy(F.col("week_start").alias("upload_period"), "attempt_type")
         .agg(
             F.count("*").alias("attempts"),
@@ -109,17 +111,3 @@ def correction_impact(winners: DataFrame, raw: DataFrame) -> DataFrame:
             F.sum(F.when(is_correct(), F.col("sign")).otherwise(0)).alias("correct_change"),
         )
     )
-
-
-def _newest_deliveries(staged: DataFrame) -> list[Row]:
-    """Each delivered week with its highest delivery number."""
-    return staged.groupBy("week_start").agg(F.max("delivery_no")).collect()
-
-
-def _records_of(staged: DataFrame, deliveries: list[Row]) -> DataFrame:
-    """The records of some deliveries. Unlike a join, the filter lets Spark skip the files of the others."""
-    is_wanted = F.lit(False)
-    for number in {number for _, number in deliveries}:
-        weeks = [week for week, its_number in deliveries if its_number == number]
-        is_wanted |= (F.col("delivery_no") == number) & F.col("week_start").isin(weeks)
-    return staged.where(is_wanted)

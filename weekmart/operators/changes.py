@@ -1,7 +1,6 @@
-"""Inserts, upserts, updates and deletes on stored tables.
+"""Inserts, upserts and deletes by key on stored tables.
 
-Only partitions that hold an affected row are rewritten, all in one job. A partition that is left with
-no rows is cleared just afterwards; if the application stops in between, a rerun finishes the change.
+Only partitions that hold an affected row are rewritten, and a change that fails leaves the table as it was.
 
 A batch is stored before it is checked, so the rows that passed the check are the rows that are written.
 """
@@ -9,16 +8,19 @@ A batch is stored before it is checked, so the rows that passed the check are th
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.operators.constraints import ConstraintError, faults_by_partition, require_fit
+from weekmart.operators.key_filter import KeyFilter
+from weekmart.operators.savepoints import Savepoint
 from weekmart.operators.serial_ids import with_serial_ids
 from weekmart.operators.sizing import fits_broadcast
 from weekmart.operators.tables import Table
-from weekmart.scratch import temporary_table
+from weekmart.scratch import Workspace, temporary_table
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ def append_by_name(table: Table, batch: DataFrame) -> None:
             table.append(with_serial_ids(table, rows))
         else:
             require_fit(rows, spec)
-            _require_new_keys(table, rows)
+            require_unique_keys(table, rows)
             table.append(rows)
 
 
@@ -101,37 +103,41 @@ def upsert(table: Table, rows: DataFrame) -> None:
     Values are stored as they are. A key that is null or repeated in ``rows`` refuses the whole batch.
     """
     with temporary_table(table.spec.cast(rows), "upsert") as stored:
-        require_fit(stored, replace(table.spec, max_lengths={}))
-        replace_matching(table, stored.select(*table.spec.key), stored)
+        upsert_stored(table, stored)
+
+
+def upsert_stored(table: Table, stored: DataFrame) -> None:
+    """Like ``upsert``, for rows that already lie in a table of their own."""
+    require_fit(stored, replace(table.spec, max_lengths={}))
+    replace_matching(table, stored.select(*table.spec.key), stored)
 
 
 def replace_matching(table: Table, keys: DataFrame, replacements: DataFrame) -> None:
     """Delete the rows that equal a row of ``keys`` in its columns, and add ``replacements``.
 
-    Keys that measure small enough are broadcast, and the stored rows pass from file to file without a
-    shuffle. Larger ones are joined by shuffling, where Spark splits a hot key's rows. Both inputs are read
-    more than once, so pass stored rows.
+    Stored rows that match no key pass from file to file without a shuffle. Keys that measure small enough are
+    broadcast. Of larger ones only a ``KeyFilter`` is, and the rows that pass it are joined by shuffling, where
+    Spark splits a hot key's rows. Both inputs are read more than once, so pass stored rows.
     """
-    table.require_whole()
     spec = table.spec
     replacements = spec.cast(replacements)
     if table.is_new():
         table.overwrite_partitions(spec.regroup(replacements))
         return
 
-    candidates = _candidates(table, keys)
-    is_broadcast = fits_broadcast(keys)
-    keys = F.broadcast(keys) if is_broadcast else keys
-    gaining = table.partitions_of(replacements)
-    losing = _rows_left_by_partition(candidates, keys, spec.partition_by)
-    emptied = {partition for partition, rows_left in losing.items() if not rows_left}
-    if rewritten := gaining | (losing.keys() - emptied):
-        kept = _join_keys(table.read(rewritten - emptied), keys, "left_anti")
-        if is_broadcast:
-            table.overwrite_partitions(kept.union(spec.regroup(replacements)))
-        else:
-            table.overwrite_partitions(spec.regroup(kept.union(replacements)))
-    table.delete_partitions(emptied - gaining)
+    keys = keys.select(*(F.col(name).cast(spec.columns[name]) for name in keys.columns))
+    candidates, gaining = _candidates(table, keys), table.partitions_of(replacements)
+    with Workspace(table.spark) as work:
+        key_filter = None if fits_broadcast(keys) else KeyFilter(keys, work)
+        losing = _rows_left_by_partition(*_look_up(candidates, keys, key_filter), spec.partition_by)
+        emptied = {partition for partition, rows_left in losing.items() if not rows_left}
+        written = gaining | (losing.keys() - emptied)
+        in_place, shuffled = (
+            spec.cast(rows.where(F.col("_matched").isNull()))
+            for rows in _look_up(table.read(written - emptied), keys, key_filter)
+        )
+        rows = in_place.union(spec.regroup(shuffled.union(replacements)))
+        rewrite_partitions(table, rows, written, cleared=emptied - gaining)
 
 
 def delete_matching(table: Table, keys: DataFrame) -> None:
@@ -139,44 +145,40 @@ def delete_matching(table: Table, keys: DataFrame) -> None:
     replace_matching(table, keys, table.read([]))
 
 
-def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:
-    """Set columns of the rows that meet ``condition``. Every expression sees the row's old values."""
-    table.require_whole()
-    spec = table.spec
-    if refused := assignments.keys() - (spec.columns.keys() - {spec.partition_by, *spec.key}):
-        raise ConstraintError(f"{sorted(refused)} of {spec.name} cannot be updated in place; use upsert")
-    values = {name: value.cast(spec.columns[name]) for name, value in assignments.items()}
-    limits = {name: limit for name, limit in spec.max_lengths.items() if name in values}
-    changed = table.read().where(condition).withColumns(values)
-    if touched := require_fit(changed, replace(spec, key=(), max_lengths=limits)):
-        updated = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-        table.overwrite_partitions(table.read(touched).withColumns(updated))
-
-
-def delete_where(table: Table, condition: Column) -> None:
-    """Delete the rows that meet ``condition``."""
-    table.require_whole()
-    touched = table.partitions_of(table.read().where(condition))
-    kept = table.read(touched).where(~condition.eqNullSafe(True))
-    surviving = table.partitions_of(kept)
-    if surviving:
-        table.overwrite_partitions(kept)
-    table.delete_partitions(touched - surviving)
-
-
-def _require_new_keys(table: Table, rows: DataFrame) -> None:
+def rewrite_partitions(table: Table, rows: DataFrame, written: set, cleared: set) -> None:
+    """Make ``rows`` the content of the ``written`` partitions and empty the ``cleared`` ones, all or nothing.
+
+    An overwrite cannot empty a partition, so those go first, behind a savepoint. ``rows`` must not read them.
+    """
+    with Savepoint(table, watched=written | cleared, at_risk=cleared) if cleared else nullcontext():
+        table.delete_partitions(cleared)
+        if written:
+            table.overwrite_partitions(rows)
+
+
+def require_unique_keys(table: Table, rows: DataFrame, *, are_stored: bool = False) -> None:
+    """Raise ``ConstraintError`` if a row of the table, other than ``rows`` themselves, has one of their keys."""
     if not table.spec.key or table.is_new():
         return
     keys = rows.select(*table.spec.key)
-    if not _join_keys(_candidates(table, keys), keys, "left_semi").isEmpty():
+    if _join_keys(_candidates(table, keys), keys, "left_semi").count() > (keys.count() if are_stored else 0):
         raise ConstraintError(f"{table.spec.name} refuses the batch: some of its keys are already stored")
 
 
-def _rows_left_by_partition(stored: DataFrame, keys: DataFrame, partition_by: str) -> dict[object, int]:
+def _look_up(stored: DataFrame, keys: DataFrame, key_filter: KeyFilter | None) -> tuple[DataFrame, DataFrame]:
+    """The stored rows with ``_matched`` as in ``_join_keys``: those that stay in their tasks, and those shuffled."""
+    if key_filter is None:
+        in_place = _join_keys(stored, F.broadcast(keys), "left")
+        return in_place, in_place.limit(0)
+    may_match, others = key_filter.split(stored)
+    return others.withColumn("_matched", F.lit(None).cast("boolean")), _join_keys(may_match, keys, "left")
+
+
+def _rows_left_by_partition(in_place: DataFrame, shuffled: DataFrame, partition_by: str) -> dict[object, int]:
     """For each partition in which a row matches a key, its rows that match none. Reads only key columns."""
     is_matched = F.col("_matched").isNotNull()
     partitions = (
-        _join_keys(stored, keys, "left")
+        in_place.unionByName(shuffled, allowMissingColumns=True)
         .groupBy(partition_by)
         .agg(F.bool_or(is_matched).alias("has_match"), F.count_if(~is_matched))
     )

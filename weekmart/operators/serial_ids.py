@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,20 +13,41 @@ from weekmart.session import temporary_settings
 # With these, Spark answers MAX from Parquet footers instead of reading the column.
 _FOOTER_AGGREGATES = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
+_END_OF_IDS = 1 << 63
+
+# Every task numbers within 2^33 ids of its own, so this is room for a million tasks.
+_AMPLE_IDS = 1 << 53
+
 
 def with_serial_ids(table: Table, rows: DataFrame) -> DataFrame:
-    """Number ``rows`` above every stored id. The ids are unique but have gaps.
+    """Number ``rows`` above every stored id or, if no room is left there, in the widest gap between them.
 
-    Each task numbers within a range of its own. Write the result without shuffling it, so that a retried
-    task replaces exactly the ids that it handed out before.
+    The ids are unique but have gaps. Write the result without shuffling it, so that a retried task replaces
+    exactly the ids that it handed out before.
     """
-    return rows.withColumn(table.spec.serial, F.monotonically_increasing_id() + _greatest_id(table) + 1)
+    free = range(_greatest_id(table) + 1, _END_OF_IDS)
+    if free.stop - free.start < _AMPLE_IDS:
+        free = _widest_gap(table)
+    number = F.col(table.spec.serial)
+    fits = number < min(free.stop - free.start, _END_OF_IDS - 1)
+    serial = F.when(fits, number + free.start).otherwise(F.raise_error(f"{table.spec.name} has no free ids left"))
+    return rows.withColumn(table.spec.serial, F.monotonically_increasing_id()).withColumn(table.spec.serial, serial)
 
 
 def _greatest_id(table: Table) -> int:
     spark, spec = table.spark, table.spec
+    table.require_whole()
     if table.is_new():
         return 0
     with temporary_settings(spark, _FOOTER_AGGREGATES):
         (greatest,) = spark.read.schema(spec.schema).parquet(table.location).agg(F.max(spec.serial)).first()
     return greatest or 0
+
+
+def _widest_gap(table: Table) -> range:
+    """Looks between the ids that differ in their 16 highest bits, so at most 65,536 rows are collected."""
+    serial = table.spec.serial
+    blocks = table.read().dropna(subset=serial).groupBy(F.shiftright(serial, 48)).agg(F.min(serial), F.max(serial))
+    taken = [(None, -_END_OF_IDS), *sorted(block[1:] for block in blocks.collect()), (_END_OF_IDS, None)]
+    gaps = (range(below + 1, above) for (_, below), (above, _) in pairwise(taken))
+    return max(gaps, key=lambda gap: gap.stop - gap.start)

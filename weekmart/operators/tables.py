@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 import secrets
+import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -17,13 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekmart.paths import holds_only, make_folder, matching_entries, path_exists, qualified_path
+from weekmart.session import temporary_settings
 
 # What Spark leaves in a table's folder beside the partitions.
 _BOOKKEEPING_FILES = "{_SUCCESS,_temporary,.*}"
 
 
 class InterruptedSwap(RuntimeError):
-    """An application died while it was moving an overwrite's finished files into a table."""
+    """Another application is in the middle of changing a table, or has died there."""
+
+
+def require_whole(spark: SparkSession, location: str) -> None:
+    """Raise ``InterruptedSwap`` if the table in a folder may be half changed, so that nothing builds on it."""
+    for folder in matching_entries(spark, location, "{.spark-staging-*,.undo-*}"):
+        if _own_undo_prefix(spark) not in folder and path_exists(spark, f"{folder}/_SUCCESS"):
+            raise InterruptedSwap(
+                f"{location} is half changed. Unless its writer is still running, put the partitions that are "
+                f"left in {folder} in place of the table's, remove that folder and run the stopped job again"
+            )
+
+
+def _own_undo_prefix(spark: SparkSession) -> str:
+    return f".undo-{spark.sparkContext.applicationId}-"
 
 
 def require_plain_name(name: str) -> str:
@@ -99,7 +115,8 @@ class Table:
         return table
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those of some partitions, with the columns in declared order."""
+        """All rows, or those of some partitions, with the columns in declared order. The table must be whole."""
+        self.require_whole()
         rows = self.spark.table(self.name).select(*self.spec.columns)
         return rows if partitions is None else rows.where(F.col(self.spec.partition_by).isin(*partitions))
 
@@ -112,13 +129,12 @@ class Table:
         return holds_only(self.spark, self.location, _BOOKKEEPING_FILES)
 
     def require_whole(self) -> None:
-        """Raise ``InterruptedSwap`` if a partition may be missing, so that no rewrite builds on the gap."""
-        for staging in matching_entries(self.spark, self.location, ".spark-staging-*"):
-            if path_exists(self.spark, f"{staging}/_SUCCESS"):
-                raise InterruptedSwap(
-                    f"{self.name} is half overwritten: put the partitions that are left in {staging} in place "
-                    "of the table's, then remove that folder"
-                )
+        """Raise ``InterruptedSwap`` if the table may be half changed."""
+        require_whole(self.spark, self.location)
+
+    def new_undo_path(self) -> str:
+        """An unused hidden path. Once rows are written there, only this application takes the table as whole."""
+        return f"{self.location}/{_own_undo_prefix(self.spark)}{uuid.uuid4().hex}"
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, all or nothing. No rows, no change.
@@ -131,8 +147,9 @@ class Table:
         """Add rows as they are. ``changes.append_by_name`` is the form that checks them."""
         # Appends stage their files in a folder named by this setting. Under its default, they would also
         # commit whatever an application that was killed during an append has left there.
-        rows.sparkSession.conf.set("mapreduce.job.application.attempt.id", str(secrets.randbits(31)))
-        self._write(rows, overwrite=False)
+        own_staging = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        with temporary_settings(rows.sparkSession, own_staging):
+            self._write(rows, overwrite=False)
 
     def delete_partitions(self, partitions: Collection) -> None:
         """Delete all rows of some partitions. A partition without rows is no error.
@@ -147,10 +164,10 @@ class Table:
 
     def compact(self, partitions: Collection | None = None) -> None:
         """Rewrite some or all partitions as few, large files. Appends and streams leave many small ones."""
-        self.require_whole()
         self.overwrite_partitions(self.spec.regroup(self.read(partitions)))
 
     def _write(self, rows: DataFrame, *, overwrite: bool) -> None:
+        self.require_whole()
         self.spec.cast(rows).select(*self.spec.stored_order).write.insertInto(self.name, overwrite=overwrite)
         # A streaming batch writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)

@@ -41,6 +41,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path where nothing is yet."""
+    file_system, hadoop_source = resolve(spark, source)
+    if not file_system.rename(hadoop_source, resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that this run has made. Never pass a path that came from outside."""
+    file_system, hadoop_path = resolve(spark, own_path)
+    file_system.delete(hadoop_path, True)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -17,7 +17,7 @@ from weekmart.operators.serial_ids import with_serial_ids
 from weekmart.operators.tables import Table
 from weekmart.plans.summary import summarize_weeks
 from weekmart.schemas import AGG_STATS, RAW_STATS
-from weekmart.scratch import materialize
+from weekmart.scratch import materialize, temporary_table
 from weekmart.session import local_frame
 from weekmart.sources.payloads import FETCH_ORDER, FetchLog, audit_fetches, only_records, typed_records, unpack_chunks
 from weekmart.warehouse import Warehouse
@@ -82,12 +82,13 @@ def load_week(raw: Table, log: FetchLog, ds: date, *, null_as: bool | None = Tru
     ``FetchRefused``. Ungraded attempts load as ``null_as``.
     """
     answer = log.only(latest_fetch_id(log, ds))
-    (audit,) = audit_fetches(answer).collect()
-    if not audit.sound:
-        raise FetchRefused(describe_faults(audit))
-    load = Load.from_audit(audit)
-    if load.records:
-        replace_weeks(raw, _attempts(answer, [load], null_as))
+    with temporary_table(unpack_chunks(answer.payloads), "records") as unpacked:
+        (audit,) = audit_fetches(answer, unpacked).collect()
+        if not audit.sound:
+            raise FetchRefused(describe_faults(audit))
+        load = Load.from_audit(audit)
+        if load.records:
+            replace_weeks(raw, _attempts(unpacked, [load], null_as))
     logger.info("loaded %d records of fetch %d into week %s", load.records, load.fetch_id, load.upload_period)
     return load
 
@@ -97,22 +98,24 @@ def backfill_weeks(
 ) -> Backfill:
     """Load every week in the log from its newest loadable answer, in one write, and summarise all weeks."""
     raw = warehouse.table(RAW_STATS)
-    audits = materialize(audit_fetches(log), "audit")
-    loads, refused = _newest_loads(audits), audits.where(~F.col("sound"))
-    for audit in refused.toLocalIterator():
-        logger.warning("refused: %s", describe_faults(audit))
-    if loads:
-        replace_weeks(raw, _attempts(log, loads, null_as))
+    with temporary_table(unpack_chunks(log.payloads), "records") as unpacked:
+        audits = materialize(audit_fetches(log, unpacked), "audit")
+        loads, refused = _newest_loads(audits), audits.where(~F.col("sound"))
+        for audit in refused.toLocalIterator():
+            logger.warning("refused: %s", describe_faults(audit))
+        if loads:
+            replace_weeks(raw, _attempts(unpacked, loads, null_as))
     summarize_weeks(raw.read(), warehouse.table(AGG_STATS), clock)
     return Backfill(loads, refused)
 
 
 def weeks_to_reload(raw: DataFrame, log: FetchLog, *, null_as: bool | None = True) -> DataFrame:
     """A dry run of ``backfill_weeks``: each week that it would load, from which fetch, and to what effect."""
-    loads = _newest_loads(audit_fetches(log))
+    unpacked = materialize(unpack_chunks(log.payloads), "records")
+    loads = _newest_loads(audit_fetches(log, unpacked))
     stored = raw.where(F.col("upload_period").isin([load.upload_period for load in loads]))
     sources = loads_frame(raw.sparkSession, loads).select("upload_period", "fetch_id")
-    return sources.join(reload_effect(_attempts(log, loads, null_as), stored), "upload_period")
+    return sources.join(reload_effect(_attempts(unpacked, loads, null_as), stored), "upload_period")
 
 
 def loads_frame(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
@@ -127,8 +130,7 @@ def _newest_loads(audits: DataFrame) -> list[Load]:
     return [Load.from_audit(audit) for audit in latest_per_key(loadable, ["week"], FETCH_ORDER).collect()]
 
 
-def _attempts(log: FetchLog, loads: Sequence[Load], null_as: bool | None) -> DataFrame:
+def _attempts(unpacked: DataFrame, loads: Sequence[Load], null_as: bool | None) -> DataFrame:
     """The records of some answers, one per week at most, as rows for the raw table."""
-    records = unpack_chunks(log.only(*(load.fetch_id for load in loads)).payloads)
-    weeks = loads_frame(records.sparkSession, loads)
-    return typed_records(only_records(records).join(F.broadcast(weeks), "fetch_id"), null_as)
+    weeks = loads_frame(unpacked.sparkSession, loads)
+    return typed_records(only_records(unpacked).join(F.broadcast(weeks), "fetch_id"), null_as)

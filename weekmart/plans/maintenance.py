@@ -1,4 +1,4 @@
-"""Looking after stored attempts: corrections, repairs, retention and erasure."""
+"""Looking after stored attempts: corrections, repairs, compaction, retention and erasure."""
 
 from __future__ import annotations
 
@@ -8,17 +8,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekmart.operators import changes
+from weekmart.operators import changes, row_changes
 from weekmart.operators.tables import Table, TableSpec
 from weekmart.plans.summary import summarize_weeks
 from weekmart.schemas import AGG_STATS, RAW_STATS
 from weekmart.scratch import materialize, temporary_table
-from weekmart.session import run_concurrently
+from weekmart.session import run_concurrently, temporary_settings
 from weekmart.warehouse import Warehouse
 
 # Weeks whose raw rows a job is changing and whose summary it has not refreshed yet.
 STALE_WEEKS = TableSpec("stale_weeks", {"upload_period": "date", "job": "string"}, partition_by="job")
 
+# Every correction that has been merged, by a batch job or a stream. An attempt's highest is in force.
+MERGED_CORRECTIONS = TableSpec(
+    "merged_corrections", {"id": "bigint", "correction_id": "bigint", "merged_on": "date"}, partition_by="merged_on"
+)
+
 # Attempts taken out of the raw table, as they were. Their ids may since have gone to newer rows.
 UNKEYED_ATTEMPTS = TableSpec("unkeyed_attempts", RAW_STATS.columns, partition_by="upload_period")
 
@@ -28,9 +33,32 @@ def newest_corrections(corrections: DataFrame) -> DataFrame:
     return changes.latest_per_key(corrections, ["id"], ["correction_id"])
 
 
-def merge_corrections(raw: Table, corrections: DataFrame) -> None:
-    """Upsert corrected attempts by id. A correction replaces the whole row and may move it to another week."""
-    changes.upsert(raw, newest_corrections(corrections))
+def corrections_in_force(warehouse: Warehouse) -> DataFrame:
+    """For each attempt that has been corrected, its ``id`` and the highest ``correction_id`` that was merged."""
+    return newest_corrections(warehouse.table(MERGED_CORRECTIONS).read().drop("merged_on"))
+
+
+def unmerged_corrections(merged: Table, corrections: DataFrame) -> DataFrame:
+    """Each attempt's newest correction, unless ``MERGED_CORRECTIONS`` already has that one or a newer one."""
+    known = merged.read().select(F.col("id").alias("merged_id"), F.col("correction_id").alias("merged"))
+    is_outdated = (F.col("id") == F.col("merged_id")) & (F.col("correction_id") <= F.col("merged"))
+    return newest_corrections(corrections if merged.is_new() else corrections.join(known, is_outdated, "left_anti"))
+
+
+def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
+    """Upsert corrected attempts by id, all or nothing. A correction replaces the whole row and may move it.
+
+    One that has been merged before, or is older than one that has, changes nothing.
+    """
+    raw, merged = warehouse.table(RAW_STATS), warehouse.table(MERGED_CORRECTIONS)
+    with temporary_table(unmerged_corrections(merged, corrections), "corrections", warehouse.spark) as winners:
+        _merge(raw, merged, winners)
+
+
+def _merge(raw: Table, merged: Table, winners: DataFrame) -> None:
+    """The corrections are noted last, so a rerun after a stop merges them again."""
+    changes.upsert_stored(raw, winners)
+    merged.append(winners.withColumn("merged_on", F.current_date()))
 
 
 def restate_corrected_weeks(
@@ -41,13 +69,13 @@ def restate_corrected_weeks(
     Once a row has moved, nothing shows which week it left. The weeks are therefore written down before
     the merge and struck off after the refresh, so a restart in between still refreshes all of them.
     """
-    raw, stale = warehouse.table(RAW_STATS), warehouse.table(STALE_WEEKS)
+    raw, merged, stale = map(warehouse.table, (RAW_STATS, MERGED_CORRECTIONS, STALE_WEEKS))
     job = "restate"
-    with temporary_table(RAW_STATS.cast(newest_corrections(corrections)), "corrections") as winners:
+    with temporary_table(unmerged_corrections(merged, corrections), "corrections") as winners:
         replaced = raw.read().join(winners, "id", "left_semi")
         touched = winners.select("upload_period").union(replaced.select("upload_period")).distinct()
         stale.append(touched.withColumn("job", F.lit(job)))
-        changes.replace_matching(raw, winners.select("id"), winners)
+        _merge(raw, merged, winners)
 
     weeks = raw.partitions_of(stale.read([job]))
     summarize_weeks(raw.read(weeks), warehouse.table(AGG_STATS), clock)
@@ -59,7 +87,7 @@ def clear_ungraded_flags(raw: Table, since: date) -> None:
     """From the week ``since`` on, spell every run 'run' and clear its flag: runs are never graded."""
     is_run = F.translate(F.trim("attempt_type"), "RUN", "run") == "run"
     assignments = {"attempt_type": F.lit("run"), "is_correct": F.lit(None)}
-    changes.update_where(raw, (F.col("upload_period") >= since) & is_run, assignments)
+    row_changes.update_where(raw, (F.col("upload_period") >= since) & is_run, assignments)
 
 
 def set_aside_unkeyed_attempts(warehouse: Warehouse) -> None:
@@ -71,7 +99,27 @@ def set_aside_unkeyed_attempts(warehouse: Warehouse) -> None:
     raw = warehouse.table(RAW_STATS)
     is_unkeyed = F.col("lti_user_id").isNull() | F.col("attempt_type").isNull()
     changes.insert_missing(warehouse.table(UNKEYED_ATTEMPTS), raw.read().where(is_unkeyed))
-    changes.delete_where(raw, is_unkeyed)
+    row_changes.delete_where(raw, is_unkeyed)
+
+
+def compact_small_files(table: Table, max_file_rows: int) -> set:
+    """Rewrite the partitions that have too many files or too large a one, all or nothing, and return them.
+
+    A partition may have one file for every ``max_file_rows / 2`` rows, rounded up. No row changes.
+    """
+    spec, rows = table.spec, table.read()
+    files = rows.groupBy(spec.partition_by, "_metadata.file_path").count()
+    allowed = F.ceil(2 * F.sum("count") / max_file_rows)
+    is_untidy = (F.count("*") > allowed) | (F.max("count") > max_file_rows)
+    partitions = files.groupBy(spec.partition_by).agg(allowed, is_untidy.alias("is_untidy"))
+    wanted_files = dict(partitions.where("is_untidy").drop("is_untidy").collect())
+    if wanted_files:
+        files_of = F.map_from_arrays(F.lit(list(wanted_files)), F.lit(list(wanted_files.values())))
+        file_no = F.pmod(F.xxhash64(*spec.key or spec.columns), files_of[F.col(spec.partition_by)])
+        dealt = table.read(wanted_files).repartition(sum(wanted_files.values()), spec.partition_by, file_no)
+        with temporary_settings(table.spark, {"spark.sql.files.maxRecordsPerFile": str(max_file_rows)}):
+            table.overwrite_partitions(dealt)
+    return set(wanted_files)
 
 
 def expire_periods(table: Table, keep_from: date) -> set[date]:

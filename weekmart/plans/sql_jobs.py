@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 
 from pyspark.errors import ParseException
 
+from weekmart.operators.changes import require_unique_keys
+from weekmart.operators.constraints import require_fit
 from weekmart.operators.readiness import Verdict, check_probes
+from weekmart.operators.savepoints import Savepoint
 from weekmart.sources.database import Database, bind_dates
 from weekmart.warehouse import Warehouse
 
@@ -19,8 +24,35 @@ def run_sql_job(warehouse: Warehouse, sql: str | Path, ds: date) -> None:
     """Run statements in order, from text or a ``.sql`` file, and stop at the first error.
 
     They may use the parameters of ``Warehouse.sql``. The script is parsed whole before any of it runs.
+
+    The rows that it stores in the warehouse's open tables must keep their keys and lengths, or it raises
+    ``ConstraintError``. A script that fails leaves all those tables as they were. For that, a table that it
+    may overwrite is copied first; one that it only reads or appends to is not. Tables that scripts create
+    themselves have no declaration, and are neither checked nor put back.
     """
     script = _script_text(sql)
+    with ExitStack() as undo:
+        savepoints = []
+        for name, table in list(warehouse.open_tables.items()):
+            may_overwrite = _may_follow("OVERWRITE|TRUNCATE", name, script)
+            if may_overwrite or _may_follow("INTO", name, script):
+                savepoint = Savepoint(table, watched=None, at_risk=None if may_overwrite else [])
+                savepoints.append((table, undo.enter_context(savepoint)))
+        _run_script(warehouse, script, ds)
+        for table, savepoint in savepoints:
+            added = savepoint.added_rows()
+            require_fit(added, table.spec)
+            require_unique_keys(table, added, are_stored=True)
+
+
+def _may_follow(keywords: str, table_name: str, script: str) -> bool:
+    """Whether a table may be the target of a keyword. Unless a plain name follows it, any table may be."""
+    targets = re.findall(rf"(?i)\b(?:{keywords})\b\s*(?:TABLE\b)?\s*(?:`?\w+`?\s*\.\s*)*`?(\w*)", script)
+    is_dynamic = re.search(r"(?i)\bIMMEDIATE\b", script) is not None
+    return is_dynamic or not {table_name.lower(), "identifier", ""}.isdisjoint(map(str.lower, targets))
+
+
+def _run_script(warehouse: Warehouse, script: str, ds: date) -> None:
     try:
         warehouse.sql(f"BEGIN\n{script}\nEND", ds)
     except ParseException as error:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekmart.analytics import audits, previews
 from weekmart.plans.maintenance import newest_corrections
-from weekmart.queries.common_sql import CONFORMED, CORRECT_SHARE, CORRECTED, RAW_VALUES
+from weekmart.queries.common_sql import BAD_COLUMNS, CONFORMED, CORRECT_SHARE, CORRECTED, RAW_VALUES
 from weekmart.queries.sandbox import sandbox
 from weekmart.sources.dataset import read_table
 
@@ -95,13 +95,14 @@ def ungraded_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return previews.ungraded_bias(read_table(spark, data_dir, "staged_attempts"))
 
 
-UNGRADED_BIAS_SQL = """
+UNGRADED_BIAS_SQL = f"""
+WITH accepted AS (FROM staged_attempts QUALIFY count({BAD_COLUMNS}) OVER (PARTITION BY week_start, delivery_no) = 0)
 SELECT week_start AS upload_period, attempt_type, count(*) AS attempts,
        count(*) - count(*) FILTER (NOT isnan(is_correct)) AS ungraded,
        avg((is_correct IS DISTINCT FROM 0)::INT) AS loaded_ratio,
        avg((is_correct != 0)::INT) FILTER (NOT isnan(is_correct)) AS graded_ratio,
        loaded_ratio - graded_ratio AS bias
-FROM (FROM staged_attempts QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY week_start))
+FROM (FROM accepted QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY week_start))
 GROUP BY 1, 2"""
 
 

@@ -15,7 +15,7 @@ from weekmart.queries.ingest import ANSWERS
 from weekmart.queries.sandbox import midnight, sandbox
 from weekmart.schemas import AGG_STATS, RAW_STATS
 from weekmart.sources.dataset import read_table, stream_table
-from weekmart.streaming import deliveries, feeds, live_marts, sessions
+from weekmart.streaming import corrections, deliveries, feeds, live_marts, sessions
 from weekmart.streaming.runner import drain
 
 
@@ -90,9 +90,9 @@ FROM raw_stats GROUP BY ALL"""
 
 def stream_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after a stream of corrections, with the correction in force for each row."""
-    warehouse = sandbox(spark, data_dir, feeds.CORRECTED_RAW_STATS)
-    drain(feeds.start_correction_merge(warehouse, stream_table(spark, data_dir, "attempt_corrections")))
-    return warehouse.table(feeds.CORRECTED_RAW_STATS).read()
+    warehouse = sandbox(spark, data_dir, RAW_STATS)
+    drain(corrections.start_correction_merge(warehouse, stream_table(spark, data_dir, "attempt_corrections")))
+    return corrections.corrected_attempts(warehouse)
 
 
 STREAM_MERGE_CORRECTIONS_SQL = f"WITH {CORRECTED} FROM corrected"
@@ -135,7 +135,7 @@ def stream_stuck_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learners who keep failing a task and have not solved it, kept current by a stream."""
     warehouse = sandbox(spark, data_dir)
     drain(live_marts.start_stuck_learners(warehouse, stream_table(spark, data_dir, "raw_stats")))
-    return warehouse.table(live_marts.STUCK_LEARNERS).read().drop("shard")
+    return live_marts.STUCK_LEARNERS.read(warehouse)
 
 
 STREAM_STUCK_LEARNERS_SQL = f"""

@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekmart.paths import resolve
+from weekmart.paths import remove_own
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,15 +49,11 @@ class Workspace(AbstractContextManager):
         superseded, self._latest[label] = self._latest.get(label), self.new_path(label)
         stored = _stored_at(rows, self._latest[label], self._spark)
         if superseded:
-            self._remove(superseded)
+            remove_own(self._spark, superseded)
         return stored
 
     def __exit__(self, *_: object) -> None:
-        self._remove(self._own_folder)
-
-    def _remove(self, own_path: str) -> None:
-        file_system, hadoop_path = resolve(self._spark, own_path)
-        file_system.delete(hadoop_path, True)
+        remove_own(self._spark, self._own_folder)
 
 
 @contextmanager

@@ -9,6 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekmart.outputs import replacing
 from weekmart.paths import holds_only, is_file, path_exists
 
 logger = logging.getLogger(__name__)
@@ -32,13 +33,14 @@ def write_csv(rows: DataFrame, path: str) -> bool:
     """Replace the report at ``path`` and return True. Without rows, leave it alone and return False.
 
     Null and empty text are both written as an empty field. A path that holds anything but an earlier
-    report is refused, so that a mistyped one costs no data.
+    report is refused, so that a mistyped one costs no data. If the export fails, the earlier report stays.
     """
     if rows.isEmpty():
         return False
     if path_exists(rows.sparkSession, path) and not _is_report(rows.sparkSession, path):
         raise FileExistsError(f"{path} exists and is not a CSV report")
-    rows.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.options(**_DIALECT, emptyValue="").csv(draft)
     logger.info("exported %s", path)
     return True
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weekmart import schemas
+from weekmart.operators.tables import require_whole
 from weekmart.paths import is_file, path_exists
 
 SCHEMAS = {
@@ -24,10 +25,13 @@ SCHEMAS = {
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a dataset keeps a table."""
+    """Where a dataset keeps a table. That of a warehouse must be whole."""
     in_warehouse = f"{data_dir.rstrip('/')}/{name}"
     in_dataset = f"{in_warehouse}.parquet"
-    return in_warehouse if not path_exists(spark, in_dataset) and path_exists(spark, in_warehouse) else in_dataset
+    if path_exists(spark, in_dataset) or not path_exists(spark, in_warehouse):
+        return in_dataset
+    require_whole(spark, in_warehouse)
+    return in_warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -104,10 +104,11 @@ def typed_records(records: DataFrame, null_as: bool | None = True) -> DataFrame:
     )
 
 
-def audit_fetches(log: FetchLog) -> DataFrame:
+def audit_fetches(log: FetchLog, unpacked: DataFrame | None = None) -> DataFrame:
     """Each call with counts of what its answer holds and of what would break a load.
 
-    A call is ``sound`` if it was answered and has no fault, and ``loadable`` if it also has records.
+    A call is ``sound`` if it was answered and has no fault, and ``loadable`` if it also has records. Pass
+    the log's ``unpacked`` chunks if they are stored, so that they are not parsed again.
     """
     counts = {
         "chunks": F.count_if(F.coalesce("record_no", F.lit(0)) == 0),
@@ -117,7 +118,7 @@ def audit_fetches(log: FetchLog) -> DataFrame:
         "bad_value_records": F.count(bad_columns()),
     }
     found = (
-        unpack_chunks(log.payloads)
+        (unpack_chunks(log.payloads) if unpacked is None else unpacked)
         .groupBy("fetch_id")
         .agg(is_graded().alias("is_graded"), *(count.alias(name) for name, count in counts.items()))
     )

@@ -8,33 +8,39 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weekmart.functions.times import refresh_time
 from weekmart.paths import make_folder
 from weekmart.plans.ingest import replace_weeks
-from weekmart.plans.summary import summarize_weeks
 from weekmart.schemas import AGG_STATS, RAW_STATS
-from weekmart.sources.staged import as_attempts, bad_columns
+from weekmart.session import local_frame
+from weekmart.sources.staged import DELIVERY, as_attempts, deliveries_in_force, judge_deliveries, records_of
 from weekmart.streaming.runner import AVAILABLE_NOW, Trigger, append_batch, batch_log, start_stream
 from weekmart.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-DELIVERY = ("week_start", "delivery_no")
-
 # The columns of the files, then those that the folder names give.
 DELIVERED_RECORDS = (
     "record_id bigint, lti_user_id string, passback_params string, is_correct double, attempt_type string, "
     "created_at string, week_start date, delivery_no int"
 )
 
-# Every delivery that was seen. One with bad records was refused.
+# The verdict on every delivery, each time that it was seen. One with bad records was refused.
 DELIVERY_LOG = batch_log(
-    "delivery_log", {"week_start": "date", "delivery_no": "int", "records": "bigint", "bad_records": "bigint"}
+    "delivery_log",
+    {
+        "week_start": "date",
+        "delivery_no": "int",
+        "records": "bigint",
+        "bad_records": "bigint",
+        "correct_records": "bigint",
+    },
 )
 
 
@@ -54,33 +60,40 @@ def start_incremental_refresh(
     """Keep each delivered week at its highest-numbered delivery that has no bad record.
 
     The week's raw rows are replaced and its summary upserted. An older delivery that lands late is logged
-    and changes nothing.
+    and changes nothing. One that lands again is judged again; if it is refused now, its week goes back to
+    the best other delivery, or stays as it is if there is none.
     """
     spark = warehouse.spark
     raw, summary, log = (warehouse.table(spec) for spec in (RAW_STATS, AGG_STATS, DELIVERY_LOG))
-    counts = [F.count("*").alias("records"), F.count(bad_columns()).alias("bad_records")]
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        arrived = set(batch.select(*DELIVERY).distinct().collect())
+        arrived = batch.select(*DELIVERY).distinct().collect()
         if not arrived:
             return
-        verdicts = _read_deliveries(spark, folder, arrived).groupBy(*DELIVERY).agg(*counts)
-        append_batch(log, verdicts, batch_id)
-        for week, number, _, bad_records, _ in log.read([batch_id]).where(F.col("bad_records") > 0).collect():
-            logger.warning("refused delivery %d of week %s: %d bad records", number, week, bad_records)
-
-        accepted = log.read().where(F.col("bad_records") == 0)
-        winners = arrived.intersection(accepted.groupBy("week_start").max("delivery_no").collect())
-        if winners:
-            replace_weeks(raw, as_attempts(_read_deliveries(spark, folder, winners)))
-            summarize_weeks(raw.read([week for week, _ in winners]), summary, clock)
+        delivered = _read_weeks(spark, folder, {week for week, _ in arrived})
+        append_batch(log, judge_deliveries(records_of(delivered, arrived)), batch_id)
+        verdicts = sorted(log.read().collect(), key=lambda verdict: verdict.batch_id)
+        earlier = [verdict for verdict in verdicts if verdict.batch_id < batch_id]
+        for week, number, _, bad_records, *_ in verdicts[len(earlier) :]:
+            if bad_records:
+                logger.warning("refused delivery %d of week %s: %d bad records", number, week, bad_records)
+
+        if winners := deliveries_in_force(verdicts) - deliveries_in_force(earlier):
+            replace_weeks(raw, as_attempts(records_of(delivered, winners)))
+            summary.overwrite_partitions(_summaries(spark, winners).withColumn("last_updated", refresh_time(clock)))
 
     make_folder(spark, folder)
     stream = spark.readStream.schema(DELIVERED_RECORDS).options(**source_options).parquet(folder)
     return [start_stream(warehouse, "incremental_refresh", stream.select(*DELIVERY), refresh, trigger)]
 
 
-def _read_deliveries(spark: SparkSession, folder: str, deliveries: Collection[Row]) -> DataFrame:
-    """All records of some deliveries. A stream's batch may hold only some of their files."""
-    folders = (f"{folder}/week_start={week}/delivery_no={number}" for week, number in deliveries)
+def _read_weeks(spark: SparkSession, folder: str, weeks: Collection[date]) -> DataFrame:
+    """The deliveries of some weeks, as their files stand now. A stream's batch may hold only some of them."""
+    folders = (f"{folder}/week_start={week}" for week in weeks)
     return spark.read.schema(DELIVERED_RECORDS).option("basePath", folder).parquet(*folders)
+
+
+def _summaries(spark: SparkSession, verdicts: Collection[Row]) -> DataFrame:
+    """A delivery is its whole week, so its verdict already has the week's figures."""
+    figures = [(verdict.week_start, verdict.records, verdict.correct_records / verdict.records) for verdict in verdicts]
+    return local_frame(spark, figures, "period date, total_attempts bigint, correct_ratio double")

@@ -1,8 +1,7 @@
-"""Streams that move records into tables: JSON chunks, corrections, and attempts without their repeats."""
+"""Streams that move records into tables: JSON chunks, and attempts without their repeats."""
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,11 +12,8 @@ from weekmart.analytics.audits import ATTEMPT_IDENTITY
 from weekmart.functions.json_text import json_objects
 from weekmart.functions.times import parse_time
 from weekmart.functions.weeks import week_start
-from weekmart.operators.changes import insert_missing, replace_matching
+from weekmart.operators.changes import insert_missing
 from weekmart.operators.tables import TableSpec
-from weekmart.plans.maintenance import newest_corrections
-from weekmart.schemas import RAW_STATS
-from weekmart.scratch import temporary_table
 from weekmart.sources.payloads import RECORD_KEYS, only_records, unpack_chunks, was_answered
 from weekmart.streaming.runner import AVAILABLE_NOW, Trigger, append_batch, batch_log, start_stream
 from weekmart.warehouse import Warehouse
@@ -30,9 +26,6 @@ LANDED_RECORDS = batch_log(
 )
 QUARANTINED_CHUNKS = batch_log("quarantined_chunks", {**_CHUNK, "http_status": "int", "body": "string"})
 
-# The raw table with the correction in force for each row; null for a row that was never corrected.
-CORRECTED_RAW_STATS = replace(RAW_STATS, columns={**RAW_STATS.columns, "correction_id": "bigint"})
-
 # Copies of an attempt share their time, so a batch is compared only with the weeks that it mentions.
 UNIQUE_ATTEMPTS = TableSpec(
     "unique_attempts",
@@ -62,23 +55,6 @@ def start_payload_ingest(
     return [start_stream(warehouse, "payload_ingest", payloads, ingest, trigger)]
 
 
-def start_correction_merge(
-    warehouse: Warehouse, corrections: DataFrame, trigger: Trigger = AVAILABLE_NOW
-) -> list[StreamingQuery]:
-    """Upsert corrections into ``CORRECTED_RAW_STATS``. One that arrives after a newer one is ignored."""
-    raw = warehouse.table(CORRECTED_RAW_STATS)
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        in_force = raw.read().select(F.col("id").alias("stored_id"), F.col("correction_id").alias("in_force"))
-        # An equal correction is applied again, so that a replay finishes a merge that was cut short.
-        is_outdated = (F.col("id") == F.col("stored_id")) & (F.col("correction_id") < F.col("in_force"))
-        winners = newest_corrections(batch).join(in_force, is_outdated, "left_anti")
-        with temporary_table(raw.spec.cast(winners), "corrections") as stored:
-            replace_matching(raw, stored.select("id"), stored)
-
-    return [start_stream(warehouse, "correction_merge", corrections, merge, trigger)]
-
-
 def start_attempt_dedupe(
     warehouse: Warehouse, staged: DataFrame, trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,7 @@ from weekmart.operators.tables import TableSpec
 from weekmart.plans.marts import AGG_USER_ATTEMPTS
 from weekmart.schemas import RAW_STATS
 from weekmart.scratch import temporary_table
+from weekmart.streaming.change_log import ChangeLog
 from weekmart.streaming.runner import (
     AVAILABLE_NOW,
     LARGE_STATE,
@@ -35,7 +36,7 @@ from weekmart.warehouse import Warehouse
 
 WRONG_SUBMITS_WHEN_STUCK = 3
 
-# Tables without a date in their key are partitioned into this many shards by a hash of it.
+# The table of types has no date, and a row per type. It is partitioned into this many shards by a hash.
 SHARDS = 8
 
 TYPE_METRICS = TableSpec(
@@ -56,16 +57,9 @@ HOURLY_ACTIVITY = TableSpec(
     partition_by="event_week",
     key=("hour_start",),
 )
-STUCK_LEARNERS = TableSpec(
+STUCK_LEARNERS = ChangeLog(
     "stuck_learners",
-    {
-        "lti_user_id": "string",
-        "task": "string",
-        "wrong_submits": "bigint",
-        "last_tried_at": "timestamp_ntz",
-        "shard": "int",
-    },
-    partition_by="shard",
+    {"lti_user_id": "string", "task": "string", "wrong_submits": "bigint", "last_tried_at": "timestamp_ntz"},
     key=("lti_user_id", "task"),
 )
 ATTEMPTS_WITHOUT_USER = batch_log("attempts_without_user", RAW_STATS.columns)
@@ -100,7 +94,7 @@ def start_type_metrics(
         correct_ratio().alias("correct_ratio"),
         F.max("upload_period").alias("latest_week"),
     )
-    sharded = metrics.withColumn("shard", _shard("attempt_type"))
+    sharded = metrics.withColumn("shard", F.pmod(F.xxhash64("attempt_type"), F.lit(SHARDS)).cast("int"))
     return [_keep_current(warehouse, TYPE_METRICS, sharded, trigger, SMALL_STATE)]
 
 
@@ -134,38 +128,29 @@ def start_stuck_learners(
         .agg(
             F.count_if(~is_correct()).alias("wrong_submits"),
             F.max("created_at").alias("last_tried_at"),
-            F.bool_or(is_correct()).alias("is_solved"),
+            (~F.bool_or(is_correct())).alias("is_listed"),
         )
-        .withColumn("shard", _shard("lti_user_id", "task"))
     )
-    is_stuck = (F.col("wrong_submits") >= WRONG_SUBMITS_WHEN_STUCK) & ~F.col("is_solved")
-    return [_keep_current(warehouse, STUCK_LEARNERS, progress, trigger, LARGE_STATE, listed_if=is_stuck)]
+    # Counts only rise, so whoever is below the limit has never been listed and needs no row.
+    changes = progress.where(F.col("wrong_submits") >= WRONG_SUBMITS_WHEN_STUCK)
+    sink = partial(STUCK_LEARNERS.append, warehouse)
+    return [start_stream(warehouse, STUCK_LEARNERS.spec.name, changes, sink, trigger, LARGE_STATE)]
 
 
 def _keep_current(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    totals: DataFrame,
-    trigger: Trigger,
-    state_settings: Mapping[str, str],
-    listed_if: Column | None = None,
+    warehouse: Warehouse, spec: TableSpec, totals: DataFrame, trigger: Trigger, state_settings: Mapping[str, str]
 ) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table. A group that stops meeting ``listed_if`` is removed."""
+    """Mirror a streaming aggregate in a table. A batch rewrites only the partitions of the groups that it changed."""
     table = warehouse.table(spec)
     key = list(dict.fromkeys([spec.partition_by, *spec.key]))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution off, so the merge runs in the warehouse's.
         with temporary_table(batch, "totals", reader=warehouse.spark) as changed:
-            listed = changed if listed_if is None else changed.where(listed_if)
-            replace_matching(table, changed.select(*key), listed)
+            replace_matching(table, changed.select(*key), changed)
 
     return start_stream(warehouse, spec.name, totals, store, trigger, state_settings)
 
 
 def _set_aside(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, trigger: Trigger) -> StreamingQuery:
     return start_stream(warehouse, spec.name, rows, partial(append_batch, warehouse.table(spec)), trigger)
-
-
-def _shard(*key: str) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(SHARDS)).cast("int")

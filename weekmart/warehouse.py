@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekmart.functions.weeks import run_parameters
-from weekmart.operators.tables import Table, TableSpec, require_plain_name
-from weekmart.paths import qualified_path
+from weekmart.operators.tables import Table, TableSpec, require_plain_name, require_whole
+from weekmart.outputs import replacing
+from weekmart.paths import make_folder, matching_entries, qualified_path
 
 # The current database belongs to the whole session, so threads take turns at changing it.
 _CURRENT_DATABASE = threading.RLock()
@@ -30,6 +32,8 @@ class Warehouse:
         self.namespace = require_plain_name(namespace)
         self.root = qualified_path(spark, root)
         self.export_root = qualified_path(spark, export_root or root)
+        self.open_tables: dict[str, Table] = {}
+        make_folder(spark, self.root)
         # Dropping a database deletes its folder, so that folder is kept apart from the tables' folders.
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION :location",
@@ -38,12 +42,14 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it on first use and leaving it alone afterwards."""
-        return Table.open(self.spark, spec, self.namespace, f"{self.root}/{spec.name}")
+        table = self.open_tables[spec.name] = Table.open(self.spark, spec, self.namespace, f"{self.root}/{spec.name}")
+        return table
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a result that every run recomputes whole, replacing the last one. SQL finds it by ``name``."""
+        """Store a result that every run recomputes. Once whole, it replaces the last one under ``name`` in SQL."""
         path = f"{self.root}/results/{require_plain_name(name)}"
-        rows.write.parquet(path, mode="overwrite")
+        with replacing(self.spark, path) as draft:
+            rows.write.parquet(draft)
         self.attach(name, path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -55,8 +61,13 @@ class Warehouse:
     def sql(self, text: str, ds: date) -> DataFrame:
         """Run SQL in which bare table names mean this warehouse's tables.
 
-        ``:ds``, ``:week_start`` and ``:week_end`` are bound as dates, and ``:root`` as text.
+        ``:ds``, ``:week_start`` and ``:week_end`` are bound as dates, and ``:root`` as text. Text that names a
+        half-changed table raises ``InterruptedSwap``.
         """
+        words = set(re.findall(r"\w+", text.lower()))
+        for location in matching_entries(self.spark, self.root, "*"):
+            if location.rpartition("/")[2].lower() in words:
+                require_whole(self.spark, location)
         catalog = self.spark.catalog
         with _CURRENT_DATABASE:
             previous = catalog.currentDatabase()
