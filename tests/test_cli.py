@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tests.awkward_data import write_dataset
 from tests.support import SUNDAY_2, WEEK_1, WEEK_2, WEEK_3, attempt, local_path, raw_frame, report_lines, rows
 from weekmart.cli import main
 from weekmart.plans.marts import AGG_USER_ATTEMPTS
+from weekmart.plans.reconciliation import reconcile_reports
 from weekmart.queries.sandbox import embedded_database
-from weekmart.schemas import AGG_STATS, RAW_STATS
+from weekmart.schemas import AGG_STATS, RAW_STATS, STAGED_ATTEMPTS
+from weekmart.session import local_frame
 from weekmart.streaming.live_marts import TYPE_METRICS
 
 
@@ -104,3 +108,41 @@ def test_what_is_published_can_be_extracted_again(spark, run, warehouse, raw, tm
         query = 'SELECT * FROM agg_user_attempts WHERE "report_date" = $ds'
         assert run("extract", query, *connected, "--into", "copy", "--split-column", "attempts_count") == 0
     assert rows(warehouse.sql("TABLE copy", SUNDAY_2)) == [(SUNDAY_2, "ann", 1), (SUNDAY_2, "gone", 1)]
+
+
+def test_rows_are_updated_and_deleted_by_condition(run, raw, tmp_path):
+    on_raw = ["raw_stats", "--ds", SUNDAY_2]
+    assert run("delete", *on_raw, "--where", "upload_period < :week_start") == 0
+    assert run("update", *on_raw, "--where", "id::int = 2", "--set", "lti_user_id", "':ds ' || :ds") == 0
+    assert run("update", *on_raw, "--where", "true", "--set", "id", "7") == 1
+    (tmp_path / "changes.toml").write_text('[[change]]\ndelete_where = "upload_period > :week_end"')
+    assert run("change", *on_raw, tmp_path / "changes.toml") == run("compact", "raw_stats") == 0
+    assert rows(raw.read().select("id", "lti_user_id")) == [(2, ":ds 2024-01-14"), (3, "ann")]
+
+
+def test_a_raw_week_is_published_whole_or_not_at_all(spark, run, raw, tmp_path):
+    config, delivery = tmp_path / "database.toml", str(tmp_path / "delivery")
+    local_frame(spark, [(1, WEEK_2, 1, "bo", None, 1.0, "run", "noon")], STAGED_ATTEMPTS).write.parquet(delivery)
+    with embedded_database(spark) as database:
+        config.write_text(f'url = "{database.url}"')
+        for ds in (WEEK_2, WEEK_3, SUNDAY_2):
+            assert run("publish", "--ds", ds, "--database", config, "--raw") == 0
+        assert run("publish", "--ds", WEEK_2, "--database", config, "--delivery", delivery) == 1
+        published = database.select("SELECT * FROM raw_stats").collect()
+    assert len({row.id for row in published}) == 3
+    assert rows(row[1:] for row in published) == rows(raw.read([WEEK_2, WEEK_3]).drop("id"))
+
+
+def test_only_missing_and_stale_reports_are_exported_again(run, warehouse, raw):
+    assert run("marts", "--ds", "2024-01-07", "--until", SUNDAY_2) == 0
+    move = ["--where", "report_date < :ds OR lti_user_id = 'ann'", "--set", "report_date", ":ds + 1"]
+    assert run("update", "agg_user_attempts", "--ds", SUNDAY_2, *move) == 0
+    untouched = set(local_path(warehouse.root).glob("reports/dynamic/agg_type_metrics*/*"))
+    assert rows(reconcile_reports(warehouse).where("status != 'ok'").drop("mart")) == [
+        (date(2024, 1, 7), "orphaned", 0, 1, 0, 1),
+        (SUNDAY_2, "stale", 0, 1, 0, 1),
+        (WEEK_3, "missing", 2, 0, 0, 2),
+    ]
+    assert run("reconcile") == 0
+    assert {row.status for row in reconcile_reports(warehouse).collect()} == {"ok", "orphaned"}
+    assert all(path.exists() for path in untouched)

@@ -13,7 +13,7 @@ from weekmart.session import run_concurrently
 QUERIES = all_queries()
 EXACT = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 INEXACT = [name for name in QUERIES if name not in EXACT]
-WITH_NEW_IDS = ("load_raw_week", "append_by_name")
+WITH_NEW_IDS = ("load_raw_week", "append_by_name", "publish_raw_week")
 
 
 @pytest.fixture(scope="module")

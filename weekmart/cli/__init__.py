@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 
 from weekmart.cli.arguments import build_parser
+from weekmart.cli.commands import UnknownTable
 from weekmart.operators.constraints import ConstraintError
 from weekmart.operators.tables import InterruptedSwap
 from weekmart.plans.ingest import FetchRefused
@@ -20,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("weekmart").setLevel(logging.INFO)
     try:
         problems = options.command(build_session(options.master), options) or []
-    except (FetchRefused, ConstraintError, InterruptedSwap, FileExistsError) as refusal:
+    except (FetchRefused, ConstraintError, InterruptedSwap, UnknownTable, FileExistsError) as refusal:
         problems = [str(refusal)]
     for problem in problems:
         print(problem, file=sys.stderr)

@@ -46,15 +46,30 @@ def build_parser() -> ArgumentParser:
     gate = add(commands.gate, _warehouse_or_database, _run_date)
     gate.add_argument("probes", nargs="*", help=f"queries; {_DATES_HELP}")
 
-    export = add(commands.export, _warehouse)
-    export.add_argument("table", help="raw_stats, agg_stats or the name of a mart")
+    add(commands.export, _warehouse, _table)
+    add(commands.reconcile, _warehouse)
+
+    update = add(commands.update, _warehouse, _run_date, _table, _condition)
+    update.add_argument(
+        "--set", nargs=2, action="append", required=True, metavar=("COLUMN", "VALUE"), help="a new value, in SQL"
+    )
+
+    add(commands.delete, _warehouse, _run_date, _table, _condition)
+
+    change = add(commands.change, _warehouse, _run_date, _table)
+    change.add_argument("changes", type=Path, help="TOML file of deletes and updates")
+
+    compact = add(commands.compact, _warehouse, _table)
+    compact.add_argument("--file-rows", type=int, default=5_000_000, help="the most rows in one file")
 
     extract = add(commands.extract, _warehouse, _run_date, _database)
     extract.add_argument("query", help="in the database's dialect; may use $ds, $week_start and $week_end")
     extract.add_argument("--into", required=True, help="the name under which the result is stored")
     extract.add_argument("--split-column", required=True, help="number, date or time by which to divide the read")
 
-    add(commands.publish, _warehouse, _run_date, _database)
+    raw_week = add(commands.publish, _warehouse, _run_date, _database).add_mutually_exclusive_group()
+    raw_week.add_argument("--raw", action="store_true", help="also replace the raw week with the stored one")
+    raw_week.add_argument("--delivery", help="also replace the raw week with the staged records in this Parquet")
 
     refresh = add(commands.refresh, _warehouse, _trigger)
     refresh.add_argument("deliveries", help="the landing folder")
@@ -106,6 +121,14 @@ def _run_date(parser: ArgumentParser) -> None:
     parser.add_argument("--ds", required=True, type=date.fromisoformat, help="run date, yyyy-mm-dd")
 
 
+def _table(parser: ArgumentParser) -> None:
+    parser.add_argument("table", help="raw_stats, agg_stats or the name of a mart")
+
+
+def _condition(parser: ArgumentParser) -> None:
+    parser.add_argument("--where", required=True, help="SQL condition; may use :ds, :week_start and :week_end")
+
+
 def _answers(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--service", type=Path, help="TOML file with the service's url and parameters")

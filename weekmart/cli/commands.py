@@ -11,12 +11,14 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from weekmart.functions.weeks import monday_of, weekly_dates
-from weekmart.operators.tables import TableSpec
-from weekmart.plans import ingest, landing, maintenance, sql_jobs, weekly
+from weekmart.operators.row_changes import change_rows
+from weekmart.operators.tables import Table, TableSpec
+from weekmart.plans import ingest, landing, maintenance, publishing, row_jobs, sql_jobs, weekly
 from weekmart.plans.exports import export_table
 from weekmart.plans.marts import STANDARD_MARTS, Mart, MartRun, build_marts, load_marts
+from weekmart.plans.reconciliation import reconcile_reports
 from weekmart.queries.catalog import all_queries, date_parameters
-from weekmart.schemas import AGG_STATS, ATTEMPT_CORRECTIONS, RAW_STATS
+from weekmart.schemas import AGG_STATS, ATTEMPT_CORRECTIONS, RAW_STATS, STAGED_ATTEMPTS
 from weekmart.sources.csv_reports import write_csv
 from weekmart.sources.database import Database
 from weekmart.sources.dataset import stream_table
@@ -38,6 +40,10 @@ LIVE_TABLES = {
 }
 
 
+class UnknownTable(Exception):
+    """A command names a table that is not declared."""
+
+
 def cycle(spark: SparkSession, options: Namespace) -> list[str]:
     """Ingest a week, summarise it, build the marts and export everything; resumes after a stop."""
     warehouse, log = _warehouse(spark, options), _answers(spark, options)
@@ -90,13 +96,37 @@ def gate(spark: SparkSession, options: Namespace) -> list[str]:
     return [] if verdict.is_ready else [verdict.reason]
 
 
-def export(spark: SparkSession, options: Namespace) -> list[str]:
+def export(spark: SparkSession, options: Namespace) -> None:
     """Export the whole raw table, summary or a mart as CSV."""
-    warehouse, specs = _warehouse(spark, options), {spec.name: spec for spec in _specs_of(options)}
-    if options.table not in specs:
-        return [f"there is no table {options.table}, only {', '.join(specs)}"]
-    export_table(warehouse, options.table, warehouse.table(specs[options.table]).read())
-    return []
+    warehouse = _warehouse(spark, options)
+    export_table(warehouse, options.table, _chosen_table(warehouse, options).read())
+
+
+def reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Compare the marts' reports with their snapshots, and export the missing and stale ones again."""
+    outcomes = reconcile_reports(_warehouse(spark, options), _marts_of(options))
+    outcomes.orderBy("mart", "report_date").show(outcomes.count(), truncate=False)
+
+
+def update(spark: SparkSession, options: Namespace) -> None:
+    """Set columns of a table's rows that meet a condition."""
+    table = _chosen_table(_warehouse(spark, options), options)
+    change_rows(table, [row_jobs.sql_update(options.where, dict(options.set), options.ds)])
+
+
+def delete(spark: SparkSession, options: Namespace) -> None:
+    """Delete a table's rows that meet a condition."""
+    change_rows(_chosen_table(_warehouse(spark, options), options), [row_jobs.sql_delete(options.where, options.ds)])
+
+
+def change(spark: SparkSession, options: Namespace) -> None:
+    """Apply a file of deletes and updates to a table, in order, and keep all of them or none."""
+    change_rows(_chosen_table(_warehouse(spark, options), options), row_jobs.load_changes(options.changes, options.ds))
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a table's partitions. No row changes."""
+    maintenance.compact_small_files(_chosen_table(_warehouse(spark, options), options), options.file_rows)
 
 
 def extract(spark: SparkSession, options: Namespace) -> None:
@@ -108,8 +138,12 @@ def extract(spark: SparkSession, options: Namespace) -> None:
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
-    """Copy the run date's summary row and mart snapshots to a relational database."""
+    """Copy the run date's summary row and mart snapshots, and on request its raw week, to a relational database."""
     warehouse, database = _warehouse(spark, options), _database(spark, options)
+    if options.delivery:
+        publishing.publish_delivery(database, spark.read.schema(STAGED_ATTEMPTS).parquet(options.delivery), options.ds)
+    elif options.raw:
+        publishing.publish_raw_week(database, warehouse.table(RAW_STATS).read([monday_of(options.ds)]), options.ds)
     database.upsert(AGG_STATS, warehouse.table(AGG_STATS).read([monday_of(options.ds)]))
     for mart in _marts_of(options):
         database.replace_snapshot(mart.spec, warehouse.table(mart.spec).read([options.ds]), options.ds)
@@ -169,6 +203,12 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return warehouse
 
 
+def _chosen_table(warehouse: Warehouse, options: Namespace) -> Table:
+    if options.table not in warehouse.open_tables:
+        raise UnknownTable(f"there is no table {options.table}, only {', '.join(warehouse.open_tables)}")
+    return warehouse.open_tables[options.table]
+
+
 def _specs_of(options: Namespace) -> list[TableSpec]:
     return [RAW_STATS, AGG_STATS, *(mart.spec for mart in _marts_of(options))]
 

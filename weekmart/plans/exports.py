@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from weekmart.operators.tables import Table, require_plain_name
+from weekmart.paths import matching_entries, path_exists
 from weekmart.schemas import AGG_STATS
-from weekmart.session import run_concurrently
-from weekmart.sources.csv_reports import write_csv
+from weekmart.session import local_frame, run_concurrently
+from weekmart.sources.csv_reports import read_csv, write_csv
 from weekmart.warehouse import Warehouse
 
 
@@ -19,7 +23,7 @@ def history_report_path(warehouse: Warehouse, ds: date) -> str:
 
 def snapshot_report_path(warehouse: Warehouse, mart_name: str, ds: date) -> str:
     """Where one report date of a mart is exported."""
-    return f"{warehouse.export_root}/reports/dynamic/{mart_name}_{ds}.csv"
+    return f"{_snapshot_folder(warehouse)}/{mart_name}_{ds}.csv"
 
 
 def export_history(warehouse: Warehouse, ds: date) -> str | None:
@@ -46,3 +50,24 @@ def export_snapshots(warehouse: Warehouse, mart: Table, dates: Iterable[date]) -
     """Export several report dates, each to its own report, and return the paths that were written."""
     paths = run_concurrently(warehouse.spark, lambda ds: export_snapshot(warehouse, mart, ds), set(dates))
     return sorted(filter(None, paths))
+
+
+def reported_dates(warehouse: Warehouse, mart: Table) -> set[date]:
+    """The report dates of a mart that have been exported."""
+    spark, folder = warehouse.spark, _snapshot_folder(warehouse)
+    paths = matching_entries(spark, folder, f"{mart.spec.name}_????-??-??.csv") if path_exists(spark, folder) else []
+    return {date.fromisoformat(path.removesuffix(".csv").rpartition("_")[2]) for path in paths}
+
+
+def read_snapshot_reports(warehouse: Warehouse, mart: Table, dates: Collection[date]) -> DataFrame:
+    """The rows of some of a mart's reports, dated by their report's name. An empty key is empty text."""
+    spark, spec = warehouse.spark, mart.spec
+    if not dates:
+        return local_frame(spark, [], spec.schema)
+    rows = read_csv(spark, spec.schema, *(snapshot_report_path(warehouse, spec.name, ds) for ds in dates))
+    named_date = F.regexp_extract(F.input_file_name(), r"_([\d-]{10})\.csv(/[^/]*)?$", 1).cast("date")
+    return rows.withColumn(spec.partition_by, named_date).fillna("", list(spec.key))
+
+
+def _snapshot_folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.export_root}/reports/dynamic"

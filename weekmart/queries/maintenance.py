@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekmart.operators.constraints import ConstraintError
+from weekmart.operators.row_changes import change_rows
 from weekmart.operators.tables import TableSpec
 from weekmart.plans import maintenance
 from weekmart.plans.marts import AGG_USER_ATTEMPTS
+from weekmart.plans.row_jobs import CLOCK_REPAIRS, load_changes, sql_delete, sql_update
 from weekmart.queries.common_sql import CORRECTED, upserted_summary_sql
-from weekmart.queries.sandbox import midnight, sandbox
+from weekmart.queries.sandbox import midnight, reopened, sandbox
 from weekmart.schemas import AGG_STATS, RAW_STATS
 from weekmart.session import run_concurrently
 from weekmart.sources.dataset import read_table
-from weekmart.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the corrections by id, and return the whole raw table."""
-    raw = sandbox(spark, data_dir, RAW_STATS).table(RAW_STATS)
-    maintenance.merge_corrections(raw, read_table(spark, data_dir, "attempt_corrections"))
-    return raw.read()
+    warehouse = sandbox(spark, data_dir, RAW_STATS)
+    maintenance.merge_corrections(warehouse, read_table(spark, data_dir, "attempt_corrections"))
+    return warehouse.table(RAW_STATS).read()
 
 
 MERGE_CORRECTIONS_SQL = f"WITH {CORRECTED} SELECT * EXCLUDE (correction_id) FROM corrected"
@@ -57,6 +62,25 @@ FROM (SELECT *, upload_period >= '2023-12-04' AND regexp_full_match(attempt_type
       FROM raw_stats)"""
 
 
+def apply_row_changes(spark: SparkSession, data_dir: str, ds: date = date(2024, 1, 17)) -> DataFrame:
+    """Apply the clock repairs as one job, see a faulty job refused whole, and return the reopened raw table."""
+    warehouse = sandbox(spark, data_dir, RAW_STATS)
+    raw = warehouse.table(RAW_STATS)
+    change_rows(raw, load_changes(CLOCK_REPAIRS, ds))
+    try:
+        change_rows(raw, [sql_delete("NOT is_correct", ds), sql_update("true", {"grade": "1"}, ds)])
+    except ConstraintError as refusal:
+        logger.warning("%s", refusal)
+    return reopened(warehouse).table(RAW_STATS).read()
+
+
+APPLY_ROW_CHANGES_SQL = """
+FROM (SELECT * REPLACE (if(created_at::DATE < upload_period, date_trunc('week', created_at)::DATE, upload_period)
+                        AS upload_period)
+      FROM raw_stats WHERE (created_at < '2023-01-01') IS NOT TRUE)
+WHERE (upload_period < '2024-01-15' AND attempt_type NOT IN ('run', 'submit')) IS NOT TRUE"""
+
+
 def set_aside_unkeyed_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the attempts that would break a mart's key to a side table; return both tables' rows per week."""
     warehouse = sandbox(spark, data_dir, RAW_STATS)
@@ -76,13 +100,13 @@ FROM raw_stats GROUP BY upload_period"""
 def delete_periods(spark: SparkSession, data_dir: str, keep_from: date = date(2023, 10, 2)) -> DataFrame:
     """Expire old weeks and report dates; return each date's rows before, and in the reopened tables."""
     warehouse = sandbox(spark, data_dir, RAW_STATS, AGG_USER_ATTEMPTS)
-    reopened = Warehouse(spark, warehouse.root, f"{warehouse.namespace}_reopened")
+    afresh = reopened(warehouse)
 
     def expire(spec: TableSpec) -> DataFrame:
         maintenance.expire_periods(warehouse.table(spec), keep_from)
         period = F.col(spec.partition_by).alias("period")
         before = read_table(spark, data_dir, spec.name).groupBy(period).agg(F.count("*").alias("rows_before"))
-        after = reopened.table(spec).read().groupBy(period).agg(F.count("*").alias("rows_after"))
+        after = afresh.table(spec).read().groupBy(period).agg(F.count("*").alias("rows_after"))
         return before.join(after, "period", "left").select(F.lit(spec.name).alias("table_name"), "*").fillna(0)
 
     raw_counts, mart_counts = run_concurrently(spark, expire, [RAW_STATS, AGG_USER_ATTEMPTS])

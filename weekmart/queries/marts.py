@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekmart.analytics import metrics
+from weekmart.functions.weeks import monday_of
 from weekmart.operators.constraints import ConstraintError
 from weekmart.operators.tables import TableSpec
-from weekmart.plans import marts, sql_jobs
+from weekmart.plans import marts, publishing, sql_jobs
 from weekmart.plans.exports import export_snapshots, export_table
 from weekmart.plans.landing import extract_query
 from weekmart.plans.marts import AGG_TYPE_METRICS, AGG_USER_ATTEMPTS
 from weekmart.plans.summary import summarize_week, summarize_weeks
-from weekmart.queries.common_sql import CORRECT_SHARE, upserted_summary_sql
+from weekmart.queries.common_sql import BAD_COLUMNS, CORRECT_SHARE, PARSED_TIME, RAW_VALUES, upserted_summary_sql
 from weekmart.queries.sandbox import embedded_database, fill_embedded, midnight, read_report, sandbox
 from weekmart.schemas import AGG_STATS, RAW_STATS
 from weekmart.scratch import materialize
 from weekmart.session import local_frame, run_concurrently
 from weekmart.sources.dataset import read_table
+from weekmart.sources.staged import newest_deliveries, records_of
 
 logger = logging.getLogger(__name__)
 
@@ -295,10 +299,8 @@ def publish_to_database(spark: SparkSession, data_dir: str, ds: date = date(2024
     """Replace one date of the per-learner mart in a database, and return the whole database table."""
     with embedded_database(spark) as database:
         database.append(AGG_USER_ATTEMPTS, read_table(spark, data_dir, "agg_user_attempts"))
-        try:
+        with _reporting_refusal():
             database.replace_snapshot(AGG_USER_ATTEMPTS, user_attempts(spark, data_dir, ds), ds)
-        except ConstraintError as refusal:
-            logger.warning("%s", refusal)
         return materialize(database.read("SELECT * FROM agg_user_attempts", "report_date"), "published")
 
 
@@ -307,3 +309,41 @@ PUBLISH_TO_DATABASE_SQL = _replaced_sql(
     f"SELECT * REPLACE (DATE '2024-01-10' AS report_date) FROM ({USER_ATTEMPTS_SQL})",
     "['2024-01-10']",
 )
+
+PUBLISHED_RUN_DATES = (date(2024, 1, 7), date(2024, 1, 14), date(2024, 1, 21))
+
+
+def publish_raw_week(
+    spark: SparkSession, data_dir: str, run_dates: tuple[date, ...] = PUBLISHED_RUN_DATES
+) -> DataFrame:
+    """Publish stored weeks to a database, then their newest deliveries, and return the whole database table."""
+    raw, staged = read_table(spark, data_dir, "raw_stats"), read_table(spark, data_dir, "staged_attempts")
+    newest = records_of(staged, newest_deliveries(staged))
+    with embedded_database(spark) as database:
+        for ds in run_dates:
+            with _reporting_refusal():
+                publishing.publish_raw_week(database, metrics.in_weeks_of(raw, ds), ds)
+        for ds in run_dates:
+            with _reporting_refusal():
+                publishing.publish_delivery(database, newest.where(F.col("week_start") == monday_of(ds)), ds)
+        return materialize(database.read("SELECT * FROM raw_stats", "upload_period"), "published")
+
+
+PUBLISH_RAW_WEEK_SQL = f"""
+WITH batches AS (
+    SELECT 1 AS run, {RAW_VALUES}, length(lti_user_id) > 255 OR length(attempt_type) > 50 AS is_bad FROM raw_stats
+    UNION ALL
+    SELECT 2, lti_user_id, passback_params, is_correct IS DISTINCT FROM 0, attempt_type, {PARSED_TIME}, week_start,
+           {BAD_COLUMNS} IS NOT NULL
+    FROM staged_attempts QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY week_start)),
+accepted AS (FROM batches QUALIFY bool_or(is_bad) OVER (PARTITION BY run, upload_period) IS NOT TRUE)
+SELECT {RAW_VALUES} FROM accepted WHERE upload_period IN ('2024-01-01', '2024-01-08', '2024-01-15')
+QUALIFY run = max(run) OVER (PARTITION BY upload_period)"""
+
+
+@contextmanager
+def _reporting_refusal() -> Iterator[None]:
+    try:
+        yield
+    except ConstraintError as refusal:
+        logger.warning("%s", refusal)

@@ -38,6 +38,11 @@ def sandbox(spark: SparkSession, data_dir: str, *copies: TableSpec, attach: tupl
     return warehouse
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same files, as a later application would find them: through a catalog that knows nothing of them."""
+    return Warehouse(warehouse.spark, warehouse.root, f"{warehouse.namespace}_reopened")
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new in-memory Derby database. Only this process sees it, so it needs a ``local[n]`` master."""
