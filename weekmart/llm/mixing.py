@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekmart.llm.columns import WORD, document_key, whole_row, whole_text
+from weekmart.llm.steps import never_broadcast
+from weekmart.operators.sequences import total_before
 from weekmart.scratch import Workspace, materialize
 from weekmart.session import ship_with_tasks
 
@@ -25,10 +27,16 @@ FAN_IN = 4096
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Deal the weights in ``cycle``, over and over, to the sources in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(weight) for weight in cycle]), place % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    """Deal the weights in ``cycle``, over and over, to the sources in code point order with null last.
+
+    Each task numbers its own range of sources, so there may be as many as there are web sites.
+    """
+    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    ordered = materialize(ordered.withColumn("range", F.spark_partition_id()), "sources")
+    ranges = ordered.groupBy("range").count().select("range", total_before("count", [], ["range"]).alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(F.asc_nulls_last("source"))) - 1
+    weight = F.get(F.lit([float(weight) for weight in cycle]), (place % len(cycle)).cast("int"))
+    return ordered.join(ranges, "range").select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -77,7 +85,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``docs``, with all its columns, as many times as their ``plan_mix`` says."""
     copies = plan.where(F.col("copies") > 0).select("document", _origin(), "copies")
-    taken = docs.select(whole_row(), document_key(), _origin()).join(copies, ["document", "origin"])
+    taken = docs.select(whole_row(), document_key(), _origin()).join(never_broadcast(copies), ["document", "origin"])
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
