@@ -69,6 +69,12 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     assert [(result[n].text, result[n].spans) for n in range(9, len(result))] == [(text, []) for text in others]
 
 
+def test_a_name_that_stands_with_an_address_in_two_of_a_thousand_texts_discloses_it(spark):
+    texts = ["ask Zorvane at z@mail.example", "z@mail.example is Zorvane", *(f"ask at {n} is" for n in range(998))]
+    changed = sanitise(documents(spark, texts)).where(F.size("spans") > 0).collect()
+    assert [row.text for row in sorted(changed)] == ["ask  at [email]", "[email] is "]
+
+
 def test_an_identifier_in_every_text_discloses_nothing(spark):
     docs = documents(spark, [f"write to help@mail.example {n}" for n in range(5)])
     assert {len(row.spans) for row in sanitise(docs, Policy(min_evidence_bits=0)).collect()} == {1}

@@ -32,8 +32,8 @@ class Policy(NamedTuple):
 
     generalise_from: float = 0.9
     remove_from: float = 1.0
-    min_texts: int = 3
-    min_evidence_bits: float = 20.0
+    min_texts: int = 2
+    min_evidence_bits: float = 16.0
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
