@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the dataset folder
-for any other table that it needs. All but the last return the columns that they were given.
+for any other table that it needs. All but the last return the columns that they were given, extra ones too,
+whatever their names. Every stage reads texts whole, however long, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -18,27 +19,42 @@ from weekmart.scratch import Workspace, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed rules, or a model fitted on the dataset's ``labels``, reject."""
+    """Drop the documents that the fixed rules, or a model fitted on the dataset's ``labels``, reject.
+
+    Null and empty texts go. Other nulls do not matter, and repeated rows stay or go together.
+    """
     return keep_good_documents(docs, fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that came before, drop the documents that this empties, and recount ``n_chars``."""
+    """Cut runs of lines that came before, drop the documents that this empties, and recount ``n_chars``.
+
+    Null and empty texts stay as they are. Null ids come last, and repeated rows all get the same text.
+    """
     return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the least id, null last.
+
+    Null, empty and blank texts are one group. Of repeated rows one stays, the same on every run.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its share. A repeat keeps its ``doc_id``."""
+    """Leave out or repeat documents until every source has its share. A repeat keeps its ``doc_id``.
+
+    Texts without a word go. Null is a source of its own, and repeated rows are each taken equally often.
+    """
     return apply_mix(docs, standard_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and pack them. Returns one row per piece, with its ids and its place."""
+    """Encode the documents and pack them. Returns one row per piece, with its ids and its place.
+
+    A null or empty text is the end id alone. Every row is an example of its own, even without an id.
+    """
     return standard_packing(docs)
 
 
