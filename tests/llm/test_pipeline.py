@@ -11,7 +11,7 @@ import corpus_pipeline
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import rows
 from weekmart.llm import mixing, neighbours, packing, quality, token_files
-from weekmart.llm.near_duplicates import links, weights
+from weekmart.llm.near_duplicates import frequencies, links, weights
 from weekmart.llm.queries import read_corpus_table
 from weekmart.llm.warc import archives
 from weekmart.scratch import materialize
@@ -67,6 +67,8 @@ def test_code_for_tasks_loads_where_the_package_is_not_installed():
         token_files._read_files,
         packing._pack_partition,
         neighbours._search_shard,
+        neighbours.Trunk,
+        frequencies._pass_back,
         weights._weigh_shard,
         weights.Sampler(1, 1),
         links._spanning_links,

@@ -1,7 +1,8 @@
 """Near-duplicate detection by weighted MinHash over TF-IDF word shingles.
 
-``weights`` gives each distinct text its vector, ``sampling`` its band keys, and ``links`` compares the texts
-that share one. No step lists the pairs of a group of copies or gathers such a group in one task.
+``frequencies`` counts the shingles, ``weights`` gives each distinct text its vector, ``sampling`` its band keys,
+and ``links`` compares the texts that share one. No step lists the pairs of a group of copies or gathers such
+a group in one task.
 """
 
 from __future__ import annotations
@@ -12,21 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.llm.columns import document_key, text_key, whole_row, whole_text
+from weekmart.llm.near_duplicates.frequencies import plan_route
 from weekmart.llm.near_duplicates.links import link_texts
 from weekmart.llm.near_duplicates.sampling import Sampler
-from weekmart.llm.near_duplicates.weights import SHARD_BYTES, weigh_texts
-from weekmart.scratch import Workspace, materialize
-from weekmart.session import temporary_settings
-
-# Each step ends in a stored table, so its shuffle files need not wait for garbage collection.
-_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+from weekmart.llm.near_duplicates.weights import weigh_texts
+from weekmart.llm.steps import stored_steps
+from weekmart.scratch import materialize
 
 
 class Settings(NamedTuple):
     """What counts as a near duplicate, and how it is searched for.
 
     Texts with a similarity of s share no band with a chance of ``(1 - s ** band_samples) ** bands``, by
-    default 6 in 100,000 at the threshold. ``block_texts`` sizes tasks and does not change the result.
+    default 6 in 100,000 at the threshold.
+
+    The last three size tasks and do not change the result: the texts that are compared at once, the bytes of
+    text in a shard, and the most nodes to which one sends its shingle counts.
     """
 
     threshold: float = 0.8
@@ -34,6 +36,8 @@ class Settings(NamedTuple):
     bands: int = 32
     band_samples: int = 6
     block_texts: int = 512
+    shard_bytes: int = 8 << 20
+    max_fan_out: int = 8_192
 
 
 def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -61,14 +65,15 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
 def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
     """Per row, its ``document``, the ``keeper`` of its class and the ``class_size``."""
     spark, sampler = docs.sparkSession, Sampler(settings.bands, settings.band_samples)
-    with Workspace(spark) as work, temporary_settings(spark, _FREE_SHUFFLES_EARLY):
+    with stored_steps(spark) as work:
         members = docs.select(document_key(), text_key(), F.octet_length(whole_text()).alias("bytes"))
         members = work.store(members, "members")
         distinct = members.select("text_key", "bytes").distinct()
         texts, size = distinct.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
-        shards = max(spark.sparkContext.defaultParallelism, size // SHARD_BYTES)
+        shards = max(spark.sparkContext.defaultParallelism, size // settings.shard_bytes)
 
-        vectors = weigh_texts(docs, texts, shards, settings.shingle_words, settings.threshold, sampler)
+        route = plan_route(shards, settings.max_fan_out)
+        vectors = weigh_texts(docs, texts, route, settings.shingle_words, settings.threshold, sampler)
         components = link_texts(work.store(vectors, "vectors"), settings.threshold, settings.block_texts, work)
         members = members.join(components.toDF("text_key", "component"), "text_key", "left").select(
             "document", F.coalesce("component", "text_key").alias("component")

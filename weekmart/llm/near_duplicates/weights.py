@@ -1,14 +1,8 @@
-"""TF-IDF vectors of word shingles, with document frequencies counted over every distinct text.
-
-There are about as many shingles as words, too many for a row each. So texts are dealt to shards. A shard
-counts its own shingles and sends them, in packed blocks, to the buckets that own their hashes. A bucket adds
-up the counts and answers only for the shingles that several texts share. A shingle that is in a third of the
-corpus costs its bucket one entry per shard.
-"""
+"""TF-IDF vectors of word shingles, with document frequencies counted over every distinct text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,16 +14,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from weekmart.llm.arrays import from_binary, offsets_of, split_words, text_slices, to_binary, window_hashes
 from weekmart.llm.columns import text_key
+from weekmart.llm.near_duplicates.frequencies import BLOCK_SCHEMA, Counts, Hop, answer_requests, read_answers
 from weekmart.llm.near_duplicates.sampling import Sampler
 from weekmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The mean amount of text in a shard. There are as many buckets as shards.
-SHARD_BYTES = 8 << 20
-
 _TEXTS = pa.schema({"shard": pa.int32(), "text_key": pa.binary(), "words": pa.binary()})
-_BLOCKS = pa.schema({"sender": pa.int32(), "receiver": pa.int32(), "gaps": pa.binary(), "counts": pa.binary()})
 _VECTORS = pa.schema(
     {
         "text_key": pa.binary(),
@@ -52,7 +43,7 @@ def inverse_frequency(holders: np.ndarray | int, texts: int) -> np.ndarray:
 
 
 def weigh_texts(
-    docs: DataFrame, texts: int, shards: int, shingle_words: int, threshold: float, sampler: Sampler
+    docs: DataFrame, texts: int, route: Sequence[Hop], shingle_words: int, threshold: float, sampler: Sampler
 ) -> DataFrame:
     """The vector and band keys of every distinct text that can reach ``threshold`` with another.
 
@@ -60,16 +51,16 @@ def weigh_texts(
     weight, which leaves every similarity as it was. A text in which that ``own_share`` exceeds
     ``1 - threshold`` cannot be similar enough to any other, and is left out.
     """
+    first_hop, shards = route[0], route[0].nodes
     sharded = (
         docs.select(text_key(), "text")
         .mapInArrow(partial(_hash_words, shards, shingle_words), from_arrow_schema(_TEXTS))
-        .repartition(shards, "shard")
+        .repartitionById(shards, "shard")
+        .dropDuplicates(["shard", "text_key"])
         .groupBy("shard")
     )
-    blocks = from_arrow_schema(_BLOCKS)
-    counts = sharded.applyInArrow(lambda shard: _count_shingles(shard, shards, shingle_words), blocks)
-    answers = counts.repartition(shards, "receiver").groupBy("receiver").applyInArrow(_answer_shared, blocks)
-    return sharded.cogroup(answers.repartition(shards, "receiver").groupBy("receiver")).applyInArrow(
+    requests = sharded.applyInArrow(lambda shard: _count_shingles(shard, first_hop, shingle_words), BLOCK_SCHEMA)
+    return sharded.cogroup(answer_requests(requests, route)).applyInArrow(
         lambda shard, shared: _weigh_shard(shard, shared, texts, shingle_words, threshold, sampler),
         from_arrow_schema(_VECTORS),
     )
@@ -89,28 +80,12 @@ def _hash_words(shards: int, shingle_words: int, batches: Iterator[pa.RecordBatc
             yield pa.record_batch([shard, keys, to_binary(hashes, offsets_of(lengths + padding))], schema=_TEXTS)
 
 
-def _count_shingles(shard: pa.Table, buckets: int, shingle_words: int) -> pa.Table:
-    """For each bucket, this shard's shingles in its range and the number of texts that hold each."""
-    hashes, offsets = _shingles(_distinct_texts(shard), shingle_words)
+def _count_shingles(shard: pa.Table, hop: Hop, shingle_words: int) -> pa.Table:
+    """This shard's shingles with the number of its texts that hold each, addressed to their owners."""
+    hashes, offsets = _shingles(shard, shingle_words)
     is_first_in_text = np.append(True, hashes[1:] != hashes[:-1])
     is_first_in_text[offsets[:-1]] = True
-    hashes, counts = np.unique(hashes[is_first_in_text], return_counts=True)
-    cuts = np.searchsorted(hashes, np.arange(1, buckets, dtype=np.uint64) * ((2**64 - 1) // buckets))
-    parts = zip(range(buckets), np.split(hashes, cuts), np.split(counts, cuts))
-    return _pack_blocks(shard["shard"][0].as_py(), parts)
-
-
-def _answer_shared(bucket: pa.Table) -> pa.Table:
-    """For each shard, those of its shingles that several texts hold, and the number of those texts."""
-    hashes, counts = _unpack_blocks(bucket)
-    _, places = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = np.bincount(places, np.concatenate(counts)).astype(np.uint64)[places]
-    totals = np.split(totals, offsets_of(list(map(len, hashes)))[1:-1])
-    parts = (
-        (shard, asked[total > 1], total[total > 1])
-        for shard, asked, total in zip(bucket["sender"].to_pylist(), hashes, totals)
-    )
-    return _pack_blocks(bucket["receiver"][0].as_py(), parts)
+    return hop.send(shard["shard"][0].as_py(), Counts(*np.unique(hashes[is_first_in_text], return_counts=True)))
 
 
 def _weigh_shard(
@@ -118,12 +93,10 @@ def _weigh_shard(
 ) -> pa.Table:
     if not len(answers):
         return _VECTORS.empty_table()
-    shard = _distinct_texts(shard)
     hashes, offsets = _shingles(shard, shingle_words)
-    shared, holders = map(np.concatenate, _unpack_blocks(answers.sort_by("sender")))
-    places = np.searchsorted(shared, hashes).clip(max=len(shared) - 1)
-    is_shared = shared[places] == hashes
-    weights = np.where(is_shared, inverse_frequency(holders, texts)[places], inverse_frequency(1, texts))
+    holders, weights = read_answers(answers).of(hashes), np.full(len(hashes), inverse_frequency(1, texts))
+    is_shared = holders > 0
+    weights[is_shared] = inverse_frequency(holders[is_shared], texts)
     own_weights = np.add.reduceat(weights * ~is_shared, offsets[:-1])
     own_shares = own_weights / np.add.reduceat(weights, offsets[:-1])
 
@@ -146,7 +119,7 @@ def _weigh_shard(
     return pa.Table.from_pylist(vectors, _VECTORS)
 
 
-def _distinct_texts(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+def _distinct_texts(rows: pa.RecordBatch) -> pa.RecordBatch:
     return rows.take(pc.index_in(pc.unique(rows["text_key"]), rows["text_key"]))
 
 
@@ -164,32 +137,3 @@ def _shingles(shard: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarr
     for of_one_text in np.split(hashes, offsets[1:-1]):
         of_one_text.sort()
     return hashes, offsets
-
-
-def _pack_blocks(sender: int, parts: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
-    """A row for each ``(receiver, sorted hashes, counts)`` that is not empty."""
-    blocks = [
-        (sender, receiver, _narrow(np.diff(hashes, prepend=np.uint64(0))), _narrow(counts))
-        for receiver, hashes, counts in parts
-        if len(hashes)
-    ]
-    return pa.Table.from_pylist([dict(zip(_BLOCKS.names, block)) for block in blocks], _BLOCKS)
-
-
-def _unpack_blocks(blocks: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    hashes = [np.cumsum(_widen(gaps)) for gaps in blocks["gaps"].to_pylist()]
-    return hashes, [_widen(counts) for counts in blocks["counts"].to_pylist()]
-
-
-def _narrow(numbers: np.ndarray) -> bytes:
-    """All lowest bytes, then all second bytes, and so on while any is set. Runs of zeros then compress away."""
-    width = max((int(numbers.max()).bit_length() + 7) // 8, 1)
-    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
-
-
-def _widen(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        numbers[:, place] = plane
-    return numbers.view("<u8").ravel()
