@@ -75,8 +75,9 @@ def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
         route = plan_route(shards, settings.max_fan_out)
         vectors = weigh_texts(docs, texts, route, settings.shingle_words, settings.threshold, sampler)
         components = link_texts(work.store(vectors, "vectors"), settings.threshold, settings.block_texts, work)
-        members = members.join(components.toDF("text_key", "component"), "text_key", "left").select(
-            "document", F.coalesce("component", "text_key").alias("component")
-        )
-        classes = members.groupBy("component").agg(F.min("document").alias("keeper"), F.count("*").alias("class_size"))
-        return materialize(members.join(classes, "component").drop("component"), "classes")
+
+        # Both sides of the last join are stored first, which lets Spark split a large class.
+        members = members.join(components.toDF("text_key", "component"), "text_key", "left")
+        members = work.store(members.select("document", F.coalesce("component", "text_key").alias("class")), "members")
+        classes = members.groupBy("class").agg(F.min("document").alias("keeper"), F.count("*").alias("class_size"))
+        return materialize(members.join(work.store(classes, "keepers"), "class").drop("class"), "classes")
