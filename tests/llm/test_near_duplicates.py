@@ -10,9 +10,12 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, words_of
 from tests.support import rows
-from weekmart.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
+from weekmart.llm.near_duplicates import Settings, drop_near_duplicates, links, near_duplicate_classes
+from weekmart.llm.near_duplicates.frequencies import plan_route
 from weekmart.llm.near_duplicates.sampling import Sampler
+from weekmart.llm.near_duplicates.weights import weigh_texts
 from weekmart.llm.queries import near_duplicates
+from weekmart.scratch import Workspace
 
 
 def classes_of_all_pairs(texts: dict[int, str]) -> dict[int, int]:
@@ -28,7 +31,8 @@ def classes_of_all_pairs(texts: dict[int, str]) -> dict[int, int]:
     for shingle, holding in holders.items():
         weight = 1 + math.log(1 + math.log(len(counts) / len(holding)))
         totals.update({text: weight * counts[text][shingle] for text in holding})
-        common.update({(a, b): weight * min(counts[a][shingle], counts[b][shingle]) for a, b in combinations(holding, 2)})
+        for a, b in combinations(holding, 2):
+            common[a, b] += weight * min(counts[a][shingle], counts[b][shingle])
 
     least_id = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
     for (a, b), shared in common.items():
@@ -74,6 +78,23 @@ def test_crowded_buckets_cut_into_small_blocks_lose_no_link(spark):
     assert dict(found.select("doc_id", "class_id").collect()) == expected
 
 
+def test_counts_that_travel_over_several_hops_give_the_same_weights(spark):
+    draw = random.Random(1)
+    docs = documents(spark, [edited(prose(n % 20, 300), 1 + n % 3, draw) for n in range(100)])
+    routes = [plan_route(4, max_fan_out) for max_fan_out in (4, 2)]
+    direct, relayed = (rows(weigh_texts(docs, 100, route, 5, 0.8, Sampler(2, 2))) for route in routes)
+    assert list(map(len, routes)) == [1, 2] and len(direct) == 100 and direct == relayed
+
+
+def test_pages_that_only_share_a_template_are_never_compared(spark):
+    pages = [f"{prose('template', 170)} {prose(n, 20)}" for n in range(200)]
+    texts = [*pages, *(prose(n, 5) for n in range(-200, 0))]
+    assert len(set(classes_of_all_pairs(dict(enumerate(texts[190:210]))).values())) == 20
+    with Workspace(spark) as work:
+        vectors = work.store(weigh_texts(documents(spark, texts), 400, plan_route(2, 2), 5, 0.8, Sampler(32, 6)), "all")
+        assert (vectors.count(), links._circle_members(vectors, 0.8, work).count()) == (200, 0)
+
+
 def test_case_and_spacing_do_not_count_but_repeats_and_the_words_of_short_texts_do(spark):
     text = prose(1, 40)
     texts = [text, text.upper().replace(" ", " \t"), f"{text} {text}", "two words", "Two  words", "two other words"]
@@ -85,7 +106,8 @@ def test_of_odd_rows_one_per_class_stays(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows(row[:3] for row in kept.collect()) == rows({ODD_ROWS[0], *(row for row in ODD_ROWS if words_of(row[1]))})
+    expected = {ODD_ROWS[0], *(row for row in ODD_ROWS if words_of(row[1]))}
+    assert rows(row[:3] for row in kept.collect()) == rows(expected)
 
 
 def test_no_documents_give_no_classes(spark):

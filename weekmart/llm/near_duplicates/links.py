@@ -30,7 +30,7 @@ _ROUNDING = 1e-7
 
 def link_texts(vectors: DataFrame, threshold: float, block_texts: int, work: Workspace) -> DataFrame:
     """Each linked text's key as a ``node``, with its ``component``."""
-    members = work.store(_circle_members(vectors), "circle-members")
+    members = work.store(_circle_members(vectors, threshold, work), "circle-members")
     circles = work.store(members.groupBy("hub").agg(_blocks(F.lit(True), block_texts).alias("blocks")), "circles")
     components = connected_components(_verify(_cells_within_blocks(members, circles), vectors, threshold))
 
@@ -47,18 +47,29 @@ def link_texts(vectors: DataFrame, threshold: float, block_texts: int, work: Wor
     return components if further.isEmpty() else follow_components(components, connected_components(further))
 
 
-def _circle_members(vectors: DataFrame) -> DataFrame:
-    """Each ``hub`` with its other members, and as bits the ``bands`` in which a member is in its bucket."""
-    buckets = vectors.select("text_key", "own_share", "n_shingles", F.posexplode("band_keys").alias("band", "bucket"))
+def _circle_members(vectors: DataFrame, threshold: float, work: Workspace) -> DataFrame:
+    """Each ``hub`` with its other members, and as bits the ``bands`` in which a member is in its bucket.
+
+    A text's ``handicap`` is its own weight over its shared weight. Two texts are at most 1 / (1 + both
+    handicaps) similar, and the hub's is the least. So a text whose handicap rules out the hub matches nobody
+    in the bucket, and leaves. That spares comparing the many pages that only share a template.
+    """
+    handicap = (F.col("own_share") / (1 - F.col("own_share"))).alias("handicap")
+    buckets = vectors.select("text_key", handicap, "n_shingles", F.posexplode("band_keys").alias("band", "bucket"))
     hubs = (
         buckets.groupBy("bucket")
-        .agg(F.min(F.struct("own_share", "text_key"))["text_key"].alias("hub"), F.count("*").alias("texts"))
+        .agg(
+            F.min(F.struct("handicap", "text_key"))["text_key"].alias("hub"),
+            F.min("handicap").alias("hub_handicap"),
+            F.count("*").alias("texts"),
+        )
         .where(F.col("texts") > 1)
     )
     band_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("band"))
     return (
-        buckets.join(hubs, "bucket")
+        buckets.join(work.store(hubs, "hubs"), "bucket")
         .where(F.col("text_key") != F.col("hub"))
+        .where(1 / (1 + F.col("handicap") + F.col("hub_handicap")) >= threshold - _ROUNDING)
         .groupBy("hub", "text_key", "n_shingles")
         .agg(F.bit_or(band_bit).alias("bands"))
     )
