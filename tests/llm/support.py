@@ -14,7 +14,7 @@ from weekmart.session import local_frame
 DOCUMENTS = "doc_id long, text string, source string"
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ["row", "document", "text_key", "size", "copies", "origin", "covered", "words", "spans", "hash", "kept"]
+CLASHING_NAMES = "row document text_key size copies origin range class covered words spans hash kept".split()
 
 
 def words_of(text: str | None) -> list[str]:

@@ -67,6 +67,7 @@ def test_odd_rows_each_get_their_notices(spark):
     marked = docs.selectExpr("* EXCEPT (text)", "concat(text, ' All rights reserved') AS text")
     found = [(row.doc_id, row.n_words, *(n.start for n in row.notices)) for row in scan_licenses(marked).collect()]
     sizes = [(doc_id, None if text is None else len(words_of(text))) for doc_id, text, _ in ODD_ROWS]
-    assert Counter(found) == Counter((doc_id, 0) if size is None else (doc_id, size + 3, size) for doc_id, size in sizes)
+    expected = [(doc_id, 0) if size is None else (doc_id, size + 3, size) for doc_id, size in sizes]
+    assert Counter(found) == Counter(expected)
     assert scan_licenses(docs.limit(0)).collect() == []
     assert not any(row.notices for row in scan_licenses(marked, templates=[]).collect())

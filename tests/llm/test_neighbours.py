@@ -58,7 +58,8 @@ def test_recall_and_scores_on_the_stored_embeddings(spark, datasets):
     vectors, found = np.array([row.embedding for row in stored]), nearest_embeddings(spark, str(datasets / "sf0.1"))
     found = found.collect()
     assert sorted(row[:2] for row in found) == [(q, rank) for q in range(0, len(stored), 100) for rank in range(1, 11)]
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12)
     assert np.mean([row.vec_id in true_neighbours(vectors, row.query_id) for row in found]) >= 0.95
 
 
@@ -81,4 +82,5 @@ def test_odd_vectors(spark):
     frame = local_frame(spark, [*usable, (None, [1.0, 1.0]), *enumerate(unusable, 10)], VECTORS)
     frame = frame.withColumns({"shard": F.lit("extra"), "width": F.lit("extra"), "score": F.lit("extra")})
     assert_same_rows(nearest_neighbours(frame, frame), [(0, 1, 1, 5.0), (0, 2, 1, 5.0), (1, 1, 0, 5.0)])
-    assert nearest_neighbours(frame, frame.limit(0)).collect() == nearest_neighbours(frame.limit(0), frame).collect() == []
+    assert nearest_neighbours(frame, frame.limit(0)).collect() == []
+    assert nearest_neighbours(frame.limit(0), frame).collect() == []

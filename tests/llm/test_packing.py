@@ -28,7 +28,8 @@ def grouped(pieces, key, position):
 
 def reassembled(pieces):
     examples = grouped(pieces, "example_id", "start")
-    return rows((parts[0].doc_id, np.frombuffer(b"".join(p.ids for p in parts), ID_TYPE).tolist()) for parts in examples)
+    joined = ((parts[0].doc_id, b"".join(part.ids for part in parts)) for parts in examples)
+    return rows((doc_id, np.frombuffer(ids, ID_TYPE).tolist()) for doc_id, ids in joined)
 
 
 @given(st.lists(st.tuples(st.integers(1, 10), st.just(1), st.integers(0, 6)), min_size=1))
@@ -52,7 +53,8 @@ def test_instruction_data_keeps_all_three_limits(spark, vocabulary, encode_plain
     frame, limits = local_frame(spark, examples, "doc_id long, question string, text string"), Limits(96, 3, 40)
     pieces = pack_examples(frame, vocabulary, 1, limits, prompt="question").collect()
 
-    loads = [np.sum([(p.length, 1, p.loss_tokens) for p in s], axis=0) for s in grouped(pieces, "sequence_id", "offset")]
+    sequences = grouped(pieces, "sequence_id", "offset")
+    loads = [np.sum([(piece.length, 1, piece.loss_tokens) for piece in sequence], axis=0) for sequence in sequences]
     assert tuple(np.max(loads, axis=0)) == limits
     assert reassembled(pieces) == [(n, [*encode_plainly(q), *encode_plainly(a), 1]) for n, q, a in examples]
     assert sum(piece.loss_tokens for piece in pieces) == sum(len(encode_plainly(a)) + 1 for *_, a in examples)

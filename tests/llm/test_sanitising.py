@@ -43,7 +43,8 @@ def find_plainly(text):
 
 
 def test_identifiers_equal_plain_matching(spark):
-    pieces = ["a@b.c", "_x", "@", ".", "+", "+1 (555) 010-9999", "1.2.3.", "0255", "256", "4111 1111-11111111", " ", "😀"]
+    pieces = ["a@b.c", "_x", "@", ".", "+", "+1 (555) 010-9999", "1.2.3.", "0255", "256"]
+    pieces += ["4111 1111-11111111", " ", "😀"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(3_000)]
     found = documents(spark, texts).select("text", find_identifiers(F.col("text"))).collect()

@@ -19,7 +19,8 @@ PAGES = "page_id long, url string, html string"
 
 def record(number: int, block: bytes) -> bytes:
     """A record as another tool might write it, made up for the test."""
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:n:{number}>\r\nContent-Length: {len(block)}\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:n:{number}>\r\n"
+    head += f"Content-Length: {len(block)}\r\n\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
 
@@ -91,4 +92,5 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_the_stored_pages_equal_their_sql(spark, corpus_dir):
-    assert_same_rows(archived_pages(spark, corpus_dir), duckdb_over(Path(corpus_dir)).sql(ARCHIVED_PAGES_SQL).fetchall())
+    expected = duckdb_over(Path(corpus_dir)).sql(ARCHIVED_PAGES_SQL).fetchall()
+    assert_same_rows(archived_pages(spark, corpus_dir), expected)

@@ -76,10 +76,11 @@ def scan_licenses(
 
     A null or empty text has no words and no notices. The result depends on the text alone, so null and
     repeated ids do not matter, and repeated rows each get it. Overlapping notices are all reported. Other
-    columns are ignored, and an empty table gives an empty result. Texts are never shuffled.
+    columns are ignored, and an empty table gives an empty result. Texts of any length are read whole, and
+    never shuffled.
     """
-    notice = F.struct("start", "end", "label", "is_exact", "similarity")
-    notices = find_notices(docs, templates, min_similarity).groupBy("document").agg(F.collect_list(notice).alias("found"))
+    found = F.collect_list(F.struct("start", "end", "label", "is_exact", "similarity")).alias("found")
+    notices = find_notices(docs, templates, min_similarity).groupBy("document").agg(found)
     return (
         docs.select(document_key(), F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words"))
         .join(notices, "document", "left")

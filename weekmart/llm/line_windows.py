@@ -21,7 +21,7 @@ def cut_repeated_windows(docs: DataFrame, window_lines: int = WINDOW_LINES) -> D
 
     Null, empty and shorter texts stay as they are. Null ids come last, and a hash orders different texts
     under one id. Rows that agree in id and text are one document and get the same result. Other columns
-    are ignored, and an empty table gives an empty result.
+    are ignored, and an empty table gives an empty result. Texts of any length are searched whole.
     """
     return _without_covered_lines(docs, window_lines).select("row.doc_id", "text", "n_removed_lines")
 

@@ -56,7 +56,7 @@ def plan_mix(
     Null is a source like any other, and a source without a positive weight gets nothing. A null, empty or
     blank text has no words and no copies. Rows that agree in id, text and source are one document, which
     stands for ``repeats`` rows that each get its copies. Other columns are ignored. The result depends on
-    ``seed`` but not on partitioning, and an empty table gives an empty plan.
+    ``seed`` but not on partitioning, and an empty table gives an empty plan. A long text is never cut.
     """
     if fan_in < 2:
         raise ValueError("at least two documents must meet in a node")

@@ -113,7 +113,8 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 def _search(visits: DataFrame, index: DataFrame, k: int, recall: float, part_rows: int, work: Workspace) -> DataFrame:
     """Let every block of the queries that visit a bucket search every shard of that bucket."""
     shards = index.groupBy(*_BUCKET).agg(_parts(part_rows).alias("shards"))
-    buckets = work.store(shards.join(visits.groupBy(*_BUCKET).agg(_parts(part_rows).alias("blocks")), _BUCKET), "buckets")
+    blocks = visits.groupBy(*_BUCKET).agg(_parts(part_rows).alias("blocks"))
+    buckets = work.store(shards.join(blocks, _BUCKET), "buckets")
     (cells,) = buckets.agg(F.zeroifnull(F.sum(F.col("shards") * F.col("blocks")))).first()
 
     def dealt(rows: DataFrame, own: str, facing: str) -> GroupedData:

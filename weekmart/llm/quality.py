@@ -70,7 +70,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     with temporary_table(agreed.orderBy(F.xxhash64("doc_id")).limit(max_rows), "labels") as picked:
-        labelled = docs.select("doc_id", "text").join(F.broadcast(picked) if fits_broadcast(picked) else picked, "doc_id")
+        picked = F.broadcast(picked) if fits_broadcast(picked) else picked
+        labelled = docs.select("doc_id", "text").join(picked, "doc_id")
         measure = F.arrow_udf(measure_texts, _STATISTICS_SCHEMA)
         sample = labelled.select("doc_id", "quality", measure("text").alias("statistics")).distinct()
         sample = sample.orderBy(F.xxhash64("doc_id", "statistics")).limit(max_rows).toArrow()

@@ -45,7 +45,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A null or empty text stays as it is and has no spans. The result depends on the text alone, so null and
     repeated ids do not matter. Repeated rows count towards shares, but as one text. Other columns are
-    ignored, and an empty table gives an empty result.
+    ignored, and an empty table gives an empty result. Texts of any length are searched whole.
     """
     docs = docs.select("doc_id", "text", find_identifiers(F.col("text")).alias("identifiers"))
     marked = materialize(docs.where(F.size("identifiers") > 0).select("*", text_key()), "with-identifiers")
