@@ -11,7 +11,6 @@ from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weekmart.functions.times import refresh_time
