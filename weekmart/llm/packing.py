@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.llm.arrays import text_slices
-from weekmart.llm.tokens import Encoder, Vocabulary
+from weekmart.llm.tokens import Encoder, Vocabulary, WorkerEncoder
 from weekmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -70,11 +70,12 @@ def pack_examples(
     if min(limits) < 1:
         raise ValueError(f"every limit must be at least 1: {limits}")
     prompts = F.col(prompt) if prompt else F.lit("")
+    pack = partial(_pack_partition, WorkerEncoder(examples.sparkSession, vocabulary), end_id, limits)
     return (
         examples.select(F.col("doc_id").cast("long"), prompts.alias("prompt"), "text")
         .sortWithinPartitions("doc_id", "prompt", "text")
         .withColumn("example_id", F.monotonically_increasing_id())
-        .mapInArrow(partial(_pack_partition, vocabulary, end_id, limits), ", ".join(map(" ".join, _COLUMNS.items())))
+        .mapInArrow(pack, ", ".join(map(" ".join, _COLUMNS.items())))
     )
 
 
@@ -99,13 +100,13 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
 
 
 def _pack_partition(
-    vocabulary: Vocabulary, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]
+    encoder: WorkerEncoder, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first_batch := next(batches, None)) is None:
         return
     # Sequences are numbered in the same range as this partition's examples.
     sequence_id = first_batch["example_id"][0].as_py()
-    pieces = _pieces(chain([first_batch], batches), Encoder(vocabulary), end_id, limits)
+    pieces = _pieces(chain([first_batch], batches), encoder.get(), end_id, limits)
     while pool := list(islice(pieces, POOL_PIECES)):
         placed, demands = [], np.array([(piece.length, 1, piece.loss_tokens) for piece in pool])
         for members in fill_bins(demands, np.array(limits)):
@@ -133,6 +134,6 @@ def _pieces(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, li
                 while start < len(ids):
                     loss_from = max(start, len(prompt))
                     end = min(len(ids), start + limits.tokens, loss_from + limits.loss_tokens)
-                    loss_tokens = max(end - loss_from, 0)
-                    yield _Piece(doc_id, example_id, start, end - start, loss_tokens, len(ids), ids[start:end].tobytes())
+                    piece, loss_tokens = ids[start:end], max(end - loss_from, 0)
+                    yield _Piece(doc_id, example_id, start, len(piece), loss_tokens, len(ids), piece.tobytes())
                     start = end

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from weekmart.llm.arrays import offsets_of, text_slices, to_binary
 from weekmart.llm.columns import document_key
 from weekmart.llm.shared_files import new_folder, open_file, publishing
-from weekmart.llm.tokens import ID_TYPE, Encoder, Vocabulary
+from weekmart.llm.tokens import ID_TYPE, Encoder, Vocabulary, WorkerEncoder
 from weekmart.operators.sequences import total_before
 from weekmart.paths import qualified_path
 from weekmart.session import ship_with_tasks
@@ -100,10 +100,11 @@ def write_token_files(
     the texts under a repeated id, and repeated rows are all written. Other columns are ignored. An empty
     table gives an empty manifest. The manifest is written last, so a folder that has one is complete.
     """
-    folder = new_folder(docs.sparkSession, folder)
+    folder, encoder = new_folder(docs.sparkSession, folder), WorkerEncoder(docs.sparkSession, vocabulary)
+    bits = max(vocabulary.size - 1, end_id, 1).bit_length()
     ordered = docs.select(document_key(), "text").repartitionByRange("document").sortWithinPartitions("document")
     files = ordered.select(F.col("document.doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        partial(_write_file, folder, vocabulary, end_id, block_tokens), "file string, n_tokens long"
+        partial(_write_file, folder, encoder, bits, end_id, block_tokens), "file string, n_tokens long"
     )
     files.withColumn("first_token", total_before("n_tokens", [], ["file"])).write.parquet(f"{folder}/manifest")
 
@@ -117,14 +118,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_file(
-    folder: str, vocabulary: Vocabulary, end_id: int, block_tokens: int, batches: Iterator[pa.RecordBatch]
+    folder: str, encoder: WorkerEncoder, bits: int, end_id: int, block_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first_batch := next(batches, None)) is None:
         return
-    name = f"shard-{TaskContext.get().partitionId():08d}.tokens"
-    bits, index = max(vocabulary.size - 1, end_id, 1).bit_length(), []
+    name, index = f"shard-{TaskContext.get().partitionId():08d}.tokens", []
     with publishing(f"{folder}/{name}") as file:
-        for doc_ids, ids, lengths in _blocks(chain([first_batch], batches), Encoder(vocabulary), end_id, block_tokens):
+        for doc_ids, ids, lengths in _blocks(chain([first_batch], batches), encoder.get(), end_id, block_tokens):
             index.append({"byte_offset": file.tell(), "n_tokens": len(ids), "doc_ids": doc_ids, "lengths": lengths})
             file.write(pack_bits(ids, bits))
         index_start, table = file.tell(), pa.Table.from_pylist(index)

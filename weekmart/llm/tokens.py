@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from weekmart.llm.arrays import from_binary, offsets_of, run_indices, to_binary
@@ -22,12 +25,18 @@ ID_TYPE = np.dtype("<u4")
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The text of the words whose ids a task remembers, and how many new ones go to the tokenizer in one call.
-_REMEMBERED_BYTES = 12 << 20
+# The memory in which an encoder remembers words, and the size of the table in which it looks them up.
+_REMEMBERED_BYTES = 64 << 20
+_SLOTS = 1 << 23
+
 _WORDS_PER_CALL = 128
 
-# The bytes that can begin a white-space character in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# What each byte says about its character. Whatever can begin white space in UTF-8 counts as a blank.
+_BLANK, _SPACE, _LINE_FEED, _ASCII_SIGN, _ASCII_LETTER_OR_DIGIT, _BEYOND_ASCII = range(6)
+_KINDS = np.full(256, _BEYOND_ASCII, np.uint8)
+_KINDS[:0x80] = [_ASCII_LETTER_OR_DIGIT if chr(byte).isalnum() else _ASCII_SIGN for byte in range(0x80)]
+_KINDS[[*range(0x20), 0xC2, 0xE1, 0xE2, 0xE3]] = _BLANK
+_KINDS[[ord(" "), ord("\n")]] = _SPACE, _LINE_FEED
 
 
 class Vocabulary(NamedTuple):
@@ -55,8 +64,8 @@ class Vocabulary(NamedTuple):
 class Encoder:
     """Encodes whole texts, without special tokens. The spelling of one within a text is ordinary text.
 
-    A byte-level tokenizer never merges across the space before a word. Texts are cut there, and only words
-    that the task has not met go to the tokenizer. That gives the same ids several times faster.
+    A byte-level tokenizer never merges across the edges of a word. Texts are cut there, and only words that
+    have not been met before go to the tokenizer. That gives the same ids several times faster.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -87,43 +96,92 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = from_binary(texts, np.uint8)
-        is_cut = _opens_word(data, text_offsets)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        if not len(data):
+            return np.empty(0, ID_TYPE), text_offsets
+        cuts = _word_edges(data, text_offsets)
         words = to_binary(data, cuts).dictionary_encode()
-        places = self._remember(words.dictionary)[words.indices.to_numpy()]
-        lengths = self._lengths[places]
-        ids = self._ids[run_indices(self._starts[places], lengths)]
+        places, indices = self._remember(words.dictionary), words.indices.to_numpy().astype(np.intp)
+        lengths = self._lengths[places].take(indices)
+        ids = self._ids.take(run_indices(self._starts[places].take(indices), lengths))
         return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
     def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode those of some distinct words that are new, and return every word's place in memory."""
-        if self._known.nbytes > _REMEMBERED_BYTES:
+        """Encode those of some distinct words that are new, and return every word's place in memory.
+
+        A slot of the table names the last word that hashed to it. A word that has lost its slot is new again.
+        """
+        if sum(part.nbytes for part in (self._known, self._starts, self._lengths, self._ids)) > _REMEMBERED_BYTES:
             self._forget()
-        known = len(self._known)
-        merged = pa.concat_arrays([self._known, words]).dictionary_encode()
-        ids, offsets = self._encode_words(*from_binary(merged.dictionary[known:], np.uint8))
-        self._known = merged.dictionary
-        self._starts = np.concatenate([self._starts, len(self._ids) + offsets[:-1]])
-        self._lengths = np.concatenate([self._lengths, np.diff(offsets)])
+        hashes = map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False))
+        slots = np.fromiter(hashes, np.int64, len(words)) % _SLOTS
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._known.take(places), words))
+        new_words = words.take(new)
+        ids, starts, ends = self._encode_words(*from_binary(new_words, np.uint8))
+
+        places[new] = self._places[slots[new]] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new_words])
+        self._starts = np.concatenate([self._starts, len(self._ids) + starts], dtype=np.int32)
+        self._lengths = np.concatenate([self._lengths, ends - starts], dtype=np.int32)
         self._ids = np.concatenate([self._ids, ids])
-        return merged.indices[known:].to_numpy()
-
-    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words per call. The start of a text has no space before it, so it must begin a call."""
-        begins_call = ~_opens_word(data, offsets)[offsets]
+        return places
+
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode many words per call. Returns the ids, and where each word's start and end among them.
+
+        A word must not run into the one before it. Its own leading space sees to that, or else a line feed
+        that is put before it. One that starts with other blanks begins a call.
+        """
+        kinds = np.append(_kinds_of(data), _BLANK)
+        needs_line_feed = kinds[offsets] >= _ASCII_SIGN
+        has_own_space = (kinds[offsets[:-1]] == _SPACE) & (kinds[offsets[:-1] + 1] >= _ASCII_SIGN)
+        begins_call = ~(needs_line_feed | np.append(has_own_space & (np.diff(offsets) > 1), False))
         begins_call[::_WORDS_PER_CALL] = True
-        ids, _ = self._encode_each(to_binary(data, offsets[begins_call]).cast(pa.string()).to_pylist())
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+        data, starts = np.insert(data, offsets[needs_line_feed], ord("\n")), offsets + np.cumsum(needs_line_feed)
+        calls = to_binary(data, (starts - needs_line_feed)[begins_call])
+        ids, _ = self._encode_each(calls.cast(pa.string()).to_pylist())
+        edges = offsets_of(self._token_bytes[ids])
+        return ids, np.searchsorted(edges, starts[:-1]), np.searchsorted(edges, starts[:-1] + np.diff(offsets))
 
     def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.binary()), np.empty(0, ID_TYPE)
-        self._starts = self._lengths = np.empty(0, np.int64)
+        """Every slot names the empty word, which never occurs."""
+        self._places, self._known = np.zeros(_SLOTS, np.int32), pa.array([b""])
+        self._starts = self._lengths = np.zeros(1, np.int32)
+        self._ids = np.empty(0, ID_TYPE)
+
+
+class WorkerEncoder:
+    """Gives a job's tasks one ``Encoder`` per Python worker, so that the words it remembers outlast a task."""
 
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
+        self._of_worker = spark.sparkContext.broadcast({"vocabulary": tuple(vocabulary)})
 
-def _opens_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte and the end, whether it is a space that a visible character follows in the same text."""
-    opens = np.zeros(len(data) + 1, bool)
-    opens[:-2] = (data[:-1] == 0x20) & ~_MAY_BE_SPACE[data[1:]]
-    opens[offsets - 1] = False
-    return opens
+    def get(self) -> Encoder:
+        """The encoder of the worker that runs this task."""
+        kept = self._of_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(Vocabulary(*kept["vocabulary"]))
+        return kept["encoder"]
+
+
+def _kinds_of(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_KINDS.tobytes()), np.uint8)
+
+
+def _word_edges(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """The positions at which texts can be cut without changing an id, their own starts and ends among them.
+
+    They lie before a space and around a line feed that a visible character follows, and between a letter or
+    digit and a sign.
+    """
+    kinds, is_edge = _kinds_of(data), np.zeros(len(data) + 1, bool)
+    precedes_visible = np.zeros(len(data) + 1, bool)
+    precedes_visible[:-2] = kinds[1:] >= _ASCII_SIGN
+    precedes_visible[text_offsets - 1] = False
+    breaks_line = precedes_visible[:-1] & (kinds == _LINE_FEED)
+    is_edge[:-1] = precedes_visible[:-1] & (kinds == _SPACE) | breaks_line
+    is_edge[1:] |= breaks_line
+    is_edge[1:-1] |= (kinds[:-1] == _ASCII_LETTER_OR_DIGIT) & (kinds[1:] == _ASCII_SIGN)
+    is_edge[text_offsets] = True
+    return np.flatnonzero(is_edge)
