@@ -5,12 +5,14 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests.llm.support import ODD_ROWS, odd_documents, prose
 from tests.support import rows
-from weekmart.llm.packing import Limits, fill_bins, pack_examples
+from weekmart.llm.packing import Limits, assemble_sequences, fill_bins, pack_examples
 from weekmart.llm.queries import packed_sequences
 from weekmart.llm.tokens import ID_TYPE
 from weekmart.session import local_frame
@@ -60,6 +62,22 @@ def test_instruction_data_keeps_all_three_limits(spark, vocabulary, encode_plain
     assert sum(piece.loss_tokens for piece in pieces) == sum(len(encode_plainly(a)) + 1 for *_, a in examples)
 
 
+def test_an_assembled_sequence_bears_loss_on_answers_only(spark, vocabulary, encode_plainly):
+    # The prompts and answers are made up for the test. Each letter is one token.
+    examples = [(7, "a b", "c d"), (None, None, "e"), (8, None, None)]
+    frame, limits = local_frame(spark, examples, "doc_id long, question string, text string"), Limits(10, 3, 10)
+    pieces = pack_examples(frame.coalesce(1), vocabulary, 1, limits, prompt="question")
+    (sequence,) = assemble_sequences(pieces, 50_256, limits).collect()
+
+    prompt, answer, lone = map(encode_plainly, ["a b", "c d", "e"])
+    assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == [*prompt, *answer, 1, *lone, 1, 1, 50_256, 50_256]
+    assert list(sequence.loss_mask) == [0, 0, 1, 1, 1, 1, 1, 1, 0, 0]
+    assert (sequence.n_tokens, sequence.segment_starts, sequence.doc_ids) == (8, [0, 5, 7], [7, None, 8])
+    assert assemble_sequences(pieces.limit(0), 0, limits).collect() == []
+    with pytest.raises(PySparkException, match="more than 7 tokens"):
+        assemble_sequences(pieces, 0, Limits(tokens=7)).collect()
+
+
 def test_the_corpus_is_packed_with_little_padding(spark, corpus_dir, corpus_texts, encode_plainly):
     pieces = packed_sequences(spark, corpus_dir).collect()
     documents = grouped(pieces, "doc_id", "start")

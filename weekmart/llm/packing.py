@@ -15,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.llm.arrays import text_slices
-from weekmart.llm.tokens import Encoder, Vocabulary, WorkerEncoder
+from weekmart.llm.tokens import ID_TYPE, Encoder, Vocabulary, WorkerEncoder
 from weekmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -79,6 +79,36 @@ def pack_examples(
     )
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
+    """Join the pieces of ``pack_examples`` into the rows that a trainer reads, one per ``sequence_id``.
+
+    ``ids`` are the sequence's ``n_tokens`` ids, then ``pad_id`` up to the limit on tokens. ``loss_mask`` has a
+    byte for each, 1 where it bears loss. ``segment_starts`` and ``doc_ids`` list the pieces in order, so that
+    attention can be kept within each; a null id stays null. No pieces give no rows, and a sequence that was
+    packed for a higher limit is an error. No group is larger than one sequence.
+    """
+
+    def filler(unit: bytes, count: Column) -> Column:
+        return F.rpad(F.lit(b""), (count * len(unit)).cast("int"), F.lit(unit))
+
+    def padded(parts: str, unit: bytes) -> Column:
+        room = limits.tokens - F.col("n_tokens")
+        room = F.when(room >= 0, room).otherwise(F.raise_error(f"a sequence has more than {limits.tokens} tokens"))
+        return F.concat(F.aggregate(parts, F.lit(b""), lambda joined, part: F.concat(joined, part)), filler(unit, room))
+
+    mask = F.concat(filler(b"\0", F.col("length") - F.col("loss_tokens")), filler(b"\1", F.col("loss_tokens")))
+    segments = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids", mask.alias("mask"))))
+    sequences = pieces.groupBy("sequence_id").agg(segments.alias("segments"), F.sum("length").alias("n_tokens"))
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        padded("segments.ids", np.array(pad_id, ID_TYPE).tobytes()).alias("ids"),
+        padded("segments.mask", b"\0").alias("loss_mask"),
+        F.col("segments.offset").alias("segment_starts"),
+        F.col("segments.doc_id").alias("doc_ids"),
+    )
+
+
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
     """Share the rows of an ``(items, resources)`` matrix among bins. Each item fits in an empty bin."""
     fills_a_bin = (demands == capacity).any(axis=1, where=demands.all(axis=0))
