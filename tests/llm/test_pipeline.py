@@ -52,6 +52,7 @@ def test_a_task_that_is_lost_while_writing_publishes_nothing(spark, tmp_path):
     )
     streams, seekable = str(tmp_path / "streams"), str(tmp_path / "seekable")
     assert archives.write_archives(records.mapInArrow(fail_once, records.schema), streams) == 50
+    assert not list((tmp_path / "streams").glob(".draft-*"))
     archives.normalise_archives(spark, streams, seekable)
     stored = archives.read_records(archives.read_index(spark, seekable), seekable)
     assert rows(stored.selectExpr("string(payload)")) == rows([text] for text in texts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -40,9 +40,14 @@ def publishing(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and rename it once it is whole, so a lost task publishes nothing."""
     file_system, path = _locate(uri)
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    file_system.move(draft, path)
+    try:
+        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        file_system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
