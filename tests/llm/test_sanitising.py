@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -42,6 +43,27 @@ def find_plainly(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def spans_of_all_pairs(texts, policy):
+    """Each text's spans, from the counts of every identifier with every term."""
+    holders, spans = defaultdict(set), [find_plainly(text) for text in texts]
+    for number, text in enumerate(texts):
+        for held in [*re.findall(r"\w+", text), *(text[start:end] for _, start, end in spans[number])]:
+            holders[held].add(number)
+
+    def disclosure(identifier, term):
+        both, bits = holders[identifier] & holders[term], math.log2(len(texts) / len(holders[identifier]))
+        revealed, distinct = bits + math.log2(len(both) / len(holders[term])), len({texts[number] for number in both})
+        return revealed / bits * (distinct >= policy.min_texts and distinct * revealed >= policy.min_evidence_bits)
+
+    for text, found in zip(texts, spans):
+        identifiers = [text[start:end] for _, start, end in found]
+        for term in re.finditer(r"(?<!\S)\w+(?!\S)", text):
+            most = max((disclosure(identifier, term[0]) for identifier in identifiers), default=0)
+            if most >= policy.generalise_from:
+                found.append(("removed" if most >= policy.remove_from else "generalised", *term.span()))
+    return [sorted(found, key=lambda span: span[1]) for found in spans]
+
+
 def test_identifiers_equal_plain_matching(spark):
     pieces = ["a@b.c", "_x", "@", ".", "+", "+1 (555) 010-9999", "1.2.3.", "0255", "256"]
     pieces += ["4111 1111-11111111", " ", "😀"]
@@ -76,6 +98,26 @@ def test_a_name_that_stands_with_an_address_in_two_of_a_thousand_texts_discloses
     assert [row.text for row in sorted(changed)] == ["ask  at [email]", "[email] is "]
 
 
+def test_overlapping_and_copied_directories_equal_counting_all_pairs(spark):
+    draw, policy = random.Random(2), Policy(generalise_from=0.83, min_evidence_bits=9.5)
+
+    def page(people):
+        return " ".join(f"name{n + (draw.random() < 0.2)} p{n}@mail.example" for n in draw.sample(range(90), people))
+
+    texts = [*map(page, [40, 25, 25, 16, 15, *[1, 2] * 25]), *(f"name{n * 5} alone" for n in range(150))]
+    texts += texts[:8:2]
+    expected = spans_of_all_pairs(texts, policy)
+    assert {kind for kind, *_ in expected[0]} == {"email", "generalised", "removed"}
+    assert [row.spans for row in sorted(sanitise(documents(spark, texts), policy).collect())] == expected
+
+
+def test_a_directory_is_not_multiplied_by_its_terms(spark):
+    # All pairs of this directory's addresses and words would be 400 million rows.
+    entries = [f"Name{n} p{n}@mail.example" for n in range(10_000)]
+    result = sanitise(documents(spark, ["\n".join(entries), *(f"ask {entry}" for entry in entries)])).collect()
+    assert Counter(row.text for row in result) == {"\n".join([" [email]"] * 10_000): 1, "ask  [email]": 10_000}
+
+
 def test_an_identifier_in_every_text_discloses_nothing(spark):
     docs = documents(spark, [f"write to help@mail.example {n}" for n in range(5)])
     assert {len(row.spans) for row in sanitise(docs, Policy(min_evidence_bits=0)).collect()} == {1}

@@ -21,6 +21,9 @@ from weekmart.scratch import Workspace, materialize
 # A term is a run of letters, marks and digits, in any case.
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
+# A text with this many identifiers is a directory. That decides how its terms are counted, not the counts.
+DIRECTORY_IDENTIFIERS = 16
+
 
 class Policy(NamedTuple):
     """When a term is sanitised.
@@ -69,14 +72,8 @@ def _disclosing_terms(docs: DataFrame, marked: DataFrame, policy: Policy) -> Dat
         texts = work.store(texts, "texts")
         witnesses = work.store(texts.drop("identifiers").join(_subjects(texts, policy, work), "text_key"), "witnesses")
         disclosures = work.store(_disclosures(docs, witnesses, policy, work), "disclosures")
-
-        occurrences = (
-            witnesses.select("text_key", "subjects", F.inline(locate(F.col("text"), f"[{_TERM_CHARACTERS}]+")))
-            .select("text_key", "start", "end", "value", F.explode("subjects").alias("subject"))
-            .withColumn("term", F.lower("value"))
-        )
         terms = (
-            occurrences.join(disclosures, ["subject", "term"])
+            _disclosing_occurrences(witnesses, disclosures)
             .groupBy("text_key", "start", "end", "value")
             .agg(F.max("disclosure").alias("disclosure"))
             .groupBy("text_key")
@@ -88,33 +85,37 @@ def _disclosing_terms(docs: DataFrame, marked: DataFrame, policy: Policy) -> Dat
 def _subjects(texts: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
     """Per text, the ``subjects`` that it mentions and that enough texts mention for any term to count.
 
-    Identifiers that occur in exactly the same texts have the same statistics and are one subject. So a
-    directory of thousands of addresses is not multiplied by its thousands of terms.
+    A page of thousands of addresses must not be multiplied by its thousands of terms. So identifiers that
+    occur in exactly the same texts, and thus have the same statistics, are one subject. And the largest
+    ``directory`` that lists a subject leaves it out and is marked ``is_directory``: a term that stands with
+    the subject in two texts is also met in another one, and need only be looked up in the directory.
     """
     identifiers = F.array_distinct(F.transform("identifiers", lambda span: F.concat(span["kind"], span["value"])))
-    mentions = texts.select("text_key", "copies", F.explode(identifiers).alias("identifier"))
-    subject = F.struct(F.bit_xor(F.xxhash64("text_key")).alias("texts_hash"), F.sum("copies").alias("documents"))
+    mentions = texts.select("text_key", "copies", F.size("identifiers").alias("entries"), identifiers.alias("listed"))
+    mentions = mentions.select("text_key", "copies", "entries", F.explode("listed").alias("identifier"))
+    is_directory = (F.col("entries") >= DIRECTORY_IDENTIFIERS) & F.lit(policy.min_texts > 1)
+    subject = F.struct(
+        F.bit_xor(F.xxhash64("text_key")).alias("texts_hash"),
+        F.sum("copies").alias("documents"),
+        F.max(F.when(is_directory, F.struct("entries", "text_key")))["text_key"].alias("directory"),
+    )
     subjects = (
         mentions.groupBy("identifier")
         .agg(subject.alias("subject"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
     mentioned = mentions.join(work.store(subjects, "subjects"), "identifier")
-    return mentioned.groupBy("text_key").agg(F.collect_set("subject").alias("subjects"))
+    is_left_out = F.col("subject.directory").eqNullSafe(F.col("text_key"))
+    return mentioned.groupBy("text_key").agg(
+        F.collect_set(F.when(~is_left_out, F.col("subject"))).alias("subjects"),
+        F.bool_or(is_left_out).alias("is_directory"),
+    )
 
 
 def _disclosures(docs: DataFrame, witnesses: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
     """The pairs of ``subject`` and ``term`` whose ``disclosure`` calls for sanitising."""
-    spaced = F.trim(F.lower(F.regexp_replace("text", f"[^{_TERM_CHARACTERS} ]+", " ")))
-    term = F.explode(F.array_distinct(F.split(spaced, " "))).alias("term")
-    term_counts = docs.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
-    together = (
-        witnesses.select("copies", "subjects", term)
-        .select("copies", "term", F.explode("subjects").alias("subject"))
-        .groupBy("subject", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
+    term_counts = docs.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term"))
+    together = _count_together(witnesses).where(F.col("texts") >= policy.min_texts)
     subject_bits = F.log2(docs.count() / F.col("subject.documents"))
     revealed_bits = subject_bits + F.log2(F.col("with_both") / F.col("with_term"))
     return (
@@ -125,6 +126,50 @@ def _disclosures(docs: DataFrame, witnesses: DataFrame, policy: Policy, work: Wo
     )
 
 
+def _distinct_terms() -> Column:
+    spaced = F.trim(F.lower(F.regexp_replace("text", f"[^{_TERM_CHARACTERS} ]+", " ")))
+    return F.explode(F.array_distinct(F.split(spaced, " "))).alias("term")
+
+
+def _count_together(witnesses: DataFrame) -> DataFrame:
+    """Per ``subject`` and ``term``, the documents ``with_both`` and the different ``texts`` among them."""
+
+    def counted(subjects: Column) -> DataFrame:
+        return (
+            witnesses.withColumn("subjects", subjects)
+            .where(F.size("subjects") > 0)
+            .select("copies", "subjects", _distinct_terms())
+            .select("copies", "term", F.explode("subjects").alias("subject"))
+            .groupBy("subject", "term")
+            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        )
+
+    directories = witnesses.where("is_directory").select("text_key", "copies", _distinct_terms())
+    with_both = F.col("with_both") + F.zeroifnull("copies")
+    listed = (
+        counted(F.filter("subjects", lambda subject: subject["directory"].isNotNull()))
+        .withColumn("text_key", F.col("subject.directory"))
+        .join(directories, ["text_key", "term"], "left")
+        .select("subject", "term", with_both, F.col("texts") + F.col("copies").isNotNull().cast("int"))
+    )
+    return counted(F.filter("subjects", lambda subject: subject["directory"].isNull())).union(listed)
+
+
+def _disclosing_occurrences(witnesses: DataFrame, disclosures: DataFrame) -> DataFrame:
+    """Each place where a term stands in a text with a subject that it discloses, with that ``disclosure``."""
+
+    def occurrences(texts: DataFrame) -> DataFrame:
+        located = texts.select("text_key", "subjects", F.inline(locate(F.col("text"), f"[{_TERM_CHARACTERS}]+")))
+        return located.withColumn("term", F.lower("value"))
+
+    paired = occurrences(witnesses).withColumn("subject", F.explode("subjects")).join(disclosures, ["subject", "term"])
+    by_directory = disclosures.groupBy(F.col("subject.directory").alias("text_key"), "term")
+    strongest = by_directory.agg(F.max("disclosure").alias("disclosure"))
+    listed = occurrences(witnesses.where("is_directory")).join(strongest, ["text_key", "term"])
+    columns = ["text_key", "start", "end", "value", "disclosure"]
+    return paired.select(*columns).union(listed.select(*columns))
+
+
 def _term_span(policy: Policy) -> Column:
     is_removed, value = F.col("disclosure") >= policy.remove_from, F.col("value")
     term_class = F.when(value.rlike(r"\p{N}"), "[number]").when(value.rlike(r"^\p{Lu}"), "[name]").otherwise("[word]")
