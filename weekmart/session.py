@@ -26,6 +26,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streams, loops and backfills repeat the same plans. Spark keeps the code of only 100 by default, and with
+    # isolated artifacts it compiles them again for the session of every stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind every column expression takes several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SETTINGS_IN_USE = threading.RLock()
