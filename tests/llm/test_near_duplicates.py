@@ -16,6 +16,7 @@ from weekmart.llm.near_duplicates.sampling import Sampler
 from weekmart.llm.near_duplicates.weights import weigh_texts
 from weekmart.llm.queries import near_duplicates
 from weekmart.scratch import Workspace
+from weekmart.session import local_frame
 
 
 def classes_of_all_pairs(texts: dict[int, str]) -> dict[int, int]:
@@ -78,6 +79,24 @@ def test_crowded_buckets_cut_into_small_blocks_lose_no_link(spark):
     assert dict(found.select("doc_id", "class_id").collect()) == expected
 
 
+def test_texts_whose_only_link_crosses_two_blocks_are_joined(spark):
+    # Pairs and triples in one bucket, each similar only within itself. Small blocks part most of them.
+    families = [[bytes([family, member]) for member in range(2 + family % 2)] for family in range(20)]
+    vectors = [
+        (key, np.uint64(family).tobytes(), np.float32(1).tobytes(), 1, 0.0, [7])
+        for family, keys in enumerate(families)
+        for key in keys
+    ]
+    schema = "text_key binary, shingles binary, weights binary, n_shingles long, own_share double"
+    with Workspace(spark) as work:
+        linked = links.link_texts(local_frame(spark, vectors, f"{schema}, band_keys array<long>"), 0.8, 8, work)
+        found = defaultdict(list)
+        for node, component in sorted(linked.collect()):
+            found[bytes(component)].append(bytes(node))
+    assert sum(map(len, found.values())) == len(vectors)
+    assert sorted(found.values()) == families
+
+
 def test_counts_that_travel_over_several_hops_give_the_same_weights(spark):
     draw = random.Random(1)
     docs = documents(spark, [edited(prose(n % 20, 300), 1 + n % 3, draw) for n in range(100)])

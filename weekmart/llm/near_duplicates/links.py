@@ -44,7 +44,11 @@ def link_texts(vectors: DataFrame, threshold: float, block_texts: int, work: Wor
     )
     cells = _cells_across_blocks(work.store(members, "labelled-members"), block_texts)
     further = work.store(_verify(cells, vectors, threshold), "further-links")
-    return components if further.isEmpty() else follow_components(components, connected_components(further))
+    if further.isEmpty():
+        return components
+    # A text whose first link crosses blocks is its own label, and has no earlier component to follow.
+    joined = connected_components(further)
+    return follow_components(components, joined).unionByName(joined.join(components, "node", "left_anti"))
 
 
 def _circle_members(vectors: DataFrame, threshold: float, work: Workspace) -> DataFrame:
