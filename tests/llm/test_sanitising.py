@@ -98,6 +98,32 @@ def test_a_name_that_stands_with_an_address_in_two_of_a_thousand_texts_discloses
     assert [row.text for row in sorted(changed)] == ["ask  at [email]", "[email] is "]
 
 
+def test_one_text_is_evidence_enough_in_a_large_corpus(spark):
+    # All pairs of this directory's addresses and words would be 200 million rows.
+    directory = "\n".join(f"Name{n} p{n}@mail.example" for n in range(10_000))
+    texts = ["ask Zorvane at z@mail.example", directory, *["ask Quellbach at q@mail.example"] * 2]
+    others = spark.range(len(texts), 70_000).select("id", F.lit("ask at"), F.lit("web"))
+    changed = sanitise(documents(spark, texts).union(others)).where(F.size("spans") > 0).collect()
+    lone, listed, *copied = (row.text for row in sorted(changed))
+    assert lone == "ask  at [email]"
+    assert Counter(listed.split("\n")) == {" [email]": 10_000}
+    # An address in two of 70,000 documents carries only 15.1 bits.
+    assert copied == ["ask Quellbach at [email]"] * 2
+
+
+def test_terms_that_meet_an_address_only_in_a_directory_equal_counting_all_pairs(spark):
+    def directory(people):
+        return " ".join(f"name{n} p{n}@mail.example" for n in people)
+
+    texts = [directory(range(30)), *[directory(range(25, 45))] * 2]
+    texts += [f"write p{n}@mail.example note{page}" for n in range(45) for page in range(1 if n in (7, 40) else 4)]
+    texts += ["name3 alone", "name7 p7@mail.example", *(f"write note{n % 4}" for n in range(300))]
+    policy = Policy(generalise_from=0.83, min_evidence_bits=6)
+    expected = spans_of_all_pairs(texts, policy)
+    assert {kind for kind, *_ in expected[0]} == {"email", "generalised", "removed"}
+    assert [row.spans for row in sorted(sanitise(documents(spark, texts), policy).collect())] == expected
+
+
 def test_overlapping_and_copied_directories_equal_counting_all_pairs(spark):
     draw, policy = random.Random(2), Policy(generalise_from=0.83, min_evidence_bits=9.5)
 

@@ -29,13 +29,14 @@ class Policy(NamedTuple):
     """When a term is sanitised.
 
     From a disclosure of ``generalise_from`` it is replaced by its class (number, name or word), and from
-    ``remove_from`` it is removed. It must stand with the identifier in ``min_texts`` different texts, and
-    the odds of that being chance must be below 2 to the power of minus ``min_evidence_bits``.
+    ``remove_from`` it is removed. The odds that it stands with the identifier by chance must be below 2 to
+    the power of minus ``min_evidence_bits``, which in a large corpus a single text can show. Raising
+    ``min_texts`` also demands that they stand together in so many different texts.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 1.0
-    min_texts: int = 2
+    min_texts: int = 1
     min_evidence_bits: float = 16.0
 
 
@@ -87,13 +88,14 @@ def _subjects(texts: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
 
     A page of thousands of addresses must not be multiplied by its thousands of terms. So identifiers that
     occur in exactly the same texts, and thus have the same statistics, are one subject. And the largest
-    ``directory`` that lists a subject leaves it out and is marked ``is_directory``: a term that stands with
-    the subject in two texts is also met in another one, and need only be looked up in the directory.
+    ``directory`` that lists a subject leaves it out: a term that stands with the subject in two texts is also
+    met in another one, and need only be looked up in the directory. A term that meets subjects only there
+    discloses none of them more than the ``rarest`` that was left out, which is null in all other texts.
     """
     identifiers = F.array_distinct(F.transform("identifiers", lambda span: F.concat(span["kind"], span["value"])))
     mentions = texts.select("text_key", "copies", F.size("identifiers").alias("entries"), identifiers.alias("listed"))
     mentions = mentions.select("text_key", "copies", "entries", F.explode("listed").alias("identifier"))
-    is_directory = (F.col("entries") >= DIRECTORY_IDENTIFIERS) & F.lit(policy.min_texts > 1)
+    is_directory = F.col("entries") >= DIRECTORY_IDENTIFIERS
     subject = F.struct(
         F.bit_xor(F.xxhash64("text_key")).alias("texts_hash"),
         F.sum("copies").alias("documents"),
@@ -108,7 +110,7 @@ def _subjects(texts: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
     is_left_out = F.col("subject.directory").eqNullSafe(F.col("text_key"))
     return mentioned.groupBy("text_key").agg(
         F.collect_set(F.when(~is_left_out, F.col("subject"))).alias("subjects"),
-        F.bool_or(is_left_out).alias("is_directory"),
+        F.min(F.when(is_left_out, F.struct("subject.documents", "subject")))["subject"].alias("rarest"),
     )
 
 
@@ -132,7 +134,11 @@ def _distinct_terms() -> Column:
 
 
 def _count_together(witnesses: DataFrame) -> DataFrame:
-    """Per ``subject`` and ``term``, the documents ``with_both`` and the different ``texts`` among them."""
+    """Per ``subject`` and ``term``, the documents ``with_both`` and the different ``texts`` among them.
+
+    A directory also pairs each of its terms with its rarest subject, counting only itself. If the two meet
+    elsewhere as well, they have a second row with the full counts, whose greater disclosure prevails.
+    """
 
     def counted(subjects: Column) -> DataFrame:
         return (
@@ -144,7 +150,8 @@ def _count_together(witnesses: DataFrame) -> DataFrame:
             .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         )
 
-    directories = witnesses.where("is_directory").select("text_key", "copies", _distinct_terms())
+    directories = _directories(witnesses).select("text_key", "copies", "rarest", _distinct_terms())
+    alone = directories.select("rarest", "term", "copies", F.lit(1))
     with_both = F.col("with_both") + F.zeroifnull("copies")
     listed = (
         counted(F.filter("subjects", lambda subject: subject["directory"].isNotNull()))
@@ -152,7 +159,11 @@ def _count_together(witnesses: DataFrame) -> DataFrame:
         .join(directories, ["text_key", "term"], "left")
         .select("subject", "term", with_both, F.col("texts") + F.col("copies").isNotNull().cast("int"))
     )
-    return counted(F.filter("subjects", lambda subject: subject["directory"].isNull())).union(listed)
+    return counted(F.filter("subjects", lambda subject: subject["directory"].isNull())).union(listed).union(alone)
+
+
+def _directories(witnesses: DataFrame) -> DataFrame:
+    return witnesses.where(F.col("rarest").isNotNull())
 
 
 def _disclosing_occurrences(witnesses: DataFrame, disclosures: DataFrame) -> DataFrame:
@@ -165,7 +176,7 @@ def _disclosing_occurrences(witnesses: DataFrame, disclosures: DataFrame) -> Dat
     paired = occurrences(witnesses).withColumn("subject", F.explode("subjects")).join(disclosures, ["subject", "term"])
     by_directory = disclosures.groupBy(F.col("subject.directory").alias("text_key"), "term")
     strongest = by_directory.agg(F.max("disclosure").alias("disclosure"))
-    listed = occurrences(witnesses.where("is_directory")).join(strongest, ["text_key", "term"])
+    listed = occurrences(_directories(witnesses)).join(strongest, ["text_key", "term"])
     columns = ["text_key", "start", "end", "value", "disclosure"]
     return paired.select(*columns).union(listed.select(*columns))
 
