@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, words_of
 from tests.support import rows
 from weekmart.llm.near_duplicates import Settings, drop_near_duplicates, links, near_duplicate_classes
-from weekmart.llm.near_duplicates.frequencies import plan_route
+from weekmart.llm.near_duplicates.frequencies import COUNTS_SCHEMA, Counts, read_counts, shared_counts, split_by_range
 from weekmart.llm.near_duplicates.sampling import Sampler
 from weekmart.llm.near_duplicates.weights import weigh_texts
 from weekmart.llm.queries import near_duplicates
@@ -97,12 +99,28 @@ def test_texts_whose_only_link_crosses_two_blocks_are_joined(spark):
     assert sorted(found.values()) == families
 
 
-def test_counts_that_travel_over_several_hops_give_the_same_weights(spark):
+def test_one_grouping_gives_every_shard_the_exact_counts_of_its_shared_shingles(spark):
+    draw = random.Random(1)
+    hashes = [draw.getrandbits(64) for _ in range(300)]
+    shards = [Counter([0, 2**64 - 1, *draw.choices(hashes, k=size)]) for size in (0, 3, 100, 200)]
+    totals, parts = sum(shards, Counter()), []
+    for number, held in enumerate(shards):
+        counts = Counts(*np.unique(np.fromiter(held.elements(), np.uint64), return_counts=True))
+        parts.append(split_by_range(number, counts, 7))
+
+    shared = shared_counts(spark.createDataFrame(pa.concat_tables(parts), COUNTS_SCHEMA), 7)
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = shared.toArrow()
+    for number, held in enumerate(shards):
+        counts = read_counts(found.filter(pc.field("shard") == number))
+        assert list(zip(*counts)) == [(shingle, totals[shingle]) for shingle in sorted(held) if totals[shingle] > 1]
+
+
+def test_any_number_of_shards_gives_the_same_weights(spark):
     draw = random.Random(1)
     docs = documents(spark, [edited(prose(n % 20, 300), 1 + n % 3, draw) for n in range(100)])
-    routes = [plan_route(4, max_fan_out) for max_fan_out in (4, 2)]
-    direct, relayed = (rows(weigh_texts(docs, 100, route, 5, 0.8, Sampler(2, 2))) for route in routes)
-    assert list(map(len, routes)) == [1, 2] and len(direct) == 100 and direct == relayed
+    whole, sharded = (rows(weigh_texts(docs, 100, shards, 5, 0.8, Sampler(2, 2))) for shards in (1, 4))
+    assert len(whole) == 100 and whole == sharded
 
 
 def test_pages_that_only_share_a_template_are_never_compared(spark):
@@ -110,7 +128,7 @@ def test_pages_that_only_share_a_template_are_never_compared(spark):
     texts = [*pages, *(prose(n, 5) for n in range(-200, 0))]
     assert len(set(classes_of_all_pairs(dict(enumerate(texts[190:210]))).values())) == 20
     with Workspace(spark) as work:
-        vectors = work.store(weigh_texts(documents(spark, texts), 400, plan_route(2, 2), 5, 0.8, Sampler(32, 6)), "all")
+        vectors = work.store(weigh_texts(documents(spark, texts), 400, 2, 5, 0.8, Sampler(32, 6)), "all")
         assert (vectors.count(), links._circle_members(vectors, 0.8, work).count()) == (200, 0)
 
 

@@ -69,7 +69,7 @@ def test_code_for_tasks_loads_where_the_package_is_not_installed():
         packing._pack_partition,
         neighbours._search_shard,
         neighbours.Trunk,
-        frequencies._pass_back,
+        frequencies._add_up,
         weights._weigh_shard,
         weights.Sampler(1, 1),
         links._spanning_links,

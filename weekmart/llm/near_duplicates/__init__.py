@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.llm.columns import document_key, text_key, whole_row, whole_text
-from weekmart.llm.near_duplicates.frequencies import plan_route
 from weekmart.llm.near_duplicates.links import link_texts
 from weekmart.llm.near_duplicates.sampling import Sampler
 from weekmart.llm.near_duplicates.weights import weigh_texts
@@ -27,8 +26,8 @@ class Settings(NamedTuple):
     Texts with a similarity of s share no band with a chance of ``(1 - s ** band_samples) ** bands``, by
     default 6 in 100,000 at the threshold.
 
-    The last three size tasks and do not change the result: the texts that are compared at once, the bytes of
-    text in a shard, and the most nodes to which one sends its shingle counts.
+    The last two size tasks and do not change the result: the texts that are compared at once, and the bytes
+    of text in a shard.
     """
 
     threshold: float = 0.8
@@ -37,7 +36,6 @@ class Settings(NamedTuple):
     band_samples: int = 6
     block_texts: int = 512
     shard_bytes: int = 8 << 20
-    max_fan_out: int = 8_192
 
 
 def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -72,8 +70,7 @@ def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
         texts, size = distinct.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
         shards = max(spark.sparkContext.defaultParallelism, size // settings.shard_bytes)
 
-        route = plan_route(shards, settings.max_fan_out)
-        vectors = weigh_texts(docs, texts, route, settings.shingle_words, settings.threshold, sampler)
+        vectors = weigh_texts(docs, texts, shards, settings.shingle_words, settings.threshold, sampler)
         components = link_texts(work.store(vectors, "vectors"), settings.threshold, settings.block_texts, work)
 
         # Both sides of the last join are stored first, which lets Spark split a large class.

@@ -1,31 +1,26 @@
 """Counting the texts that hold each shingle, over the whole corpus.
 
 There are about as many shingles as words, too many for a row each. So a shard of texts counts its own and
-sends them, in packed blocks, to the nodes that own their hashes. An owner adds up the counts and answers only
-for the shingles that several texts share.
-
-If every shard wrote to every owner, blocks would shrink to single shingles in a large corpus. Requests
-therefore travel through a butterfly network whose fan-out is bounded, and each node on the way merges them.
-However common a shingle is, no node receives more entries for it than that fan-out.
+gives one row per range of hashes. The rows are grouped by range and added up, and each keeps only the shingles
+that several texts share. However common a shingle is, its range holds at most one entry for it per shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from weekmart.llm.arrays import from_binary, to_binary
 from weekmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BLOCKS = pa.schema({"sender": pa.int32(), "receiver": pa.int32(), "gaps": pa.binary(), "counts": pa.binary()})
-BLOCK_SCHEMA = from_arrow_schema(_BLOCKS)
+_COUNTS = pa.schema({"shard": pa.int32(), "hash_range": pa.int32(), "hashes": pa.binary(), "holders": pa.binary()})
+COUNTS_SCHEMA = from_arrow_schema(_COUNTS)
 
 
 class Counts(NamedTuple):
@@ -40,102 +35,34 @@ class Counts(NamedTuple):
         return self.holders[places] * (self.hashes[places] == hashes)
 
 
-class Hop(NamedTuple):
-    """A step towards the owners. Nodes are numbered in base ``fan_out``, and it sets the digit worth ``stride``."""
-
-    nodes: int
-    fan_out: int
-    stride: int
-
-    def send(self, sender: int, counts: Counts) -> pa.Table:
-        """A node's counts as one block for each of the nodes that it writes to."""
-        owners = (counts.hashes >> 32) * self.nodes >> 32
-        cuts = np.searchsorted(owners // self.stride % self.fan_out, np.arange(1, self.fan_out, dtype=np.uint64))
-        first = sender - sender // self.stride % self.fan_out * self.stride
-        parts = map(Counts, np.split(counts.hashes, cuts), np.split(counts.holders, cuts))
-        return _pack(sender, zip(count(first, self.stride), parts))
-
-
-def plan_route(shards: int, max_fan_out: int) -> list[Hop]:
-    """The fewest hops that reach at least as many owners as there are shards."""
-    if max_fan_out < 2:
-        raise ValueError("a node must write to at least two others")
-    hops = next(hops for hops in count(1) if max_fan_out**hops >= shards)
-    fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= shards)
-    return [Hop(fan_out**hops, fan_out, fan_out**place) for place in reversed(range(hops))]
-
-
-def answer_requests(requests: DataFrame, route: Sequence[Hop]) -> GroupedData:
-    """For each node that has sent ``requests`` over the route's first hop, the blocks for ``read_answers``."""
-    hop, *further = route
-    receivers = _by_receiver(requests, hop)
-    if not further:
-        return _by_receiver(receivers.applyInArrow(_answer_as_owner, BLOCK_SCHEMA), hop)
-
-    def pass_on(asked: pa.Table) -> pa.Table:
-        return further[0].send(asked["receiver"][0].as_py(), _added_up(_unpack(asked)))
-
-    answers = answer_requests(receivers.applyInArrow(pass_on, BLOCK_SCHEMA), further)
-    return _by_receiver(receivers.cogroup(answers).applyInArrow(_pass_back, BLOCK_SCHEMA), hop)
-
-
-def read_answers(answers: pa.Table) -> Counts:
-    """The corpus-wide counts of those of a node's shingles that several texts hold."""
-    return Counts(*map(np.concatenate, zip(*_unpack(answers.sort_by("sender")))))
-
-
-def _by_receiver(blocks: DataFrame, hop: Hop) -> GroupedData:
-    return blocks.repartitionById(hop.nodes, "receiver").groupBy("receiver")
-
-
-def _answer_as_owner(asked: pa.Table) -> pa.Table:
-    hashes, holders = _added_up(requests := _unpack(asked))
-    return _reply(asked, requests, Counts(hashes[holders > 1], holders[holders > 1]))
-
-
-def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-    return _reply(asked, _unpack(asked), read_answers(answers)) if len(answers) else _BLOCKS.empty_table()
-
-
-def _added_up(requests: list[Counts]) -> Counts:
-    hashes, holders = map(np.concatenate, zip(*requests))
-    hashes, places = np.unique(hashes, return_inverse=True)
-    return Counts(hashes, np.bincount(places, holders).astype(np.uint64))
-
-
-def _reply(asked: pa.Table, requests: list[Counts], shared: Counts) -> pa.Table:
-    def answer(request: Counts) -> Counts:
-        holders = shared.of(request.hashes)
-        return Counts(request.hashes[holders > 0], holders[holders > 0])
-
-    answers = map(answer, requests) if len(shared.hashes) else []
-    return _pack(asked["receiver"][0].as_py(), zip(asked["sender"].to_pylist(), answers))
+def split_by_range(shard: int, counts: Counts, ranges: int) -> pa.Table:
+    """A shard's counts as one row for each of so many equal ``ranges`` in which it has a hash."""
+    offsets = np.searchsorted((counts.hashes >> 32) * ranges >> 32, np.arange(ranges + 1, dtype=np.uint64))
+    keys = [np.full(ranges, shard, np.int32), np.arange(ranges, dtype=np.int32)]
+    return _filled_rows(keys, counts.hashes, counts.holders, offsets)
 
 
-def _pack(sender: int, parts: Iterable[tuple[int, Counts]]) -> pa.Table:
-    """A block for each receiver whose counts are not empty."""
-    blocks = [
-        (sender, receiver, _narrow(np.diff(hashes, prepend=np.uint64(0))), _narrow(holders))
-        for receiver, (hashes, holders) in parts
-        if len(hashes)
-    ]
-    return pa.Table.from_pylist([dict(zip(_BLOCKS.names, block)) for block in blocks], _BLOCKS)
+def shared_counts(counts: DataFrame, ranges: int) -> DataFrame:
+    """The rows of ``split_by_range`` with corpus-wide counts, and without the shingles that only one text holds."""
+    return counts.repartitionById(ranges, "hash_range").groupBy("hash_range").applyInArrow(_add_up, COUNTS_SCHEMA)
 
 
-def _unpack(blocks: pa.Table) -> list[Counts]:
-    packed = zip(blocks["gaps"].to_pylist(), blocks["counts"].to_pylist())
-    return [Counts(np.cumsum(_widen(gaps)), _widen(holders)) for gaps, holders in packed]
+def read_counts(rows: pa.Table) -> Counts:
+    """The counts in one shard's rows."""
+    rows = rows.sort_by("hash_range")
+    return Counts(from_binary(rows["hashes"], np.uint64)[0], from_binary(rows["holders"], np.int64)[0])
 
 
-def _narrow(numbers: np.ndarray) -> bytes:
-    """All lowest bytes, then all second bytes, and so on while any is set. Runs of zeros then compress away."""
-    width = max((int(numbers.max()).bit_length() + 7) // 8, 1)
-    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+def _add_up(rows: pa.Table) -> pa.Table:
+    hashes, offsets = from_binary(rows["hashes"], np.uint64)
+    _, places = np.unique(hashes, return_inverse=True)
+    holders = np.bincount(places, from_binary(rows["holders"], np.int64)[0])[places]
+    shared = np.flatnonzero(holders > 1)
+    keys = [rows["shard"], rows["hash_range"]]
+    return _filled_rows(keys, hashes[shared], holders[shared], np.searchsorted(shared, offsets))
 
 
-def _widen(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        numbers[:, place] = plane
-    return numbers.view("<u8").ravel()
+def _filled_rows(keys: list, hashes: np.ndarray, holders: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    """A row for each run between ``offsets`` that is not empty."""
+    columns = [*keys, to_binary(hashes, offsets), to_binary(holders.astype(np.int64), offsets)]
+    return pa.table(columns, schema=_COUNTS).filter(np.diff(offsets) > 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from weekmart.llm.arrays import from_binary, offsets_of, split_words, text_slices, to_binary, window_hashes
 from weekmart.llm.columns import text_key
-from weekmart.llm.near_duplicates.frequencies import BLOCK_SCHEMA, Counts, Hop, answer_requests, read_answers
+from weekmart.llm.near_duplicates.frequencies import COUNTS_SCHEMA, Counts, read_counts, shared_counts, split_by_range
 from weekmart.llm.near_duplicates.sampling import Sampler
 from weekmart.session import ship_with_tasks
 
@@ -43,7 +43,7 @@ def inverse_frequency(holders: np.ndarray | int, texts: int) -> np.ndarray:
 
 
 def weigh_texts(
-    docs: DataFrame, texts: int, route: Sequence[Hop], shingle_words: int, threshold: float, sampler: Sampler
+    docs: DataFrame, texts: int, shards: int, shingle_words: int, threshold: float, sampler: Sampler
 ) -> DataFrame:
     """The vector and band keys of every distinct text that can reach ``threshold`` with another.
 
@@ -51,7 +51,6 @@ def weigh_texts(
     weight, which leaves every similarity as it was. A text in which that ``own_share`` exceeds
     ``1 - threshold`` cannot be similar enough to any other, and is left out.
     """
-    first_hop, shards = route[0], route[0].nodes
     sharded = (
         docs.select(text_key(), "text")
         .mapInArrow(partial(_hash_words, shards, shingle_words), from_arrow_schema(_TEXTS))
@@ -59,8 +58,9 @@ def weigh_texts(
         .dropDuplicates(["shard", "text_key"])
         .groupBy("shard")
     )
-    requests = sharded.applyInArrow(lambda shard: _count_shingles(shard, first_hop, shingle_words), BLOCK_SCHEMA)
-    return sharded.cogroup(answer_requests(requests, route)).applyInArrow(
+    counts = sharded.applyInArrow(lambda shard: _count_shingles(shard, shards, shingle_words), COUNTS_SCHEMA)
+    totals = shared_counts(counts, shards).repartitionById(shards, "shard").groupBy("shard")
+    return sharded.cogroup(totals).applyInArrow(
         lambda shard, shared: _weigh_shard(shard, shared, texts, shingle_words, threshold, sampler),
         from_arrow_schema(_VECTORS),
     )
@@ -80,21 +80,22 @@ def _hash_words(shards: int, shingle_words: int, batches: Iterator[pa.RecordBatc
             yield pa.record_batch([shard, keys, to_binary(hashes, offsets_of(lengths + padding))], schema=_TEXTS)
 
 
-def _count_shingles(shard: pa.Table, hop: Hop, shingle_words: int) -> pa.Table:
-    """This shard's shingles with the number of its texts that hold each, addressed to their owners."""
+def _count_shingles(shard: pa.Table, ranges: int, shingle_words: int) -> pa.Table:
+    """This shard's shingles with the number of its texts that hold each, by range of hashes."""
     hashes, offsets = _shingles(shard, shingle_words)
     is_first_in_text = np.append(True, hashes[1:] != hashes[:-1])
     is_first_in_text[offsets[:-1]] = True
-    return hop.send(shard["shard"][0].as_py(), Counts(*np.unique(hashes[is_first_in_text], return_counts=True)))
+    counts = Counts(*np.unique(hashes[is_first_in_text], return_counts=True))
+    return split_by_range(shard["shard"][0].as_py(), counts, ranges)
 
 
 def _weigh_shard(
-    shard: pa.Table, answers: pa.Table, texts: int, shingle_words: int, threshold: float, sampler: Sampler
+    shard: pa.Table, shared: pa.Table, texts: int, shingle_words: int, threshold: float, sampler: Sampler
 ) -> pa.Table:
-    if not len(answers):
+    if not len(shared):
         return _VECTORS.empty_table()
     hashes, offsets = _shingles(shard, shingle_words)
-    holders, weights = read_answers(answers).of(hashes), np.full(len(hashes), inverse_frequency(1, texts))
+    holders, weights = read_counts(shared).of(hashes), np.full(len(hashes), inverse_frequency(1, texts))
     is_shared = holders > 0
     weights[is_shared] = inverse_frequency(holders[is_shared], texts)
     own_weights = np.add.reduceat(weights * ~is_shared, offsets[:-1])
