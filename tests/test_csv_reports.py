@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tests.support import WEEK_1, report_lines, rows
-from weekmart.session import local_frame
-from weekmart.sources.csv_reports import read_csv, write_csv
+from weekmart.session import local_frame, temporary_settings
+from weekmart.sources.csv_reports import PART_BYTES_SETTING, read_csv, write_csv
 
 TEXTS = st.text(st.sampled_from([*'a,"\\ \t\n\r#\'я😀', "\0", "﻿", " "]), max_size=6)
 
@@ -61,3 +61,31 @@ def test_a_failed_export_leaves_the_old_report_and_no_draft(spark, tmp_path):
         write_csv(spark.range(100, numPartitions=4).selectExpr("1 / (99 - id) AS id"), report)
     assert report_lines(report) == ["id", "0", "1"]
     assert [path.name for path in tmp_path.iterdir()] == ["report.csv"]
+
+
+@pytest.mark.parametrize(
+    ("count", "length"),
+    [(100_000, "20"), (50, "100000"), (70_000, "if(id < 60000, 1, 200)"), (100_000, "if(id = 7, 500000, 10)")],
+    ids=["many short rows", "few long rows", "a stretch of long rows", "one long row"],
+)
+def test_the_rows_of_one_task_fill_several_parts_of_limited_size(spark, tmp_path, count, length):
+    limit, schema = 1 << 20, "id bigint, `my.note` string"
+    notes = spark.range(count, numPartitions=1).selectExpr("id", f"repeat('x', {length}) || chr(10) AS `my.note`")
+    with temporary_settings(spark, {PART_BYTES_SETTING: str(limit)}):
+        for _ in range(2):
+            assert write_csv(notes, str(tmp_path))
+
+    sizes = [part.stat().st_size for part in tmp_path.glob("*.csv")]
+    assert max(sizes) <= limit
+    assert len(sizes) < 25
+    assert rows(read_csv(spark, schema, str(tmp_path))) == rows(notes)
+
+
+@pytest.mark.parametrize(
+    ("settings", "parts"), [({}, 1), ({PART_BYTES_SETTING: "1"}, 4), ({"spark.sql.files.maxRecordsPerFile": "2"}, 2)]
+)
+def test_a_small_report_is_divided_only_as_the_session_asks(spark, tmp_path, settings, parts):
+    with temporary_settings(spark, settings):
+        write_csv(spark.range(4, numPartitions=1), str(tmp_path))
+    assert len(list(tmp_path.glob("*.csv"))) == parts
+    assert report_lines(str(tmp_path)) == ["id", "0", "1", "2", "3"]
