@@ -62,6 +62,23 @@ def test_edits_shift_diagonals_but_scattered_pieces_do_not_add_up(spark):
     ]
 
 
+def test_each_scan_splits_a_text_once_and_matches_no_word_by_pattern(spark, tmp_path):
+    documents(spark, ["MIT License"]).write.parquet(str(tmp_path / "documents.parquet"))
+    plan = license_labels(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan
+    assert plan.count("split(") == plan.count("] parquet") == 2
+
+
+def test_only_ascii_separates_words_and_only_a_to_z_are_folded(spark):
+    texts = [f"{mark}CC{mark}{mark}By{mark}{tail}" for mark in map(chr, range(300)) for tail in ("", " 😀")]
+    found = [(row.n_words, len(row.notices)) for row in sorted(scan_licenses(documents(spark, texts)).collect())]
+    assert found == [report_plainly(text)[:2] for text in texts]
+
+    spellings = {"Été KIT": 1, "ÉTé kit": 1, "été kit": 0, "Été \N{KELVIN SIGN}it": 0, "Été KİT": 0, "": 0, None: 0}
+    scanned = scan_licenses(documents(spark, spellings), [Template("own", "Été Kit")])
+    assert [len(row.notices) for row in sorted(scanned.collect())] == list(spellings.values())
+
+
 def test_odd_rows_each_get_their_notices(spark):
     docs = odd_documents(spark)
     marked = docs.selectExpr("* EXCEPT (text)", "concat(text, ' All rights reserved') AS text")

license_labels (op10): split texts into words more cheaply

Symptom: The licence scan took 438 CPU seconds per GB, nearly all of it in its two passes over the texts.
Evidence: On 0.51 GB, only counting words took 104 s of JVM CPU and the whole gram search 114 s; both matched each word with a slow class of character ranges.
Fix: Split at a plain list of the same separators, and fold ASCII-only texts with lower instead of translate. Words, grams and votes are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 653 -> 310 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5432 -> 1275 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 67 -> 19 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 305 -> 204 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -26,7 +26,8 @@ MIN_SIMILARITY = 0.65
 MAX_DRIFT = 8
 
 # A word is a run of ASCII letters, digits and anything beyond ASCII. Only A to Z are folded to lower case.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The separators are listed one by one: Java looks those up in a table, but tries ranges in turn, which is far slower.
+_SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def find_notices(
@@ -82,7 +83,7 @@ def scan_licenses(
     found = F.collect_list(F.struct("start", "end", "label", "is_exact", "similarity")).alias("found")
     notices = find_notices(docs, templates, min_similarity).groupBy("document").agg(found)
     return (
-        docs.select(document_key(), F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words"))
+        docs.select(document_key(), F.size(_words(whole_text())).cast("long").alias("n_words"))
         .join(notices, "document", "left")
         .select("document.doc_id", "n_words", F.coalesce(F.sort_array("found"), F.array()).alias("notices"))
     )
@@ -112,10 +113,9 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> tuple
 
 def _grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The ``hash`` of the gram of each width at each ``position`` among a text's ``words``."""
-    words = F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
     hashes = [F.xxhash64(*(F.get("words", F.col("position") + step) for step in range(width))) for width in widths]
     return (
-        texts.withColumn("words", words)
+        texts.withColumn("words", _words(_folded(F.col("text"))))
         .drop("text")
         # Before a plain explode, Spark would add a filter for empty arrays that splits every text again.
         .select("*", F.posexplode_outer("words").alias("position", "word"))
@@ -123,6 +123,16 @@ def _grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
+
+
+def _folded(text: Column) -> Column:
+    """``lower`` is far cheaper than ``translate``, but beyond ASCII it would fold other letters too."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def _gram_words(width: Column) -> Column:
     """The words themselves, which rule out a collision of hashes."""
     steps = range(GRAM_WORDS)
