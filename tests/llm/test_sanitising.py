@@ -7,13 +7,16 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from unittest import mock
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose
+from weekmart import scratch
 from weekmart.llm.identifiers import KINDS, find_identifiers
 from weekmart.llm.queries import personal_data
-from weekmart.llm.sanitising import Policy, sanitise
+from weekmart.llm.sanitising import SHORT_LIST_TERMS, Policy, sanitise
+from weekmart.session import local_frame, temporary_settings
 
 
 def digits(text):
@@ -64,6 +67,16 @@ def spans_of_all_pairs(texts, policy):
     return [sorted(found, key=lambda span: span[1]) for found in spans]
 
 
+def shuffled_rows(plan):
+    """The rows written by each exchange of a plan that has run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if plan.nodeName() == "Exchange" else []
+    return own + [rows for n in range(plan.children().size()) for rows in shuffled_rows(plan.children().apply(n))]
+
+
 def test_identifiers_equal_plain_matching(spark):
     pieces = ["a@b.c", "_x", "@", ".", "+", "+1 (555) 010-9999", "1.2.3.", "0255", "256"]
     pieces += ["4111 1111-11111111", " ", "😀"]
@@ -144,6 +157,46 @@ def test_a_directory_is_not_multiplied_by_its_terms(spark):
     assert Counter(row.text for row in result) == {"\n".join([" [email]"] * 10_000): 1, "ask  [email]": 10_000}
 
 
+def test_common_terms_are_shuffled_once_a_text_and_never_by_occurrence(spark):
+    common = " ".join(f"word{n}" for n in range(100))
+    texts = [f"{common} Name{n} p{n}@mail.example {common}" for n in range(60)]
+    exchanges, store = [], scratch._stored_at
+
+    def measured_store(rows, *where):
+        rows.collect()
+        exchanges.extend(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return store(rows, *where)
+
+    no_broadcasts = temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, mock.patch.object(scratch, "_stored_at", measured_store):
+        result = sanitise(documents(spark, texts).coalesce(2), Policy(min_evidence_bits=5)).collect()
+    assert {row.text for row in result} == {f"{common}  [email] {common}"}
+    assert [rows for rows in exchanges if rows > 1_000] == [60 * 104]
+
+
+def test_a_common_address_keeps_the_terms_that_are_too_common_for_a_rare_one(spark):
+    texts = [f"ask Name{n} p{n}@mail.example or Quellbach help@mail.example shift{n % 2}" for n in range(40)]
+    texts += ["Quellbach alone", *(f"ask or {n}" for n in range(159))]
+    policy = Policy(generalise_from=0.83, min_evidence_bits=6)
+    expected = spans_of_all_pairs(texts, policy)
+    assert [kind for kind, *_ in expected[0]] == ["removed", "email", "generalised", "email", "removed"]
+    assert [row.spans for row in sorted(sanitise(documents(spark, texts), policy).collect())] == expected
+
+
+def test_every_spelling_is_found_from_short_and_long_lists_and_in_odd_rows(spark):
+    many = " ".join(f"Only{n} the ONLY{n}" for n in range(SHORT_LIST_TERMS + 1))
+    few = "😀 Zorvane the ZORVANE, ΟΔΟΣ.Α οδος İLK 𐐀𐐀 z@mail.example"
+    cleaned = {
+        f"{many} m@mail.example": " the  " * (SHORT_LIST_TERMS + 1) + "[email]",
+        few: "😀  the , .    [email]",
+        "the the@mail.example": "the [email]",
+    }
+    given = [(doc_id, text, None) for text in [*cleaned, None, ""] for doc_id in (None, 1, 1)]
+    given += [(n, "the mail example", "web") for n in range(200)]
+    result = sanitise(local_frame(spark, given, DOCUMENTS), Policy(min_evidence_bits=5)).collect()
+    assert Counter(row[:2] for row in result) == Counter((doc_id, cleaned.get(text, text)) for doc_id, text, _ in given)
+
+
 def test_an_identifier_in_every_text_discloses_nothing(spark):
     docs = documents(spark, [f"write to help@mail.example {n}" for n in range(5)])
     assert {len(row.spans) for row in sanitise(docs, Policy(min_evidence_bits=0)).collect()} == {1}

@@ -24,6 +24,10 @@ _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # A text with this many identifiers is a directory. That decides how its terms are counted, not the counts.
 DIRECTORY_IDENTIFIERS = 16
 
+# Up to this many disclosing terms, a text's words are looked up in their list before they are shuffled. Searching a
+# longer list for every word would take quadratic time, so that is left to the join, which finds the same.
+SHORT_LIST_TERMS = 256
+
 
 class Policy(NamedTuple):
     """When a term is sanitised.
@@ -39,6 +43,11 @@ class Policy(NamedTuple):
     min_texts: int = 1
     min_evidence_bits: float = 16.0
 
+    @property
+    def sanitise_from(self) -> float:
+        """The least disclosure at which a term is changed."""
+        return min(self.generalise_from, self.remove_from)
+
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per ``(doc_id, text)`` row, its ``doc_id``, its sanitised ``text`` and the ``spans`` that were changed.
@@ -70,13 +79,15 @@ def _disclosing_terms(docs: DataFrame, marked: DataFrame, policy: Policy) -> Dat
         texts = marked.groupBy("text_key").agg(
             F.first("text").alias("text"), F.first("identifiers").alias("identifiers"), F.count("*").alias("copies")
         )
-        texts = work.store(texts, "texts")
-        witnesses = work.store(texts.drop("identifiers").join(_subjects(texts, policy, work), "text_key"), "witnesses")
-        disclosures = work.store(_disclosures(docs, witnesses, policy, work), "disclosures")
+        subjects = _subjects(work.store(texts.drop("text"), "texts"), policy, work)
+        witnesses = work.store(texts.drop("identifiers").join(subjects, "text_key"), "witnesses")
+        corpus_size = docs.count()
+        rare_terms = _rare_terms(docs, witnesses, corpus_size, policy, work)
+        candidates = work.store(witnesses.drop("text").join(rare_terms, "text_key"), "candidates")
+        disclosures = work.store(_disclosures(candidates, corpus_size, policy), "disclosures")
+        disclosing = work.store(_disclosures_by_text(candidates, disclosures), "disclosing")
         terms = (
-            _disclosing_occurrences(witnesses, disclosures)
-            .groupBy("text_key", "start", "end", "value")
-            .agg(F.max("disclosure").alias("disclosure"))
+            _disclosing_occurrences(witnesses, disclosing)
             .groupBy("text_key")
             .agg(F.collect_list(_term_span(policy)).alias("terms"))
         )
@@ -91,6 +102,7 @@ def _subjects(texts: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
     ``directory`` that lists a subject leaves it out: a term that stands with the subject in two texts is also
     met in another one, and need only be looked up in the directory. A term that meets subjects only there
     discloses none of them more than the ``rarest`` that was left out, which is null in all other texts.
+    ``most_documents`` are those of the text's commonest subject, whether left out or not.
     """
     identifiers = F.array_distinct(F.transform("identifiers", lambda span: F.concat(span["kind"], span["value"])))
     mentions = texts.select("text_key", "copies", F.size("identifiers").alias("entries"), identifiers.alias("listed"))
@@ -111,20 +123,37 @@ def _subjects(texts: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
     return mentioned.groupBy("text_key").agg(
         F.collect_set(F.when(~is_left_out, F.col("subject"))).alias("subjects"),
         F.min(F.when(is_left_out, F.struct("subject.documents", "subject")))["subject"].alias("rarest"),
+        F.max("subject.documents").alias("most_documents"),
     )
 
 
-def _disclosures(docs: DataFrame, witnesses: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
-    """The pairs of ``subject`` and ``term`` whose ``disclosure`` calls for sanitising."""
+def _rare_terms(docs: DataFrame, witnesses: DataFrame, corpus_size: int, policy: Policy, work: Workspace) -> DataFrame:
+    """Per text with any, the ``rare_terms`` that could disclose one of its subjects, as ``(term, with_term)``.
+
+    A term reveals no more bits than it carries itself. So one that is too common to disclose even the text's
+    commonest subject need not be paired with any, and a pair that does disclose is kept in all of its texts.
+    """
     term_counts = docs.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term"))
-    together = _count_together(witnesses).where(F.col("texts") >= policy.min_texts)
-    subject_bits = F.log2(docs.count() / F.col("subject.documents"))
+    term_bits, subject_bits = F.log2(corpus_size / F.col("with_term")), F.log2(corpus_size / F.col("most_documents"))
+    rounding_margin = 1e-9
+    return (
+        witnesses.select("text_key", "most_documents", _distinct_terms())
+        .join(work.store(term_counts, "term-counts"), "term")
+        .where(term_bits + rounding_margin >= policy.sanitise_from * subject_bits)
+        .groupBy("text_key")
+        .agg(F.collect_list(F.struct("term", "with_term")).alias("rare_terms"))
+    )
+
+
+def _disclosures(candidates: DataFrame, corpus_size: int, policy: Policy) -> DataFrame:
+    """The pairs of ``subject`` and ``term`` whose ``disclosure`` calls for sanitising."""
+    together = _count_together(candidates).where(F.col("texts") >= policy.min_texts)
+    subject_bits = F.log2(corpus_size / F.col("subject.documents"))
     revealed_bits = subject_bits + F.log2(F.col("with_both") / F.col("with_term"))
     return (
-        together.join(work.store(term_counts, "term-counts"), "term")
-        .where(F.col("texts") * revealed_bits >= policy.min_evidence_bits)
+        together.where(F.col("texts") * revealed_bits >= policy.min_evidence_bits)
         .select("subject", "term", F.try_divide(revealed_bits, subject_bits).alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
+        .where(F.col("disclosure") >= policy.sanitise_from)
     )
 
 
@@ -133,7 +162,7 @@ def _distinct_terms() -> Column:
     return F.explode(F.array_distinct(F.split(spaced, " "))).alias("term")
 
 
-def _count_together(witnesses: DataFrame) -> DataFrame:
+def _count_together(candidates: DataFrame) -> DataFrame:
     """Per ``subject`` and ``term``, the documents ``with_both`` and the different ``texts`` among them.
 
     A directory also pairs each of its terms with its rarest subject, counting only itself. If the two meet
@@ -142,43 +171,56 @@ def _count_together(witnesses: DataFrame) -> DataFrame:
 
     def counted(subjects: Column) -> DataFrame:
         return (
-            witnesses.withColumn("subjects", subjects)
+            candidates.withColumn("subjects", subjects)
             .where(F.size("subjects") > 0)
-            .select("copies", "subjects", _distinct_terms())
-            .select("copies", "term", F.explode("subjects").alias("subject"))
-            .groupBy("subject", "term")
+            .select("copies", "subjects", F.inline("rare_terms"))
+            .select("copies", "term", "with_term", F.explode("subjects").alias("subject"))
+            .groupBy("subject", "term", "with_term")
             .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         )
 
-    directories = _directories(witnesses).select("text_key", "copies", "rarest", _distinct_terms())
-    alone = directories.select("rarest", "term", "copies", F.lit(1))
+    directories = _directories(candidates).select("text_key", "copies", "rarest", F.inline("rare_terms"))
+    alone = directories.select("rarest", "term", "with_term", "copies", F.lit(1))
     with_both = F.col("with_both") + F.zeroifnull("copies")
     listed = (
         counted(F.filter("subjects", lambda subject: subject["directory"].isNotNull()))
         .withColumn("text_key", F.col("subject.directory"))
-        .join(directories, ["text_key", "term"], "left")
-        .select("subject", "term", with_both, F.col("texts") + F.col("copies").isNotNull().cast("int"))
+        .join(directories.drop("with_term"), ["text_key", "term"], "left")
+        .select("subject", "term", "with_term", with_both, F.col("texts") + F.col("copies").isNotNull().cast("int"))
     )
     return counted(F.filter("subjects", lambda subject: subject["directory"].isNull())).union(listed).union(alone)
 
 
-def _directories(witnesses: DataFrame) -> DataFrame:
-    return witnesses.where(F.col("rarest").isNotNull())
-
-
-def _disclosing_occurrences(witnesses: DataFrame, disclosures: DataFrame) -> DataFrame:
-    """Each place where a term stands in a text with a subject that it discloses, with that ``disclosure``."""
+def _directories(candidates: DataFrame) -> DataFrame:
+    return candidates.where(F.col("rarest").isNotNull())
 
-    def occurrences(texts: DataFrame) -> DataFrame:
-        located = texts.select("text_key", "subjects", F.inline(locate(F.col("text"), f"[{_TERM_CHARACTERS}]+")))
-        return located.withColumn("term", F.lower("value"))
 
-    paired = occurrences(witnesses).withColumn("subject", F.explode("subjects")).join(disclosures, ["subject", "term"])
+def _disclosures_by_text(candidates: DataFrame, disclosures: DataFrame) -> DataFrame:
+    """Per ``text_key``, each ``term`` that discloses one of the text's subjects, with the greatest ``disclosure``."""
+    terms = candidates.select("text_key", "subjects", "rarest", F.inline("rare_terms"))
+    paired = terms.withColumn("subject", F.explode("subjects")).join(disclosures, ["subject", "term"])
     by_directory = disclosures.groupBy(F.col("subject.directory").alias("text_key"), "term")
     strongest = by_directory.agg(F.max("disclosure").alias("disclosure"))
-    listed = occurrences(_directories(witnesses)).join(strongest, ["text_key", "term"])
-    columns = ["text_key", "start", "end", "value", "disclosure"]
-    return paired.select(*columns).union(listed.select(*columns))
+    listed = _directories(terms).join(strongest, ["text_key", "term"])
+    columns = ["text_key", "term", "disclosure"]
+    found = paired.select(*columns).union(listed.select(*columns))
+    return found.groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _disclosing_occurrences(witnesses: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """Each place where a text holds one of its disclosing terms, with that ``disclosure``."""
+
+    def is_wanted(span: Column) -> Column:
+        return F.col("wanted").isNull() | F.array_contains("wanted", F.lower(span["value"]))
+
+    lists = disclosing.groupBy("text_key").agg(F.collect_list("term").alias("wanted"))
+    short_lists = lists.withColumn("wanted", F.when(F.size("wanted") <= SHORT_LIST_TERMS, F.col("wanted")))
+    return (
+        witnesses.join(short_lists, "text_key")
+        .select("text_key", F.inline(F.filter(locate(F.col("text"), f"[{_TERM_CHARACTERS}]+"), is_wanted)))
+        .withColumn("term", F.lower("value"))
+        .join(disclosing, ["text_key", "term"])
+    )
 
 
 def _term_span(policy: Policy) -> Column:
